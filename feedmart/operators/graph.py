@@ -1,0 +1,70 @@
+"""Connected components and hop counts on undirected graphs, one graph per system.
+
+Edges have the columns system_id, node and other. Every pass is a few joins and aggregations whose result
+is stored in the shared folder, so plans stay short and a lost executor costs part of one pass.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feedmart.session import materialize
+
+NODE = ["system_id", "node"]
+_OTHER = ["system_id", "other"]
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add `component` to nodes: a label that is equal exactly for nodes that are connected.
+
+    Uses randomised contraction (Bögeholz, Brand and Todor, 2020). Each node merges into whichever of
+    itself and its neighbours hashes lowest, which shrinks any graph by a constant factor per pass, a
+    long chain as well as a star.
+    """
+    merges = []
+    edges = materialize(_without_loops(edges))
+    while not edges.isEmpty():
+        ends = F.array("node", "other")
+        lowest = F.array_min(F.transform(ends, lambda end: F.struct(F.xxhash64(end, F.lit(len(merges))), end)))
+        offers = edges.select("system_id", F.explode(ends).alias("node"), lowest.alias("offer"))
+        merged = offers.groupBy(*NODE).agg(F.min("offer").alias("offer")).select(*NODE, "offer.*")
+        merged = merged.toDF(*NODE, "hash", "into").drop("hash")
+        merges.append(merged)
+        renamed = edges.join(merged, NODE).join(merged.toDF(*_OTHER, "other_into"), _OTHER)
+        edges = materialize(_without_loops(renamed.select("system_id", "into", "other_into").toDF(*NODE, "other")))
+
+    def follow(rows: DataFrame, later: DataFrame) -> DataFrame:
+        joined = rows.join(later.toDF("system_id", "into", "final"), ["system_id", "into"], "left")
+        return joined.withColumn("into", F.coalesce("final", "into")).select(*rows.columns)
+
+    # Following the merges from the last and smallest backwards joins all nodes only once.
+    labelled = reduce(lambda later, rows: follow(rows, later), [*reversed(merges), nodes.withColumn("into", F.col("node"))])
+    return materialize(labelled.withColumnRenamed("into", "component"))
+
+
+def nearest_sources(sources: DataFrame, edges: DataFrame) -> DataFrame:
+    """For each reachable node, the fewest `hops` from a source node and the least `source` that close.
+
+    `sources` has system_id, node and source; edges are given in both directions. The search spreads one
+    hop per pass. A neighbour of the frontier can only be on it, just behind it or new, so a pass never
+    looks at older nodes.
+    """
+    frontier = materialize(sources.select(*NODE, "source", F.lit(0).alias("hops")))
+    rings = [frontier]
+    for hops in count(1):
+        if frontier.isEmpty():
+            return reduce(DataFrame.union, rings)
+        reached = frontier.join(edges, NODE).groupBy(*_OTHER).agg(F.min("source")).toDF(*NODE, "source")
+        new = reached.join(reduce(DataFrame.union, rings[-2:]), NODE, "left_anti")
+        frontier = materialize(new.withColumn("hops", F.lit(hops)))
+        rings.append(frontier)
+
+
+def _without_loops(edges: DataFrame) -> DataFrame:
+    """Each link between two different nodes, once."""
+    ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
+    return edges.where(F.col("node") != F.col("other")).select("system_id", *ends).distinct()
