@@ -10,7 +10,7 @@ from feedmart.functions.json_values import Kind
 
 @dataclass(frozen=True)
 class Field:
-    """A typed column and its case-sensitive JSON path. A number in the path is an array index."""
+    """A typed column and its case-sensitive JSON path. The step 0 is an array's first element."""
 
     name: str
     path: str
@@ -30,6 +30,9 @@ class Feed:
     def raw_table(self) -> str:
         return f"{self.name}_raw"
 
+    def field(self, name: str) -> Field:
+        return {field.name: field for field in self.document_fields + self.entry_fields}[name]
+
 
 WEATHER = Feed(
     "weather",

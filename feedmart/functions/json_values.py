@@ -1,8 +1,10 @@
 """Turning JSON values into typed columns.
 
-Feeds are loose about types: a count may come as 7, 7.0 or "7". So every value is first read as text
-and then converted by one rule per kind. Spark's own casts would be too forgiving (" 7", "NaN", "7d")
-or would truncate where a whole number has to be rounded.
+Feeds are loose about types: a count may come as 7, 7.0 or "7". A value is therefore brought into its
+plain form first (a string, a double or a bigint) and then given its meaning. Spark's own casts would be
+too forgiving (" 7", "NaN", "7d") or would truncate where a whole number has to be rounded.
+
+The conversions take and return SQL text, so that they can stand inside SQL lambdas.
 """
 
 from __future__ import annotations
@@ -12,11 +14,10 @@ from enum import Enum
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DECIMAL_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
-# Nearly all values look like this. They need no rounding and fit both a bigint and a timestamp.
-PLAIN_DIGITS = r"^\d{1,11}\z"
+# The JSON text of a decimal number, bare or in quotes.
+DECIMAL_NUMBER = r'^"?([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d{1,3})?)"?\z'
 # The first second of the year 1 and the last of the year 9999, counted from 1970.
-EPOCH_SECONDS_RANGE = (-62135596800, 253402300799)
+FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
 
 
 class Kind(Enum):
@@ -26,38 +27,42 @@ class Kind(Enum):
     FLAG = "a 0/1 flag"
     TIME = "a time in epoch seconds"
 
+    @property
+    def plain_type(self) -> str:
+        """The SQL type of a value of this kind as a well-behaved feed sends it."""
+        return {Kind.TEXT: "string", Kind.FLOAT: "double"}.get(self, "bigint")
 
-def convert(text: str, kind: Kind) -> Column:
-    """The value of the SQL expression `text` as the given kind, or null if it cannot be converted.
-
-    Whole numbers round half away from zero, true and false count as 1 and 0, a flag is set only by 1,
-    and a time is UTC without a zone.
-    """
-    return F.expr(_conversion(text, kind))
 
+def plain_value(variant: str, kind: Kind) -> str:
+    """A variant in the plain form of a kind, or null if it has none.
 
-def convert_or_fail(text: str, kind: Kind, name: str) -> Column:
-    """Like convert, but a value that is present and cannot be converted fails the job."""
-    failure = f"raise_error(concat('Cannot read {name} as {kind.value}: ', {text}))"
-    return F.expr(f"CASE WHEN {text} IS NOT NULL THEN coalesce({_conversion(text, kind)}, {failure}) END")
+    Quoted numbers are read, true and false count as 1 and 0, and whole numbers round half away from zero.
+    """
+    if kind is Kind.TEXT:
+        return f"CAST({variant} AS STRING)"
+    text = f"to_json({variant})"
+    digits = f"regexp_extract({text}, r'{DECIMAL_NUMBER}')"
+    number = f"CASE {text} WHEN 'true' THEN '1' WHEN 'false' THEN '0' ELSE {digits} END"
+    if kind is Kind.FLOAT:
+        return f"try_cast({number} AS DOUBLE)"
+    return f"try_cast(try_cast({number} AS DECIMAL(38, 0)) AS BIGINT)"
 
 
-def _conversion(text: str, kind: Kind) -> str:
-    if kind is Kind.TEXT:
-        return text
-    number = (
-        f"CASE WHEN {text} RLIKE r'{DECIMAL_NUMBER}' THEN {text} "
-        f"WHEN {text} = 'true' THEN '1' WHEN {text} = 'false' THEN '0' END"
-    )
+def typed_value(plain: str, kind: Kind) -> str:
+    """What a plain value means, or null if it is too large. Only 1 sets a flag; a time is UTC without a zone."""
     if kind is Kind.FLOAT:
-        value = f"try_cast({number} AS DOUBLE)"
-        return f"CASE WHEN abs({value}) < double('infinity') THEN {value} END"
-    rounded = f"try_cast(try_cast({number} AS DECIMAL(38, 0)) AS BIGINT)"
-    fits = "{} BETWEEN {} AND {}".format(rounded, *EPOCH_SECONDS_RANGE) if kind is Kind.TIME else "true"
-    whole = f"CASE WHEN {text} RLIKE r'{PLAIN_DIGITS}' THEN bigint({text}) WHEN {fits} THEN {rounded} END"
+        return f"if(abs({plain}) < double('infinity'), {plain}, NULL)"
     if kind is Kind.TIME:
-        return f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + {whole} * INTERVAL 1 SECOND"
-    return f"{whole} = 1" if kind is Kind.FLAG else whole
+        time = f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + CAST({plain} AS INTERVAL SECOND)"
+        return f"if({plain} >= {FIRST_SECOND} AND {plain} <= {LAST_SECOND}, {time}, NULL)"
+    return f"{plain} = 1" if kind is Kind.FLAG else plain
+
+
+def or_fail(converted: str, original: str, name: str, kind: Kind) -> str:
+    """The result of a conversion, but an error where that has turned a value into null."""
+    text = f"CAST({original} AS STRING)"
+    failure = f"raise_error(concat('Cannot read {name} as {kind.value}: ', {text}))"
+    return f"coalesce({converted}, if({text} IS NULL, NULL, {failure}))"
 
 
 def is_blank(text: Column) -> Column:

@@ -9,10 +9,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.functions.numbers import total
-
 NOT_NULL, UNIQUE = "not_null", "unique"
+# How many of a model's rows a condensed row stands for.
 _WEIGHT = "_rows"
+# A test's failures among `n` rows that have the same `value`.
+_FAILURES = {NOT_NULL: "if(value IS NULL, n, 0)", UNIQUE: "if(value IS NOT NULL AND n > 1, 1, 0)"}
 
 
 @dataclass(frozen=True)
@@ -22,6 +23,11 @@ class DataTest:
     column: str
     name: str
 
+    @property
+    def tested_value(self) -> str:
+        """SQL for the column as far as the test looks at it. For not_null all values are alike."""
+        return f"CAST({self.column} AS STRING)" if self.name == UNIQUE else f"if({self.column} IS NULL, NULL, '')"
+
 
 def not_null(column: str) -> DataTest:
     return DataTest(column, NOT_NULL)
@@ -34,29 +40,38 @@ def unique(column: str) -> DataTest:
 def run_tests(
     models: Mapping[str, DataFrame], tests: Mapping[str, Sequence[DataTest]], systems: DataFrame
 ) -> DataFrame:
-    """The failures of each model's tests, and the model's row_count, per system.
+    """One row per system with a struct for each model: its row_count, and the failures of its tests in order.
 
-    Every system in `systems` gets a row for each test, also where a model has no rows for it.
+    Every system_id in `systems` gets a row, also if no model has rows for it.
     """
-    evidence = [
-        rows.select(
-            "system_id",
-            (F.col(_WEIGHT) if _WEIGHT in rows.columns else F.lit(1)).alias("n"),
-            F.inline(F.array(*(_evidence(model, test, _tested_value(test)) for test in tests[model]))),
-        )
-        for model, rows in models.items()
-    ]
-    nothing = [_evidence(model, test, F.lit(None)) for model in models for test in tests[model]]
-    evidence.append(systems.select("system_id", F.lit(0).alias("n"), F.inline(F.array(*nothing))))
-
-    test_key = ["system_id", "model_name", "column_name", "test_name"]
-    values = reduce(DataFrame.unionByName, evidence).groupBy(*test_key, "value").agg(F.sum("n").alias("n"))
-    missing = F.col("value").isNull()
-    nulls, repeats = total(F.when(missing, F.col("n"))), F.count_if(~missing & (F.col("n") > 1))
-    return values.groupBy(*test_key).agg(
-        F.when(F.col("test_name") == NOT_NULL, nulls).otherwise(repeats).alias("failures"),
-        F.sum("n").alias("row_count"),
+    evidence, results = [], []
+    for model, rows in models.items():
+        values = ", ".join(test.tested_value for test in tests[model])
+        weight = _WEIGHT if _WEIGHT in rows.columns else "1"
+        findings = f"'{model}' AS model", f"posexplode(array({values})) AS (test, value)", f"{weight} AS n"
+        evidence.append(rows.selectExpr("system_id", *findings))
+        failures = ", ".join(_sum_over(model, index, _FAILURES[test.name]) for index, test in enumerate(tests[model]))
+        results.append(f"struct({_sum_over(model, 0, 'n')} AS row_count, array({failures}) AS failures) AS {model}")
+
+    counted = reduce(DataFrame.union, evidence).groupBy("system_id", "model", "test", "value")
+    counts = counted.agg(F.sum("n").alias("n")).unionByName(systems.select("system_id"), allowMissingColumns=True)
+    return counts.groupBy("system_id").agg(*map(F.expr, results))
+
+
+def passed(*models: str) -> Column:
+    """In a result of run_tests: whether no test of the given models has a failure."""
+    return F.expr(" AND ".join(f"array_max({model}.failures) = 0" for model in models))
+
+
+def one_row_per_test(results: DataFrame, tests: Mapping[str, Sequence[DataTest]]) -> DataFrame:
+    """A result of run_tests as system_id, model_name, column_name, test_name and failures."""
+    rows = ", ".join(
+        f"named_struct('model_name', '{model}', 'column_name', '{test.column}', 'test_name', '{test.name}', "
+        f"'failures', {model}.failures[{index}])"
+        for model, own_tests in tests.items()
+        for index, test in enumerate(own_tests)
     )
+    return results.selectExpr("system_id", f"inline(array({rows}))")
 
 
 def condense(rows: DataFrame, tests: Sequence[DataTest], keys: Sequence[str], *measures: Column) -> DataFrame:
@@ -79,16 +94,5 @@ def null_rows(rows: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
     return rows.withColumn("column_name", F.explode(F.array(*failed))).dropna(subset="column_name")
 
 
-def _tested_value(test: DataTest) -> Column:
-    """The column as far as the test looks at it; for not_null all values are alike."""
-    column = F.col(test.column)
-    return column if test.name == UNIQUE else F.when(column.isNotNull(), "")
-
-
-def _evidence(model: str, test: DataTest, value: Column) -> Column:
-    return F.struct(
-        F.lit(model).alias("model_name"),
-        F.lit(test.column).alias("column_name"),
-        F.lit(test.name).alias("test_name"),
-        value.cast("string").alias("value"),
-    )
+def _sum_over(model: str, test_index: int, amount: str) -> str:
+    return f"sum(if(model = '{model}' AND test = {test_index}, {amount}, 0))"

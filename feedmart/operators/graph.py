@@ -1,70 +1,138 @@
 """Connected components and hop counts on undirected graphs, one graph per system.
 
-Edges have the columns system_id, node and other. Every pass is a few joins and aggregations whose result
-is stored in the shared folder, so plans stay short and a lost executor costs part of one pass.
+Edges have the columns system_id, node and other, with nodes named by text. A graph whose edges have been
+counted and fit a task is searched there. Larger ones are worked on in passes of joins and aggregations,
+each stored in the shared folder, so plans stay short and a lost executor costs part of one pass.
 """
 
 from __future__ import annotations
 
+import sys
+from collections import defaultdict
+from collections.abc import Iterator
 from functools import reduce
-from itertools import count
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmart.operators.sizing import systems_above
 from feedmart.session import materialize
 
+EDGES_PER_TASK = 500_000
 NODE = ["system_id", "node"]
 _OTHER = ["system_id", "other"]
+_REACHED = "system_id bigint, node string, source string, hops int"
 
+# The searches travel with their tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+
+def connected_components(nodes: DataFrame, edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Add `component` to nodes: a label that is equal exactly for nodes that are connected.
 
-    Uses randomised contraction (Bögeholz, Brand and Todor, 2020). Each node merges into whichever of
-    itself and its neighbours hashes lowest, which shrinks any graph by a constant factor per pass, a
-    long chain as well as a star.
+    Large graphs are first shrunk by randomised contraction (Bögeholz, Brand and Todor, 2020). Each node
+    merges into whichever of itself and its neighbours hashes lowest, which takes a constant share off any
+    graph per pass, a long chain as well as a star.
     """
     merges = []
     edges = materialize(_without_loops(edges))
-    while not edges.isEmpty():
-        ends = F.array("node", "other")
-        lowest = F.array_min(F.transform(ends, lambda end: F.struct(F.xxhash64(end, F.lit(len(merges))), end)))
-        offers = edges.select("system_id", F.explode(ends).alias("node"), lowest.alias("offer"))
-        merged = offers.groupBy(*NODE).agg(F.min("offer").alias("offer")).select(*NODE, "offer.*")
-        merged = merged.toDF(*NODE, "hash", "into").drop("hash")
-        merges.append(merged)
+    while systems_above(edges, edges_per_task) is not None:
+        merged = _merge_into_neighbours(edges, seed=len(merges))
         renamed = edges.join(merged, NODE).join(merged.toDF(*_OTHER, "other_into"), _OTHER)
         edges = materialize(_without_loops(renamed.select("system_id", "into", "other_into").toDF(*NODE, "other")))
+        merges.append(merged)
+    searched = edges.groupBy("system_id").applyInArrow(_search_components, _REACHED)
 
-    def follow(rows: DataFrame, later: DataFrame) -> DataFrame:
+    def follow(later: DataFrame, rows: DataFrame) -> DataFrame:
         joined = rows.join(later.toDF("system_id", "into", "final"), ["system_id", "into"], "left")
-        return joined.withColumn("into", F.coalesce("final", "into")).select(*rows.columns)
+        return materialize(joined.withColumn("into", F.coalesce("final", "into")).select(*rows.columns))
 
     # Following the merges from the last and smallest backwards joins all nodes only once.
-    labelled = reduce(lambda later, rows: follow(rows, later), [*reversed(merges), nodes.withColumn("into", F.col("node"))])
-    return materialize(labelled.withColumnRenamed("into", "component"))
+    earlier = [*reversed(merges), nodes.withColumn("into", F.col("node"))]
+    return reduce(follow, earlier, searched.select(*NODE, "source")).withColumnRenamed("into", "component")
 
 
-def nearest_sources(sources: DataFrame, edges: DataFrame) -> DataFrame:
+def nearest_sources(sources: DataFrame, edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """For each reachable node, the fewest `hops` from a source node and the least `source` that close.
 
-    `sources` has system_id, node and source; edges are given in both directions. The search spreads one
-    hop per pass. A neighbour of the frontier can only be on it, just behind it or new, so a pass never
-    looks at older nodes.
+    `sources` has system_id, node and source, once per node. Edges are given in both directions, include
+    one for every source node, and should be materialized.
     """
-    frontier = materialize(sources.select(*NODE, "source", F.lit(0).alias("hops")))
-    rings = [frontier]
-    for hops in count(1):
-        if frontier.isEmpty():
-            return reduce(DataFrame.union, rings)
-        reached = frontier.join(edges, NODE).groupBy(*_OTHER).agg(F.min("source")).toDF(*NODE, "source")
-        new = reached.join(reduce(DataFrame.union, rings[-2:]), NODE, "left_anti")
-        frontier = materialize(new.withColumn("hops", F.lit(hops)))
-        rings.append(frontier)
+    sources, edges = sources.select(*NODE, "source"), edges.select(*NODE, "other")
+
+    def in_tasks(own_sources: DataFrame, own_edges: DataFrame) -> DataFrame:
+        graphs = own_edges.unionByName(own_sources, allowMissingColumns=True)
+        return graphs.groupBy("system_id").applyInArrow(_search_from_sources, _REACHED)
+
+    large = systems_above(edges, edges_per_task)
+    if large is None:
+        return in_tasks(sources, edges)
+    small_graphs, large_graphs = (
+        [rows.join(large, "system_id", how) for rows in (sources, edges)] for how in ("left_anti", "left_semi")
+    )
+    return in_tasks(*small_graphs).union(_spread_by_joins(*map(materialize, large_graphs)))
 
 
 def _without_loops(edges: DataFrame) -> DataFrame:
     """Each link between two different nodes, once."""
     ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
     return edges.where(F.col("node") != F.col("other")).select("system_id", *ends).distinct()
+
+
+def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    ends = ["node", "other"]
+    lowest = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("into")) for end in ends))
+    offers = edges.select("system_id", F.explode(F.array(*ends)).alias("node"), lowest.alias("offer"))
+    return offers.groupBy(*NODE).agg(F.min("offer")["into"].alias("into"))
+
+
+def _spread_by_joins(sources: DataFrame, edges: DataFrame) -> DataFrame:
+    """One hop per pass. A neighbour of the frontier is on it, just behind it or new, so older rings rest."""
+    rings = [sources.withColumn("hops", F.lit(0))]
+    while not rings[-1].isEmpty():
+        reached = rings[-1].join(edges, NODE).groupBy(*_OTHER).agg(F.min("source")).toDF(*NODE, "source")
+        new = reached.join(reduce(DataFrame.union, rings[-2:]), NODE, "left_anti")
+        rings.append(materialize(new.withColumn("hops", F.lit(len(rings)))))
+    return reduce(DataFrame.union, rings)
+
+
+def _search_components(graph: pa.Table) -> pa.Table:
+    neighbours, seen = _neighbours(graph), set()
+    reached = [row for node in sorted(neighbours) if node not in seen for row in _spread({node: node}, neighbours, seen)]
+    return _reached_table(graph, reached)
+
+
+def _search_from_sources(graph: pa.Table) -> pa.Table:
+    sources = graph.select(["node", "source"]).drop_null().to_pydict()
+    frontier = dict(zip(sources["node"], sources["source"]))
+    return _reached_table(graph, list(_spread(frontier, _neighbours(graph), set())))
+
+
+def _neighbours(graph: pa.Table) -> dict[str, set[str]]:
+    edges = graph.select(["node", "other"]).drop_null().to_pydict()
+    neighbours = defaultdict(set)
+    for node, other in zip(edges["node"], edges["other"]):
+        neighbours[node].add(other)
+        neighbours[other].add(node)
+    return neighbours
+
+
+def _spread(frontier: dict[str, str], neighbours: dict[str, set[str]], seen: set[str]) -> Iterator[tuple]:
+    """Breadth-first search from {node: source}. Yields node, least source and hops, and adds to `seen`."""
+    hops = 0
+    while frontier:
+        seen.update(frontier)
+        following = {}
+        for node, source in frontier.items():
+            yield node, source, hops
+            for other in neighbours[node] - seen:
+                following[other] = min(source, following.get(other, source))
+        frontier, hops = following, hops + 1
+
+
+def _reached_table(graph: pa.Table, reached: list[tuple]) -> pa.Table:
+    rows = pa.array(reached, pa.struct({"node": pa.string(), "source": pa.string(), "hops": pa.int32()}))
+    system = pa.repeat(graph["system_id"][0], len(rows))
+    return pa.table([system, *rows.flatten()], names=[*NODE, "source", "hops"])

@@ -53,7 +53,7 @@ class DailySummary:
         self.partials = warehouse.table(f"{name}_partials", reduce(rows).schema, layout)
         self.table = warehouse.table(name, summarise(self.partials.read([])).schema, layout)
 
-    def absorb(self, increment: DataFrame, increment_id: int | str) -> set[str]:
+    def absorb(self, increment: DataFrame, increment_id: int | Column) -> set[str]:
         """Take in an increment and return the dates that were rewritten."""
         dates = self.partials.append(self.reduce(increment), increment_id)
         if dates:

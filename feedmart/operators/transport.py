@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.functions.geo import EARTH_RADIUS_M, cartesian
+from feedmart.operators.sizing import systems_above
 from feedmart.session import materialize
 
 LOTS_PER_DISTRICT = 1000
@@ -48,10 +49,12 @@ def plan_shipments(sites: DataFrame, reach_m: float, lots_per_district: int = LO
     lots = sites.where(balance != 0).select("system_id", *ends, F.abs(balance).alias("units"))
     lots = materialize(lots.withColumn("score", F.lit(0.0)))
 
-    large = lots.groupBy("system_id").count().where(F.col("count") > lots_per_district)
-    planned = _solve(lots.join(large, "system_id", "left_anti"), [], reach_m)
-    if not large.isEmpty():
-        planned = planned.union(_sweep(lots.join(large, "system_id", "left_semi"), reach_m, lots_per_district))
+    large = systems_above(lots, lots_per_district)
+    if large is None:
+        planned = _solve(lots, [], reach_m)
+    else:
+        swept = _sweep(lots.join(large, "system_id", "left_semi"), reach_m, lots_per_district)
+        planned = _solve(lots.join(large, "system_id", "left_anti"), [], reach_m).unionByName(swept)
     return planned.select("system_id", "from_id", "to_id", "units")
 
 

@@ -37,13 +37,14 @@ def forecast_bikes_next_hour(spark: SparkSession, data_dir: str, warehouse_dir:
     examples = hours.withColumn("label", F.col("change"))
     features = [F.col("trend"), F.col("usual_change"), F.col("below_usual")]
     regression = LinearRegression(solver="normal", regParam=1e-3)
-    scored = fit_and_score(regression, examples, features, warehouse.path("models/bike_forecast"))
+    path = warehouse.path("models/bike_forecast")
+    scored = fit_and_score(regression, examples, features, path, score=F.col("prediction"), untrained=F.lit(0.0))
     return scored.select(
         *STATION,
         "hour_start",
         F.col("previous.mean").alias("previous_bikes"),
         F.col("mean").alias("actual_bikes"),
-        F.greatest(F.col("previous.last") + F.col("prediction"), F.lit(0.0)).alias("predicted_bikes"),
+        F.greatest(F.col("previous.last") + F.col("score"), F.lit(0.0)).alias("predicted_bikes"),
     )
 
 
@@ -57,17 +58,25 @@ def predict_empty_station(spark: SparkSession, data_dir: str, warehouse_dir: str
     expected = F.greatest(last + F.col("usual_change"), F.lit(0.0))
     features = [F.log(last), F.log1p(expected), F.col("usual_change"), F.col("trend"), F.col("usually_empty")]
     classifier = LogisticRegression(family="binomial", regParam=1e-3, maxIter=25, tol=1e-4)
-    scored = fit_and_score(classifier, examples, features, warehouse.path("models/empty_risk"))
-    risk = vector_to_array("probability")[1]
-    return scored.select(*STATION, "hour_start", ran_empty.alias("ran_empty"), risk.alias("risk"))
+    path, probability = warehouse.path("models/empty_risk"), vector_to_array("probability")[1]
+    scored = fit_and_score(classifier, examples, features, path, score=probability, untrained=1 / (1 + last))
+    return scored.select(*STATION, "hour_start", ran_empty.alias("ran_empty"), F.col("score").alias("risk"))
 
 
-def fit_and_score(estimator: Estimator, examples: DataFrame, features: list[Column], path: str) -> DataFrame:
-    """Fit on the examples that are not held out, store the model, and score the rest with the stored one."""
+def fit_and_score(
+    estimator: Estimator, examples: DataFrame, features: list[Column], path: str, score: Column, untrained: Column
+) -> DataFrame:
+    """Fit on the examples that are not held out, store the model, and `score` the rest with the stored one.
+
+    While the history is too short to hold any example to learn from, the score is `untrained` instead.
+    """
     examples = examples.withColumn("features", array_to_vector(F.array(*features)))
-    model = estimator.fit(examples.where(~F.col("held_out")))
+    training = materialize(examples.where(~F.col("held_out")).select("features", "label"))
+    if training.isEmpty():
+        return examples.where("held_out").withColumn("score", untrained)
+    model = estimator.fit(training)
     model.write().overwrite().save(path)
-    return type(model).load(path).transform(examples.where("held_out"))
+    return type(model).load(path).transform(examples.where("held_out")).withColumn("score", score)
 
 
 def station_hours(inputs: Inputs, warehouse: Warehouse, habits_table: str) -> DataFrame:

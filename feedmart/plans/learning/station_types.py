@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +9,14 @@ from pyspark.sql import functions as F
 
 from feedmart.feeds import STATION
 from feedmart.functions.times import DAY, HOUR, SECOND, slot_of
+from feedmart.operators.sizing import broadcast_if_small
 from feedmart.plans.usage.readings import bike_counts
 from feedmart.session import materialize
 from feedmart.sources.inputs import Inputs
 from feedmart.sources.warehouse import Warehouse
 
 STATION_TYPES = 4
+MAX_FRESH_STARTS = 20
 HOURS_PER_BLOCK = 4
 FILLS = [f"fill_{hour:02d}" for hour in range(0, 24, HOURS_PER_BLOCK)]
 
@@ -27,7 +27,9 @@ def station_usage_clusters(spark: SparkSession, data_dir: str, warehouse_dir: st
     The model with its cluster centres is stored in the warehouse as models/station_types.
     """
     features = array_to_vector(F.array(*FILLS))
-    profiles = materialize(fill_profiles(Inputs(spark, data_dir))).withColumn("features", features)
+    profiles = materialize(fill_profiles(Inputs(spark, data_dir)).withColumn("features", features))
+    if profiles.isEmpty():
+        return profiles.drop("features").withColumn("cluster_id", F.lit(0))
     model = fit_station_types(profiles)
     model.write().overwrite().save(Warehouse(spark, warehouse_dir).path("models/station_types"))
     return model.transform(profiles).drop("features")
@@ -38,22 +40,23 @@ def fill_profiles(inputs: Inputs) -> DataFrame:
     offsets = inputs.weather("utc_offset_s").groupBy("system_id").agg(F.max("utc_offset_s").alias("offset"))
     local_second = F.pmod(slot_of(F.col("loaded_at"), SECOND) + F.coalesce("offset", F.lit(0)), DAY // SECOND)
     block = F.floor(local_second / (HOURS_PER_BLOCK * HOUR // SECOND))
-    counts = bike_counts(inputs).join(materialize(offsets), "system_id", "left").withColumn("block", block)
+    counts = bike_counts(inputs).join(broadcast_if_small(materialize(offsets)), "system_id", "left")
 
     bikes, peak = F.col("bikes"), F.col("peak")
     means = (
         F.coalesce(F.avg(F.when(F.col("block") == index, bikes)), F.avg(bikes)).alias(name)
         for index, name in enumerate(FILLS)
     )
-    stations = counts.groupBy(*STATION).agg(F.max(bikes).alias("peak"), *means).where(peak > 0)
-    return stations.select(*STATION, *((F.col(name) / peak).alias(name) for name in FILLS))
+    stations = counts.withColumn("block", block).groupBy(*STATION).agg(F.max(bikes).alias("peak"), *means)
+    return stations.where(peak > 0).select(*STATION, *((F.col(name) / peak).alias(name) for name in FILLS))
 
 
 def fit_station_types(profiles: DataFrame) -> KMeansModel:
     """Run k-means until no station changes type, starting afresh in the rare case that a type is unused."""
-    for attempt in count():
+    for attempt in range(MAX_FRESH_STARTS):
         kmeans = KMeans(k=STATION_TYPES, seed=attempt, initSteps=2 + attempt, maxIter=100, tol=1e-6)
         model = kmeans.setPredictionCol("cluster_id").fit(profiles)
         used = sum(size > 0 for size in model.summary.clusterSizes)
         if used == STATION_TYPES or used == profiles.select("features").distinct().limit(STATION_TYPES).count():
-            return model
+            break
+    return model

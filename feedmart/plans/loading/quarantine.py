@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.feeds import STATUS
-from feedmart.session import cached, concurrently
-from feedmart.sources.documents import ENTRIES_PATH, text_at, text_layout, typed
+from feedmart.session import cached, concurrently, materialize
+from feedmart.sources.documents import ENTRIES_PATH, read_entries
 from feedmart.sources.inputs import Inputs
 from feedmart.sources.responses import accepted, quarantine_table, rejected, validate
 from feedmart.sources.warehouse import Layout, Warehouse, by_system
@@ -36,28 +36,21 @@ def lenient_status_staging(spark: SparkSession, data_dir: str, warehouse_dir: st
     table quarantined_status_entries.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
-    documents = accepted(validate(inputs.responses().where(F.col("feed") == STATUS.name)))
-    stations = F.try_variant_get("raw_json", f"$.{ENTRIES_PATH}", "array<variant>")
-    entries = documents.select("response_id", "system_id", F.posexplode(stations).alias("entry_position", "json"))
-
-    fields = STATUS.entry_fields
-    texts = entries.withColumn("entry", F.col("json").try_cast(text_layout(field.path for field in fields)))
-    lost = [
-        F.when(F.expr(text_at("entry", field.path)).isNotNull() & F.col(field.name).isNull(), field.name)
-        for field in sorted(fields, key=lambda field: field.name)
-    ]
-    staged = (
-        texts.select("*", *(typed("entry", field) for field in fields))
-        .withColumn("bad_fields", F.concat_ws(",", *lost))
-        .select(
-            "response_id",
-            "entry_position",
-            "system_id",
-            *(field.name for field in fields),
-            "bad_fields",
-            F.when(F.col("bad_fields") != "", F.to_json("json")).alias("entry_json"),
-        )
+    names = [field.name for field in STATUS.entry_fields]
+    documents = accepted(validate(inputs.responses().where(F.col("feed") == STATUS.name))).select(
+        "response_id", "system_id", F.col("raw_json").alias("sent"), F.col("body").alias("raw_json")
+    )
+
+    def as_sent(path_in_entry: str, sql_type: str) -> Column:
+        path = F.concat(F.lit(f"$.{ENTRIES_PATH}["), "entry_position", F.lit(f"]{path_in_entry}"))
+        return F.try_variant_get("sent", path, sql_type)
+
+    lost = (
+        F.when(F.col(name).isNull() & as_sent(f".{STATUS.field(name).path}", "string").isNotNull(), name)
+        for name in sorted(names)
     )
-    stored = warehouse.publish("lenient_status_entries", staged, by_system())
-    warehouse.publish("quarantined_status_entries", stored.dropna(subset="entry_json"), by_system())
-    return stored.drop("entry_json")
+    entries = read_entries(documents, STATUS, names).withColumn("bad_fields", F.concat_ws(",", *lost))
+    entry_json = F.when(F.col("bad_fields") != "", F.to_json(as_sent("", "variant"))).alias("entry_json")
+    staged = materialize(entries.select("response_id", "entry_position", "system_id", *names, "bad_fields", entry_json))
+    warehouse.publish("quarantined_status_entries", staged.dropna(subset="entry_json"), by_system())
+    return staged.drop("entry_json")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,34 +17,31 @@ from feedmart.sources.inputs import Inputs
 from feedmart.sources.warehouse import Table, Warehouse, by_date, by_system
 
 
-def daily_weather_summary(warehouse: Warehouse, name: str, weather: DataFrame) -> DailySummary:
-    """The daily weather as a table that absorbs increments; `increments` counts those a row has seen."""
-    return DailySummary(
-        warehouse,
-        name,
-        by_date("weather_date"),
-        weather,
-        marts.weather_partials,
-        lambda partials: marts.summarise_weather(partials, F.count("*").alias("increments")),
-    )
-
-
 def weather_daily_incremental_merge(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Merge the newest day's weather loads into the daily table, correcting earlier days for late ones.
 
-    The table is first built from all older loads. merge_action tells the days that the newest loads
-    inserted or updated from those that were kept as they were.
+    Each load date is an increment of its own. The older ones that the table lacks go in first, which on
+    a first run is all of them. merge_action tells the days that the newest loads inserted or updated from
+    those that were kept as they were.
     """
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
+    inputs, warehouse, load_date = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir), date_of("loaded_at")
     weather = inputs.weather(*marts.DAILY_WEATHER_FIELDS)
+    summary = DailySummary(
+        warehouse,
+        "weather_daily_merged",
+        by_date("weather_date"),
+        weather,
+        lambda rows: marts.weather_partials(rows, load_date.alias("load_date")),
+        lambda partials: marts.summarise_weather(partials, F.count("*").alias("increments")),
+    )
     newest = _newest_date(inputs.raw(WEATHER), "loaded_at")
-    in_increment = F.coalesce(date_of("loaded_at") == newest, F.lit(False))
-
-    summary = daily_weather_summary(warehouse, "weather_daily_merged", weather)
-    summary.absorb(weather.where(~in_increment), "base")
-    summary.absorb(weather.where(in_increment), "increment")
+    # The last date that went in may have been incomplete then, so it goes in again.
+    merged_until = _newest_date(summary.table.read(), "last_loaded_at")
+    outstanding = (load_date < newest) & (merged_until.isNull() | (load_date >= merged_until))
+    summary.absorb(weather.where(load_date.isNull() | outstanding), F.col("load_date"))
+    summary.absorb(weather.where(load_date == newest), F.col("load_date"))
 
     touched = date_of("last_loaded_at") == newest
     action = F.when(touched & (F.col("increments") == 1), "inserted").when(touched, "updated")
@@ -54,16 +54,17 @@ def upsert_latest_status(table: Table, entries: DataFrame) -> None:
 
 
 def latest_status_incremental_upsert(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, dates: Collection[date] = ()
 ) -> DataFrame:
     """Upsert the newest day's status polls, and those without a due time, into the latest-status table.
 
-    A table that does not exist yet is first built from all older polls.
+    A table that does not exist yet is first built from all other polls. To catch up after missed runs,
+    name the due dates to merge.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
     entries = inputs.status("station_id", *marts.STATUS_FIELDS).dropna(subset="station_id")
-    newest = _newest_date(inputs.raw(STATUS), "logical_date")
-    in_batch = F.col("logical_date").isNull() | (date_of("logical_date") == newest)
+    batch_dates = dates or [_newest_date(inputs.raw(STATUS), "logical_date")]
+    in_batch = F.col("logical_date").isNull() | date_of("logical_date").isin(*batch_dates)
 
     base = marts.latest_status(entries.where(~in_batch)).withColumn("merge_action", F.lit("kept"))
     table = warehouse.table("latest_status", base.schema, by_system(*STATION))

@@ -13,7 +13,7 @@ from feedmart.functions.numbers import percent, rounded_ratio
 from feedmart.functions.times import date_of
 from feedmart.operators.data_tests import DataTest, not_null, unique
 from feedmart.operators.ranking import greatest_per_key
-from feedmart.plans.models.staging import STG_INFORMATION, STG_STATUS, STG_WEATHER, StagingModel
+from feedmart.plans.models.staging import STAGING_MODELS, STG_INFORMATION, STG_STATUS, STG_WEATHER, StagingModel
 from feedmart.sources.inputs import Inputs
 from feedmart.sources.warehouse import Layout, Table, Warehouse, by_system
 
@@ -27,6 +27,18 @@ STATUS_FIELDS = [*COUNTS, "is_renting", "is_returning", "last_reported_at"]
 # Decides which entry is a station's latest: the greatest, with nulls highest. The counts and flags only
 # break ties, so that the choice never depends on the order of rows.
 STATUS_ORDER = ["loaded_at", "last_reported_at", *COUNTS, "is_renting", "is_returning"]
+LISTED_FIELDS = ["station_name", "latitude", "longitude", "capacity"]
+
+USED_FIELDS = {
+    STG_WEATHER: DAILY_WEATHER_FIELDS,
+    STG_STATUS: ["station_id", *STATUS_FIELDS],
+    STG_INFORMATION: ["station_id", *LISTED_FIELDS],
+}
+
+
+def stage_for_marts(model: StagingModel, raw: DataFrame, strict: bool = True) -> DataFrame:
+    """A staging model's rows with just the fields that the marts use. No other is parsed or can fail."""
+    return model.read(raw, model.feed, USED_FIELDS[model], strict)
 
 
 def with_weather_date(weather: DataFrame) -> DataFrame:
@@ -46,9 +58,9 @@ def weather_measures() -> list[Column]:
     ]
 
 
-def weather_partials(weather: DataFrame) -> DataFrame:
-    """The weather measures per system and day."""
-    return with_weather_date(weather).groupBy(*WEATHER_DAY).agg(*weather_measures())
+def weather_partials(weather: DataFrame, *apart_by: Column) -> DataFrame:
+    """The weather measures per system and day, and per value of any further expressions."""
+    return with_weather_date(weather).groupBy(*WEATHER_DAY, *apart_by).agg(*weather_measures())
 
 
 def summarise_weather(partials: DataFrame, *extra: Column) -> DataFrame:
@@ -87,10 +99,7 @@ def station_availability(information: DataFrame, status: DataFrame) -> DataFrame
     """Every listed station with its latest status, if it has any, and how full it is."""
     return information.join(latest_status(status), STATION, "left").select(
         *STATION,
-        "station_name",
-        "latitude",
-        "longitude",
-        "capacity",
+        *LISTED_FIELDS,
         *COUNTS,
         "is_renting",
         "last_reported_at",
@@ -115,7 +124,7 @@ class Mart:
     def rebuild(self, inputs: Inputs, warehouse: Warehouse, strict: bool = True) -> DataFrame:
         """Replace the whole table from all raw history and return it."""
         table = self.table(warehouse)
-        table.replace(self.build(*(model.stage(inputs.raw(model.feed), strict) for model in self.inputs)))
+        table.replace(self.build(*(stage_for_marts(model, inputs.raw(model.feed), strict) for model in self.inputs)))
         return table.expose()
 
 
@@ -149,6 +158,17 @@ AVAILABILITY_MART = Mart(
 MARTS = (WEATHER_MART, AVAILABILITY_MART)
 
 
+def register_models(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> None:
+    """Make all five models queryable in SQL. The marts are those of the warehouse, or without one, views."""
+    inputs = Inputs(spark, data_dir)
+    staged = {model: model.publish(inputs) for model in STAGING_MODELS}
+    for mart in MARTS:
+        if warehouse_dir:
+            mart.table(Warehouse(spark, warehouse_dir)).expose()
+        else:
+            mart.build(*(staged[model] for model in mart.inputs)).createOrReplaceTempView(mart.name)
+
+
 def mart_weather_daily(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the table that summarises each system's weather per UTC day."""
     return WEATHER_MART.rebuild(Inputs(spark, data_dir), Warehouse(spark, warehouse_dir))

@@ -5,16 +5,16 @@ Systems are judged one by one, so a bad feed in one city never holds back the ma
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.feeds import STATION
-from feedmart.operators.data_tests import condense, run_tests
+from feedmart.operators.data_tests import condense, passed, run_tests
 from feedmart.operators.ranking import rank
+from feedmart.operators.sizing import broadcast_if_small
 from feedmart.plans.models import marts
 from feedmart.plans.models.freshness import evaluate_gate, success_marks
 from feedmart.plans.models.marts import AVAILABILITY_MART, WEATHER_MART, Mart
@@ -27,15 +27,18 @@ from feedmart.sources.responses import as_fetched_rows
 from feedmart.sources.warehouse import Layout, Warehouse, by_system
 
 RUN_LOG_SCHEMA = (
-    "system_id bigint, outcome string, weather_rows bigint, station_rows bigint, next_mark timestamp_ntz"
+    "system_id bigint, outcome string, weather_rows bigint, station_rows bigint, next_mark timestamp_ntz, "
+    "run_number int"
 )
 
 
 def build_all_models(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build and test all five models now, fresh data or not, and report each one's outcome per system."""
-    inputs = Inputs(spark, data_dir)
-    staged = {model: model.publish(inputs) for model in STAGING_MODELS}
-    return rebuild_marts(Warehouse(spark, warehouse_dir), staged, inputs.loads())
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
+    for model in STAGING_MODELS:
+        model.publish(inputs)
+    staged = {model: marts.stage_for_marts(model, inputs.raw(model.feed)) for model in STAGING_MODELS}
+    return publish_outcomes(warehouse, rebuild_marts(warehouse, staged, inputs.loads()))
 
 
 def triggered_transform_run(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -45,39 +48,29 @@ def triggered_transform_run(spark: SparkSession, data_dir: str, warehouse_dir: s
     again next time and a successful one waits for new data. Waiting systems are never parsed.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
-    log = warehouse.table("transform_log", RUN_LOG_SCHEMA, by_system())
-    known_marks = success_marks(inputs.transform_runs()).union(log.read().select("system_id", "next_mark"))
+    log = warehouse.table("transform_log", RUN_LOG_SCHEMA, Layout("run_number", regroup=False))
+    last_run = max(map(int, log.partitions()), default=0)
+    # Every run logs every system's mark, so the last run knows all that the earlier ones did.
+    logged_marks = log.read([str(last_run)]).select("system_id", "next_mark")
+    known_marks = success_marks(inputs.transform_runs()).union(logged_marks)
     marks = known_marks.groupBy("system_id").agg(F.max("mark").alias("mark"))
     gate = materialize(evaluate_gate(inputs.loads(), marks).where("has_loads"))
 
     due = gate.where("gate_open").select("system_id")
+    is_due = broadcast_if_small(due)
     staged = {
-        model: model.stage(inputs.raw(model.feed).join(due, "system_id", "left_semi"))
-        for model in STAGING_MODELS
+        model: model.stage(inputs.raw(model.feed).join(is_due, "system_id", "left_semi")) for model in STAGING_MODELS
     }
-
-    def rows_of(mart: Mart) -> Column:
-        return F.max(F.when(F.col("model_name") == mart.name, F.col("row_count")))
-
-    built = (
-        rebuild_marts(warehouse, staged, due)
-        .groupBy("system_id")
-        .agg(
-            F.bool_and(F.col("outcome") == "passed").alias("passed"),
-            rows_of(WEATHER_MART).alias("weather_rows"),
-            rows_of(AVAILABILITY_MART).alias("station_rows"),
-        )
-    )
-    passed = F.col("passed")
-    run = gate.join(built, "system_id", "left").select(
+    succeeded = passed(*DATA_TESTS)
+    run = gate.join(rebuild_marts(warehouse, staged, due), "system_id", "left").select(
         "system_id",
-        F.when(passed, "success").when(~passed, "failed").otherwise("waiting").alias("outcome"),
-        "weather_rows",
-        "station_rows",
-        F.when(passed, F.col("last_loaded_at")).otherwise(F.col("mark")).alias("next_mark"),
+        F.when(succeeded, "success").when(F.col("gate_open"), "failed").otherwise("waiting").alias("outcome"),
+        F.col(f"{WEATHER_MART.name}.row_count").alias("weather_rows"),
+        F.col(f"{AVAILABILITY_MART.name}.row_count").alias("station_rows"),
+        F.when(succeeded, F.col("last_loaded_at")).otherwise(F.col("mark")).alias("next_mark"),
+        F.lit(last_run + 1).alias("run_number"),
     )
-    log.append(run, uuid.uuid4().hex)
-    return run
+    return log.read(log.replace_partitions(run)).drop("run_number")
 
 
 def responses_to_marts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -85,6 +78,7 @@ def responses_to_marts(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
     The given history is left as it is. A feed's working copy is that history, read in place, together
     with the responses appended to it in the warehouse. Values that cannot be converted become null.
+    Systems whose station tests fail are left out of the result, whatever an earlier run stored for them.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
     loadable = as_fetched_rows(inputs.responses()).drop("response_id")
@@ -94,63 +88,64 @@ def responses_to_marts(spark: SparkSession, data_dir: str, warehouse_dir: str |
         new_rows = appended.where(F.col("feed") == model.feed.name).drop("feed")
         return as_text(inputs.raw(model.feed)).unionByName(new_rows)
 
-    staged = {model: model.stage(working_copy(model), strict=False) for model in STAGING_MODELS}
-    rebuild_marts(warehouse, staged, inputs.loads().unionByName(appended.drop("raw_json")))
-    return AVAILABILITY_MART.table(warehouse).read()
+    staged = {model: marts.stage_for_marts(model, working_copy(model), strict=False) for model in STAGING_MODELS}
+    results = rebuild_marts(warehouse, staged, inputs.loads().unionByName(appended.drop("raw_json")))
+    outcomes = publish_outcomes(warehouse, results)
+    rebuilt = outcomes.where((F.col("model_name") == AVAILABILITY_MART.name) & (F.col("outcome") == "passed"))
+    return AVAILABILITY_MART.table(warehouse).read().join(rebuilt, "system_id", "left_semi")
 
 
-def rebuild_marts(
-    warehouse: Warehouse, staged: Mapping[StagingModel, DataFrame], systems: DataFrame
-) -> DataFrame:
+def rebuild_marts(warehouse: Warehouse, staged: Mapping[StagingModel, DataFrame], systems: DataFrame) -> DataFrame:
     """Test the staged rows, rebuild each mart for the systems whose inputs pass, and test the marts.
 
-    Stores and returns the outcome (passed, failed or skipped) and row_count of every model for each
-    system_id in `systems`. The raw tables are parsed once, for the tests and the marts together.
+    Returns the test results of all five models for each system_id in `systems`; a skipped mart's are null.
+    The raw tables are parsed once, for the tests and the marts together.
     """
-    dated = marts.with_weather_date(staged[STG_WEATHER])
     latest = F.max(rank(marts.STATUS_ORDER)).alias("latest")
-    reduced = (
-        condense(dated, STG_WEATHER.tests, marts.WEATHER_DAY, *marts.weather_measures()),
-        condense(staged[STG_STATUS], STG_STATUS.tests, STATION, latest),
-        staged[STG_INFORMATION],
-        systems.select("system_id").distinct(),
-    )
-    weather, status, information, systems = concurrently(
-        warehouse.spark, *(partial(materialize, rows) for rows in reduced)
-    )
-    staging = materialize(
-        _judge({STG_WEATHER.name: weather, STG_STATUS.name: status, STG_INFORMATION.name: information}, systems)
+    dated = marts.with_weather_date(staged[STG_WEATHER])
+    information, weather, status = concurrently(
+        warehouse.spark,
+        lambda: materialize(staged[STG_INFORMATION]),
+        lambda: materialize(condense(dated, STG_WEATHER.tests, marts.WEATHER_DAY, *marts.weather_measures())),
+        lambda: materialize(condense(staged[STG_STATUS], STG_STATUS.tests, STATION, latest)),
     )
+    tested = {STG_WEATHER.name: weather, STG_STATUS.name: status, STG_INFORMATION.name: information}
+    staging = materialize(run_tests(tested, DATA_TESTS, systems))
+
     mart_rows = {
         WEATHER_MART: marts.summarise_weather(weather),
         AVAILABILITY_MART: marts.station_availability(information, status.select(*STATION, "latest.*")),
     }
-    rebuilt = concurrently(
-        warehouse.spark, *(partial(_rebuild, warehouse, mart, rows, staging) for mart, rows in mart_rows.items())
+    rebuilds = (
+        partial(_replace_systems, warehouse, mart, rows, staging.where(_cleared(mart)).select("system_id"))
+        for mart, rows in mart_rows.items()
     )
-    return warehouse.publish("model_outcomes", reduce(DataFrame.unionByName, rebuilt, staging), by_system())
+    written = {mart.name: rows for mart, rows in zip(mart_rows, concurrently(warehouse.spark, *rebuilds))}
+    results = staging.join(run_tests(written, DATA_TESTS, staging), "system_id")
+    return results.withColumns({mart.name: F.when(_cleared(mart), F.col(mart.name)) for mart in mart_rows})
 
 
-def _rebuild(warehouse: Warehouse, mart: Mart, rows: DataFrame, staging: DataFrame) -> DataFrame:
-    """Replace the rows of the systems whose inputs passed, keep all others, and return the outcomes."""
-    of_inputs = staging.where(F.col("model_name").isin([model.name for model in mart.inputs]))
-    verdicts = of_inputs.groupBy("system_id").agg(F.bool_and(F.col("outcome") == "passed").alias("cleared"))
-    cleared = verdicts.where("cleared").select("system_id")
+def publish_outcomes(warehouse: Warehouse, results: DataFrame) -> DataFrame:
+    """Store and return each model's outcome (passed, failed or skipped) and row_count per system."""
 
-    table = mart.table(warehouse)
-    affected = table.partitions() and table.partitions_of(cleared)
-    kept = table.read(affected).join(cleared, "system_id", "left_anti")
-    table.replace_partitions(kept.unionByName(rows.join(cleared, "system_id", "left_semi")), affected)
+    def described(model: str) -> Column:
+        outcome = F.when(F.isnull(model), "skipped").when(passed(model), "passed").otherwise("failed")
+        return F.struct(F.lit(model).alias("model_name"), outcome.alias("outcome"), f"{model}.row_count")
 
-    written = table.expose().join(cleared, "system_id", "left_semi")
-    skipped = verdicts.where(~F.col("cleared")).select(
-        "system_id", F.lit(mart.name).alias("model_name"), F.lit("skipped").alias("outcome")
-    )
-    return _judge({mart.name: written}, cleared).unionByName(skipped, allowMissingColumns=True)
+    outcomes = results.select("system_id", F.inline(F.array(*map(described, DATA_TESTS))))
+    return warehouse.publish("model_outcomes", outcomes, by_system())
 
 
-def _judge(models: Mapping[str, DataFrame], systems: DataFrame) -> DataFrame:
-    """A model passes for a system if none of its tests has a failure there."""
-    outcome = F.when(F.sum("failures") == 0, "passed").otherwise("failed")
-    results = run_tests(models, DATA_TESTS, systems).groupBy("system_id", "model_name")
-    return results.agg(outcome.alias("outcome"), F.max("row_count").alias("row_count"))
+def _cleared(mart: Mart) -> Column:
+    return passed(*(model.name for model in mart.inputs))
+
+
+def _replace_systems(warehouse: Warehouse, mart: Mart, rows: DataFrame, systems: DataFrame) -> DataFrame:
+    """Replace a mart's rows for the given systems, keep all others, and return the table."""
+    table = mart.table(warehouse)
+    rows, affected = rows.join(systems, "system_id", "left_semi"), set()
+    if table.partitions():
+        affected = table.partitions_of(systems)
+        rows = rows.unionByName(table.read(affected).join(systems, "system_id", "left_anti"))
+    table.replace_partitions(rows, affected)
+    return table.expose()

@@ -18,8 +18,8 @@ from feedmart.sources.inputs import Inputs
 # The objects of a weather document that are examined, with the prefix their members are reported under.
 WEATHER_OBJECTS = {"$": "", "$.main": "main.", "$.wind": "wind."}
 PROFILED_WEATHER = ["temp_c", "humidity_pct", "pressure_hpa", "wind_speed_ms", "visibility_m"]
-# JSON types by the first character of their text. Everything else is a number.
-JSON_TYPES = {'"': "string", "t": "boolean", "f": "boolean", "n": "null", "{": "object", "[": "array"}
+# JSON types by the SQL type of their variant. Everything else is a number.
+JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,16 +42,18 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         raw = as_variant(inputs.raw(feed))
         objects = objects.union(raw.select(F.lit(feed.name), "system_id", "loaded_at", entries, F.lit("")))
 
-    types = F.create_map(*(F.lit(x) for pair in JSON_TYPES.items() for x in pair))
-    json_type = F.coalesce(F.try_element_at(types, F.substring(F.to_json("value"), 1, 1)), F.lit("number"))
-    return (
+    sql_type = F.substring_index(F.schema_of_variant(F.col("value")), "<", 1).alias("sql_type")
+    members = (
         objects.select("*", F.explode("members"))
-        .groupBy("feed", "system_id", F.concat("prefix", "key").alias("field_name"), json_type.alias("json_type"))
-        .agg(
-            F.count("*").alias("occurrences"),
-            F.min("loaded_at").alias("first_loaded_at"),
-            F.max("loaded_at").alias("last_loaded_at"),
-        )
+        .groupBy("feed", "system_id", "prefix", "key", sql_type)
+        .agg(F.count("*").alias("count"), F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last"))
+    )
+    types = F.create_map(*(F.lit(x) for pair in JSON_TYPES.items() for x in pair))
+    json_type = F.coalesce(F.try_element_at(types, "sql_type"), F.lit("number")).alias("json_type")
+    return members.groupBy("feed", "system_id", F.concat("prefix", "key").alias("field_name"), json_type).agg(
+        F.sum("count").alias("occurrences"),
+        F.min("first").alias("first_loaded_at"),
+        F.max("last").alias("last_loaded_at"),
     )
 
 

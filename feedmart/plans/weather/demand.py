@@ -13,7 +13,7 @@ from feedmart.functions.times import HOUR, date_of, floor_time
 from feedmart.operators.asof import recent_asof_join
 from feedmart.operators.ranking import greatest_per_key
 from feedmart.plans.usage.readings import readings, steps
-from feedmart.sources.documents import parse, pick, typed
+from feedmart.sources.documents import parse, typed
 from feedmart.sources.inputs import Inputs
 from feedmart.sources.warehouse import Warehouse, by_system
 
@@ -38,8 +38,8 @@ def hourly_departures(inputs: Inputs) -> DataFrame:
 
 def weather_conditions_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per day the observations that name each condition, anywhere in their list or as the first."""
-    [time] = pick(WEATHER.document_fields, ["observed_at"])
-    documents = parse(Inputs(spark, data_dir).raw(WEATHER), [time.path, "weather.0.main"])
+    time, main = WEATHER.field("observed_at"), WEATHER.field("weather_main")
+    documents = parse(Inputs(spark, data_dir).raw(WEATHER), {time.path: time, main.path: main})
     names = F.transform("document.weather", lambda condition: F.lower(condition["main"]))
     rows = documents.select("system_id", typed("document", time), F.coalesce(names, F.array()).alias("names"))
 

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -22,6 +21,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.sources.fileCompressionFactor": "30",
     # One document can take 500 KB; the stock batch of 4096 rows would need 2 GB per task.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
+    # The JVM never compiles a method of more than 8000 bytes, so generated code has to stay below that.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Split a hot key in a join even where the next step would have liked to keep its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # No streaming state ever expires here, so it is kept on disk instead of on the heap.
@@ -31,6 +32,25 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# These only take effect when a session starts, so they apply to the sessions that start_session makes.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Let Spark delete an intermediate result once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A transform generates several hundred classes, and a stream needs its own again in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # One application runs one user's jobs, so its streams can share classes and generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python line of every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session for running the jobs. The given settings take precedence over this module's."""
+    builder = SparkSession.builder.appName("feedmart").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    return configure(builder.getOrCreate())
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply DEFAULT_SETTINGS wherever the session has no value of its own. None of them affects results."""
@@ -40,27 +60,24 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path in the shared folder named by spark.checkpoint.dir.
+def shared_folder(spark: SparkSession) -> str:
+    """This application's part of the folder named by spark.checkpoint.dir.
 
     Only a local session may go without that setting; it gets a temporary folder.
     """
     context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if context.master.partition("[")[0] != "local":
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder and context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        shared = tempfile.mkdtemp(prefix="feedmart-")
-        context.setCheckpointDir(shared)
-    return f"{shared.rstrip('/')}/feedmart/{label}-{uuid.uuid4().hex}"
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="feedmart-"))
+    return context.getCheckpointDir()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into the shared folder, where they outlive any executor, and read them back."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    """Compute rows once into the shared folder, where they outlive any executor, and cut their lineage."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
 
 
 @contextmanager

@@ -7,17 +7,27 @@ parsed once, skipping everything else in it.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import VariantType
 
 from feedmart.feeds import Feed, Field
-from feedmart.functions.json_values import convert, convert_or_fail
+from feedmart.functions.json_values import Kind, or_fail, plain_value, typed_value
 
 ENTRIES_PATH = "data.stations"
-_IRREGULAR = "_irregular"
+# The step of a path that leads into an array.
+_ELEMENT = "0"
+# Where from_json leaves the text of a document that does not fit the declared types.
+_IRREGULAR = Field("_irregular", "_irregular", Kind.TEXT)
+_PARSER_OPTIONS = (
+    f"map('columnNameOfCorruptRecord', '{_IRREGULAR.path}', "
+    "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+)
+
+# The part of a document that is read: a field, or the branches below an object or array.
+Tree = Field | dict[str, "Tree"]
 
 
 def read_documents(raw: DataFrame, feed: Feed, names: Sequence[str], strict: bool = False) -> DataFrame:
@@ -25,8 +35,8 @@ def read_documents(raw: DataFrame, feed: Feed, names: Sequence[str], strict: boo
 
     A missing value is null. One that cannot be converted is null too, or fails the job if strict.
     """
-    fields = pick(feed.document_fields, names)
-    parsed = parse(raw, [field.path for field in fields])
+    fields = [feed.field(name) for name in names]
+    parsed = parse(raw, {field.path: field for field in fields}, strict)
     return parsed.select(*_other_columns(raw), *(typed("document", field, strict) for field in fields))
 
 
@@ -35,78 +45,53 @@ def read_entries(raw: DataFrame, feed: Feed, names: Sequence[str], strict: bool
 
     A document whose station list is missing, null or empty gives no row.
     """
-    fields = pick(feed.document_fields + feed.entry_fields, names)
-    roots = {field: "entry" if field in feed.entry_fields else "document" for field in fields}
-    prefixes = {"entry": f"{ENTRIES_PATH}.0.", "document": ""}
-    parsed = parse(raw, [prefixes[root] + field.path for field, root in roots.items()])
-    entries = parsed.select("*", F.posexplode(f"document.{ENTRIES_PATH}").alias("entry_position", "entry"))
+    roots = {field: "entry" if field in feed.entry_fields else "document" for field in map(feed.field, names)}
+    prefixes = {"entry": f"{ENTRIES_PATH}.{_ELEMENT}.", "document": ""}
+    parsed = parse(raw, {prefixes[root] + field.path: field for field, root in roots.items()}, strict)
+    entries = parsed.selectExpr("*", f"posexplode(document.{ENTRIES_PATH}) AS (entry_position, entry)")
     return entries.select(
         *_other_columns(raw), "entry_position", *(typed(root, field, strict) for field, root in roots.items())
     )
 
 
-def parse(raw: DataFrame, paths: Iterable[str]) -> DataFrame:
-    """Replace raw_json by `document`: nested structs and arrays that hold the text at the given paths."""
-    layout = text_layout(paths)
-    if _holds_variants(raw):
-        document = F.array(F.try_variant_get("raw_json", "$", layout.simpleString()))
-    else:
-        document = _parse_text(layout.add(_IRREGULAR, StringType()).simpleString())
-    # Filters cannot pass a generator. A plain projection would let the optimizer copy the parser into
-    # every filter on a parsed field.
-    return raw.select(*_other_columns(raw), F.explode(document).alias("document"))
-
-
-def _parse_text(layout: str) -> Column:
-    """The parsed raw_json as an array of one element.
+def parse(raw: DataFrame, fields: Mapping[str, Field], strict: bool = False) -> DataFrame:
+    """Replace raw_json by `document`: nested structs and arrays with each field's plain value at its path.
 
-    from_json is more than twice as fast as the variant parser, but gives up on a whole list when one
-    element has the wrong shape. The few documents that it reports are read again as variants.
+    Text is read straight into the plain types, which is all that 99 in 100 documents need. Those with a
+    quoted number, a fraction or a wrong shape are read again as variants and converted value by value.
     """
-    options = {"columnNameOfCorruptRecord": _IRREGULAR, "allowSingleQuotes": "false"}
-
-    def reread_if_irregular(document: Column) -> Column:
-        reread = F.try_variant_get(F.try_parse_json(document[_IRREGULAR]), "$", layout)
-        return F.when(document[_IRREGULAR].isNull(), document).otherwise(reread)
-
-    return F.transform(F.array(F.from_json("raw_json", layout, options)), reread_if_irregular)
-
+    tree = _tree({**fields, _IRREGULAR.path: _IRREGULAR})
+    loose_type = _sql_type(tree, lambda field: "string" if field.kind is Kind.TEXT else "variant")
 
-def text_layout(paths: Iterable[str]) -> DataType:
-    """The nested type that has a string at each of the dotted paths."""
-    branches: dict[str, list[str]] = {}
-    for path in filter(None, paths):
-        step, _, rest = path.partition(".")
-        branches.setdefault(step, []).append(rest)
-    if not branches:
-        return StringType()
-    if all(step.isdigit() for step in branches):
-        return ArrayType(text_layout(rest for rests in branches.values() for rest in rests))
-    return StructType([StructField(step, text_layout(rests)) for step, rests in branches.items()])
+    def from_variant(variant: str) -> str:
+        loose = f"try_variant_get({variant}, '$', '{loose_type}')"
+        return f"transform(array({loose}), loose -> {_made_plain('loose', tree, strict)})"
 
-
-def text_at(root: str, path: str) -> str:
-    """SQL for the text at a path below a parsed column."""
-    for step in path.split("."):
-        root = f"get({root}, {step})" if step.isdigit() else f"{root}.`{step}`"
-    return root
+    if _holds_variants(raw):
+        document = from_variant("raw_json")
+    else:
+        plain = f"from_json(raw_json, '{_sql_type(tree, lambda field: field.kind.plain_type)}', {_PARSER_OPTIONS})"
+        reread = from_variant(f"try_parse_json(plain.{_IRREGULAR.path})")
+        document = f"transform(array({plain}), plain -> if(plain.{_IRREGULAR.path} IS NULL, plain, {reread}[0]))"
+    # Filters cannot pass a generator. A plain projection would let the optimizer copy the parser into
+    # every filter on a parsed field.
+    return raw.selectExpr(*_other_columns(raw), f"explode({document}) AS document")
 
 
 def typed(root: str, field: Field, strict: bool = False) -> Column:
     """A field's typed column, taken from below the parsed column `root`."""
-    text = text_at(root, field.path)
-    value = convert_or_fail(text, field.kind, field.name) if strict else convert(text, field.kind)
-    return value.alias(field.name)
-
-
-def pick(fields: Sequence[Field], names: Sequence[str]) -> list[Field]:
-    by_name = {field.name: field for field in fields}
-    return [by_name[name] for name in names]
+    plain = root
+    for step in field.path.split("."):
+        plain = f"get({plain}, {step})" if step == _ELEMENT else f"{plain}.`{step}`"
+    value = typed_value(plain, field.kind)
+    if strict and field.kind in (Kind.FLOAT, Kind.TIME):
+        value = or_fail(value, plain, field.name, field.kind)
+    return F.expr(f"{value} AS {field.name}")
 
 
 def entry_count() -> Column:
     """The number of entries in the variant raw_json; 0 if it has no station list."""
-    entries = F.try_variant_get("raw_json", f"$.{ENTRIES_PATH}", "array<struct<station_id: string>>")
+    entries = F.try_variant_get("raw_json", f"$.{ENTRIES_PATH}", "array<variant>")
     return F.coalesce(F.array_size(entries), F.lit(0)).cast("bigint")
 
 
@@ -120,6 +105,37 @@ def as_variant(raw: DataFrame) -> DataFrame:
     return raw if _holds_variants(raw) else raw.withColumn("raw_json", F.try_parse_json("raw_json"))
 
 
+def _tree(fields: Mapping[str, Field]) -> Tree:
+    tree: dict[str, Tree] = {}
+    for path, field in fields.items():
+        *steps, last = path.split(".")
+        branch = tree
+        for step in steps:
+            branch = branch.setdefault(step, {})
+        branch[last] = field
+    return tree
+
+
+def _sql_type(tree: Tree, type_of: Callable[[Field], str]) -> str:
+    if isinstance(tree, Field):
+        return type_of(tree)
+    if _ELEMENT in tree:
+        return f"array<{_sql_type(tree[_ELEMENT], type_of)}>"
+    members = (f"`{step}`: {_sql_type(branch, type_of)}" for step, branch in tree.items())
+    return f"struct<{', '.join(members)}>"
+
+
+def _made_plain(node: str, tree: Tree, strict: bool) -> str:
+    """SQL for the nested value `node` with every field in it converted to its plain form."""
+    if isinstance(tree, Field):
+        value = plain_value(node, tree.kind)
+        return or_fail(value, node, tree.name, tree.kind) if strict and tree.kind is not Kind.TEXT else value
+    if _ELEMENT in tree:
+        return f"transform({node}, element -> {_made_plain('element', tree[_ELEMENT], strict)})"
+    members = (f"{_made_plain(f'{node}.`{step}`', branch, strict)} AS `{step}`" for step, branch in tree.items())
+    return f"struct({', '.join(members)})"
+
+
 def _holds_variants(raw: DataFrame) -> bool:
     return isinstance(raw.schema["raw_json"].dataType, VariantType)
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedmart.feeds import FEEDS, INFORMATION, STATUS, WEATHER, Feed
 from feedmart.session import configure
 from feedmart.sources import folders
 from feedmart.sources.documents import read_documents, read_entries
+from feedmart.sources.warehouse import no_rows
 
 RAW_COLUMNS = ["system_id", "logical_date", "loaded_at", "raw_json"]
 RAW_TEXT_SCHEMA = "system_id bigint, logical_date timestamp_ntz, loaded_at timestamp_ntz, raw_json string"
@@ -45,8 +46,11 @@ class Inputs:
 
     def loads(self) -> DataFrame:
         """The feed, system and times of every raw row. The documents themselves are not read."""
-        tagged = (self.raw(feed).drop("raw_json").withColumn("feed", F.lit(feed.name)) for feed in FEEDS)
-        return reduce(DataFrame.unionByName, tagged)
+        tagged = (
+            self.raw(feed).selectExpr("system_id", "logical_date", "loaded_at", f"'{feed.name}' AS feed")
+            for feed in FEEDS
+        )
+        return reduce(DataFrame.union, tagged)
 
     def weather(self, *fields: str) -> DataFrame:
         """Every weather row with the named fields."""
@@ -65,7 +69,9 @@ class Inputs:
         return self._read("feed_responses.parquet", RESPONSES_SCHEMA)
 
     def transform_runs(self) -> DataFrame:
-        """The scheduler's log of earlier mart rebuilds."""
+        """The scheduler's log of earlier mart rebuilds. A folder without one has had none."""
+        if not folders.exists(self.spark, f"{self.data_dir}/transform_runs.parquet"):
+            return no_rows(self.spark, StructType.fromDDL(RUNS_SCHEMA))
         return self._read("transform_runs.parquet", RUNS_SCHEMA)
 
     def _read(self, name: str, schema: str) -> DataFrame:

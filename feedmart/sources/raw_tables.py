@@ -7,14 +7,16 @@ import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedmart.feeds import WEATHER, Feed
 from feedmart.functions.times import UTC_NOW_SQL, date_of, utc_now
 from feedmart.sources import folders
 from feedmart.sources.inputs import RAW_COLUMNS
-from feedmart.sources.warehouse import Warehouse
+from feedmart.sources.warehouse import Warehouse, no_rows
 
 SIGNALS = "fresh_data_signals"
+SIGNALS_SCHEMA = "system_id bigint, documents bigint, loaded_at timestamp_ntz, load_id string"
 
 
 class RawTable:
@@ -26,7 +28,7 @@ class RawTable:
     def __init__(self, warehouse: Warehouse, feed: Feed):
         self.spark = warehouse.spark
         self.feed = feed
-        self.signals = warehouse.path(f"{SIGNALS}/feed={feed.name}")
+        self.signals_path = warehouse.path(f"{SIGNALS}/feed={feed.name}")
         database = f"feedmart_{hashlib.sha256(warehouse.root.encode()).hexdigest()[:12]}"
         self.name = f"{database}.{feed.raw_table}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {{root}}", root=warehouse.root)
@@ -52,6 +54,12 @@ class RawTable:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
+    def signals(self) -> DataFrame:
+        """One row per finished load and system, with its number of documents and newest loaded_at."""
+        if not folders.exists(self.spark, self.signals_path):
+            return no_rows(self.spark, StructType.fromDDL(SIGNALS_SCHEMA))
+        return self.spark.read.schema(SIGNALS_SCHEMA).parquet(self.signals_path)
+
     def load(self, documents: DataFrame, load_id: str) -> None:
         """Stamp documents with the current time and append them."""
         self.append(documents.withColumn("loaded_at", utc_now()), load_id)
@@ -64,7 +72,7 @@ class RawTable:
         """
         if not re.fullmatch(r"[\w-]+", load_id):
             raise ValueError(f"A load id may hold only letters, digits, _ and -, not {load_id!r}.")
-        signal = f"{self.signals}/load_id={load_id}"
+        signal = f"{self.signals_path}/load_id={load_id}"
         if folders.exists(self.spark, f"{signal}/_SUCCESS"):
             return
         rows.sparkSession.sql(

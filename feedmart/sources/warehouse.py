@@ -7,6 +7,7 @@ nothing, and partitions without changes are not touched.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedmart.session import scratch_path
+from feedmart.session import shared_folder
 from feedmart.sources import folders
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -52,6 +53,12 @@ def by_date(column: str, time: str | None = None, regroup: bool = True) -> Layou
     return Layout(column, time and f"CAST({time} AS DATE)", regroup=regroup)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty relation that the optimizer knows to be empty."""
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+    return spark.range(1).selectExpr(*nulls).limit(0)
+
+
 @dataclass(frozen=True)
 class Table:
     """One table of a warehouse. It reads as empty until something is written."""
@@ -67,8 +74,7 @@ class Table:
         stored = self.partitions()
         wanted = stored if partitions is None else stored & set(partitions)
         if not wanted:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.spark.range(1).select(*nulls).limit(0)
+            return no_rows(self.spark, self.schema)
         paths = [self.path] if wanted == stored else [self._folder(name) for name in sorted(wanted)]
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*paths).select(*self.schema.names)
@@ -99,9 +105,12 @@ class Table:
             self.read([]).drop(self.layout.column).write.mode("overwrite").parquet(self._folder(partition))
         return written
 
-    def append(self, rows: DataFrame, batch_id: int | str) -> set[str]:
-        """Add a batch and return the partitions it went to. Appending it again does not repeat it."""
-        return self._write(rows, batch_id=F.lit(str(batch_id)))
+    def append(self, rows: DataFrame, batch_id: int | Column) -> set[str]:
+        """Add a batch and return the partitions it went to. Appending it again does not repeat it.
+
+        An id that is an expression over the rows adds several batches at once.
+        """
+        return self._write(rows, batch_id=F.lit(batch_id))
 
     def _write(self, rows: DataFrame, **subfolders: Column) -> set[str]:
         column = self.layout.column
@@ -128,7 +137,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = folders.qualified(spark, str(root) if root else scratch_path(spark, "warehouse"))
+        self.root = folders.qualified(spark, str(root or f"{shared_folder(spark)}/warehouse-{uuid.uuid4().hex}"))
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"

@@ -23,7 +23,6 @@ from feedmart.sources.inputs import Inputs
 from feedmart.sources.warehouse import Warehouse, by_system
 from feedmart.streaming.sinks import UpsertSink, run_available
 
-LISTED_FIELDS = ["station_name", "latitude", "longitude", "capacity"]
 # Stateful streams run without adaptive execution, so a busy system is spread over this many tasks by hand.
 SALTS = 32
 
@@ -76,8 +75,8 @@ def stream_station_availability(
                 partial(lists.write, lists_in(changes), batch_id),
             )
         touched = set().union(*written)
-        entries = read_entries(lists.table.read(touched), INFORMATION, ["station_id", *LISTED_FIELDS])
-        listed = last_entry_per_id(entries, LISTED_FIELDS)
+        entries = read_entries(lists.table.read(touched), INFORMATION, ["station_id", *marts.LISTED_FIELDS])
+        listed = last_entry_per_id(entries, marts.LISTED_FIELDS)
         availability.replace_partitions(marts.station_availability(listed, statuses.table.read(touched)), touched)
 
     run_available(news, warehouse, "station_availability", refresh, "update")

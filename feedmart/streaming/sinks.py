@@ -45,10 +45,11 @@ class UpsertSink:
         spark, copy = self.table.spark, f"{self.aside}/batch_id={batch_id}"
         if batch_id == 0:
             return self.table.replace_partitions(changes)
-        if not (folders.exists(spark, copy) and folders.exists(spark, f"{self.aside}/_SUCCESS")):
-            with cached(changes):
-                stored = self.table.read(self.table.partitions_of(changes))
+        with cached(changes):
+            # Read the batch even if its copy is there already: a stream's state only advances when it is read.
+            stored = self.table.read(self.table.partitions_of(changes))
+            if not (folders.exists(spark, copy) and folders.exists(spark, f"{self.aside}/_SUCCESS")):
                 merged = stored.join(changes, self.keys, "left_anti").unionByName(changes)
-                tagged = merged.withColumn("batch_id", F.lit(batch_id))
-                tagged.write.parquet(self.aside, mode="overwrite", partitionBy="batch_id")
+                writer = merged.withColumn("batch_id", F.lit(batch_id)).write.option("partitionOverwriteMode", "static")
+                writer.parquet(self.aside, mode="overwrite", partitionBy="batch_id")
         return self.table.replace_partitions(spark.read.schema(self.table.schema).parquet(self.aside))

@@ -16,7 +16,6 @@ from feedmart.functions.times import DAY, HOUR, date_of, floor_time, interval
 from feedmart.operators.incremental import DailySummary
 from feedmart.operators.series import as_spans, runs
 from feedmart.plans.models import marts
-from feedmart.plans.models.incremental import daily_weather_summary
 from feedmart.plans.usage.readings import bike_counts
 from feedmart.sources.inputs import Inputs
 from feedmart.sources.warehouse import Table, Warehouse, by_date
@@ -34,9 +33,12 @@ def stream_weather_daily(spark: SparkSession, data_dir: str, warehouse_dir: str
     """Keep the daily weather summary current as observations arrive, however late."""
     warehouse = Warehouse(spark, warehouse_dir)
     weather = Inputs(spark, data_dir, streaming=True).weather(*marts.DAILY_WEATHER_FIELDS)
-    summary = daily_weather_summary(warehouse, "live_weather_daily", weather)
+    layout = by_date("weather_date")
+    summary = DailySummary(
+        warehouse, "live_weather_daily", layout, weather, marts.weather_partials, marts.summarise_weather
+    )
     run_available(weather, warehouse, "weather_daily", summary.absorb)
-    return summary.table.expose().drop("increments")
+    return summary.table.expose()
 
 
 def stream_sliding_availability(

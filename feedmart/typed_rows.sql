@@ -8,9 +8,9 @@ raw_rows AS (
 ),
 well_formed AS (
     SELECT response_id
-    FROM feed_responses, json_tree(CASE WHEN json_valid(body) THEN body END) AS member
-    GROUP BY ALL
-    HAVING count(*) = count(DISTINCT member.fullkey)
+    FROM (SELECT response_id, if(json_valid(body), body, NULL)::JSON AS document FROM feed_responses)
+    WHERE list_bool_and([len(json_keys(node)) = list_unique(json_keys(node))
+        FOR node IN list_append(json_extract(document, '$..*'), document)])
 ),
 responses AS (
     SELECT *,
