@@ -17,7 +17,7 @@ from feedmart.plans.models import marts
 from feedmart.plans.models.freshness import success_marks
 from feedmart.plans.models.staging import DOCUMENT_ORDER
 from feedmart.plans.stations.listing import last_entry_per_id
-from feedmart.session import cached, concurrently
+from feedmart.session import concurrently, materialize
 from feedmart.sources.documents import as_text, read_entries
 from feedmart.sources.inputs import Inputs
 from feedmart.sources.warehouse import Warehouse, by_system
@@ -68,12 +68,12 @@ def stream_station_availability(
     availability = warehouse.table("live_availability", marts.AVAILABILITY_MART.schema, by_system(*STATION))
 
     def refresh(changes: DataFrame, batch_id: int) -> None:
-        with cached(changes):
-            written = concurrently(
-                spark,
-                partial(statuses.write, statuses_in(changes), batch_id),
-                partial(lists.write, lists_in(changes), batch_id),
-            )
+        changes = materialize(changes)
+        written = concurrently(
+            spark,
+            partial(statuses.write, statuses_in(changes), batch_id),
+            partial(lists.write, lists_in(changes), batch_id),
+        )
         touched = set().union(*written)
         entries = read_entries(lists.table.read(touched), INFORMATION, ["station_id", *marts.LISTED_FIELDS])
         listed = last_entry_per_id(entries, marts.LISTED_FIELDS)

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from feedmart.cross_check import with_typed_rows
+from feedmart.cross_check import duckdb_statements, with_typed_rows
 
 TABLES = ["weather_raw", "station_status_raw", "station_information_raw", "feed_responses", "transform_runs"]
 
@@ -27,6 +27,10 @@ def typed_rows(data_dir: str | Path, select: str) -> pa.Table:
     return run_statement(data_dir, with_typed_rows(select))
 
 
+def assert_matches_statement(result: DataFrame, job: str, data_dir: str | Path) -> None:
+    assert_same_rows(result, run_statement(data_dir, duckdb_statements()[job]))
+
+
 def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
     """Equal names, types and rows in any order. Doubles may differ by the order they were added in."""
     actual = result.toArrow()
