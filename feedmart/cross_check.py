@@ -1,21 +1,27 @@
 """Independent DuckDB statements of what the jobs return, for checking them.
 
-A job whose result can be stated exactly has a <job>.sql file in its folder. The statements read the
-input tables under their own names and share the typed rows defined in typed_rows.sql.
+A job whose result can be stated exactly has a <job>.sql file in its folder. For the others, a file named
+after its content states the part that is exact. The statements read the input tables under their own names
+and share the typed rows defined in typed_rows.sql.
 """
 
 from __future__ import annotations
 
 from pathlib import Path
 
+from feedmart.jobs import all_jobs
+
 _PACKAGE = Path(__file__).parent
 
 
-def with_typed_rows(select: str) -> str:
-    """A complete statement from a query over the relations of typed_rows.sql."""
-    return f"{(_PACKAGE / 'typed_rows.sql').read_text('utf-8')}SELECT * FROM (\n{select}\n)"
+def statements() -> dict[str, str]:
+    """Every statement, by the name of its file."""
+    typed_rows = (_PACKAGE / "typed_rows.sql").read_text("utf-8")
+    files = sorted(_PACKAGE.glob("*/**/*.sql"))
+    return {file.stem: f"{typed_rows}SELECT * FROM (\n{file.read_text('utf-8')})" for file in files}
 
 
-def duckdb_statements() -> dict[str, str]:
-    """The statement of every job that has one, by the job's name."""
-    return {file.stem: with_typed_rows(file.read_text("utf-8")) for file in sorted(_PACKAGE.glob("*/**/*.sql"))}
+def job_statements() -> dict[str, str]:
+    """The statements that give a job's whole result, by the job's name."""
+    jobs = all_jobs()
+    return {name: statement for name, statement in statements().items() if name in jobs}

@@ -70,8 +70,8 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | (F.ltrim(text, F.lit(" \t\r\n")) == "")
 
 
-def parse_single_value(text: Column) -> Column:
-    """The variant for text that is exactly one JSON value with no key twice in an object, else null.
+def is_single_value(text: Column) -> Column:
+    """Whether text is exactly one JSON value, with no key twice in an object.
 
     try_parse_json stops after the first value and overlooks whatever follows it. So the text is parsed
     as the first element of an array whose second element is the text's own hash: that element is only
@@ -79,9 +79,4 @@ def parse_single_value(text: Column) -> Column:
     """
     seal = F.xxhash64(text).cast("string")
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-
-    def unseal(pair: Column) -> Column:
-        intact = F.try_variant_get(pair, "$[1]", "string") == seal
-        return F.when(intact, F.variant_get(pair, "$[0]", "variant"))
-
-    return F.transform(F.array(sealed), unseal)[0]
+    return F.try_variant_get(sealed, "$[1]", "string").eqNullSafe(seal)

@@ -2,39 +2,67 @@
 
 from __future__ import annotations
 
+import math
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.functions.geo import cartesian, metres_between
 
-_CELL = ["_x", "_y", "_z"]
+PLACES_PER_SHARD = 1000
+_AXES = ["_x", "_y", "_z"]
+_CELL = ["system_id", *_AXES]
 _CORNERS_SQL = f"array({', '.join(f'array{corner}' for corner in product((0, 1), repeat=3))})"
 
 
-def pairs_within(left: DataFrame, right: DataFrame, radius_m: float) -> DataFrame:
+def pairs_within(
+    left: DataFrame, right: DataFrame, radius_m: float, places_per_shard: int = PLACES_PER_SHARD
+) -> DataFrame:
     """Join rows of one system whose `place` columns are at most radius_m apart, adding distance_m.
 
     Right's columns get the prefix other_. Space is cut into cubes twice the radius wide, so everything
-    in reach of a place lies in the eight cubes around it and the join is on equality. Stations that
-    share a position, as placeholders do, should be grouped into one place first.
+    in reach of a place lies in the eight cubes around it and the join is on equality. A crowded cube is
+    split into shards; right is counted for that, so it should be materialized. Stations that share a
+    position, as placeholders do, should be grouped into one place first.
     """
     # A straight line is shorter than its arc; the extra metre only absorbs rounding.
     reach = radius_m + 1
-    axes = dict(zip(_CELL, cartesian(F.col("place"))))
+    axes = dict(zip(_AXES, cartesian(F.col("place"))))
     own_cell = (F.floor(axis / (2 * reach)).alias(name) for name, axis in axes.items())
     renamed = (F.col(name).alias(f"other_{name}") for name in right.columns if name != "system_id")
     targets = right.select("system_id", *own_cell, *renamed)
-
     around = {
         name: F.floor((axis - reach) / (2 * reach)) + F.col("_corner")[index]
         for index, (name, axis) in enumerate(axes.items())
     }
     probes = left.withColumn("_corner", F.explode(F.expr(_CORNERS_SQL))).withColumns(around)
     return (
-        probes.join(targets, ["system_id", *_CELL])
-        .drop("_corner", *_CELL)
+        _join_by_cell(probes, targets, places_per_shard)
+        .drop("_corner", *_AXES)
         .withColumn("distance_m", metres_between(F.col("place"), F.col("other_place")))
         .where(F.col("distance_m") <= radius_m)
     )
+
+
+def patch_of(place: Column, radius_m: float) -> Column:
+    """A name that places share only if they are within radius_m of each other: that of a small cube."""
+    side = (radius_m - 1) / math.sqrt(3)
+    return F.concat_ws(" ", *(F.floor(axis / side) for axis in cartesian(place)))
+
+
+def _join_by_cell(probes: DataFrame, targets: DataFrame, places_per_shard: int) -> DataFrame:
+    """Adaptive execution would not split a crowded cell, because its input is small and only its output large."""
+    cells = targets.groupBy(*_CELL).agg(F.ceil(F.count("*") / places_per_shard).alias("_shards"))
+    if cells.where(F.col("_shards") > 1).isEmpty():
+        return probes.join(targets, _CELL)
+    one_shard = F.pmod(F.xxhash64(*targets.columns), "_shards")
+    every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
+    dealt, copied = (
+        rows.join(cells, _CELL).withColumn("_shard", shard).drop("_shards")
+        for rows, shard in ((targets, one_shard), (probes, every_shard))
+    )
+    # A stated number of partitions keeps the small shards from being coalesced into one task again.
+    tasks = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key = [*_CELL, "_shard"]
+    return copied.repartition(tasks, *key).join(dealt.repartition(tasks, *key), key).drop("_shard")

@@ -23,7 +23,7 @@ from feedmart.functions.geo import EARTH_RADIUS_M, cartesian
 from feedmart.operators.sizing import systems_above
 from feedmart.session import materialize
 
-LOTS_PER_DISTRICT = 1000
+LOTS_PER_DISTRICT = 2500
 # Tile widths of one sweep, in multiples of the reach: near matches first, then those across tile borders.
 TILE_WIDTHS = (1, 2, 4)
 # Sweeps go on while they raise the score by at least this fraction.

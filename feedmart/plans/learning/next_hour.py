@@ -99,7 +99,7 @@ def station_hours(inputs: Inputs, warehouse: Warehouse, habits_table: str) -> Da
         "change": F.col("mean") - last,
         "trend": last - F.col("previous.mean"),
     }
-    examples = materialize(linked.where(F.col("previous").isNotNull()).withColumns(described))
+    examples = materialize(linked.where(F.col("previous").isNotNull()).withColumns(described), bulky=True)
 
     evidence = {"days": F.lit(1), "change": F.col("change"), "level": last, "empty": (F.col("least") <= 0).cast("int")}
     learnt = examples.where(~F.col("held_out")).groupBy(*HABIT)

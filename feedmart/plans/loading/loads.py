@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedmart.feeds import FEEDS, INFORMATION, STATUS, WEATHER, Feed
 from feedmart.functions.times import date_of
 from feedmart.session import concurrently
-from feedmart.sources.documents import as_variant, entry_count, read_documents
+from feedmart.sources.documents import entry_count, read_documents
 from feedmart.sources.inputs import Inputs
 from feedmart.sources.raw_tables import RawTable
 from feedmart.sources.responses import accepted, validate
@@ -26,8 +26,7 @@ def create_raw_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | N
 
     def import_history(feed: Feed) -> DataFrame:
         table = RawTable(warehouse, feed)
-        history = as_variant(inputs.raw(feed)).withColumn("response_id", F.lit(None).cast("bigint"))
-        table.append(history, HISTORY_LOAD)
+        table.append(inputs.raw(feed).withColumn("response_id", F.lit(None).cast("bigint")), HISTORY_LOAD)
         return table.read().withColumn("feed", F.lit(feed.name))
 
     tables = concurrently(spark, *(partial(import_history, feed) for feed in FEEDS))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.feeds import STATUS
-from feedmart.session import cached, concurrently, materialize
+from feedmart.session import cached, concurrently
 from feedmart.sources.documents import ENTRIES_PATH, read_entries
 from feedmart.sources.inputs import Inputs
 from feedmart.sources.responses import accepted, quarantine_table, rejected, validate
@@ -17,7 +17,7 @@ def quarantine_responses(spark: SparkSession, data_dir: str, warehouse_dir: str
     """Sort the waiting responses into an accepted and a quarantine table, and list the quarantined ones."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
     quarantine = quarantine_table(warehouse, "quarantined_responses")
-    with cached(validate(inputs.responses()).drop("raw_json")) as validated:
+    with cached(validate(inputs.responses())) as validated:
         concurrently(
             spark,
             lambda: quarantine.replace(rejected(validated)),
@@ -37,9 +37,8 @@ def lenient_status_staging(spark: SparkSession, data_dir: str, warehouse_dir: st
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
     names = [field.name for field in STATUS.entry_fields]
-    documents = accepted(validate(inputs.responses().where(F.col("feed") == STATUS.name))).select(
-        "response_id", "system_id", F.col("raw_json").alias("sent"), F.col("body").alias("raw_json")
-    )
+    loadable = accepted(validate(inputs.responses().where(F.col("feed") == STATUS.name)))
+    documents = loadable.withColumn("sent", F.try_parse_json("raw_json"))
 
     def as_sent(path_in_entry: str, sql_type: str) -> Column:
         path = F.concat(F.lit(f"$.{ENTRIES_PATH}["), "entry_position", F.lit(f"]{path_in_entry}"))
@@ -51,6 +50,10 @@ def lenient_status_staging(spark: SparkSession, data_dir: str, warehouse_dir: st
     )
     entries = read_entries(documents, STATUS, names).withColumn("bad_fields", F.concat_ws(",", *lost))
     entry_json = F.when(F.col("bad_fields") != "", F.to_json(as_sent("", "variant"))).alias("entry_json")
-    staged = materialize(entries.select("response_id", "entry_position", "system_id", *names, "bad_fields", entry_json))
-    warehouse.publish("quarantined_status_entries", staged.dropna(subset="entry_json"), by_system())
-    return staged.drop("entry_json")
+    staged = entries.select("response_id", "entry_position", "system_id", *names, "bad_fields", entry_json)
+
+    layout = Layout("quality", "if(bad_fields = '', 'good', 'bad')", regroup=False)
+    table = warehouse.table("lenient_status_entries", staged.schema, layout)
+    table.replace(staged)
+    warehouse.publish("quarantined_status_entries", table.read(["bad"]), by_system())
+    return table.expose().drop("entry_json")

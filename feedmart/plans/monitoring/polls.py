@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.feeds import FEEDS, STATUS
 from feedmart.functions.times import (
+    MICROSECOND,
     MINUTE,
     SECOND,
     date_of,
@@ -28,12 +29,41 @@ from feedmart.sources.responses import validate
 RETRY_WAIT = timedelta(minutes=5)
 FROZEN_FOR = timedelta(minutes=30)
 FROZEN_LOADS = 3
+# Whole poll intervals without a load. One may pass just because the next load is still under way.
+LATE_POLLS, STOPPED_POLLS = 2, 6
+
+
+def poll_minutes() -> Column:
+    """The minutes between two scheduled polls of the row's `feed`."""
+    pairs = ((feed.name, feed.poll_interval // MINUTE) for feed in FEEDS)
+    return F.create_map(*(F.lit(item) for pair in pairs for item in pair))[F.col("feed")]
+
+
+def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many polls each feed of each system is behind, and whether it is fresh, late or has stopped.
+
+    One stopped feed keeps its system's freshness gate shut without any error, and the marts go stale.
+    The clock is the newest load of any system, so the report also works on a copy of the tables.
+    """
+    loads = Inputs(spark, data_dir).loads()
+    [clock] = loads.agg(slot_of(F.max("loaded_at"), MICROSECOND)).first()
+    last_loads = (F.max(F.when(F.col("feed") == feed.name, F.col("loaded_at"))).alias(feed.name) for feed in FEEDS)
+    feeds = loads.groupBy("system_id").agg(*last_loads).unpivot("system_id", None, "feed", "last_loaded_at")
+
+    now = slot_start(F.lit(clock).cast("bigint"), MICROSECOND)
+    behind = F.floor(units_between(F.col("last_loaded_at"), now, MINUTE) / poll_minutes())
+    freshness = (
+        F.when(behind.isNull(), "never_loaded")
+        .when(behind >= STOPPED_POLLS, "stopped")
+        .when(behind >= LATE_POLLS, "late")
+        .otherwise("fresh")
+    )
+    return feeds.withColumns({"polls_behind": behind, "freshness": freshness})
 
 
 def missed_poll_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches of a feed's schedule in which no poll landed. Missed polls are never made up."""
-    slot_minutes = F.create_map(*(F.lit(x) for feed in FEEDS for x in (feed.name, feed.poll_interval // MINUTE)))
-    width, due = slot_minutes[F.col("feed")], slot_of(F.col("logical_date"), MINUTE)
+    width, due = poll_minutes(), slot_of(F.col("logical_date"), MINUTE)
     loads = Inputs(spark, data_dir).loads().dropna(subset="logical_date")
     covered = loads.select("feed", "system_id", slot_start(due - due % width, MINUTE).alias("slot")).distinct()
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedmart.feeds import STATION
 from feedmart.functions.times import HOUR, slot_of
 from feedmart.operators.graph import NODE, connected_components, nearest_sources
-from feedmart.operators.proximity import pairs_within
+from feedmart.operators.proximity import pairs_within, patch_of
 from feedmart.plans.network.places import PLACE, located_stations, stations_with_bikes
 from feedmart.plans.usage.readings import bike_counts
 from feedmart.session import materialize
@@ -20,24 +20,22 @@ MIN_SHARED_HOURS = 6
 STOCKED_BIKES = 10
 
 
-def walks(stations: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stations' places, each named `node` after its least id, and the short walks between them.
+def walkable_station_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group stations into networks linked by walks of at most 400 metres, revealing islands.
 
-    Walks are listed in both directions, and every place has one to itself.
+    The stations of a small patch are all linked anyway. So walks are counted per patch as they are found,
+    and the graph is one of patches, with a few edges each however densely the stations stand.
     """
-    places = stations.groupBy(*PLACE).agg(F.min("station_id").alias("node"), F.count("*").alias("stations"))
-    pairs = pairs_within(places, places, SHORT_WALK_M).withColumnRenamed("other_node", "other")
-    return places, materialize(pairs.select(*NODE, "other", "other_stations"))
-
-
-def walkable_station_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group stations into networks linked by walks of at most 400 metres, revealing islands."""
     stations = materialize(located_stations(Inputs(spark, data_dir)))
-    places, links = walks(stations)
-    neighbours = links.groupBy(*NODE).agg((F.sum("other_stations") - 1).alias("neighbours"))
-    members = connected_components(places.join(neighbours, NODE), links)
+    places = stations.groupBy(*PLACE).agg(F.min("station_id").alias("least_id"), F.count("*").alias("stations"))
+    places = places.withColumn("node", patch_of(F.col("place"), SHORT_WALK_M))
+    walks = pairs_within(places, places, SHORT_WALK_M).groupBy(*places.columns, F.col("other_node").alias("other"))
+    links = materialize(walks.agg(F.sum("other_stations").alias("in_reach")))
+
+    counted = links.groupBy(*places.columns).agg((F.sum("in_reach") - 1).alias("neighbours"))
+    members = connected_components(counted, links)
     clusters = members.groupBy("system_id", "component").agg(
-        F.min("node").alias("cluster_id"), F.sum("stations").alias("cluster_size")
+        F.min("least_id").alias("cluster_id"), F.sum("stations").alias("cluster_size")
     )
     clustered = members.join(clusters, ["system_id", "component"])
     return stations.join(clustered, PLACE).select(*STATION, "cluster_id", "cluster_size", "neighbours")
@@ -46,7 +44,8 @@ def walkable_station_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def hops_to_stocked_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each station, the fewest walks of at most 400 metres to one that has ten bikes or more."""
     stations = materialize(stations_with_bikes(Inputs(spark, data_dir)))
-    places, links = walks(stations)
+    places = stations.groupBy(*PLACE).agg(F.min("station_id").alias("node"))
+    links = materialize(pairs_within(places, places, SHORT_WALK_M).select(*NODE, F.col("other_node").alias("other")))
     stocked = F.col("bikes") >= STOCKED_BIKES
     placed = stations.join(places, PLACE)
     lenders = placed.where(stocked).groupBy(*NODE).agg(F.min("station_id").alias("source"))
@@ -66,7 +65,7 @@ def neighbour_station_correlation(spark: SparkSession, data_dir: str) -> DataFra
     """
     inputs = Inputs(spark, data_dir)
     hours = bike_counts(inputs).groupBy(*STATION, slot_of(F.col("loaded_at"), HOUR).alias("hour"))
-    hourly = materialize(hours.agg(F.max("bikes").alias("bikes")))
+    hourly = materialize(hours.agg(F.max("bikes").alias("bikes")), bulky=True)
     seen_enough = hourly.groupBy(*STATION).count().where(F.col("count") >= MIN_SHARED_HOURS)
     stations = materialize(located_stations(inputs).join(seen_enough, STATION, "left_semi"))
 

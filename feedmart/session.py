@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -21,6 +22,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.sources.fileCompressionFactor": "30",
     # One document can take 500 KB; the stock batch of 4096 rows would need 2 GB per task.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
+    # Whole documents under zstd are as small as shredded ones, and take a third of the time to write.
+    "spark.sql.variant.inferShreddingSchema": "false",
     # The JVM never compiles a method of more than 8000 bytes, so generated code has to stay below that.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Split a hot key in a join even where the next step would have liked to keep its partitioning.
@@ -54,7 +57,9 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply DEFAULT_SETTINGS wherever the session has no value of its own. None of them affects results."""
-    for key, value in DEFAULT_SETTINGS.items():
+    # Left alone, Spark starts one task per file to list a batch of landed files.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    for key, value in (DEFAULT_SETTINGS | listing).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
@@ -74,10 +79,18 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into the shared folder, where they outlive any executor, and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialize(rows: DataFrame, bulky: bool = False) -> DataFrame:
+    """Compute rows once into the shared folder, where they outlive any executor, and cut their lineage.
+
+    Bulky rows, which grow with the history and not just with the fleet, are kept as Parquet. That takes
+    longer to set up than a checkpoint and much less time per row.
+    """
+    folder = shared_folder(rows.sparkSession)
+    if not bulky:
+        return rows.checkpoint()
+    path = f"{folder}/rows-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

@@ -12,8 +12,9 @@ from pyspark.sql.types import StructType
 from feedmart.feeds import WEATHER, Feed
 from feedmart.functions.times import UTC_NOW_SQL, date_of, utc_now
 from feedmart.sources import folders
+from feedmart.sources.documents import as_variant
 from feedmart.sources.inputs import RAW_COLUMNS
-from feedmart.sources.warehouse import Warehouse, no_rows
+from feedmart.sources.warehouse import COMPRESSION, Warehouse, no_rows
 
 SIGNALS = "fresh_data_signals"
 SIGNALS_SCHEMA = "system_id bigint, documents bigint, loaded_at timestamp_ntz, load_id string"
@@ -43,7 +44,8 @@ class RawTable:
             CREATE TABLE IF NOT EXISTS {self.name} (
                 system_id BIGINT, logical_date TIMESTAMP_NTZ, loaded_at TIMESTAMP_NTZ {default},
                 raw_json VARIANT, response_id BIGINT, load_id STRING, load_date DATE
-            ) USING parquet PARTITIONED BY (load_id, load_date) LOCATION {{location}}
+            ) USING parquet OPTIONS (compression '{COMPRESSION}')
+            PARTITIONED BY (load_id, load_date) LOCATION {{location}}
             """,
             location=location,
         )
@@ -77,7 +79,7 @@ class RawTable:
             return
         rows.sparkSession.sql(
             f"INSERT OVERWRITE {self.name} PARTITION (load_id = '{load_id}', load_date) TABLE {{rows}}",
-            rows=rows.select(*RAW_COLUMNS, "response_id", date_of("loaded_at").alias("load_date")),
+            rows=as_variant(rows).select(*RAW_COLUMNS, "response_id", date_of("loaded_at").alias("load_date")),
         )
         loaded = self.read().where(F.col("load_id") == load_id).groupBy("system_id")
         fresh = loaded.agg(F.count("*").alias("documents"), F.max("loaded_at").alias("loaded_at"))

@@ -5,48 +5,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.functions.json_values import is_blank, parse_single_value
+from feedmart.functions.json_values import is_blank, is_single_value
 from feedmart.functions.times import parse_time_with_offset
 from feedmart.sources.inputs import RAW_COLUMNS, RESPONSES_SCHEMA
 from feedmart.sources.warehouse import Table, Warehouse, by_date
 
 
 def validate(responses: DataFrame) -> DataFrame:
-    """Add due_at (logical_date in UTC), raw_json (the parsed body) and the reason for a rejection.
+    """Add due_at (logical_date in UTC) and the reason for a rejection.
 
     A response is loadable, and has no reason, if the fetch succeeded, its logical_date is a valid time
     and its body is one JSON value. A null or blank body is loadable too, as a null document.
     """
-    body = F.col("body")
+    body, due_at = F.col("body"), parse_time_with_offset(F.col("logical_date"))
     fetched = F.coalesce(F.col("http_status").between(200, 399), F.lit(False))
-    parsed = F.struct(
-        parse_time_with_offset(F.col("logical_date")).alias("due_at"),
-        F.when(fetched, parse_single_value(body)).alias("raw_json"),
-    )
     reason = (
         F.when(~fetched, "fetch_failed")
-        .when(F.col("due_at").isNull(), "bad_logical_date")
-        .when(F.col("raw_json").isNull() & ~is_blank(body), "malformed_json")
+        .when(due_at.isNull(), "bad_logical_date")
+        .when(~is_single_value(body) & ~is_blank(body), "malformed_json")
     )
-    # Behind a generator the body is parsed once, however many filters look at the result.
-    return responses.select("*", F.inline(F.array(parsed))).withColumn("reason", reason)
+    # Behind a generator the body is checked once, however many filters look at the result.
+    return responses.select("*", due_at.alias("due_at"), F.explode(F.array(reason)).alias("reason"))
 
 
 def accepted(validated: DataFrame) -> DataFrame:
-    """The loadable responses, with logical_date as a UTC time."""
+    """The loadable responses, with logical_date as a UTC time and the body as raw_json, null if blank."""
+    document = F.when(~is_blank(F.col("body")), F.col("body"))
     loadable = validated.where(F.col("reason").isNull())
-    return loadable.withColumn("logical_date", F.col("due_at")).drop("due_at", "reason")
+    return loadable.withColumns({"logical_date": F.col("due_at"), "raw_json": document}).drop("due_at", "reason", "body")
 
 
 def rejected(validated: DataFrame) -> DataFrame:
     """The other responses as they were fetched, with the reason."""
-    return validated.where(F.col("reason").isNotNull()).drop("due_at", "raw_json")
+    return validated.where(F.col("reason").isNotNull()).drop("due_at")
 
 
 def as_fetched_rows(responses: DataFrame) -> DataFrame:
-    """The loadable responses as raw rows in their original text, loaded at the time they were fetched."""
-    text = F.when(F.col("raw_json").isNotNull(), F.col("body"))
-    loaded = accepted(validate(responses)).withColumns({"loaded_at": F.col("fetched_at"), "raw_json": text})
+    """The loadable responses as raw rows, loaded at the time they were fetched."""
+    loaded = accepted(validate(responses)).withColumnRenamed("fetched_at", "loaded_at")
     return loaded.select("feed", *RAW_COLUMNS, "response_id")
 
 

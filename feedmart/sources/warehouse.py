@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from feedmart.session import shared_folder
 from feedmart.sources import folders
 
+COMPRESSION = "zstd"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -121,7 +122,7 @@ class Table:
         rows = rows.observe(seen, F.collect_set(self.layout.partition()).alias("partitions"))
         writer = rows.sortWithinPartitions(column, *subfolders, *self.layout.sort_by).write
         writer.option("partitionOverwriteMode", "dynamic").parquet(
-            self.path, mode="overwrite", partitionBy=[column, *subfolders]
+            self.path, mode="overwrite", partitionBy=[column, *subfolders], compression=COMPRESSION
         )
         return set(seen.get["partitions"])
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.feeds import FEEDS, INFORMATION, STATION, STATUS
-from feedmart.functions.json_values import is_blank, parse_single_value
+from feedmart.functions.json_values import is_blank, is_single_value
 from feedmart.functions.numbers import total
 from feedmart.functions.times import date_of
 from feedmart.plans.models.staging import STG_STATUS
@@ -19,8 +19,9 @@ from feedmart.sources.landing import land_bodies, landed_files
 from feedmart.sources.raw_tables import RawTable
 from feedmart.sources.responses import accepted, quarantine_table, rejected, validate
 from feedmart.sources.warehouse import Layout, Warehouse, by_date
-from feedmart.streaming.sinks import run_available
+from feedmart.streaming.sinks import append_available, run_available
 
+HISTORY, REJECTED_ENTRIES = "status_history", "rejected_status_entries"
 FILE_LOG_SCHEMA = "response_id bigint, system_id bigint, file_bytes bigint, loaded boolean, file_path string"
 
 
@@ -44,7 +45,8 @@ def stream_load_responses(spark: SparkSession, data_dir: str, warehouse_dir: str
     refused = rejects.expose().select("feed", "system_id", "reason")
     loaded = F.col("reason").isNull()
     return (
-        stored.select("feed", "system_id", "logical_date", F.col("raw_json").isNull().alias("no_document"))
+        stored.where(F.col("load_id").startswith("stream-"))
+        .select("feed", "system_id", "logical_date", F.col("raw_json").isNull().alias("no_document"))
         .unionByName(refused, allowMissingColumns=True)
         .groupBy("feed", "system_id")
         .agg(
@@ -74,10 +76,12 @@ def load_landing_folder(warehouse: Warehouse, landing_dir: str) -> DataFrame:
     log = warehouse.table("landed_files", FILE_LOG_SCHEMA, Layout("loaded"))
 
     def load(files: DataFrame, batch_id: int) -> None:
-        unscheduled = F.lit(None).cast("timestamp_ntz")
-        parsed = files.withColumns({"raw_json": parse_single_value(F.col("body")), "logical_date": unscheduled})
-        facts = {"loaded": F.col("raw_json").isNotNull(), "file_bytes": F.octet_length("body").cast("bigint")}
-        with cached(parsed.withColumns(facts).drop("body")) as checked:
+        facts = {
+            "loaded": is_single_value(F.col("body")),
+            "file_bytes": F.octet_length("body").cast("bigint"),
+            "logical_date": F.lit(None).cast("timestamp_ntz"),
+        }
+        with cached(files.withColumns(facts).withColumnRenamed("body", "raw_json")) as checked:
             table.load(checked.where("loaded"), f"files-{batch_id}")
             log.append(checked, batch_id)
 
@@ -92,33 +96,21 @@ def load_landing_folder(warehouse: Warehouse, landing_dir: str) -> DataFrame:
 def stream_status_staging(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Flatten arriving status documents into a typed history, holding back entries without a station id.
 
-    Returns what both tables hold per system and load date.
+    The tables status_history and rejected_status_entries are two folders of one sink, so a batch is
+    parsed once and reaches both or neither. Returns what they hold per system and load date.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
     entries = STG_STATUS.stage(Inputs(spark, data_dir, streaming=True).raw(STATUS), strict=False)
-    history, rejects = (
-        warehouse.table(name, entries.schema, by_date("load_date", "loaded_at"))
-        for name in ("status_history", "rejected_status_entries")
-    )
     identified = F.col("station_id").isNotNull()
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            history.append(batch.where(identified), batch_id)
-            rejects.append(batch.where(~identified), batch_id)
-
-    run_available(entries, warehouse, "status_staging", store)
-    return (
-        history.expose()
-        .union(rejects.expose())
-        .groupBy("system_id", date_of("loaded_at").alias("load_date"))
-        .agg(
-            F.count_if(identified).alias("staged"),
-            F.count_if(~identified).alias("rejected"),
-            F.count_distinct("station_id").alias("stations"),
-            F.count_if(identified & F.col("is_renting")).alias("renting_entries"),
-            total(F.when(identified, F.col("num_bikes_available"))).alias("bikes_total"),
-        )
+    folders = {"target": F.when(identified, HISTORY).otherwise(REJECTED_ENTRIES), "load_date": date_of("loaded_at")}
+    stored = append_available(entries.withColumns(folders), Warehouse(spark, warehouse_dir), "staged_status", folders)
+    for name in (HISTORY, REJECTED_ENTRIES):
+        stored.where(F.col("target") == name).drop("target").createOrReplaceTempView(name)
+    return stored.groupBy("system_id", "load_date").agg(
+        F.count_if(identified).alias("staged"),
+        F.count_if(~identified).alias("rejected"),
+        F.count_distinct("station_id").alias("stations"),
+        F.count_if(identified & F.col("is_renting")).alias("renting_entries"),
+        total(F.when(identified, F.col("num_bikes_available"))).alias("bikes_total"),
     )
 
 
@@ -130,8 +122,12 @@ def stream_distinct_reports(spark: SparkSession, data_dir: str, warehouse_dir: s
     """
     warehouse = Warehouse(spark, warehouse_dir)
     fields = ["station_id", "last_reported_at", "num_bikes_available", "num_docks_available"]
-    entries = Inputs(spark, data_dir, streaming=True).status(*fields).select("system_id", *fields)
-    reports = entries.dropna(subset=[*STATION, "last_reported_at"]).dropDuplicates()
-    table = warehouse.table("distinct_reports", reports.schema, Layout("report_year", "year(last_reported_at)"))
-    run_available(reports, warehouse, "distinct_reports", table.append)
+    entries = Inputs(spark, data_dir, streaming=True).status(*fields).dropna(subset=[*STATION, "last_reported_at"])
+    # dropDuplicates would send every copy of a report to one task; an aggregate merges them before the shuffle.
+    # The current time is fixed per batch, also when it is repeated, so a report is new if it has only one.
+    batches = entries.withColumn("batch_time", F.current_timestamp()).groupBy("system_id", *fields)
+    reports = batches.agg((F.min("batch_time") == F.max("batch_time")).alias("new")).where("new").drop("new")
+    layout = Layout("report_year", "year(last_reported_at)", regroup=False)
+    table = warehouse.table("distinct_reports", reports.schema, layout)
+    run_available(reports, warehouse, "distinct_reports", table.append, "update")
     return table.expose()

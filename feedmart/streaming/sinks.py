@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from feedmart.session import materialize
 from feedmart.sources import folders
-from feedmart.sources.warehouse import Warehouse, by_system
+from feedmart.sources.warehouse import COMPRESSION, Warehouse, by_system
 
 
 def run_available(
@@ -24,8 +25,20 @@ def run_available(
 
     After a failure the unfinished batch is delivered again with the same rows and the same id.
     """
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch).trigger(availableNow=True)
-    writer.option("checkpointLocation", warehouse.path(f"_checkpoints/{name}")).start().awaitTermination()
+    _run(stream.writeStream.outputMode(output_mode).foreachBatch(write_batch), warehouse, name)
+
+
+def append_available(stream: DataFrame, warehouse: Warehouse, name: str, partition_by: Iterable[str]) -> DataFrame:
+    """Append everything that arrived since the last run to Spark's own file sink, and return all it holds."""
+    path = warehouse.path(name)
+    writer = stream.writeStream.format("parquet").partitionBy(*partition_by)
+    _run(writer.options(path=path, compression=COMPRESSION), warehouse, name)
+    return warehouse.spark.read.schema(stream.schema).parquet(path)
+
+
+def _run(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> None:
+    checkpoint = warehouse.path(f"_checkpoints/{name}")
+    writer.trigger(availableNow=True).option("checkpointLocation", checkpoint).start().awaitTermination()
 
 
 class UpsertSink:

@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from feedmart.cross_check import duckdb_statements, with_typed_rows
+from feedmart.cross_check import statements
+from tests.tables import in_order
 
 TABLES = ["weather_raw", "station_status_raw", "station_information_raw", "feed_responses", "transform_runs"]
 
@@ -22,13 +23,17 @@ def run_statement(data_dir: str | Path, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def typed_rows(data_dir: str | Path, select: str) -> pa.Table:
-    """The result of a query over the shared typed rows."""
-    return run_statement(data_dir, with_typed_rows(select))
+def stated(name: str, data_dir: str | Path) -> pa.Table:
+    """The result of the library's statement with that name."""
+    return run_statement(data_dir, statements()[name])
 
 
-def assert_matches_statement(result: DataFrame, job: str, data_dir: str | Path) -> None:
-    assert_same_rows(result, run_statement(data_dir, duckdb_statements()[job]))
+def stated_rows(name: str, data_dir: str | Path) -> list[tuple]:
+    return in_order(tuple(row.values()) for row in stated(name, data_dir).to_pylist())
+
+
+def assert_matches_statement(result: DataFrame, name: str, data_dir: str | Path) -> None:
+    assert_same_rows(result, stated(name, data_dir))
 
 
 def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:

@@ -7,7 +7,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from feedmart.feeds import STATUS, WEATHER
-from feedmart.functions.json_values import is_blank, parse_single_value
+from feedmart.functions.json_values import is_blank, is_single_value
 from feedmart.sources.documents import as_text, as_variant, entry_count, read_documents, read_entries
 from tests.tables import frame, rows
 
@@ -105,7 +105,7 @@ def test_a_body_must_be_exactly_one_json_value(spark):
     # Corrupted on purpose for this test.
     invalid = ['{"a": 1', '{"a": 1} x', "{}{}", "1, 2", "1] [2", "{'a': 1}", '[{"a": 1, "a": 2}]', "<p>", "NaN", ""]
     bodies = frame(spark, [(text,) for text in valid + invalid], "body string")
-    assert rows(bodies.where(parse_single_value(F.col("body")).isNotNull())) == [(text,) for text in sorted(valid)]
+    assert rows(bodies.where(is_single_value(F.col("body")))) == [(text,) for text in sorted(valid)]
 
 
 def test_only_spaces_tabs_and_line_breaks_are_blank(spark):

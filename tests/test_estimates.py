@@ -12,46 +12,11 @@ from feedmart.plans.learning.next_hour import forecast_bikes_next_hour, predict_
 from feedmart.plans.learning.station_types import FILLS, station_usage_clusters
 from feedmart.plans.learning.unmet_demand import unmet_demand_estimate
 from feedmart.plans.monitoring.stations import AGE_PERCENTILES, approx_distinct_reports, approx_report_age_quantiles
-from tests.compare import assert_same_rows, typed_rows
+from tests.compare import assert_matches_statement, assert_same_rows, stated, stated_rows
 from tests.tables import at, listing, observation, raw, rows, station_list, status, write_tables
 
 on_both_tables = pytest.mark.parametrize("data_dir", ["sample", "awkward"], indirect=True)
 
-DISTINCT_REPORTS = """
-    SELECT system_id, loaded_at::DATE, count(*), count(DISTINCT (system_id, station_id)),
-        count(DISTINCT (system_id, station_id, last_reported_at))
-    FROM known_status WHERE last_reported_at IS NOT NULL GROUP BY ROLLUP (1, 2) ORDER BY 1, 2
-"""
-REPORT_AGES = """
-    SELECT system_id, list_sort(list((epoch_us(loaded_at) - epoch_us(last_reported_at)) / 1e6)) AS ages
-    FROM status WHERE loaded_at IS NOT NULL AND last_reported_at IS NOT NULL GROUP BY ROLLUP (1) ORDER BY 1
-"""
-HELD_OUT_HOURS = """
-    WITH hours AS (
-        SELECT system_id, station_id, date_trunc('hour', loaded_at) AS hour_start,
-            avg(num_bikes_available) AS mean, min(num_bikes_available) AS fewest
-        FROM known_status WHERE num_bikes_available IS NOT NULL GROUP BY ALL
-    )
-    SELECT now.system_id, now.station_id, now.hour_start, {}
-    FROM hours AS now JOIN hours AS earlier ON now.system_id = earlier.system_id
-        AND now.station_id = earlier.station_id AND now.hour_start = earlier.hour_start + INTERVAL 1 HOUR
-    WHERE {} AND now.hour_start >= (
-        SELECT date_trunc('hour', make_timestamp((epoch_us(min(loaded_at)) + 4 * epoch_us(max(loaded_at))) // 5))
-        FROM station_status_raw
-    )
-"""
-FILL = "coalesce(avg(bikes) FILTER (hour(local_time) // 4 = {}), avg(bikes)) / max(bikes) AS {}"
-FILL_PROFILES = f"""
-    SELECT system_id, station_id, {", ".join(FILL.format(*block) for block in enumerate(FILLS))}
-    FROM (
-        SELECT *, num_bikes_available AS bikes, loaded_at + to_seconds(coalesce(seconds_east, 0)) AS local_time
-        FROM known_status
-        LEFT JOIN (SELECT system_id, max((raw_json ->> 'timezone')::BIGINT) AS seconds_east FROM weather_raw GROUP BY 1)
-            USING (system_id)
-    )
-    GROUP BY ALL HAVING max(bikes) > 0
-"""
-
 
 @pytest.fixture
 def data_dir(request) -> str:
@@ -60,17 +25,17 @@ def data_dir(request) -> str:
 
 @on_both_tables
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
-    exact = [tuple(row.values()) for row in typed_rows(data_dir, DISTINCT_REPORTS).to_pylist()]
+    exact = stated_rows("exact_distinct_reports", data_dir)
     for estimate, truth in zip(rows(approx_distinct_reports(spark, data_dir)), exact, strict=True):
         assert estimate[:3] == truth[:3] and estimate[3:] == pytest.approx(truth[3:], rel=0.05)
 
 
 @on_both_tables
 def test_percentiles_are_within_half_a_percent_of_the_ranks(spark, data_dir):
-    exact = typed_rows(data_dir, REPORT_AGES).to_pylist()
-    for estimate, truth in zip(rows(approx_report_age_quantiles(spark, data_dir)), exact, strict=True):
-        ages, n = truth["ages"], len(truth["ages"])
-        assert estimate[:3] == (truth["system_id"], n, ages[-1])
+    exact = stated_rows("sorted_report_ages", data_dir)
+    for estimate, (system_id, ages) in zip(rows(approx_report_age_quantiles(spark, data_dir)), exact, strict=True):
+        n = len(ages)
+        assert estimate[:3] == (system_id, n, ages[-1])
         for percent, age in zip(AGE_PERCENTILES, estimate[3:]):
             lowest, highest = math.floor((percent - 0.5) * n / 100), math.ceil((percent + 0.5) * n / 100)
             assert ages[max(lowest, 1) - 1] <= age <= ages[min(highest, n) - 1]
@@ -78,8 +43,8 @@ def test_percentiles_are_within_half_a_percent_of_the_ranks(spark, data_dir):
 
 def test_the_forecast_beats_repeating_the_last_hour(spark, sample):
     forecast = forecast_bikes_next_hour(spark, sample)
-    hours = HELD_OUT_HOURS.format("earlier.mean AS previous_bikes, now.mean AS actual_bikes", "true")
-    assert_same_rows(forecast.drop("predicted_bikes"), typed_rows(sample, hours))
+    hours = stated("held_out_hours", sample)
+    assert_same_rows(forecast.drop("predicted_bikes"), hours.drop_columns(["had_bikes", "ran_empty"]))
     previous, actual, predicted = np.array(rows(forecast, "previous_bikes", "actual_bikes", "predicted_bikes")).T
     assert predicted.min() >= 0
     assert np.mean((predicted - actual) ** 2) < 0.7 * np.mean((previous - actual) ** 2)
@@ -87,8 +52,8 @@ def test_the_forecast_beats_repeating_the_last_hour(spark, sample):
 
 def test_stations_that_run_empty_were_given_the_higher_risk(spark, sample):
     risks = predict_empty_station(spark, sample)
-    hours = HELD_OUT_HOURS.format("now.fewest <= 0 AS ran_empty", "earlier.fewest > 0")
-    assert_same_rows(risks.drop("risk"), typed_rows(sample, hours))
+    hours = stated("held_out_hours", sample).drop_columns(["previous_bikes", "actual_bikes"])
+    assert_same_rows(risks.drop("risk"), hours.filter(hours["had_bikes"]).drop_columns("had_bikes"))
     ran_empty, risk = np.array(rows(risks, "ran_empty", "risk")).T
     assert 0 <= risk.min() <= risk.max() <= 1
     assert np.greater.outer(risk[ran_empty == 1], risk[ran_empty == 0]).mean() > 0.85
@@ -113,7 +78,7 @@ def test_without_history_to_learn_from_the_last_count_is_the_forecast(spark, dat
 @on_both_tables
 def test_every_station_is_nearest_to_its_own_type(spark, data_dir, warehouse):
     clusters = station_usage_clusters(spark, data_dir, warehouse)
-    assert_same_rows(clusters.drop("cluster_id"), typed_rows(data_dir, FILL_PROFILES))
+    assert_matches_statement(clusters.drop("cluster_id"), "fill_profiles", data_dir)
     values = np.array(rows(clusters, "cluster_id", *FILLS))
     types, profiles = values[:, 0], values[:, 1:]
     assert set(types) == {0, 1, 2, 3}

@@ -2,11 +2,11 @@
 
 import pytest
 
-from feedmart.cross_check import duckdb_statements
+from feedmart.cross_check import job_statements
 from feedmart.jobs import all_jobs
 from tests.compare import assert_matches_statement
 
-JOBS, STATEMENTS = all_jobs(), duckdb_statements()
+JOBS, STATEMENTS = all_jobs(), job_statements()
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])

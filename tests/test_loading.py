@@ -19,20 +19,9 @@ from feedmart.sources.raw_tables import RawTable
 from feedmart.sources.responses import accepted, validate
 from feedmart.sources.warehouse import Warehouse
 from feedmart.streaming.ingest import load_landed_json_files, load_landing_folder
-from tests.compare import assert_same_rows, typed_rows
+from tests.compare import assert_matches_statement
 from tests.tables import at, files, listing, observation, raw, response, rows, station_list, status, write_tables
 
-LOADED_WEATHER = """
-    SELECT response_id, system_id, logical_date, raw_json IS NOT NULL AS has_document, observed_at, city_name, temp_c
-    FROM weather_documents WHERE is_response
-"""
-LOADED_LISTS = """
-    SELECT response_id, system_id, logical_date, raw_json IS NOT NULL AS has_document,
-        try(make_timestamp((raw_json ->> 'last_updated')::BIGINT * 1000000)) AS feed_last_updated_at,
-        coalesce(json_array_length(raw_json, '$.data.stations'), 0)::BIGINT AS entry_count
-    FROM documents WHERE is_response AND feed = '{}'
-"""
-
 
 def now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
@@ -40,18 +29,17 @@ def now() -> datetime:
 
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize(
-    "load, select",
+    "load, statement",
     [
-        (load_weather_raw, LOADED_WEATHER),
-        (load_station_status_raw, LOADED_LISTS.format(STATUS.name)),
-        (load_station_information_raw, LOADED_LISTS.format(INFORMATION.name)),
+        (load_weather_raw, "loaded_weather"),
+        (load_station_status_raw, "loaded_station_status"),
+        (load_station_information_raw, "loaded_station_information"),
     ],
-    ids=[feed.name for feed in FEEDS],
 )
-def test_loadable_responses_are_stored_with_the_time_of_the_load(spark, request, tables, load, select):
+def test_loadable_responses_are_stored_with_the_time_of_the_load(spark, request, tables, load, statement):
     data_dir, began = request.getfixturevalue(tables), now()
     loaded = load(spark, data_dir)
-    assert_same_rows(loaded.drop("loaded_at"), typed_rows(data_dir, select))
+    assert_matches_statement(loaded.drop("loaded_at"), statement, data_dir)
     [(stamp,)] = rows(loaded.select("loaded_at").distinct())
     assert began <= stamp <= now()
 

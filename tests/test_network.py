@@ -10,11 +10,11 @@ import pytest
 
 from feedmart.functions.geo import EARTH_RADIUS_M
 from feedmart.operators.graph import EDGES_PER_TASK, connected_components, nearest_sources
-from feedmart.operators.proximity import pairs_within
+from feedmart.operators.proximity import PLACES_PER_SHARD, pairs_within
 from feedmart.operators.transport import best_flow, plan_shipments
 from feedmart.plans.network.neighbours import hops_to_stocked_station, walkable_station_clusters
 from feedmart.plans.network.supply import TRUCK_RANGE_M, rebalancing_plan
-from tests.compare import typed_rows
+from tests.compare import stated_rows
 from tests.tables import at, frame, listing, raw, rows, station_list, status, write_tables
 
 PLACE = "place struct<latitude: double, longitude: double>"
@@ -47,7 +47,8 @@ def all_hops():
 
 
 @pytest.mark.parametrize("centre", [(48.0, 11.0), (-17.0, 180.0), (89.995, 0.0)])
-def test_pairs_within_finds_each_near_pair_once(spark, centre):
+@pytest.mark.parametrize("places_per_shard", [PLACES_PER_SHARD, 3])
+def test_pairs_within_finds_each_near_pair_once(spark, centre, places_per_shard):
     dice, spread = random.Random(3), 0.005 / math.cos(math.radians(centre[0]))
     sites = [
         (i % 2, i, (centre[0] + dice.uniform(-0.005, 0.005), (centre[1] + dice.uniform(-spread, spread) + 180) % 360 - 180))
@@ -55,7 +56,7 @@ def test_pairs_within_finds_each_near_pair_once(spark, centre):
     ]
     expected = sorted((a[1], b[1]) for a in sites for b in sites if a[0] == b[0] and metres(a[2], b[2]) <= 300)
     places = frame(spark, sites, f"system_id bigint, id int, {PLACE}")
-    assert rows(pairs_within(places, places, 300), "id", "other_id") == expected
+    assert rows(pairs_within(places, places, 300, places_per_shard), "id", "other_id") == expected
 
 
 @pytest.mark.parametrize("edges_per_task", [EDGES_PER_TASK, 3])
@@ -121,11 +122,7 @@ def share_of_best_score(sites: dict, shipments: list[tuple]) -> float:
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 def test_rebalancing_plan_is_allowed_and_the_best(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    select = "SELECT *, bikes - capacity // 2 AS balance FROM located WHERE capacity > 0 AND bikes IS NOT NULL"
-    sites = {
-        (row["system_id"], row["station_id"]): ((row["latitude"], row["longitude"]), row["balance"])
-        for row in typed_rows(data_dir, select).to_pylist()
-    }
+    sites = {row[:2]: (row[2:4], row[4]) for row in stated_rows("station_balances", data_dir)}
     plan = rows(rebalancing_plan(spark, data_dir))
     assert [row[:3] for row in plan] == sorted((*site, balance) for site, (_, balance) in sites.items() if balance > 0)
     shipments = [((system, sender), (system, to), bikes) for system, sender, _, moves in plan for to, bikes in moves]

@@ -4,7 +4,6 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql.streaming import DataStreamWriter
 
 from feedmart.jobs import all_jobs
 from feedmart.sources.warehouse import Table
@@ -17,21 +16,15 @@ from tests.tables import at, files, listing, raw, rows, station_list, status, wr
 STREAMS = {name: job for name, job in all_jobs().items() if job.__module__.startswith("feedmart.streaming")}
 
 
-def crash_before_the_batch_is_committed(patch: pytest.MonkeyPatch) -> None:
-    foreach_batch = DataStreamWriter.foreachBatch
-
-    def crashing(writer, write_batch):
-        def write_and_crash(batch, batch_id):
-            write_batch(batch, batch_id)
-            raise RuntimeError("power cut")
-
-        return foreach_batch(writer, write_and_crash)
-
-    patch.setattr(DataStreamWriter, "foreachBatch", crashing)
+def forget_that_a_batch_finished(warehouse: str, batch_id: int) -> None:
+    """Leave the checkpoint as it is after a crash between writing a batch and recording that it is done."""
+    [commits] = Path(warehouse).glob("_checkpoints/*/commits")
+    (commits / str(batch_id)).unlink()
+    (commits / f".{batch_id}.crc").unlink()
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_arrivals_and_a_repeated_batch(spark, data, warehouse, monkeypatch, name):
+def test_shuffled_arrivals_and_a_repeated_batch(spark, data, warehouse, name):
     def arrive(half: int) -> None:
         write_tables(data, **{table: values[half::2] for table, values in tables.items()})
 
@@ -40,9 +33,8 @@ def test_shuffled_arrivals_and_a_repeated_batch(spark, data, warehouse, monkeypa
     arrive(0)
     STREAMS[name](spark, data, warehouse)
     arrive(1)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        crash_before_the_batch_is_committed(patch)
-        STREAMS[name](spark, data, warehouse)
+    assert_matches_statement(STREAMS[name](spark, data, warehouse), name, data)
+    forget_that_a_batch_finished(warehouse, 1)
     STREAMS[name](spark, data, warehouse)
 
     before = files(warehouse)
