@@ -99,8 +99,10 @@ def _spread_by_joins(sources: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _search_components(graph: pa.Table) -> pa.Table:
-    neighbours, seen = _neighbours(graph), set()
-    reached = [row for node in sorted(neighbours) if node not in seen for row in _spread({node: node}, neighbours, seen)]
+    neighbours, seen, reached = _neighbours(graph), set(), []
+    for node in sorted(neighbours):
+        if node not in seen:
+            reached += _spread({node: node}, neighbours, seen)
     return _reached_table(graph, reached)
 
 

@@ -13,6 +13,7 @@ from feedmart.functions.times import date_of
 from feedmart.operators.incremental import DailySummary, merge_newer
 from feedmart.operators.ranking import rank
 from feedmart.plans.models import marts
+from feedmart.sources.documents import read_documents
 from feedmart.sources.inputs import Inputs
 from feedmart.sources.warehouse import Table, Warehouse, by_date, by_system
 
@@ -26,22 +27,25 @@ def weather_daily_incremental_merge(
     a first run is all of them. merge_action tells the days that the newest loads inserted or updated from
     those that were kept as they were.
     """
-    inputs, warehouse, load_date = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir), date_of("loaded_at")
-    weather = inputs.weather(*marts.DAILY_WEATHER_FIELDS)
+    inputs, load_date = Inputs(spark, data_dir), F.col("load_date")
+
+    def weather(load_dates: Column | None = None) -> DataFrame:
+        return read_documents(inputs.raw(WEATHER, load_dates), WEATHER, marts.DAILY_WEATHER_FIELDS)
+
     summary = DailySummary(
-        warehouse,
+        Warehouse(spark, warehouse_dir),
         "weather_daily_merged",
         by_date("weather_date"),
-        weather,
-        lambda rows: marts.weather_partials(rows, load_date.alias("load_date")),
+        weather(),
+        lambda rows: marts.weather_partials(rows, date_of("loaded_at").alias("load_date")),
         lambda partials: marts.summarise_weather(partials, F.count("*").alias("increments")),
     )
     newest = _newest_date(inputs.raw(WEATHER), "loaded_at")
     # The last date that went in may have been incomplete then, so it goes in again.
     merged_until = _newest_date(summary.table.read(), "last_loaded_at")
     outstanding = (load_date < newest) & (merged_until.isNull() | (load_date >= merged_until))
-    summary.absorb(weather.where(load_date.isNull() | outstanding), F.col("load_date"))
-    summary.absorb(weather.where(load_date == newest), F.col("load_date"))
+    summary.absorb(weather(load_date.isNull() | outstanding), load_date)
+    summary.absorb(weather(load_date == newest), load_date)
 
     touched = date_of("last_loaded_at") == newest
     action = F.when(touched & (F.col("increments") == 1), "inserted").when(touched, "updated")
@@ -75,5 +79,5 @@ def latest_status_incremental_upsert(
 
 
 def _newest_date(raw: DataFrame, time: str) -> Column:
-    """The last date in a time column, as a literal that can be pushed into later scans."""
+    """The last date in a time column, as a literal by which later scans can filter before they parse."""
     return F.lit(raw.agg(F.max(time).cast("date")).first()[0]).cast("date")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmart.feeds import FEEDS, STATUS
@@ -13,14 +13,12 @@ from feedmart.functions.times import (
     MINUTE,
     SECOND,
     date_of,
-    interval,
     seconds_between,
     slot_of,
     slot_start,
     units_between,
 )
 from feedmart.operators.order_statistics import percentile, with_banded_ranks
-from feedmart.operators.series import with_next
 from feedmart.sources.documents import read_documents
 from feedmart.sources.inputs import Inputs
 from feedmart.sources.responses import validate
@@ -65,14 +63,18 @@ def missed_poll_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches of a feed's schedule in which no poll landed. Missed polls are never made up."""
     width, due = poll_minutes(), slot_of(F.col("logical_date"), MINUTE)
     loads = Inputs(spark, data_dir).loads().dropna(subset="logical_date")
-    covered = loads.select("feed", "system_id", slot_start(due - due % width, MINUTE).alias("slot")).distinct()
-
-    start, end = F.col("slot") + width * interval(MINUTE), F.col("next.slot")
-    missed = (units_between(start, end, MINUTE) / width).cast("bigint")
-    return (
-        with_next(covered, ["feed", "system_id"], "slot")
-        .where(start < end)
-        .select("feed", "system_id", start.alias("gap_start"), end.alias("gap_end"), missed.alias("missed_polls"))
+    covered = loads.select("feed", "system_id", F.floor(due / width).alias("slot")).distinct()
+
+    # At most 96 slots a day are left of a system's feed, however often it was polled.
+    next_covered = F.lead("slot").over(Window.partitionBy("feed", "system_id").orderBy("slot"))
+    start, end = F.col("slot") + 1, F.col("next_covered")
+    gaps = covered.withColumn("next_covered", next_covered).where(start < end)
+    return gaps.select(
+        "feed",
+        "system_id",
+        slot_start(start * width, MINUTE).alias("gap_start"),
+        slot_start(end * width, MINUTE).alias("gap_end"),
+        (end - start).alias("missed_polls"),
     )
 
 

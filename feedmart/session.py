@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
@@ -34,6 +34,9 @@ DEFAULT_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# These follow the number of cores. Left alone, Spark gives every stream 200 state stores, however small or
+# large the cluster, and starts one task per file to list a batch of landed files.
+TASK_COUNT_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
 
 # These only take effect when a session starts, so they apply to the sessions that start_session makes.
 STARTUP_SETTINGS = {
@@ -56,10 +59,10 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply DEFAULT_SETTINGS wherever the session has no value of its own. None of them affects results."""
-    # Left alone, Spark starts one task per file to list a batch of landed files.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
-    for key, value in (DEFAULT_SETTINGS | listing).items():
+    """Apply the default settings wherever the session has no value of its own. None of them affects results."""
+    context = spark.sparkContext
+    tasks = context.defaultParallelism if _is_local(context) else max(200, 2 * context.defaultParallelism)
+    for key, value in (DEFAULT_SETTINGS | dict.fromkeys(TASK_COUNT_SETTINGS, str(tasks))).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
@@ -73,7 +76,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and context.master.partition("[")[0] != "local":
+        if not folder and not _is_local(context):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="feedmart-"))
     return context.getCheckpointDir()
@@ -109,3 +112,7 @@ def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inherit_job_properties(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def _is_local(context: SparkContext) -> bool:
+    return context.master.partition("[")[0] == "local"

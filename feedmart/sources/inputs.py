@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from feedmart.feeds import FEEDS, INFORMATION, STATUS, WEATHER, Feed
@@ -15,7 +15,10 @@ from feedmart.sources.warehouse import no_rows
 
 RAW_COLUMNS = ["system_id", "logical_date", "loaded_at", "raw_json"]
 RAW_TEXT_SCHEMA = "system_id bigint, logical_date timestamp_ntz, loaded_at timestamp_ntz, raw_json string"
-RAW_VARIANT_SCHEMA = "system_id bigint, logical_date timestamp_ntz, loaded_at timestamp_ntz, raw_json variant"
+RAW_TABLE_SCHEMA = (
+    "system_id bigint, logical_date timestamp_ntz, loaded_at timestamp_ntz, raw_json variant, "
+    "load_id string, load_date date"
+)
 RESPONSES_SCHEMA = (
     "response_id bigint, system_id bigint, feed string, logical_date string, try_number int, "
     "fetched_at timestamp_ntz, http_status int, body string"
@@ -38,11 +41,17 @@ class Inputs:
         self.data_dir = str(data_dir).rstrip("/")
         self.streaming = streaming
 
-    def raw(self, feed: Feed) -> DataFrame:
-        """A feed's history: one row per loaded document."""
+    def raw(self, feed: Feed, load_dates: Column | None = None) -> DataFrame:
+        """A feed's history: one row per loaded document.
+
+        load_dates is a condition on `load_date`. In a warehouse, the folders of other dates are not read.
+        """
         if folders.exists(self.spark, f"{self.data_dir}/{feed.raw_table}"):
-            return self._read(feed.raw_table, RAW_VARIANT_SCHEMA)
-        return self._read(f"{feed.raw_table}.parquet", RAW_TEXT_SCHEMA)
+            rows = self._read(feed.raw_table, RAW_TABLE_SCHEMA)
+        else:
+            rows = self._read(f"{feed.raw_table}.parquet", RAW_TEXT_SCHEMA)
+            rows = rows.selectExpr("*", "CAST(loaded_at AS DATE) AS load_date")
+        return (rows if load_dates is None else rows.where(load_dates)).selectExpr(*RAW_COLUMNS)
 
     def loads(self) -> DataFrame:
         """The feed, system and times of every raw row. The documents themselves are not read."""
@@ -76,7 +85,7 @@ class Inputs:
 
     def _read(self, name: str, schema: str) -> DataFrame:
         if not self.streaming:
-            return self.spark.read.schema(schema).parquet(f"{self.data_dir}/{name}", recursiveFileLookup=True)
+            return self.spark.read.schema(schema).parquet(f"{self.data_dir}/{name}")
         # A file stream takes a plain path only if it is a folder; as a pattern it may also be one file.
         reader = self.spark.readStream.schema(schema).options(**FILE_STREAM_OPTIONS)
         return reader.parquet(f"{self.data_dir}/{{{name}}}", recursiveFileLookup=True)

@@ -31,8 +31,8 @@ def validate(responses: DataFrame) -> DataFrame:
 def accepted(validated: DataFrame) -> DataFrame:
     """The loadable responses, with logical_date as a UTC time and the body as raw_json, null if blank."""
     document = F.when(~is_blank(F.col("body")), F.col("body"))
-    loadable = validated.where(F.col("reason").isNull())
-    return loadable.withColumns({"logical_date": F.col("due_at"), "raw_json": document}).drop("due_at", "reason", "body")
+    loadable = validated.where(F.col("reason").isNull()).drop("reason")
+    return loadable.withColumns({"logical_date": F.col("due_at"), "raw_json": document}).drop("due_at", "body")
 
 
 def rejected(validated: DataFrame) -> DataFrame:

@@ -13,6 +13,9 @@ from feedmart.session import materialize
 from feedmart.sources import folders
 from feedmart.sources.warehouse import COMPRESSION, Warehouse, by_system
 
+# With this setting, such as "1 minute", a stream does not stop once it has caught up but keeps looking.
+TRIGGER_INTERVAL = "spark.feedmart.triggerInterval"
+
 
 def run_available(
     stream: DataFrame,
@@ -37,8 +40,9 @@ def append_available(stream: DataFrame, warehouse: Warehouse, name: str, partiti
 
 
 def _run(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> None:
-    checkpoint = warehouse.path(f"_checkpoints/{name}")
-    writer.trigger(availableNow=True).option("checkpointLocation", checkpoint).start().awaitTermination()
+    interval = warehouse.spark.conf.get(TRIGGER_INTERVAL, None)
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    writer.option("checkpointLocation", warehouse.path(f"_checkpoints/{name}")).start().awaitTermination()
 
 
 class UpsertSink:

@@ -111,7 +111,8 @@ class _System:
         return {"last_updated": epoch(due), "data": {"stations": self.untidily(entries)}}
 
     def attributes(self) -> dict:
-        latitude, longitude = (round(degrees + 0.002 * self.dice.randint(-3, 3), 6) for degrees in CENTRES[self.system_id])
+        centre = CENTRES[self.system_id]
+        latitude, longitude = (round(degrees + 0.002 * self.dice.randint(-3, 3), 6) for degrees in centre)
         place = {"lat": latitude, "lon": longitude if longitude <= 180 else round(longitude - 360, 6)}
         return {
             "name": self.dice.choice(["Main St", "main st ", "Straße", ""]),

@@ -44,7 +44,9 @@ def write_tables(folder: str | Path, **tables: Sequence[tuple]) -> str:
     for label, (name, schema) in _TABLES.items():
         path = Path(folder, f"{name}.parquet")
         path.mkdir(parents=True, exist_ok=True)
-        pq.write_table(_arrow(tables.pop(label, ()), schema), path / f"{uuid.uuid4().hex}.parquet")
+        # A running stream must not see the file before it is complete.
+        pq.write_table(_arrow(tables.pop(label, ()), schema), path / ".incoming")
+        (path / ".incoming").rename(path / f"{uuid.uuid4().hex}.parquet")
     assert not tables, f"unknown tables: {list(tables)}"
     return str(folder)
 

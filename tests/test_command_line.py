@@ -12,7 +12,8 @@ def test_a_job_takes_its_options_and_writes_its_result(spark, data, warehouse, t
     output = str(tmp_path / "result")
     main(["availability_daily_backfill", "--data", data, "--warehouse", warehouse, "--dates", "2026-06-02"])
     main(["availability_daily_backfill", "--data", data, "--warehouse", warehouse, "--dates", "2026-06-03"])
-    main(["sql", f"SELECT as_of_date FROM parquet.`{warehouse}/availability_daily`", "--data", data, "--output", output])
+    statement = f"SELECT as_of_date FROM parquet.`{warehouse}/availability_daily`"
+    main(["sql", statement, "--data", data, "--output", output])
     assert rows(spark.read.parquet(output)) == [(date(2026, 6, 2),), (date(2026, 6, 3),)]
 
 

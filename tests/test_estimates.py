@@ -59,7 +59,9 @@ def test_stations_that_run_empty_were_given_the_higher_risk(spark, sample):
     assert np.greater.outer(risk[ran_empty == 1], risk[ran_empty == 0]).mean() > 0.85
 
 
-@pytest.mark.parametrize("job, column", [(forecast_bikes_next_hour, "predicted_bikes"), (predict_empty_station, "risk")])
+@pytest.mark.parametrize(
+    "job, column", [(forecast_bikes_next_hour, "predicted_bikes"), (predict_empty_station, "risk")]
+)
 def test_a_prediction_does_not_depend_on_the_hour_it_predicts(spark, data, job, column):
     def predictions(final_count: int) -> list[float]:
         counts = [*random.Random(5).choices(range(6), k=60), 3, final_count]

@@ -1,5 +1,7 @@
 """Every job with an exact result returns what its independent DuckDB statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from feedmart.cross_check import job_statements
@@ -9,13 +11,28 @@ from tests.compare import assert_matches_statement
 JOBS, STATEMENTS = all_jobs(), job_statements()
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The comparisons of all selected tests, several at a time, since one small job leaves most cores idle."""
+
+    def compare(job: str, data_dir: str) -> None:
+        assert_matches_statement(JOBS[job](spark, data_dir), job, data_dir)
+
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["job"], case["tables"]): pool.submit(compare, case["job"], request.getfixturevalue(case["tables"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_statement(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_statement(JOBS[name](spark, data_dir), name, data_dir)
+@pytest.mark.parametrize("job", STATEMENTS)
+def test_job_matches_its_statement(comparisons, job, tables):
+    comparisons[job, tables].result()
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name not in STATEMENTS])
-def test_job_without_a_statement_copes_with_empty_tables(spark, empty, name):
-    assert JOBS[name](spark, empty).dropna(subset="system_id").isEmpty()
+@pytest.mark.parametrize("job", [name for name in JOBS if name not in STATEMENTS])
+def test_job_without_a_statement_copes_with_empty_tables(spark, empty, job):
+    assert JOBS[job](spark, empty).dropna(subset="system_id").isEmpty()

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from feedmart.feeds import FEEDS, INFORMATION, STATUS, WEATHER
+from feedmart.feeds import FEEDS, INFORMATION, WEATHER
 from feedmart.plans.loading.loads import (
     create_raw_tables,
     load_station_information_raw,

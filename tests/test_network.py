@@ -50,10 +50,8 @@ def all_hops():
 @pytest.mark.parametrize("places_per_shard", [PLACES_PER_SHARD, 3])
 def test_pairs_within_finds_each_near_pair_once(spark, centre, places_per_shard):
     dice, spread = random.Random(3), 0.005 / math.cos(math.radians(centre[0]))
-    sites = [
-        (i % 2, i, (centre[0] + dice.uniform(-0.005, 0.005), (centre[1] + dice.uniform(-spread, spread) + 180) % 360 - 180))
-        for i in range(120)
-    ]
+    points = [(centre[0] + dice.uniform(-0.005, 0.005), centre[1] + dice.uniform(-spread, spread)) for _ in range(120)]
+    sites = [(i % 2, i, (latitude, (longitude + 180) % 360 - 180)) for i, (latitude, longitude) in enumerate(points)]
     expected = sorted((a[1], b[1]) for a in sites for b in sites if a[0] == b[0] and metres(a[2], b[2]) <= 300)
     places = frame(spark, sites, f"system_id bigint, id int, {PLACE}")
     assert rows(pairs_within(places, places, 300, places_per_shard), "id", "other_id") == expected

@@ -2,16 +2,20 @@
 
 import inspect
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from feedmart.feeds import WEATHER
 from feedmart.jobs import all_jobs
 from feedmart.operators.sizing import broadcast_if_small
+from feedmart.plans.loading.loads import create_raw_tables
 from feedmart.plans.models.freshness import freshness_gate
 from feedmart.plans.models.marts import latest_status_per_station
 from feedmart.plans.models.staging import stg_station_status, stg_weather
 from feedmart.plans.usage.flows import busiest_stations, station_daily_flows
+from feedmart.sources.inputs import Inputs
 
 REPORTS = {name: job for name, job in all_jobs().items() if "warehouse_dir" not in inspect.signature(job).parameters}
 
@@ -40,6 +44,14 @@ def test_filters_on_a_staging_view_reach_the_scan(spark, sample, plan):
     assert "EqualTo(system_id,7)" in plan(stg_station_status(spark, sample).where(F.col("system_id") == 7))
 
 
+def test_a_warehouse_is_read_only_for_the_load_dates_asked_for(spark, awkward, warehouse, plan):
+    create_raw_tables(spark, awkward, warehouse)
+    one_day = F.col("load_date") == date(2026, 6, 2)
+    given, stored = (Inputs(spark, folder).raw(WEATHER, one_day) for folder in (awkward, warehouse))
+    assert re.search(r"PartitionFilters: .*load_date#\d+ = 2026-06-02", plan(stored))
+    assert stored.count() == given.count() > 0
+
+
 def test_the_gate_never_reads_a_document(spark, sample, plan):
     assert "raw_json" not in plan(freshness_gate(spark, sample))
 

@@ -1,5 +1,7 @@
 """Streams end up with the batch result, whatever the order of arrival and wherever they were stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,10 +10,12 @@ from pyspark.errors import StreamingQueryException
 from feedmart.jobs import all_jobs
 from feedmart.sources.warehouse import Table
 from feedmart.streaming.current import stream_latest_status, stream_station_availability
-from feedmart.streaming.summaries import stream_empty_station_alerts
+from feedmart.streaming.ingest import stream_load_responses
+from feedmart.streaming.sinks import TRIGGER_INTERVAL
+from feedmart.streaming.summaries import stream_empty_station_alerts, stream_weather_daily
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_statement
-from tests.tables import at, files, listing, raw, rows, station_list, status, write_tables
+from tests.tables import at, files, listing, observation, raw, response, rows, station_list, status, write_tables
 
 STREAMS = {name: job for name, job in all_jobs().items() if job.__module__.startswith("feedmart.streaming")}
 
@@ -84,3 +88,29 @@ def test_a_late_sighting_unites_two_alerts_that_began_days_apart(spark, data, wa
     before = files(first_day)
     assert after([401]) == [(at(), at(hours=101.5), 407)]
     assert before and files(first_day) == before
+
+
+def test_one_stream_can_follow_the_raw_tables_that_another_fills(spark, data, warehouse):
+    for temp in (10, 20):
+        write_tables(data, responses=[response(temp, "weather", observation(at(), temp))])
+        stream_load_responses(spark, data, warehouse)
+        days = stream_weather_daily(spark, warehouse, warehouse)
+    assert rows(days, "observation_count", "avg_temp_c") == [(2, 15)]
+
+
+def test_with_an_interval_a_stream_keeps_taking_in_new_files(spark, data, warehouse):
+    session, deadline = spark.newSession(), time.monotonic() + 120
+    session.conf.set(TRIGGER_INTERVAL, "100 milliseconds")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_weather_daily, session, write_tables(data), warehouse)
+        try:
+            for day in (0, 1):
+                write_tables(data, weather=[raw(at(day), observation(at(day), day))])
+                while not Path(warehouse, "live_weather_daily", f"weather_date={at(day).date()}").exists():
+                    assert time.monotonic() < deadline and not running.done()
+                    time.sleep(0.1)
+            session.streams.active[0].processAllAvailable()
+        finally:
+            for query in session.streams.active:
+                query.stop()
+    assert rows(running.result(), "avg_temp_c") == [(0,), (1,)]
