@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from feedmart.jobs import all_jobs, summary
@@ -14,6 +14,7 @@ from feedmart.session import start_session
 # The optional parameters that jobs have, and how each is given on the command line.
 JOB_OPTIONS = {
     "warehouse_dir": ("--warehouse", {"help": "folder for the stored tables; without it the job starts from nothing"}),
+    "strict": ("--lenient", {"help": "read unconvertible values as null instead of failing", "action": "store_false"}),
     "load_id": ("--load-id", {"help": "name of this load; a load that has finished is not repeated"}),
     "build_id": ("--build-id", {"help": "name of this build; its finished marts are not built again"}),
     "dates": ("--dates", {"help": "work on these dates only", "nargs": "+", "type": date.fromisoformat}),
@@ -31,15 +32,12 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     sql = commands.add_parser("sql", parents=[common], help="Query the staging views and marts.")
     sql.add_argument("statement")
-    sql.add_argument("--warehouse", dest="warehouse_dir", help="read the marts stored here instead of computing them")
     sql.set_defaults(job=None)
+    _add_options(sql, register_models)
     for name, job in all_jobs().items():
         command = commands.add_parser(name, parents=[common], help=summary(job), description=inspect.getdoc(job))
         command.set_defaults(job=job)
-        for parameter in inspect.signature(job).parameters:
-            if parameter in JOB_OPTIONS:
-                flag, details = JOB_OPTIONS[parameter]
-                command.add_argument(flag, dest=parameter, default=argparse.SUPPRESS, **details)
+        _add_options(command, job)
     return parser
 
 
@@ -58,6 +56,13 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(arguments.rows, truncate=False)
 
 
+def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
+    for parameter in inspect.signature(function).parameters:
+        if parameter in JOB_OPTIONS:
+            flag, details = JOB_OPTIONS[parameter]
+            command.add_argument(flag, dest=parameter, default=argparse.SUPPRESS, **details)
+
+
 def _setting(text: str) -> tuple[str, str]:
     key, equals, value = text.partition("=")
     if not equals:

@@ -16,6 +16,10 @@ class Field:
     path: str
     kind: Kind
 
+    @property
+    def json_path(self) -> str:
+        return "$" + "".join("[0]" if step == "0" else f".{step}" for step in self.path.split("."))
+
 
 @dataclass(frozen=True)
 class Feed:

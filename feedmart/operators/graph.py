@@ -1,7 +1,7 @@
 """Connected components and hop counts on undirected graphs, one graph per system.
 
 Edges have the columns system_id, node and other, with nodes named by text. A graph whose edges have been
-counted and fit a task is searched there. Larger ones are worked on in passes of joins and aggregations,
+counted and fit a task is searched there. Larger ones are first shrunk in passes of joins and aggregations,
 each stored in the shared folder, so plans stay short and a lost executor costs part of one pass.
 """
 
@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.operators.sizing import systems_above
+from feedmart.operators.sizing import spread_out, systems_above
 from feedmart.session import materialize
 
 EDGES_PER_TASK = 500_000
@@ -43,7 +43,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, edges_per_task: int
         renamed = edges.join(merged, NODE).join(merged.toDF(*_OTHER, "other_into"), _OTHER)
         edges = materialize(_without_loops(renamed.select("system_id", "into", "other_into").toDF(*NODE, "other")))
         merges.append(merged)
-    searched = edges.groupBy("system_id").applyInArrow(_search_components, _REACHED)
+    searched = spread_out(edges, "system_id").groupBy("system_id").applyInArrow(_search_components, _REACHED)
 
     def follow(later: DataFrame, rows: DataFrame) -> DataFrame:
         joined = rows.join(later.toDF("system_id", "into", "final"), ["system_id", "into"], "left")
@@ -54,25 +54,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, edges_per_task: int
     return reduce(follow, earlier, searched.select(*NODE, "source")).withColumnRenamed("into", "component")
 
 
-def nearest_sources(sources: DataFrame, edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """For each reachable node, the fewest `hops` from a source node and the least `source` that close.
+def nearest_sources(frontier: DataFrame, edges: DataFrame) -> DataFrame:
+    """Finish a search: for each node in reach, the fewest `hops` and the least `source` that close.
 
-    `sources` has system_id, node and source, once per node. Edges are given in both directions, include
-    one for every source node, and should be materialized.
+    The frontier has system_id, node, source and hops, which is equal within a system. The caller has made
+    sure that each system's edges fit a task.
     """
-    sources, edges = sources.select(*NODE, "source"), edges.select(*NODE, "other")
-
-    def in_tasks(own_sources: DataFrame, own_edges: DataFrame) -> DataFrame:
-        graphs = own_edges.unionByName(own_sources, allowMissingColumns=True)
-        return graphs.groupBy("system_id").applyInArrow(_search_from_sources, _REACHED)
-
-    large = systems_above(edges, edges_per_task)
-    if large is None:
-        return in_tasks(sources, edges)
-    small_graphs, large_graphs = (
-        [rows.join(large, "system_id", how) for rows in (sources, edges)] for how in ("left_anti", "left_semi")
-    )
-    return in_tasks(*small_graphs).union(_spread_by_joins(*map(materialize, large_graphs)))
+    starts = frontier.select(*NODE, "source", "hops")
+    graphs = edges.select(*NODE, "other").unionByName(starts, allowMissingColumns=True)
+    return spread_out(graphs, "system_id").groupBy("system_id").applyInArrow(_search_from_frontier, _REACHED)
 
 
 def _without_loops(edges: DataFrame) -> DataFrame:
@@ -88,28 +78,18 @@ def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy(*NODE).agg(F.min("offer")["into"].alias("into"))
 
 
-def _spread_by_joins(sources: DataFrame, edges: DataFrame) -> DataFrame:
-    """One hop per pass. A neighbour of the frontier is on it, just behind it or new, so older rings rest."""
-    rings = [sources.withColumn("hops", F.lit(0))]
-    while not rings[-1].isEmpty():
-        reached = rings[-1].join(edges, NODE).groupBy(*_OTHER).agg(F.min("source")).toDF(*NODE, "source")
-        new = reached.join(reduce(DataFrame.union, rings[-2:]), NODE, "left_anti")
-        rings.append(materialize(new.withColumn("hops", F.lit(len(rings)))))
-    return reduce(DataFrame.union, rings)
-
-
 def _search_components(graph: pa.Table) -> pa.Table:
     neighbours, seen, reached = _neighbours(graph), set(), []
     for node in sorted(neighbours):
         if node not in seen:
-            reached += _spread({node: node}, neighbours, seen)
+            reached += _breadth_first({node: node}, neighbours, seen)
     return _reached_table(graph, reached)
 
 
-def _search_from_sources(graph: pa.Table) -> pa.Table:
-    sources = graph.select(["node", "source"]).drop_null().to_pydict()
-    frontier = dict(zip(sources["node"], sources["source"]))
-    return _reached_table(graph, list(_spread(frontier, _neighbours(graph), set())))
+def _search_from_frontier(graph: pa.Table) -> pa.Table:
+    starts = graph.select(["node", "source", "hops"]).drop_null().to_pydict()
+    frontier, hops = dict(zip(starts["node"], starts["source"])), max(starts["hops"], default=0)
+    return _reached_table(graph, list(_breadth_first(frontier, _neighbours(graph), set(), hops)))
 
 
 def _neighbours(graph: pa.Table) -> dict[str, set[str]]:
@@ -121,9 +101,10 @@ def _neighbours(graph: pa.Table) -> dict[str, set[str]]:
     return neighbours
 
 
-def _spread(frontier: dict[str, str], neighbours: dict[str, set[str]], seen: set[str]) -> Iterator[tuple]:
+def _breadth_first(
+    frontier: dict[str, str], neighbours: dict[str, set[str]], seen: set[str], hops: int = 0
+) -> Iterator[tuple]:
     """Breadth-first search from {node: source}. Yields node, least source and hops, and adds to `seen`."""
-    hops = 0
     while frontier:
         seen.update(frontier)
         following = {}

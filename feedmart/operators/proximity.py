@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.functions.geo import cartesian, metres_between
+from feedmart.operators.sizing import spread_out
 
 PLACES_PER_SHARD = 1000
 _AXES = ["_x", "_y", "_z"]
@@ -58,11 +59,9 @@ def _join_by_cell(probes: DataFrame, targets: DataFrame, places_per_shard: int)
         return probes.join(targets, _CELL)
     one_shard = F.pmod(F.xxhash64(*targets.columns), "_shards")
     every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
+    key = [*_CELL, "_shard"]
     dealt, copied = (
-        rows.join(cells, _CELL).withColumn("_shard", shard).drop("_shards")
+        spread_out(rows.join(cells, _CELL).withColumn("_shard", shard).drop("_shards"), *key)
         for rows, shard in ((targets, one_shard), (probes, every_shard))
     )
-    # A stated number of partitions keeps the small shards from being coalesced into one task again.
-    tasks = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key = [*_CELL, "_shard"]
-    return copied.repartition(tasks, *key).join(dealt.repartition(tasks, *key), key).drop("_shard")
+    return copied.join(dealt, key).drop("_shard")

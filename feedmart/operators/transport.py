@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import random
 import sys
-from functools import partial
 from itertools import count
 
 import numpy as np
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.functions.geo import EARTH_RADIUS_M, cartesian
-from feedmart.operators.sizing import systems_above
+from feedmart.operators.sizing import spread_out, systems_above
 from feedmart.session import materialize
 
 LOTS_PER_DISTRICT = 2500
@@ -76,11 +75,9 @@ def _sweep(lots: DataFrame, reach_m: float, lots_per_district: int) -> DataFrame
 
 
 def _solve(lots: DataFrame, district: list[str], reach_m: float) -> DataFrame:
+    districts = spread_out(lots, "system_id", *district).groupBy("system_id", *district)
     schema = lots.drop(*district).schema
-    rematch = partial(_rematch, reach_m)
-    return lots.groupBy("system_id", *district).applyInArrow(
-        lambda table: rematch(table.drop_columns(district)), schema
-    )
+    return districts.applyInArrow(lambda table: _rematch(reach_m, table.drop_columns(district)), schema)
 
 
 def _rematch(reach_m: float, table: pa.Table) -> pa.Table:

@@ -1,6 +1,6 @@
 -- The profiles that station_usage_clusters sorts into types.
 WITH offsets AS (
-    SELECT system_id, max((raw_json ->> 'timezone')::BIGINT) AS seconds_east FROM weather_raw GROUP BY ALL
+    SELECT system_id, max(utc_offset_s) AS seconds_east FROM weather GROUP BY ALL
 ), counts AS (
     SELECT system_id, station_id, num_bikes_available AS bikes,
         hour(loaded_at + to_seconds(coalesce(seconds_east, 0))) // 4 AS block

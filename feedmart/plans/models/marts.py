@@ -121,10 +121,14 @@ class Mart:
     def table(self, warehouse: Warehouse) -> Table:
         return warehouse.table(self.name, self.schema, self.layout)
 
+    def compute(self, inputs: Inputs, strict: bool = True) -> DataFrame:
+        """The mart's rows from all raw history."""
+        return self.build(*(stage_for_marts(model, inputs.raw(model.feed), strict) for model in self.inputs))
+
     def rebuild(self, inputs: Inputs, warehouse: Warehouse, strict: bool = True) -> DataFrame:
-        """Replace the whole table from all raw history and return it."""
+        """Replace the whole table and return it."""
         table = self.table(warehouse)
-        table.replace(self.build(*(stage_for_marts(model, inputs.raw(model.feed), strict) for model in self.inputs)))
+        table.replace(self.compute(inputs, strict))
         return table.expose()
 
 
@@ -158,27 +162,28 @@ AVAILABILITY_MART = Mart(
 MARTS = (WEATHER_MART, AVAILABILITY_MART)
 
 
-def register_models(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> None:
+def register_models(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = True) -> None:
     """Make all five models queryable in SQL. The marts are those of the warehouse, or without one, views."""
     inputs = Inputs(spark, data_dir)
-    staged = {model: model.publish(inputs) for model in STAGING_MODELS}
+    for model in STAGING_MODELS:
+        model.publish(inputs, strict)
     for mart in MARTS:
-        if warehouse_dir:
-            mart.table(Warehouse(spark, warehouse_dir)).expose()
-        else:
-            mart.build(*(staged[model] for model in mart.inputs)).createOrReplaceTempView(mart.name)
+        rows = mart.table(Warehouse(spark, warehouse_dir)).read() if warehouse_dir else mart.compute(inputs, strict)
+        rows.createOrReplaceTempView(mart.name)
 
 
-def mart_weather_daily(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def mart_weather_daily(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = True
+) -> DataFrame:
     """Rebuild the table that summarises each system's weather per UTC day."""
-    return WEATHER_MART.rebuild(Inputs(spark, data_dir), Warehouse(spark, warehouse_dir))
+    return WEATHER_MART.rebuild(Inputs(spark, data_dir), Warehouse(spark, warehouse_dir), strict)
 
 
 def mart_station_availability(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = True
 ) -> DataFrame:
     """Rebuild the table of listed stations with their latest bike and dock counts."""
-    return AVAILABILITY_MART.rebuild(Inputs(spark, data_dir), Warehouse(spark, warehouse_dir))
+    return AVAILABILITY_MART.rebuild(Inputs(spark, data_dir), Warehouse(spark, warehouse_dir), strict)
 
 
 def latest_status_per_station(spark: SparkSession, data_dir: str) -> DataFrame:

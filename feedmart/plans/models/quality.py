@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedmart.feeds import INFORMATION, STATION, STATUS, WEATHER
 from feedmart.operators.data_tests import null_rows, one_row_per_test, run_tests
-from feedmart.plans.models.marts import MARTS, stage_for_marts
+from feedmart.plans.models.marts import MARTS
 from feedmart.plans.models.staging import STAGING_MODELS, StagingModel
 from feedmart.sources.inputs import RAW_COLUMNS, Inputs
 from feedmart.sources.warehouse import Layout, Warehouse
@@ -24,9 +24,7 @@ def data_tests_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     models = {model.name: _tested_columns(inputs, model) for model in STAGING_MODELS}
-    for mart in MARTS:
-        staged = (stage_for_marts(model, inputs.raw(model.feed), strict=False) for model in mart.inputs)
-        models[mart.name] = mart.build(*staged)
+    models |= {mart.name: mart.compute(inputs, strict=False) for mart in MARTS}
     results = run_tests(models, DATA_TESTS, inputs.loads())
     return one_row_per_test(results, DATA_TESTS).withColumn("passed", F.col("failures") == 0)
 

@@ -39,13 +39,13 @@ class StagingModel:
     tests: tuple[DataTest, ...]
 
     def stage(self, raw: DataFrame, strict: bool = True) -> DataFrame:
-        """The model's rows. If strict, a value that cannot be converted fails whichever job uses it."""
+        """The model's rows. If strict, a value that cannot be converted fails whichever job reads them."""
         fields = [name for name in self.columns if name not in RAW_COLUMNS]
         return self.read(raw, self.feed, fields, strict).select(*self.columns)
 
-    def publish(self, inputs: Inputs) -> DataFrame:
+    def publish(self, inputs: Inputs, strict: bool = True) -> DataFrame:
         """Register the model as a view in this session and return it."""
-        rows = self.stage(inputs.raw(self.feed))
+        rows = self.stage(inputs.raw(self.feed), strict)
         rows.createOrReplaceTempView(self.name)
         return rows
 
@@ -118,16 +118,16 @@ STG_INFORMATION = StagingModel(
 STAGING_MODELS = (STG_WEATHER, STG_STATUS, STG_INFORMATION)
 
 
-def stg_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_weather(spark: SparkSession, data_dir: str, strict: bool = True) -> DataFrame:
     """Publish the view with one typed observation per raw weather document."""
-    return STG_WEATHER.publish(Inputs(spark, data_dir))
+    return STG_WEATHER.publish(Inputs(spark, data_dir), strict)
 
 
-def stg_station_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_station_status(spark: SparkSession, data_dir: str, strict: bool = True) -> DataFrame:
     """Publish the view with one typed row per station in every status document."""
-    return STG_STATUS.publish(Inputs(spark, data_dir))
+    return STG_STATUS.publish(Inputs(spark, data_dir), strict)
 
 
-def stg_station_information(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_station_information(spark: SparkSession, data_dir: str, strict: bool = True) -> DataFrame:
     """Publish the view with one typed row per station in each system's newest station list."""
-    return STG_INFORMATION.publish(Inputs(spark, data_dir))
+    return STG_INFORMATION.publish(Inputs(spark, data_dir), strict)

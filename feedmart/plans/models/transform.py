@@ -32,16 +32,20 @@ RUN_LOG_SCHEMA = (
 )
 
 
-def build_all_models(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def build_all_models(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = True
+) -> DataFrame:
     """Build and test all five models now, fresh data or not, and report each one's outcome per system."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
     for model in STAGING_MODELS:
-        model.publish(inputs)
-    staged = {model: marts.stage_for_marts(model, inputs.raw(model.feed)) for model in STAGING_MODELS}
+        model.publish(inputs, strict)
+    staged = {model: marts.stage_for_marts(model, inputs.raw(model.feed), strict) for model in STAGING_MODELS}
     return publish_outcomes(warehouse, rebuild_marts(warehouse, staged, inputs.loads()))
 
 
-def triggered_transform_run(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def triggered_transform_run(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = True
+) -> DataFrame:
     """The scheduled run: rebuild the marts of the systems whose three feeds are all fresh, and log it.
 
     A system's mark moves to its newest load only if all its tests pass, so a failed system is tried
@@ -59,7 +63,8 @@ def triggered_transform_run(spark: SparkSession, data_dir: str, warehouse_dir: s
     due = gate.where("gate_open").select("system_id")
     is_due = broadcast_if_small(due)
     staged = {
-        model: model.stage(inputs.raw(model.feed).join(is_due, "system_id", "left_semi")) for model in STAGING_MODELS
+        model: model.stage(inputs.raw(model.feed).join(is_due, "system_id", "left_semi"), strict)
+        for model in STAGING_MODELS
     }
     succeeded = passed(*DATA_TESTS)
     run = gate.join(rebuild_marts(warehouse, staged, due), "system_id", "left").select(
@@ -76,8 +81,8 @@ def triggered_transform_run(spark: SparkSession, data_dir: str, warehouse_dir: s
 def responses_to_marts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load all waiting responses on top of the history, rebuild both marts and return availability.
 
-    The given history is left as it is. A feed's working copy is that history, read in place, together
-    with the responses appended to it in the warehouse. Values that cannot be converted become null.
+    The given history is left as it is. A feed's working copy, the view working_<feed>_raw, is that history
+    read in place together with the responses appended in the warehouse. Unconvertible values become null.
     Systems whose station tests fail are left out of the result, whatever an earlier run stored for them.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
@@ -86,7 +91,9 @@ def responses_to_marts(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
     def working_copy(model: StagingModel) -> DataFrame:
         new_rows = appended.where(F.col("feed") == model.feed.name).drop("feed")
-        return as_text(inputs.raw(model.feed)).unionByName(new_rows)
+        rows = as_text(inputs.raw(model.feed)).unionByName(new_rows)
+        rows.createOrReplaceTempView(f"working_{model.feed.raw_table}")
+        return rows
 
     staged = {model: marts.stage_for_marts(model, working_copy(model), strict=False) for model in STAGING_MODELS}
     results = rebuild_marts(warehouse, staged, inputs.loads().unionByName(appended.drop("raw_json")))

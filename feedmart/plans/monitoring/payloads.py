@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from feedmart.feeds import INFORMATION, STATUS, WEATHER
+from feedmart.feeds import FEEDS, INFORMATION, STATUS, WEATHER, Feed, Field
+from feedmart.functions.json_values import Kind, plain_value, typed_value
 from feedmart.functions.numbers import total
 from feedmart.plans.models.marts import COUNTS
-from feedmart.sources.documents import ENTRIES_PATH, as_variant
+from feedmart.sources.documents import ENTRIES_PATH, as_variant, suspect_documents
 from feedmart.sources.inputs import Inputs
+from feedmart.sources.responses import as_fetched_rows
 
 # The objects of a weather document that are examined, with the prefix their members are reported under.
 WEATHER_OBJECTS = {"$": "", "$.main": "main.", "$.wind": "wind."}
@@ -78,6 +80,37 @@ def numeric_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unconvertible_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace every value that would fail a strict build to its load, list position and field.
+
+    Looks at the history and at the loadable responses that are waiting; only those have a response_id.
+    """
+    inputs = Inputs(spark, data_dir)
+    waiting, findings = as_fetched_rows(inputs.responses(optional=True)), []
+    for feed in FEEDS:
+        history = suspect_documents(inputs.raw(feed), feed).withColumn("feed", F.lit(feed.name))
+        fetched = suspect_documents(waiting.where(F.col("feed") == feed.name), feed)
+        findings.append(_unconvertible_in(as_variant(history.unionByName(fetched, allowMissingColumns=True)), feed))
+    return reduce(DataFrame.union, findings)
+
+
+def _unconvertible_in(raw: DataFrame, feed: Feed) -> DataFrame:
+    """Checks the parts of each document: part 0 is the document itself, and its entries follow."""
+
+    def finding(field: Field) -> str:
+        sent = f"try_variant_get(part, '{field.json_path}', 'variant')"
+        belongs = "number > 0" if field in feed.entry_fields else "number = 0"
+        lost = f"{belongs} AND ({typed_value(plain_value(sent, field.kind), field.kind)}) IS NULL"
+        return f"struct('{field.name}' AS field_name, if({lost}, CAST({sent} AS STRING), NULL) AS sent_value)"
+
+    fields = [field for field in feed.document_fields + feed.entry_fields if field.kind is not Kind.TEXT]
+    origin = ["feed", "system_id", "loaded_at", "response_id"]
+    entries = f"coalesce(try_variant_get(raw_json, '$.{ENTRIES_PATH}', 'array<variant>'), array())"
+    parts = raw.selectExpr(*origin, f"posexplode(array(raw_json) || {entries}) AS (number, part)")
+    cells = f"inline(array({', '.join(map(finding, fields))}))"
+    return parts.selectExpr(*origin, "nullif(number, 0) - 1 AS entry_position", cells).dropna(subset="sent_value")
+
+
 def _unpivot(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     """A row per field. `whole` keeps apart large whole numbers that are equal as doubles."""
     cells = (

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from feedmart.feeds import STATION
 from feedmart.functions.times import HOUR, slot_of
-from feedmart.operators.graph import NODE, connected_components, nearest_sources
+from feedmart.operators.graph import NODE, connected_components
+from feedmart.operators.hops import hops_from_sources
 from feedmart.operators.proximity import pairs_within, patch_of
 from feedmart.plans.network.places import PLACE, located_stations, stations_with_bikes
 from feedmart.plans.usage.readings import bike_counts
@@ -43,18 +44,15 @@ def walkable_station_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hops_to_stocked_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each station, the fewest walks of at most 400 metres to one that has ten bikes or more."""
-    stations = materialize(stations_with_bikes(Inputs(spark, data_dir)))
-    places = stations.groupBy(*PLACE).agg(F.min("station_id").alias("node"))
-    links = materialize(pairs_within(places, places, SHORT_WALK_M).select(*NODE, F.col("other_node").alias("other")))
-    stocked = F.col("bikes") >= STOCKED_BIKES
-    placed = stations.join(places, PLACE)
-    lenders = placed.where(stocked).groupBy(*NODE).agg(F.min("station_id").alias("source"))
-    # The search starts one hop out, because sharing a place with a stocked station takes a hop too.
-    beside = lenders.join(links, NODE).groupBy("system_id", "other").agg(F.min("source")).toDF(*NODE, "source")
-    return placed.join(nearest_sources(beside, links), NODE, "left").select(
-        *STATION,
-        F.when(stocked, 0).otherwise(F.col("hops") + 1).alias("hops"),
-        F.when(stocked, F.col("station_id")).otherwise(F.col("source")).alias("source_station_id"),
+    enough = F.coalesce(F.col("bikes") >= STOCKED_BIKES, F.lit(False))
+    stations = materialize(stations_with_bikes(Inputs(spark, data_dir)).withColumn("stocked", enough))
+    # A place's stocked stations are one node and its others a second, since going between them is a hop too.
+    stocked, least_id = F.col("stocked"), F.min("station_id")
+    places = stations.groupBy(*PLACE, stocked).agg(least_id.alias("node"), F.when(stocked, least_id).alias("source"))
+    places = materialize(places)
+    reached = places.drop("source").join(hops_from_sources(places, SHORT_WALK_M), NODE)
+    return stations.join(reached, [*PLACE, "stocked"], "left").select(
+        *STATION, "hops", F.when(stocked, F.col("station_id")).otherwise(F.col("source")).alias("source_station_id")
     )
 
 

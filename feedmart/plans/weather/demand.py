@@ -39,7 +39,7 @@ def hourly_departures(inputs: Inputs) -> DataFrame:
 def weather_conditions_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per day the observations that name each condition, anywhere in their list or as the first."""
     time, main = WEATHER.field("observed_at"), WEATHER.field("weather_main")
-    documents = parse(Inputs(spark, data_dir).raw(WEATHER), {time.path: time, main.path: main})
+    documents = parse(Inputs(spark, data_dir).raw(WEATHER), WEATHER, [time, main])
     names = F.transform("document.weather", lambda condition: F.lower(condition["main"]))
     rows = documents.select("system_id", typed("document", time), F.coalesce(names, F.array()).alias("names"))
 

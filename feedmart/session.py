@@ -12,6 +12,8 @@ from typing import TypeVar
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from feedmart.sources import folders
+
 T = TypeVar("T")
 
 DEFAULT_SETTINGS = {
@@ -74,11 +76,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may go without that setting; it gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and not _is_local(context):
+    named, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir() or ""
+    if named and not in_use.startswith(f"{folders.qualified(spark, named)}/"):
+        context.setCheckpointDir(named)
+    elif not in_use:
+        if not _is_local(context):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="feedmart-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="feedmart-"))
     return context.getCheckpointDir()
 
 

@@ -7,7 +7,7 @@ parsed once, skipping everything else in it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,8 @@ _PARSER_OPTIONS = (
     f"map('columnNameOfCorruptRecord', '{_IRREGULAR.path}', "
     "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 )
+# A member whose value may be too large for a time or a double.
+_LARGE_NUMBER = r":\s*-?(\d{11}|[\d.]++[eE])"
 
 # The part of a document that is read: a field, or the branches below an object or array.
 Tree = Field | dict[str, "Tree"]
@@ -36,7 +38,7 @@ def read_documents(raw: DataFrame, feed: Feed, names: Sequence[str], strict: boo
     A missing value is null. One that cannot be converted is null too, or fails the job if strict.
     """
     fields = [feed.field(name) for name in names]
-    parsed = parse(raw, {field.path: field for field in fields}, strict)
+    parsed = parse(raw, feed, fields, strict)
     return parsed.select(*_other_columns(raw), *(typed("document", field, strict) for field in fields))
 
 
@@ -45,22 +47,20 @@ def read_entries(raw: DataFrame, feed: Feed, names: Sequence[str], strict: bool
 
     A document whose station list is missing, null or empty gives no row.
     """
-    roots = {field: "entry" if field in feed.entry_fields else "document" for field in map(feed.field, names)}
-    prefixes = {"entry": f"{ENTRIES_PATH}.{_ELEMENT}.", "document": ""}
-    parsed = parse(raw, {prefixes[root] + field.path: field for field, root in roots.items()}, strict)
+    fields = [feed.field(name) for name in names]
+    parsed = parse(raw, feed, fields, strict)
     entries = parsed.selectExpr("*", f"posexplode(document.{ENTRIES_PATH}) AS (entry_position, entry)")
-    return entries.select(
-        *_other_columns(raw), "entry_position", *(typed(root, field, strict) for field, root in roots.items())
-    )
+    columns = (typed("entry" if field in feed.entry_fields else "document", field, strict) for field in fields)
+    return entries.select(*_other_columns(raw), "entry_position", *columns)
 
 
-def parse(raw: DataFrame, fields: Mapping[str, Field], strict: bool = False) -> DataFrame:
+def parse(raw: DataFrame, feed: Feed, fields: Sequence[Field], strict: bool = False) -> DataFrame:
     """Replace raw_json by `document`: nested structs and arrays with each field's plain value at its path.
 
     Text is read straight into the plain types, which is all that 99 in 100 documents need. Those with a
     quoted number, a fraction or a wrong shape are read again as variants and converted value by value.
     """
-    tree = _tree({**fields, _IRREGULAR.path: _IRREGULAR})
+    tree = _tree(feed, fields)
     loose_type = _sql_type(tree, lambda field: "string" if field.kind is Kind.TEXT else "variant")
 
     def from_variant(variant: str) -> str:
@@ -70,9 +70,9 @@ def parse(raw: DataFrame, fields: Mapping[str, Field], strict: bool = False) ->
     if _holds_variants(raw):
         document = from_variant("raw_json")
     else:
-        plain = f"from_json(raw_json, '{_sql_type(tree, lambda field: field.kind.plain_type)}', {_PARSER_OPTIONS})"
-        reread = from_variant(f"try_parse_json(plain.{_IRREGULAR.path})")
-        document = f"transform(array({plain}), plain -> if(plain.{_IRREGULAR.path} IS NULL, plain, {reread}[0]))"
+        leftover = f"plain.{_IRREGULAR.path}"
+        reread = from_variant(f"try_parse_json({leftover})")
+        document = f"transform(array({_plain_parser(tree)}), plain -> if({leftover} IS NULL, plain, {reread}[0]))"
     # Filters cannot pass a generator. A plain projection would let the optimizer copy the parser into
     # every filter on a parsed field.
     return raw.selectExpr(*_other_columns(raw), f"explode({document}) AS document")
@@ -89,6 +89,12 @@ def typed(root: str, field: Field, strict: bool = False) -> Column:
     return F.expr(f"{value} AS {field.name}")
 
 
+def suspect_documents(raw: DataFrame, feed: Feed) -> DataFrame:
+    """The raw rows that can hold an unconvertible value: irregular ones, and those with a very large number."""
+    plain = _plain_parser(_tree(feed, feed.document_fields + feed.entry_fields))
+    return as_text(raw).where(f"{plain}.{_IRREGULAR.path} IS NOT NULL OR raw_json RLIKE r'{_LARGE_NUMBER}'")
+
+
 def entry_count() -> Column:
     """The number of entries in the variant raw_json; 0 if it has no station list."""
     entries = F.try_variant_get("raw_json", f"$.{ENTRIES_PATH}", "array<variant>")
@@ -105,9 +111,10 @@ def as_variant(raw: DataFrame) -> DataFrame:
     return raw if _holds_variants(raw) else raw.withColumn("raw_json", F.try_parse_json("raw_json"))
 
 
-def _tree(fields: Mapping[str, Field]) -> Tree:
+def _tree(feed: Feed, fields: Sequence[Field]) -> Tree:
     tree: dict[str, Tree] = {}
-    for path, field in fields.items():
+    for field in [*fields, _IRREGULAR]:
+        path = f"{ENTRIES_PATH}.{_ELEMENT}.{field.path}" if field in feed.entry_fields else field.path
         *steps, last = path.split(".")
         branch = tree
         for step in steps:
@@ -116,6 +123,10 @@ def _tree(fields: Mapping[str, Field]) -> Tree:
     return tree
 
 
+def _plain_parser(tree: Tree) -> str:
+    return f"from_json(raw_json, '{_sql_type(tree, lambda field: field.kind.plain_type)}', {_PARSER_OPTIONS})"
+
+
 def _sql_type(tree: Tree, type_of: Callable[[Field], str]) -> str:
     if isinstance(tree, Field):
         return type_of(tree)

@@ -73,17 +73,17 @@ class Inputs:
         """Every entry of every station list with the named fields."""
         return read_entries(self.raw(INFORMATION), INFORMATION, fields)
 
-    def responses(self) -> DataFrame:
+    def responses(self, optional: bool = False) -> DataFrame:
         """Fetched responses that wait to be loaded, one row per try of a poll."""
-        return self._read("feed_responses.parquet", RESPONSES_SCHEMA)
+        return self._read("feed_responses.parquet", RESPONSES_SCHEMA, optional)
 
     def transform_runs(self) -> DataFrame:
         """The scheduler's log of earlier mart rebuilds. A folder without one has had none."""
-        if not folders.exists(self.spark, f"{self.data_dir}/transform_runs.parquet"):
-            return no_rows(self.spark, StructType.fromDDL(RUNS_SCHEMA))
-        return self._read("transform_runs.parquet", RUNS_SCHEMA)
+        return self._read("transform_runs.parquet", RUNS_SCHEMA, optional=True)
 
-    def _read(self, name: str, schema: str) -> DataFrame:
+    def _read(self, name: str, schema: str, optional: bool = False) -> DataFrame:
+        if optional and not folders.exists(self.spark, f"{self.data_dir}/{name}"):
+            return no_rows(self.spark, StructType.fromDDL(schema))
         if not self.streaming:
             return self.spark.read.schema(schema).parquet(f"{self.data_dir}/{name}")
         # A file stream takes a plain path only if it is a folder; as a pattern it may also be one file.

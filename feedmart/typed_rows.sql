@@ -78,7 +78,8 @@ weather_texts AS NOT MATERIALIZED (
         raw_json ->> '$.main.temp_min' AS t_min, raw_json ->> '$.main.temp_max' AS t_max,
         raw_json ->> '$.main.humidity' AS t_humidity, raw_json ->> '$.main.pressure' AS t_pressure,
         raw_json ->> '$.wind.speed' AS t_speed, raw_json ->> '$.wind.deg' AS t_deg,
-        raw_json ->> '$.clouds.all' AS t_clouds, raw_json ->> '$.visibility' AS t_visibility
+        raw_json ->> '$.clouds.all' AS t_clouds, raw_json ->> '$.visibility' AS t_visibility,
+        raw_json ->> '$.timezone' AS t_offset
     FROM documents WHERE feed = 'weather'
 ),
 weather_numbers AS NOT MATERIALIZED (
@@ -99,7 +100,8 @@ weather_documents AS NOT MATERIALIZED (
         try(n_speed::DOUBLE) AS wind_speed_ms,
         try(n_deg::DECIMAL(38, 0)::BIGINT) AS wind_deg,
         try(n_clouds::DECIMAL(38, 0)::BIGINT) AS cloudiness_pct,
-        try(n_visibility::DECIMAL(38, 0)::BIGINT) AS visibility_m
+        try(n_visibility::DECIMAL(38, 0)::BIGINT) AS visibility_m,
+        try(n_offset::DECIMAL(38, 0)::BIGINT) AS utc_offset_s
     FROM weather_numbers
 ),
 weather AS (FROM weather_documents WHERE NOT is_response),

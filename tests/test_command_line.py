@@ -2,9 +2,11 @@ import inspect
 from datetime import date
 from pathlib import Path
 
+import pytest
+
 from feedmart.__main__ import JOB_OPTIONS, main
 from feedmart.jobs import all_jobs
-from tests.tables import at, listing, raw, rows, station_list, status, write_tables
+from tests.tables import at, listing, observation, raw, rows, station_list, status, write_tables
 
 
 def test_a_job_takes_its_options_and_writes_its_result(spark, data, warehouse, tmp_path):
@@ -30,6 +32,19 @@ def test_sql_sees_the_stored_marts_or_else_computes_them(spark, data, warehouse,
     assert (bikes("--warehouse", warehouse), bikes()) == ("3", "4")
 
 
+def test_a_loaded_bad_value_stops_the_transform_until_it_is_read_leniently(spark, data, warehouse, capsys):
+    no_stations = [raw(at(), station_list())]
+    write_tables(data, weather=[raw(at(), observation(at(), "n/a"))], status=no_stations, information=no_stations)
+    main(["create_raw_tables", "--data", data, "--warehouse", warehouse])
+    transform = ["triggered_transform_run", "--data", warehouse, "--warehouse", warehouse]
+    with pytest.raises(Exception, match="Cannot read temp_c"):
+        main(transform)
+    main(["unconvertible_values", "--data", warehouse])
+    assert "|temp_c    |n/a" in capsys.readouterr().out
+    main([*transform, "--lenient"])
+    assert "success" in capsys.readouterr().out
+
+
 def test_every_parameter_of_a_job_has_an_option():
     parameters = {name for job in all_jobs().values() for name in inspect.signature(job).parameters}
     assert parameters == {"spark", "data_dir", *JOB_OPTIONS}

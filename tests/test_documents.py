@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from feedmart.feeds import STATUS, WEATHER
 from feedmart.functions.json_values import is_blank, is_single_value
-from feedmart.sources.documents import as_text, as_variant, entry_count, read_documents, read_entries
+from feedmart.sources.documents import as_text, as_variant, entry_count, read_documents, read_entries, suspect_documents
 from tests.tables import frame, rows
 
 # JSON text, and what it is as a float, a whole number and a flag.
@@ -71,6 +71,7 @@ def test_an_unconvertible_value_is_null_and_spares_the_other_fields(documents):
 def test_strict_reading_fails_and_names_the_field(documents, document, field):
     with pytest.raises(SparkRuntimeException, match=f"Cannot read {field}"):
         read_documents(documents(document), WEATHER, [field], strict=True).collect()
+    assert rows(suspect_documents(documents(document, '{"dt": 1780272000}'), WEATHER), "id") == [(0,)]
 
 
 def test_times_are_utc_seconds(documents):

@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 
 from feedmart.functions.geo import EARTH_RADIUS_M
-from feedmart.operators.graph import EDGES_PER_TASK, connected_components, nearest_sources
+from feedmart.operators.graph import EDGES_PER_TASK, connected_components
+from feedmart.operators.hops import CROWDING_PER_TASK, hops_from_sources
 from feedmart.operators.proximity import PLACES_PER_SHARD, pairs_within
 from feedmart.operators.transport import best_flow, plan_shipments
 from feedmart.plans.network.neighbours import hops_to_stocked_station, walkable_station_clusters
@@ -35,12 +36,13 @@ def metres(here, there):
     return 2 * EARTH_RADIUS_M * math.asin(math.sqrt(min(angle, 1)))
 
 
-def all_hops():
+def all_hops(nodes: list[tuple], links: list[tuple]) -> dict[tuple, int]:
     """The hops between all connected pairs of nodes, by the Floyd-Warshall algorithm."""
-    hops = {(node, node): 0 for node in NODES}
-    for system, one, other in LINKS:
+    hops = {}
+    for system, one, other in links:
         hops[(system, one), (system, other)] = hops[(system, other), (system, one)] = 1
-    for via, start, end in itertools.product(NODES, repeat=3):
+    hops.update({(node, node): 0 for node in nodes})
+    for via, start, end in itertools.product(nodes, repeat=3):
         if (start, via) in hops and (via, end) in hops:
             hops[start, end] = min(hops.get((start, end), math.inf), hops[start, via] + hops[via, end])
     return hops
@@ -62,19 +64,26 @@ def test_connected_components(spark, edges_per_task):
     nodes, edges = frame(spark, NODES, "system_id bigint, node string"), frame(spark, LINKS * 2, EDGES)
     labelled = rows(connected_components(nodes, edges, edges_per_task))
     together = {(a[:2], b[:2]) for a in labelled for b in labelled if (a[0], a[2]) == (b[0], b[2])}
-    assert len(labelled) == len(NODES) and together == set(all_hops())
+    assert len(labelled) == len(NODES) and together == set(all_hops(NODES, LINKS))
 
 
-@pytest.mark.parametrize("edges_per_task", [EDGES_PER_TASK, 3])
-def test_nearest_sources_prefers_fewer_hops_and_then_the_lesser_source(spark, edges_per_task):
-    sources, hops = [(1, "chain8"), (1, "chain0"), (1, "spoke7"), (1, "spoke3"), (2, "x")], all_hops()
-    offers = {node: [(hops[node, source], source[1]) for source in sources if (node, source) in hops] for node in NODES}
-    reached = nearest_sources(
-        frame(spark, [(*source, source[1]) for source in sources], "system_id bigint, node string, source string"),
-        frame(spark, LINKS + [(system, other, one) for system, one, other in LINKS], EDGES),
-        edges_per_task,
-    )
-    expected = [(*node, *min(offered)) for node, offered in offers.items() if offered]
+@pytest.mark.parametrize("crowding_per_task", [CROWDING_PER_TASK, 30, 0])
+def test_the_nearest_source_has_the_fewest_hops_and_then_the_least_name(spark, crowding_per_task):
+    dice, sizes = random.Random(7), {1: 50, 2: 10, 3: 40}
+    places = {
+        (system, f"p{i}"): (dice.uniform(0, 0.015), dice.uniform(0, 0.015))
+        for system, size in sizes.items()
+        for i in range(size)
+    }
+    sources = [(1, "p1"), (1, "p2"), (1, "p3"), (2, "p4")]
+    links = [(*a, b[1]) for a in places for b in places if a[0] == b[0] and metres(places[a], places[b]) <= 400]
+    hops = all_hops(list(places), links)
+    offers = {node: [(hops[node, end], end[1]) for end in sources if (node, end) in hops] for node in places}
+
+    values = [(*node, place, node[1] if node in sources else None) for node, place in places.items()]
+    given = frame(spark, values, f"system_id bigint, node string, {PLACE}, source string")
+    reached = hops_from_sources(given, 400, crowding_per_task)
+    expected = sorted((*node, *min(offered)) for node, offered in offers.items() if offered)
     assert rows(reached, "system_id", "node", "hops", "source") == expected
 
 
