@@ -37,7 +37,7 @@ def forecast_bikes_next_hour(spark: SparkSession, data_dir: str, warehouse_dir:
     examples = hours.withColumn("label", F.col("change"))
     features = [F.col("trend"), F.col("usual_change"), F.col("below_usual")]
     regression = LinearRegression(solver="normal", regParam=1e-3)
-    path = warehouse.path("models/bike_forecast")
+    path = warehouse.new_model_path("bike_forecast")
     scored = fit_and_score(regression, examples, features, path, score=F.col("prediction"), untrained=F.lit(0.0))
     return scored.select(
         *STATION,
@@ -58,7 +58,7 @@ def predict_empty_station(spark: SparkSession, data_dir: str, warehouse_dir: str
     expected = F.greatest(last + F.col("usual_change"), F.lit(0.0))
     features = [F.log(last), F.log1p(expected), F.col("usual_change"), F.col("trend"), F.col("usually_empty")]
     classifier = LogisticRegression(family="binomial", regParam=1e-3, maxIter=25, tol=1e-4)
-    path, probability = warehouse.path("models/empty_risk"), vector_to_array("probability")[1]
+    path, probability = warehouse.new_model_path("empty_risk"), vector_to_array("probability")[1]
     scored = fit_and_score(classifier, examples, features, path, score=probability, untrained=1 / (1 + last))
     return scored.select(*STATION, "hour_start", ran_empty.alias("ran_empty"), F.col("score").alias("risk"))
 
@@ -75,7 +75,7 @@ def fit_and_score(
     if training.isEmpty():
         return examples.where("held_out").withColumn("score", untrained)
     model = estimator.fit(training)
-    model.write().overwrite().save(path)
+    model.save(path)
     return type(model).load(path).transform(examples.where("held_out")).withColumn("score", score)
 
 

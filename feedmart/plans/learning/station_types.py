@@ -24,14 +24,14 @@ FILLS = [f"fill_{hour:02d}" for hour in range(0, 24, HOURS_PER_BLOCK)]
 def station_usage_clusters(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Learn four station types, such as home and work, by k-means over the stations of all systems.
 
-    The model with its cluster centres is stored in the warehouse as models/station_types.
+    The model with its cluster centres is stored in the warehouse under models/station_types.
     """
     features = array_to_vector(F.array(*FILLS))
     profiles = materialize(fill_profiles(Inputs(spark, data_dir)).withColumn("features", features))
     if profiles.isEmpty():
         return profiles.drop("features").withColumn("cluster_id", F.lit(0))
     model = fit_station_types(profiles)
-    model.write().overwrite().save(Warehouse(spark, warehouse_dir).path("models/station_types"))
+    model.save(Warehouse(spark, warehouse_dir).new_model_path("station_types"))
     return model.transform(profiles).drop("features")
 
 

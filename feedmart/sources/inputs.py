@@ -85,7 +85,9 @@ class Inputs:
         if optional and not folders.exists(self.spark, f"{self.data_dir}/{name}"):
             return no_rows(self.spark, StructType.fromDDL(schema))
         if not self.streaming:
-            return self.spark.read.schema(schema).parquet(f"{self.data_dir}/{name}")
+            # Only a warehouse keeps columns in its folder names. Other input may be nested in any way.
+            reader = self.spark.read.schema(schema)
+            return reader.parquet(f"{self.data_dir}/{name}", recursiveFileLookup=schema != RAW_TABLE_SCHEMA)
         # A file stream takes a plain path only if it is a folder; as a pattern it may also be one file.
         reader = self.spark.readStream.schema(schema).options(**FILE_STREAM_OPTIONS)
         return reader.parquet(f"{self.data_dir}/{{{name}}}", recursiveFileLookup=True)

@@ -131,7 +131,7 @@ class Table:
 
 
 class Warehouse:
-    """The tables and stream checkpoints under one folder.
+    """The tables, models and stream checkpoints under one folder.
 
     Without a folder, a new one is taken in the shared scratch space, so the job starts from nothing.
     """
@@ -143,6 +143,12 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def new_model_path(self, name: str) -> str:
+        """Where to store a model's next version, models/<name>/<number>. Earlier versions stay usable."""
+        folder = self.path(f"models/{name}")
+        versions = [int(child) for child in folders.children(self.spark, folder) if child.isdigit()]
+        return f"{folder}/{max(versions, default=0) + 1}"
+
     def table(self, name: str, schema: StructType | str, layout: Layout) -> Table:
         columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         return Table(self.spark, name, self.path(name), columns, layout)

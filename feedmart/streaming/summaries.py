@@ -6,27 +6,20 @@ state store. It is kept in date-partitioned tables instead, and a batch reads on
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.feeds import STATION
-from feedmart.functions.times import DAY, HOUR, date_of, floor_time, interval
+from feedmart.functions.times import HOUR, MINUTE, date_of, floor_time, interval
 from feedmart.operators.incremental import DailySummary
-from feedmart.operators.series import as_spans, runs
 from feedmart.plans.models import marts
 from feedmart.plans.usage.readings import bike_counts
 from feedmart.sources.inputs import Inputs
-from feedmart.sources.warehouse import Table, Warehouse, by_date
+from feedmart.sources.warehouse import Warehouse, by_date
 from feedmart.streaming.sinks import run_available
 
-SIGHTING_GAP = timedelta(minutes=20)
-ALERT_AFTER = timedelta(minutes=60)
-ALERTS_SCHEMA = (
-    "system_id bigint, station_id string, started_at timestamp_ntz, last_seen_at timestamp_ntz, "
-    "sightings bigint"
-)
+WINDOW, SLIDE = timedelta(minutes=60), timedelta(minutes=15)
 
 
 def stream_weather_daily(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -53,27 +46,29 @@ def stream_sliding_availability(
         "empty": F.count_if(F.col("bikes") <= 0),
         "full": F.count_if(F.col("num_docks_available") <= 0),
     }
+    length, step = (f"{duration // MINUTE} minutes" for duration in (WINDOW, SLIDE))
 
     def reduce_batch(batch: DataFrame) -> DataFrame:
-        """Entries are counted per quarter hour first; only those counts are copied into four windows."""
-        quarter = F.window("loaded_at", "15 minutes")["start"].alias("quarter")
-        quarters = batch.groupBy("system_id", quarter).agg(*(value.alias(name) for name, value in tallies.items()))
-        window_start = F.window("quarter", "60 minutes", "15 minutes")["start"].alias("window_start")
-        return quarters.select("system_id", window_start, *tallies)
+        """Entries are counted per quarter hour, and kept under each date on which one of its windows starts."""
+        quarters = batch.groupBy("system_id", F.window("loaded_at", step)["start"].alias("quarter"))
+        starts = F.array(F.col("quarter") - interval(WINDOW - SLIDE), "quarter").cast("array<date>")
+        counted = quarters.agg(*(value.alias(name) for name, value in tallies.items()))
+        return counted.withColumn("window_date", F.explode(F.array_distinct(starts)))
 
     def summarise(partials: DataFrame) -> DataFrame:
-        entries = F.sum("entries")
-        return partials.groupBy("system_id", "window_start").agg(
+        windows = partials.withColumn("window_start", F.window("quarter", length, step)["start"])
+        of_their_date, entries = windows.where(date_of("window_start") == F.col("window_date")), F.sum("entries")
+        return of_their_date.groupBy("system_id", "window_start", "window_date").agg(
             entries.alias("entries"),
             (F.sum("bikes") / entries).alias("avg_bikes"),
             (F.sum("empty") / entries).alias("empty_share"),
             (F.sum("full") / entries).alias("full_share"),
         )
 
-    layout = by_date("window_date", "window_start")
+    layout = by_date("window_date")
     summary = DailySummary(warehouse, "live_sliding_availability", layout, counts, reduce_batch, summarise)
     run_available(counts, warehouse, "sliding_availability", summary.absorb)
-    return summary.table.expose()
+    return summary.table.expose().drop("window_date")
 
 
 def stream_status_weather_hourly(
@@ -114,55 +109,3 @@ def stream_status_weather_hourly(
     summary = DailySummary(warehouse, "live_status_weather_hourly", layout, both, reduce_batch, summarise)
     run_available(both, warehouse, "status_weather_hourly", summary.absorb)
     return summary.table.expose()
-
-
-def stream_empty_station_alerts(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
-    """Keep a table of alerts for renting stations seen without bikes for an hour or more, open or over.
-
-    Sightings are joined into spells within each day, and the spells into sessions across days. A late
-    sighting redoes its day, and may lengthen an alert or turn two into one.
-    """
-    warehouse = Warehouse(spark, warehouse_dir)
-    counts = bike_counts(Inputs(spark, data_dir, streaming=True), "is_renting")
-    empty = counts.where(F.col("is_renting") & (F.col("bikes") <= 0))
-    sightings = empty.select(*STATION, F.col("loaded_at").alias("started_at"))
-
-    def daily_spells(seen: DataFrame) -> DataFrame:
-        spans = as_spans(seen.distinct(), "started_at").withColumn("day", date_of("started_at"))
-        return runs(spans, [*STATION, "day"], max_gap=SIGHTING_GAP).drop("day", "next_at")
-
-    layout = by_date("start_date", "started_at")
-    spells = DailySummary(
-        warehouse, "empty_station_spells", layout, sightings, lambda batch: batch.distinct(), daily_spells
-    )
-    alerts = warehouse.table("empty_station_alerts", ALERTS_SCHEMA, layout)
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        if days := spells.absorb(batch, batch_id):
-            _redo_alerts(alerts, spells.table, date.fromisoformat(min(days)))
-
-    run_available(sightings, warehouse, "empty_station_alerts", update)
-    return alerts.expose()
-
-
-def _redo_alerts(alerts: Table, spells: Table, first_changed: date) -> None:
-    """Rewrite the alerts from the earliest day on which a session that may have changed can have begun.
-
-    Such a session reaches into the day before the first change. It is either an alert already, or is so
-    short that it also began on that day.
-    """
-    since = first_changed - DAY
-    if alerts.partitions():
-        reaching = alerts.read().where(date_of("last_seen_at") >= since)
-        since = min(since, reaching.agg(F.min(date_of("started_at"))).first()[0] or since)
-
-    # One more day is read, to tell a session that begins at midnight from one that goes on.
-    recent = spells.read({day for day in spells.partitions() if day >= str(since - DAY)})
-    sessions = runs(recent, STATION, max_gap=SIGHTING_GAP).where(date_of("started_at") >= since)
-    long_enough = sessions.where(F.col("ended_at") >= F.col("started_at") + interval(ALERT_AFTER))
-    alerts.replace_partitions(
-        long_enough.withColumnsRenamed({"ended_at": "last_seen_at", "length": "sightings"}),
-        {day for day in alerts.partitions() if day >= str(since)},
-    )

@@ -72,6 +72,23 @@ def test_a_prediction_does_not_depend_on_the_hour_it_predicts(spark, data, job,
     assert predictions(0) == pytest.approx(predictions(30))
 
 
+def test_odd_rows_still_get_usable_predictions(spark, awkward):
+    hours = stated("held_out_hours", awkward)
+    forecast = forecast_bikes_next_hour(spark, awkward)
+    assert_same_rows(forecast.drop("predicted_bikes"), hours.drop_columns(["had_bikes", "ran_empty"]))
+    assert all(0 <= bikes < math.inf for (bikes,) in rows(forecast, "predicted_bikes"))
+    risks = rows(predict_empty_station(spark, awkward), "risk")
+    assert len(risks) == hours.filter(hours["had_bikes"]).num_rows and all(0 <= risk <= 1 for (risk,) in risks)
+
+
+def test_a_station_that_never_ran_empty_has_no_risk_and_refitting_keeps_the_old_model(spark, data, warehouse):
+    write_tables(data, status=[raw(at(hours=hour), station_list(status("a", 5))) for hour in range(20)])
+    for _ in range(2):
+        assert set(rows(predict_empty_station(spark, data, warehouse), "risk")) == {(0,)}
+    assert sorted(path.name for path in Path(warehouse, "models", "empty_risk").iterdir()) == ["1", "2"]
+    assert set(rows(forecast_bikes_next_hour(spark, data), "predicted_bikes")) == {(5,)}
+
+
 def test_without_history_to_learn_from_the_last_count_is_the_forecast(spark, data):
     write_tables(data, status=[raw(at(minutes=minutes), station_list(status("a", minutes))) for minutes in (59, 110)])
     assert rows(forecast_bikes_next_hour(spark, data), "actual_bikes", "predicted_bikes") == [(110, 59)]
@@ -86,7 +103,7 @@ def test_every_station_is_nearest_to_its_own_type(spark, data_dir, warehouse):
     assert set(types) == {0, 1, 2, 3}
     means = np.array([profiles[types == number].mean(axis=0) for number in range(4)])
     assert (np.linalg.norm(profiles[:, None] - means, axis=2).argmin(axis=1) == types).mean() >= 0.99
-    stored = KMeansModel.load(str(Path(warehouse, "models", "station_types")))
+    stored = KMeansModel.load(str(Path(warehouse, "models", "station_types", "1")))
     assert np.allclose(stored.clusterCenters(), means, atol=0.01)
 
 
@@ -98,6 +115,14 @@ def test_rare_profiles_get_their_own_type_beside_a_crowd_of_equal_ones(spark, da
     assert rows(sizes, "count") == [(1,), (1,), (1,), (500,)]
 
 
+@on_both_tables
+def test_demand_is_only_lost_at_stations_that_were_blocked(spark, data_dir):
+    estimate = unmet_demand_estimate(spark, data_dir).dropna(subset="observed_hours")
+    for hours, lost in (("empty_hours", "lost_rentals"), ("full_hours", "lost_returns")):
+        blocked, trips = np.array(rows(estimate, hours, lost)).T
+        assert np.isfinite(trips).all() and trips.min() >= 0 < trips.max() and not trips[blocked == 0].any()
+
+
 def test_unmet_demand_is_close_to_the_trips_that_were_really_turned_away(spark, data):
     """Riders only leave the hill and only arrive in the valley. They come more often by day and when it is dry."""
     dice, capacity, directions = random.Random(6), 20, {"hill": -1, "valley": 1, "unused": 0}

@@ -1,7 +1,9 @@
 """The staging views, marts and data tests on cases that were worked out by hand."""
 
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from feedmart.plans.models.freshness import freshness_gate
@@ -10,7 +12,7 @@ from feedmart.plans.models.quality import data_tests_report
 from feedmart.plans.models.staging import stg_station_information, stg_station_status, stg_weather
 from feedmart.plans.models.trigger_replay import transform_trigger_replay
 from tests.compare import assert_matches_statement
-from tests.tables import at, epoch, listing, observation, raw, rows, station_list, status, write_tables
+from tests.tables import at, epoch, files, listing, observation, raw, rows, station_list, status, write_tables
 
 
 @pytest.mark.parametrize("model", [stg_weather, stg_station_status, stg_station_information])
@@ -31,6 +33,13 @@ def test_daily_weather(spark, data):
     ]
 
 
+def test_the_weather_mart_is_stored_in_date_order(spark, sample, warehouse):
+    mart_weather_daily(spark, sample, warehouse)
+    [file] = files(warehouse)
+    days = pq.read_table(Path(warehouse, file))["weather_date"].drop_null().to_pylist()
+    assert len(set(days)) > 1 and days == sorted(days)
+
+
 def test_availability_joins_the_newest_list_with_each_stations_latest_status(spark, data):
     capacities = {"dropped": 8, "no docks": 0, "overfull": 30, "silent": 5, "tied": 40, None: 5}
     information = [

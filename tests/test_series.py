@@ -3,6 +3,7 @@
 import math
 import random
 import statistics
+from collections import Counter
 from datetime import timedelta
 from itertools import accumulate
 
@@ -79,6 +80,24 @@ def test_asof_join_takes_the_latest_earlier_row_even_if_its_value_is_null(spark,
     assert rows(recent_asof_join(*arguments, max_age) if max_age else asof_join(*arguments)) == expected
 
 
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda series: with_neighbours(series, ["key"], "time", back=timedelta(minutes=30)),
+        lambda series: with_next(series, ["key"], "time"),
+        lambda series: runs(as_spans(series, "time"), ["key"], ["value"]),
+        lambda series: recent_asof_join(series.drop("value"), series, ["key"], "time", timedelta(hours=2)),
+    ],
+    ids=["with_neighbours", "with_next", "runs", "recent_asof_join"],
+)
+def test_a_key_that_holds_all_rows_is_spread_over_the_tasks(spark, operator):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    result = operator(frame(session, [(1, at(minutes=5 * i), i % 2) for i in range(8000)], COLUMNS))
+    per_task = Counter(row.task for row in result.withColumn("task", F.spark_partition_id()).collect())
+    assert per_task.total() == 8000 and max(per_task.values()) < 2000
+
+
 def test_medians_and_percentiles_from_counts(spark):
     dice = random.Random(2)
     groups = {size: sorted(dice.randint(-40, 40) for _ in range(size)) for size in (1, 2, 3, 20, 21, 400)}

@@ -2,6 +2,7 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -9,10 +10,11 @@ from pyspark.errors import StreamingQueryException
 
 from feedmart.jobs import all_jobs
 from feedmart.sources.warehouse import Table
+from feedmart.streaming.alerts import stream_empty_station_alerts
 from feedmart.streaming.current import stream_latest_status, stream_station_availability
 from feedmart.streaming.ingest import stream_load_responses
 from feedmart.streaming.sinks import TRIGGER_INTERVAL
-from feedmart.streaming.summaries import stream_empty_station_alerts, stream_weather_daily
+from feedmart.streaming.summaries import stream_weather_daily
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_statement
 from tests.tables import at, files, listing, observation, raw, response, rows, station_list, status, write_tables
@@ -90,6 +92,14 @@ def test_a_late_sighting_unites_two_alerts_that_began_days_apart(spark, data, wa
     assert before and files(first_day) == before
 
 
+def test_a_session_bridges_exactly_twenty_minutes_also_across_midnight(spark, data):
+    on_time = [at(1, minutes=minutes) for minutes in (-30, -10, 10, 30)]
+    too_late = on_time[:2] + [moment + timedelta(microseconds=1) for moment in on_time[2:]]
+    seen = {"on time": on_time, "too late": too_late}
+    write_tables(data, status=[raw(moment, station_list(status(name, 0))) for name in seen for moment in seen[name]])
+    assert rows(stream_empty_station_alerts(spark, data)) == [(1, "on time", on_time[0], on_time[-1], 4)]
+
+
 def test_one_stream_can_follow_the_raw_tables_that_another_fills(spark, data, warehouse):
     for temp in (10, 20):
         write_tables(data, responses=[response(temp, "weather", observation(at(), temp))])
