@@ -15,7 +15,7 @@ from feedmart.operators.data_tests import DataTest, not_null, unique
 from feedmart.operators.ranking import greatest_per_key
 from feedmart.plans.models.staging import STAGING_MODELS, STG_INFORMATION, STG_STATUS, STG_WEATHER, StagingModel
 from feedmart.sources.inputs import Inputs
-from feedmart.sources.warehouse import Layout, Table, Warehouse, by_system
+from feedmart.sources.warehouse import AtomicTable, Warehouse
 
 WEATHER_DAY = ["system_id", "weather_date"]
 # The fields that are averaged per day, with the number of decimals kept.
@@ -115,21 +115,23 @@ class Mart:
     inputs: tuple[StagingModel, ...]
     build: Callable[..., DataFrame]
     schema: str
-    layout: Layout
     tests: tuple[DataTest, ...]
+    stored_order: tuple[str, ...] = ()
 
-    def table(self, warehouse: Warehouse) -> Table:
-        return warehouse.table(self.name, self.schema, self.layout)
+    def table(self, warehouse: Warehouse) -> AtomicTable:
+        return warehouse.atomic_table(self.name, self.schema)
 
     def compute(self, inputs: Inputs, strict: bool = True) -> DataFrame:
         """The mart's rows from all raw history."""
         return self.build(*(stage_for_marts(model, inputs.raw(model.feed), strict) for model in self.inputs))
 
     def rebuild(self, inputs: Inputs, warehouse: Warehouse, strict: bool = True) -> DataFrame:
-        """Replace the whole table and return it."""
-        table = self.table(warehouse)
-        table.replace(self.compute(inputs, strict))
-        return table.expose()
+        """Replace the table from all raw history and return it."""
+        return self.store(warehouse, self.compute(inputs, strict))
+
+    def store(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+        """Replace the table by rows and return it."""
+        return self.table(warehouse).replace(rows.orderBy(*self.stored_order) if self.stored_order else rows)
 
 
 WEATHER_MART = Mart(
@@ -141,8 +143,8 @@ WEATHER_MART = Mart(
         "min_temp_c double, max_temp_c double, avg_humidity_pct bigint, avg_wind_speed_ms double, "
         "avg_pressure_hpa bigint, last_loaded_at timestamp_ntz"
     ),
-    layout=by_system("weather_date", "system_id"),
     tests=(not_null("weather_date"), unique("weather_date")),
+    stored_order=("weather_date", "system_id"),
 )
 
 AVAILABILITY_MART = Mart(
@@ -155,7 +157,6 @@ AVAILABILITY_MART = Mart(
         "num_docks_available bigint, is_renting boolean, last_reported_at timestamp_ntz, "
         "pct_bikes_available double"
     ),
-    layout=by_system(*STATION),
     tests=(not_null("station_id"), unique("station_id")),
 )
 

@@ -149,10 +149,5 @@ def _cleared(mart: Mart) -> Column:
 
 def _replace_systems(warehouse: Warehouse, mart: Mart, rows: DataFrame, systems: DataFrame) -> DataFrame:
     """Replace a mart's rows for the given systems, keep all others, and return the table."""
-    table = mart.table(warehouse)
-    rows, affected = rows.join(systems, "system_id", "left_semi"), set()
-    if table.partitions():
-        affected = table.partitions_of(systems)
-        rows = rows.unionByName(table.read(affected).join(systems, "system_id", "left_anti"))
-    table.replace_partitions(rows, affected)
-    return table.expose()
+    kept = mart.table(warehouse).read().join(systems, "system_id", "left_anti")
+    return mart.store(warehouse, rows.join(systems, "system_id", "left_semi").unionByName(kept))

@@ -1,4 +1,4 @@
-"""Looking at folders on whichever file system a path names."""
+"""Folders and marker files on whichever file system a path names."""
 
 from __future__ import annotations
 
@@ -18,6 +18,17 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return [child.getPath().getName() for child in file_system.listStatus(location)]
 
 
+def highest_number(spark: SparkSession, path: str) -> int:
+    """The greatest name in a folder that is a number, or 0."""
+    return max((int(name) for name in children(spark, path) if name.isdigit()), default=0)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and fail if it exists."""
+    file_system, location = _resolve(spark, path)
+    file_system.create(location, False).close()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with the scheme of its file system."""
     file_system, location = _resolve(spark, path)

@@ -1,9 +1,4 @@
-"""The folder of partitioned Parquet tables that jobs write to.
-
-Every write is a dynamic partition overwrite. Spark builds the new files out of sight and swaps them in
-when the whole job has succeeded, so a failed write leaves the table as it was, a repeated write changes
-nothing, and partitions without changes are not touched.
-"""
+"""The folder of Parquet tables that jobs write to."""
 
 from __future__ import annotations
 
@@ -62,7 +57,12 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 @dataclass(frozen=True)
 class Table:
-    """One table of a warehouse. It reads as empty until something is written."""
+    """A table that is changed partition by partition. It reads as empty until something is written.
+
+    Every write is a dynamic partition overwrite. Spark builds the new files out of sight and swaps them in
+    when the whole job has succeeded, so a failed write leaves the table as it was, a repeated write changes
+    nothing, and partitions without changes are not touched.
+    """
 
     spark: SparkSession
     name: str
@@ -130,6 +130,41 @@ class Table:
         return f"{self.path}/{self.layout.column}={partition}"
 
 
+@dataclass(frozen=True)
+class AtomicTable:
+    """A table that is replaced whole: readers see the old rows or the new, wherever a writer stops.
+
+    Two folders take turns. The next version is written to the idle one and becomes current with a single
+    marker file, _published/<version>.
+    """
+
+    spark: SparkSession
+    name: str
+    path: str
+    schema: StructType
+
+    def version(self) -> int:
+        """How often the table has been published."""
+        return folders.highest_number(self.spark, f"{self.path}/_published")
+
+    def read(self) -> DataFrame:
+        if version := self.version():
+            return self.spark.read.schema(self.schema).parquet(self._folder(version))
+        return no_rows(self.spark, self.schema)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Publish rows as the next version, make it queryable in this session's SQL, and return it."""
+        version = self.version() + 1
+        rows.select(*self.schema.names).write.parquet(self._folder(version), mode="overwrite", compression=COMPRESSION)
+        folders.touch(self.spark, f"{self.path}/_published/{version}")
+        published = self.read()
+        published.createOrReplaceTempView(self.name)
+        return published
+
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/{'odd' if version % 2 else 'even'}_version"
+
+
 class Warehouse:
     """The tables, models and stream checkpoints under one folder.
 
@@ -146,13 +181,15 @@ class Warehouse:
     def new_model_path(self, name: str) -> str:
         """Where to store a model's next version, models/<name>/<number>. Earlier versions stay usable."""
         folder = self.path(f"models/{name}")
-        versions = [int(child) for child in folders.children(self.spark, folder) if child.isdigit()]
-        return f"{folder}/{max(versions, default=0) + 1}"
+        return f"{folder}/{folders.highest_number(self.spark, folder) + 1}"
 
     def table(self, name: str, schema: StructType | str, layout: Layout) -> Table:
         columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         return Table(self.spark, name, self.path(name), columns, layout)
 
+    def atomic_table(self, name: str, schema: str) -> AtomicTable:
+        return AtomicTable(self.spark, name, self.path(name), StructType.fromDDL(schema))
+
     def publish(self, name: str, rows: DataFrame, layout: Layout) -> DataFrame:
         """Replace a table by rows and return what was written."""
         table = self.table(name, rows.schema, layout)

@@ -7,10 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from feedmart.plans.models.freshness import freshness_gate
-from feedmart.plans.models.marts import mart_station_availability, mart_weather_daily
+from feedmart.plans.models.marts import WEATHER_MART, mart_station_availability, mart_weather_daily
 from feedmart.plans.models.quality import data_tests_report
 from feedmart.plans.models.staging import stg_station_information, stg_station_status, stg_weather
 from feedmart.plans.models.trigger_replay import transform_trigger_replay
+from feedmart.sources.warehouse import Warehouse
 from tests.compare import assert_matches_statement
 from tests.tables import at, epoch, files, listing, observation, raw, rows, station_list, status, write_tables
 
@@ -74,7 +75,7 @@ def test_a_bad_value_fails_a_mart_only_if_the_mart_uses_it(spark, data, warehous
     write_tables(data, weather=[raw(at(), observation(at(), "n/a"))])
     with pytest.raises(Exception, match="Cannot read temp_c"):
         mart_weather_daily(spark, data, warehouse)
-    assert rows(spark.read.parquet(f"{warehouse}/mart_weather_daily"), "avg_temp_c") == [(20.0,)]
+    assert rows(WEATHER_MART.table(Warehouse(spark, warehouse)).read(), "avg_temp_c") == [(20.0,)]
 
 
 def test_data_tests_count_null_rows_and_repeated_values(spark, data):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedmart.session import configure, materialize, shared_folder
+from feedmart.sources import folders
 from feedmart.sources.warehouse import NULL_PARTITION, Warehouse, by_date
 from tests.tables import files, frame, rows
 
@@ -51,6 +52,21 @@ def test_a_write_that_fails_part_way_leaves_the_table_as_it_was(spark, warehouse
     assert rows(table.read()) == [(FIRST, 1)]
 
 
+def test_an_atomic_table_shows_a_version_only_once_it_is_published(spark, warehouse, monkeypatch):
+    def power_cut(*_):
+        raise RuntimeError("power cut")
+
+    table, published = Warehouse(spark, warehouse).atomic_table("days", COLUMNS), []
+    for version in ([(FIRST, 1)], [(FIRST, 2), (SECOND, 2)], [], [(None, 4)]):
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+            patch.setattr(folders, "touch", power_cut)
+            table.replace(frame(spark, [(FIRST, -1)], COLUMNS))
+        earlier_reader = table.read()
+        assert rows(table.replace(frame(spark, version, COLUMNS))) == version
+        assert rows(earlier_reader) == published
+        published = version
+
+
 def test_a_batch_that_is_appended_twice_is_stored_once(spark, table):
     for batch_id in (0, 1, 1):
         table.append(frame(spark, [(FIRST, batch_id)], COLUMNS), batch_id)
