@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # About 64 MB as a hash table of narrow rows.
@@ -28,4 +28,8 @@ def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution goes by bytes and would coalesce it into a few tasks. It leaves a stated number alone.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_tasks(rows.sparkSession), *keys)
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -24,6 +24,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.sources.fileCompressionFactor": "30",
     # One document can take 500 KB; the stock batch of 4096 rows would need 2 GB per task.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
+    # Python holds several copies of a batch while it works on it, outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Whole documents under zstd are as small as shredded ones, and take a third of the time to write.
     "spark.sql.variant.inferShreddingSchema": "false",
     # The JVM never compiles a method of more than 8000 bytes, so generated code has to stay below that.
@@ -86,16 +88,20 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing uses yet."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
 def materialize(rows: DataFrame, bulky: bool = False) -> DataFrame:
     """Compute rows once into the shared folder, where they outlive any executor, and cut their lineage.
 
     Bulky rows, which grow with the history and not just with the fleet, are kept as Parquet. That takes
     longer to set up than a checkpoint and much less time per row.
     """
-    folder = shared_folder(rows.sparkSession)
+    path = scratch_path(rows.sparkSession, "rows")
     if not bulky:
         return rows.checkpoint()
-    path = f"{folder}/rows-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import SparkSession
 
 
@@ -35,6 +37,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """A path as `pyarrow.fs` takes it, which reaches shared mounts, HDFS, S3 and GCS from inside a task."""
+    return quote(qualified(spark, path), safe="/:@").replace("s3a:", "s3:", 1)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
