@@ -13,14 +13,20 @@ from pyspark.sql import functions as F
 
 from feedmart.llm import mixing
 from feedmart.llm.frames import stored
+from feedmart.llm.minhash import MinHash, near_duplicates
+from feedmart.llm.neighbours import build_index, nearest_neighbours
+from feedmart.llm.packing import cut_pieces, pack_pieces
 from feedmart.llm.quality import fit_quality_model, score_quality
 from feedmart.llm.records import read_records, write_records
 from feedmart.llm.secret_ledger import SecretLedger
 from feedmart.llm.secret_rules import BASE_RULES, DEFAULT_RULES, Rule
+from feedmart.llm.style_tree import extract_articles
 from feedmart.llm.tokens import ID_TYPE, Encoder
+from feedmart.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
 from feedmart.session import configure, scratch_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+SEQUENCE_TOKENS = 2048
 SOURCE_WEIGHTS = (5, 2, 1)
 
 
@@ -28,6 +34,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest inner product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(build_index(embeddings), embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
 def token_records(
     spark: SparkSession, data_dir: str, records_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -54,6 +66,40 @@ def secret_findings(spark: SparkSession, data_dir: str, ledger_dir: str | None =
     )
 
 
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of 2048 tokens, and list where each piece went."""
+    return packing_layout(read_table(spark, data_dir, "documents"), tokenizer_dir)
+
+
+def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The place of each piece of docs, with a checksum of its ids in place of the ids."""
+    pieces = cut_pieces(docs, _encoder(docs.sparkSession, tokenizer_dir, end_id=0), SEQUENCE_TOKENS)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    articles = extract_articles(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return articles.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from four fifths of the labels and score every document. The other fifth is `held_out`."""
+    scored = score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", "predicted")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model that the folder's documents and labels give, without the held-out fifth."""
+    labels = _labels(spark, data_dir, "toxic").where(_fold(5) != 0)
+    return fit_toxicity_model(read_table(spark, data_dir, "documents"), labels)
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class the documents by links between those that share 85 % of their three-word shingles."""
+    return near_duplicates(read_table(spark, data_dir, "documents"), MinHash(shingle_words=3, percent=85))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn quality from two thirds of the labels and score every document. The other third is `held_out`."""
     docs, held_out = read_table(spark, data_dir, "documents"), _fold(3) == 1
