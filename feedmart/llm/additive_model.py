@@ -7,9 +7,10 @@ a shallow tree that sees only its own features.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from functools import partial
+from itertools import combinations, product
 
 import numpy as np
 
@@ -68,15 +69,22 @@ def fit_additive_model(values: np.ndarray, labels: np.ndarray, boosting: Boostin
         return AdditiveModel(intercept, ())
     log_odds, features = np.full(len(labels), intercept), range(values.shape[1])
 
+    def boost(terms: list[Term], tree: Callable[[np.ndarray, np.ndarray], np.ndarray], rounds: int) -> None:
+        places = [term.cells(values) for term in terms]
+        for _, (term, cells) in product(range(rounds), zip(terms, places)):
+            step = boosting.learning_rate * tree(*_cell_sums(term, cells, labels, log_odds))
+            term.table[...] += step
+            log_odds[...] += step.take(cells)
+
     fine = [_bin_edges(column, boosting.bins) for column in values.T]
     singles = [_blank_term((feature,), fine) for feature in features]
-    _boost(singles, values, labels, log_odds, boosting.rounds, boosting)
+    boost(singles, partial(_interval_tree, boosting.depth), boosting.rounds)
 
     coarse = [_bin_edges(column, boosting.pair_bins) for column in values.T]
     candidates = [_blank_term(pair, coarse) for pair in combinations(features, 2)]
     candidates.sort(key=lambda term: -_interaction_strength(*_cell_sums(term, term.cells(values), labels, log_odds)))
     pairs = candidates[: boosting.pairs]
-    _boost(pairs, values, labels, log_odds, boosting.pair_rounds, boosting)
+    boost(pairs, _quadrant_tree, boosting.pair_rounds)
     return AdditiveModel(intercept, (*singles, *pairs))
 
 
@@ -94,18 +102,6 @@ def _blank_term(features: tuple[int, ...], edges: Sequence[np.ndarray]) -> Term:
     return Term(features, own, np.zeros([len(axis) + 1 for axis in own]))
 
 
-def _boost(
-    terms: list[Term], values: np.ndarray, labels: np.ndarray, log_odds: np.ndarray, rounds: int, boosting: Boosting
-) -> None:
-    """Update the terms' tables and the rows' log odds in place."""
-    places = [term.cells(values) for term in terms]
-    for _ in range(rounds):
-        for term, cells in zip(terms, places):
-            step = boosting.learning_rate * _tree(*_cell_sums(term, cells, labels, log_odds), boosting.depth)
-            term.table[...] += step
-            log_odds += step.take(cells)
-
-
 def _cell_sums(term: Term, cells: np.ndarray, labels: np.ndarray, log_odds: np.ndarray) -> list[np.ndarray]:
     """The residuals and the curvatures of the logistic loss, added up per cell."""
     predicted = sigmoid(log_odds)
@@ -113,31 +109,35 @@ def _cell_sums(term: Term, cells: np.ndarray, labels: np.ndarray, log_odds: np.n
     return [np.bincount(cells, weights, term.table.size).reshape(term.table.shape) for weights in per_row]
 
 
-def _tree(residuals: np.ndarray, curvatures: np.ndarray, depth: int) -> np.ndarray:
-    """A greedy regression tree over a box of cells, as the Newton step of each cell's leaf."""
+def _interval_tree(depth: int, residuals: np.ndarray, curvatures: np.ndarray) -> np.ndarray:
+    """A greedy regression tree over one feature's bins, as the Newton step of each bin's leaf."""
     residual, curvature = residuals.sum(), curvatures.sum()
-    best_gain, best_cut = _gain(residual, curvature), None
-    for axis in range(residuals.ndim if depth else 0):
-        across = tuple(other for other in range(residuals.ndim) if other != axis)
-        low_residual, low_curvature = (sums.sum(across).cumsum()[:-1] for sums in (residuals, curvatures))
+    if depth and len(residuals) > 1:
+        low_residual, low_curvature = residuals.cumsum()[:-1], curvatures.cumsum()[:-1]
         gains = _gain(low_residual, low_curvature) + _gain(residual - low_residual, curvature - low_curvature)
-        if gains.max(initial=0) > best_gain:
-            best_gain, best_cut = gains.max(), ([gains.argmax() + 1], axis)
-    if best_cut is None:
-        return np.full(residuals.shape, residual / (curvature + _RIDGE))
-    halves = zip(np.split(residuals, *best_cut), np.split(curvatures, *best_cut))
-    return np.concatenate([_tree(*half, depth - 1) for half in halves], best_cut[1])
+        if gains.max() > _gain(residual, curvature):
+            halves = slice(gains.argmax() + 1), slice(gains.argmax() + 1, None)
+            return np.concatenate([_interval_tree(depth - 1, residuals[half], curvatures[half]) for half in halves])
+    return np.full(len(residuals), residual / (curvature + _RIDGE))
+
+
+def _quadrant_tree(residuals: np.ndarray, curvatures: np.ndarray) -> np.ndarray:
+    """The best tree with one cut in each of two features. The cuts are chosen together, as neither may pay alone."""
+    residual, curvature = _quadrants(residuals), _quadrants(curvatures)
+    row, column = np.unravel_index(_gain(residual, curvature).sum(0).argmax(), residuals.shape)
+    rows, columns = np.indices(residuals.shape)
+    return (residual / (curvature + _RIDGE))[2 * (rows > row) + (columns > column), row, column]
 
 
 def _interaction_strength(residuals: np.ndarray, curvatures: np.ndarray) -> float:
-    """The gain of the best split into four quadrants, for all pairs of cuts at once from running sums."""
+    return float(_gain(_quadrants(residuals), _quadrants(curvatures)).sum(0).max())
 
-    def quadrants(sums: np.ndarray) -> np.ndarray:
-        corner = sums.cumsum(0).cumsum(1)
-        rows, columns = corner[:, -1:], corner[-1:, :]
-        return np.stack([corner, rows - corner, columns - corner, corner[-1, -1] - rows - columns + corner])
 
-    return float(_gain(quadrants(residuals), quadrants(curvatures)).sum(0).max())
+def _quadrants(sums: np.ndarray) -> np.ndarray:
+    """The totals of the four quadrants, for all pairs of cuts at once."""
+    corner = sums.cumsum(0).cumsum(1)
+    rows, columns = corner[:, -1:], corner[-1:, :]
+    return np.stack([corner, rows - corner, columns - corner, corner[-1, -1] - rows - columns + corner])
 
 
 def _gain(residual: np.ndarray, curvature: np.ndarray) -> np.ndarray:

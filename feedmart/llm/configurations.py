@@ -15,9 +15,11 @@ import numpy as np
 
 Configuration = tuple[int, ...]
 
-# The share of a length's demand that one use may cover, the fall in its log price over the whole demand, and
-# how far below the best a configuration's worth may lie.
-_STEP, _DECAY, _SLACK = 0.25, 0.02, 0.05
+# Step and decay, from quick to thorough. With plenty of short pieces, as in text, the first is enough.
+_PRECISIONS = (0.25, 0.02), (0.02, 0.5), (0.01, 6.0)
+_CLOSE_ENOUGH = 1.001
+# How far below the best a configuration's worth may lie.
+_SLACK = 0.05
 # Long pieces are the hard ones to place, so they start out slightly dearer per token.
 _START_EXPONENT = 1.02
 
@@ -26,13 +28,21 @@ def plan_configurations(demand: np.ndarray) -> Counter[Configuration]:
     """How many sequences of each configuration hold exactly demand[n] pieces of each length n.
 
     The capacity is len(demand) - 1. The fractional solution is rounded, and best fit places what that leaves.
+    While that needs noticeably more sequences than the tokens fill, the program is solved again more precisely.
     """
-    plan, left = _rounded(fractional_solution(demand), demand)
-    return _best_fit(plan, left)
+    filled, plans = demand @ np.arange(len(demand)) / (len(demand) - 1), []
+    for step, decay in _PRECISIONS:
+        plans.append(_best_fit(*_rounded(fractional_solution(demand, step, decay), demand)))
+        if plans[-1].total() < _CLOSE_ENOUGH * filled + 2:
+            break
+    return min(plans, key=Counter.total)
 
 
-def fractional_solution(demand: np.ndarray) -> dict[Configuration, float]:
-    """Amounts of configurations that cover the demand, by multiplicative weights."""
+def fractional_solution(demand: np.ndarray, step: float, decay: float) -> dict[Configuration, float]:
+    """Amounts of configurations that cover the demand, by multiplicative weights.
+
+    One use covers at most the share `step` of a length's demand, and its log price falls by `decay` over all of it.
+    """
     capacity, wanted = len(demand) - 1, demand.tolist()
     uncovered = list(wanted)
     prices = [length**_START_EXPONENT * (count > 0) for length, count in enumerate(wanted)]
@@ -46,11 +56,11 @@ def fractional_solution(demand: np.ndarray) -> dict[Configuration, float]:
             if not all(current) or sum(current) < (1 - _SLACK) * worth:
                 continue
             counts = Counter(lengths)
-            amount = min(min(max(_STEP * wanted[n], 1), uncovered[n]) / count for n, count in counts.items())
+            amount = min(min(max(step * wanted[n], 1), uncovered[n]) / count for n, count in counts.items())
             amounts[tuple(sorted(lengths, reverse=True))] += amount
             for member, count in counts.items():
                 uncovered[member] -= amount * count
-                prices[member] *= math.exp(-_DECAY * amount * count / wanted[member])
+                prices[member] *= math.exp(-decay * amount * count / wanted[member])
                 if uncovered[member] < 1e-9 * wanted[member]:
                     prices[member] = 0
     return amounts

@@ -5,7 +5,8 @@ depends only on the step and that character says whether it moves on. All texts
 two walks drift until they meet again, and then agree: few edits leave a small Hamming distance.
 
 The fingerprint samples the output of a few walks. Each sample is a reservoir of one step, refilled at steps that
-all texts share too. It is thus uniform over a walk of any length, and alike for walks of like length.
+all texts share too. It is thus uniform over a walk of any length, and alike for walks of like length. It
+hashes the step's character together with the next one, so that unrelated texts seldom agree by chance.
 
 A walk needs about k² steps to recover from k edits. The method suits copies with a few typing errors or a
 changed date; for copies with many changed words, use MinHash.
@@ -55,8 +56,12 @@ class EditEmbedding:
     def likeness(self, one: Column, other: Column) -> Column:
         """The share of samples on which two fingerprints agree: 1 for equal texts, near 0 for unrelated ones."""
         places = F.sequence(F.lit(1), F.lit(self.walks * self.samples))
-        agreeing = F.filter(places, lambda place: F.substring(one, place, 1) == F.substring(other, place, 1))
-        return F.size(agreeing) / (self.walks * self.samples)
+
+        def agreeing(pair: Column) -> Column:
+            return F.size(F.filter(places, lambda at: F.substring(pair[0], at, 1) == F.substring(pair[1], at, 1)))
+
+        # Passing the pair in has each fingerprint computed once, and not for every sample.
+        return F.transform(F.array(F.array(one, other)), agreeing)[0] / (self.walks * self.samples)
 
     def bands(self, fingerprint: Column) -> Column:
         """A key for each run of band_width samples of one walk."""
@@ -80,7 +85,8 @@ class EditEmbedding:
                 break
             walk, sample = divmod(reservoir, self.samples)
             own = lanes % self.walks == walk
-            samples[lanes[own], sample] = (points[places[own]] + 1) * np.uint32(salt) >> 24
+            here, onward = points[places[own]], points[np.minimum(places[own] + 1, ends[own] - 1)]
+            samples[lanes[own], sample] = (here * np.uint32(0x110001) + onward + 1) * np.uint32(salt) >> 24
         return samples.reshape(len(texts), self.walks, self.samples)
 
     def _advance(self, symbols: np.ndarray, places: np.ndarray, walks: np.ndarray, steps: range) -> None:
