@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import batched, pairwise
+import struct
 
 import numpy as np
 import pyarrow as pa
@@ -14,17 +14,21 @@ from feedmart.llm.texts import chunks, split_words
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 900_000
 _LONGEST_REMEMBERED_WORD = 32
-_WORDS_PER_CALL = 2_000
-_SPACING_PROBE = " It's  a\ttest,\n\nof 12 3 spaces\r\n. . 's \x0b\x0cend "
+_CLOSING_MARKS = ".,;:!?"
+# Latin letters but for İ, whose lower case ends in a mark that would join the punctuation.
+_PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-įı-ɏ]+[{_CLOSING_MARKS}]*$"
+_PROBE = " It's  a\tTest,\n\nof 12 3 SPACES!?\r\n. . 's \x0b\x0cCafé. end "
+_NOTHING = pa.scalar(b"", pa.large_binary())
 
 
 class Encoder:
     """Encodes texts inside tasks and appends an end id to each. Only the submitting machine reads the file.
 
-    Where a tokenizer drops white space, a text's ids are those of its words in a row. Each worker then encodes
-    a word once and remembers it, which is several times faster. Other tokenizers are given whole texts.
+    Where a tokenizer drops white space and case and parts words from punctuation, a text's ids are those of its
+    words in a row. Each worker then encodes a word once and remembers it, which is about ten times faster. A
+    probe text shows whether that holds; other tokenizers are given whole texts.
     """
 
     def __init__(self, spark: SparkSession, tokenizer_file: str, end_id: int):
@@ -33,44 +37,49 @@ class Encoder:
         tokenizer.no_padding()
         self.largest_id = max(end_id, *tokenizer.get_vocab().values())
         self._end = _as_bytes([end_id])
-        in_words = b"".join(_encode_words(tokenizer, _SPACING_PROBE.split()))
-        self._by_word = in_words == _encode_text(tokenizer, _SPACING_PROBE)
+        self._by_word = _encode_by_word(tokenizer, {}, pa.array([_PROBE])) == [_encode(tokenizer, _PROBE)]
         # A worker keeps a broadcast value between tasks, and with it the words it has filled in.
         self._shared = spark.sparkContext.broadcast((tokenizer, {}))
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text and the end id, as little-endian unsigned 32-bit integers."""
-        if self._by_word:
-            return [ids + self._end for chunk in chunks(texts) for ids in self._encode_by_word(chunk)]
-        tokenizer, _ = self._shared.value
-        return [_encode_text(tokenizer, text) + self._end for text in texts.to_pylist()]
-
-    def _encode_by_word(self, texts: pa.Array) -> list[bytes]:
         tokenizer, known = self._shared.value
-        if len(known) > _REMEMBERED_WORDS:
-            known.clear()
-        words = split_words(texts)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(known.get, vocabulary))
-        for places in batched((place for place, found in enumerate(ids) if found is None), _WORDS_PER_CALL):
-            for place, encoded in zip(places, _encode_words(tokenizer, [vocabulary[place] for place in places])):
-                ids[place] = encoded
-                if len(vocabulary[place]) <= _LONGEST_REMEMBERED_WORD:
-                    known[vocabulary[place]] = encoded
-        per_text = pa.LargeListArray.from_arrays(words.bounds, pa.array(ids, pa.large_binary()).take(words.codes))
-        return pc.binary_join(per_text, pa.scalar(b"", pa.large_binary())).to_pylist()
-
-
-def _encode_text(tokenizer: Tokenizer, text: str) -> bytes:
+        if self._by_word:
+            return [ids + self._end for chunk in chunks(texts) for ids in _encode_by_word(tokenizer, known, chunk)]
+        return [_encode(tokenizer, text) + self._end for text in texts.to_pylist()]
+
+
+def _encode_by_word(tokenizer: Tokenizer, known: dict[str, bytes], texts: pa.Array) -> list[bytes]:
+    words = split_words(texts)
+    is_plain = pc.match_substring_regex(words.vocabulary, _PLAIN_WORD)
+    # "Word." becomes "word" and ".", which both occur far more often.
+    folded = pc.replace_substring_regex(pc.ascii_lower(words.vocabulary), f"[{_CLOSING_MARKS}]+$", r" \0")
+    parts = split_words(pc.if_else(is_plain, folded, words.vocabulary))
+    part_ids = _recall(tokenizer, known, parts.vocabulary.to_numpy(zero_copy_only=False).tolist())
+    ids = pa.array(part_ids, pa.large_binary())
+    for level in (parts, words):
+        ids = pc.binary_join(pa.LargeListArray.from_arrays(level.bounds, ids.take(level.codes)), _NOTHING)
+    return ids.to_pylist()
+
+
+def _recall(tokenizer: Tokenizer, known: dict[str, bytes], words: list[str]) -> list[bytes]:
+    if len(known) > _REMEMBERED_WORDS:
+        known.clear()
+    ids = list(map(known.get, words))
+    tokenize = tokenizer.model.tokenize
+    for place in [place for place, found in enumerate(ids) if found is None]:
+        word = words[place]
+        # Nothing ahead of the model would change or split a run of small ASCII letters.
+        is_bare = word.isascii() and word.isalpha() and word.islower()
+        ids[place] = _as_bytes([token.id for token in tokenize(word)]) if is_bare else _encode(tokenizer, word)
+        if len(word) <= _LONGEST_REMEMBERED_WORD:
+            known[word] = ids[place]
+    return ids
+
+
+def _encode(tokenizer: Tokenizer, text: str) -> bytes:
     return _as_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
-    encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-    ids = _as_bytes(encoding.ids)
-    bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-    return [ids[start:end] for start, end in pairwise(bounds.tolist())]
-
-
 def _as_bytes(ids: list[int]) -> bytes:
-    return np.array(ids, ID_TYPE).tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
