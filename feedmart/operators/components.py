@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 from feedmart.session import materialize
 
 
+def with_components(nodes: DataFrame, edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Add `component` to rows with a `node`: the least node that it is connected to, itself included."""
+    labelled = nodes.join(least_connected(edges, within), [*within, "node"], "left")
+    return labelled.withColumn("component", F.coalesce("component", "node"))
+
+
 def least_connected(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """For each `node` that is connected to a lesser one, the least of them as `component`.
 

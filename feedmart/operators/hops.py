@@ -1,56 +1,81 @@
-"""Counting short hops from every place to the nearest source, one map per system."""
+"""Counting short hops from every place to the nearest source, one map per system.
+
+The map is cut into overlapping tiles, and a tile's places into shards of bounded size. Every two places in reach
+of each other meet in some pair of shards. In each round, the pairs in which something has changed search onward
+as far as they can, and each place keeps the best offer. A round thus crosses a tile and not just one hop, and
+the links are never stored.
+"""
 
 from __future__ import annotations
 
-from functools import reduce
+import math
+import sys
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.functions.geo import cartesian
-from feedmart.operators.graph import NODE, nearest_sources
-from feedmart.operators.proximity import pairs_within
+from feedmart.functions.geo import EARTH_RADIUS_M, cartesian
+from feedmart.operators.proximity import PLACES_PER_SHARD
+from feedmart.operators.sizing import spread_out
 from feedmart.session import materialize
 
-# A system's crowding is the sum of the squared numbers of places in cubes one hop wide. It has at most 27
-# times that many links, and usually about three times.
-CROWDING_PER_TASK = 100_000
+NODE = ["system_id", "node"]
+HOPS_PER_TILE = 32
+_AXES = ["x", "y", "z"]
+_TILE = ["system_id", *(f"tile_{axis}" for axis in _AXES)]
+_TASK = [*_TILE, "low", "high"]
+_REACHED = "system_id bigint, node string, hops int, source string"
+
+# The search travels with its tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def hops_from_sources(places: DataFrame, radius_m: float, crowding_per_task: int = CROWDING_PER_TASK) -> DataFrame:
+def hops_from_sources(places: DataFrame, radius_m: float, places_per_shard: int = PLACES_PER_SHARD) -> DataFrame:
     """For each reachable place, the fewest `hops` of at most radius_m from a source, and the least such `source`.
 
-    Places have system_id, a name in `node`, place and source, which is null where there is none. They
-    should be materialized. The links of a crowded system are never stored. Its search advances by one
-    spatial join per hop, until what is left of it fits a task like the other systems.
+    Places have system_id, a name in `node`, place and source, which is null where there is none.
     """
-    places = places.select(*NODE, "place", "source", F.lit(0).alias("hops"))
-    rings, manageable = [], []
-    while not (crowded := _crowded_systems(places, radius_m, crowding_per_task)).isEmpty():
-        crowded = materialize(crowded)
-        manageable.append(places.join(crowded, "system_id", "left_anti"))
-        searched = places.join(crowded.where("has_source"), "system_id", "left_semi")
-        rings.append(searched.dropna(subset="source").drop("place"))
-        places = materialize(_one_hop_on(searched, radius_m))
-
-    rest = materialize(reduce(DataFrame.unionByName, manageable, places)) if manageable else places
-    links = pairs_within(rest.where(F.col("source").isNull()), rest, radius_m)
-    reached = nearest_sources(rest.dropna(subset="source"), links.withColumnRenamed("other_node", "other"))
-    return reduce(DataFrame.unionByName, rings, reached)
-
-
-def _crowded_systems(places: DataFrame, radius_m: float, limit: int) -> DataFrame:
-    cube = (F.floor(axis / radius_m) for axis in cartesian(F.col("place")))
-    cubes = places.groupBy("system_id", *cube).agg(F.count("*").alias("places"), F.count("source").alias("sources"))
-    systems = cubes.groupBy("system_id").agg(
-        F.sum(F.col("places") ** 2).alias("crowding"), (F.sum("sources") > 0).alias("has_source")
-    )
-    return systems.where(F.col("crowding") > limit)
-
-
-def _one_hop_on(places: DataFrame, radius_m: float) -> DataFrame:
-    """The places that had no source, now with the least one in reach, if any."""
-    unreached = places.where(F.col("source").isNull()).drop("source")
-    offers = pairs_within(unreached, places.dropna(subset="source"), radius_m)
-    reached = offers.groupBy(*NODE).agg(F.min("other_source").alias("source"))
-    return unreached.join(reached, NODE, "left").withColumn("hops", F.col("hops") + 1)
+    chord = 2 * EARTH_RADIUS_M * math.sin(radius_m / (2 * EARTH_RADIUS_M))
+    dealt = materialize(_deal_out(places, radius_m, places_per_shard), bulky=True)
+    reached = places.dropna(subset="source").select(*NODE, F.lit(0).alias("hops"), "source", F.lit(True).alias("new"))
+    while not reached.where("new").isEmpty():
+        known = dealt.join(reached, NODE, "left")
+        due = spread_out(known.join(known.where("new"), _TASK, "semi"), *_TASK)
+        offers = due.groupBy(*_TASK).applyInArrow(lambda task: _search_onward(chord, task), _REACHED)
+        answers = reached.withColumn("new", F.lit(False)).unionByName(offers.withColumn("new", F.lit(True)))
+        best = answers.groupBy(*NODE).agg(F.min(F.struct("hops", "source", "new")).alias("best"))
+        reached = materialize(best.select(*NODE, "best.*"), bulky=True)
+    return reached.drop("new")
+
+
+def _deal_out(places: DataFrame, radius_m: float, places_per_shard: int) -> DataFrame:
+    """Each place once for every pair of shards it belongs to. A tile reaches one hop into the next."""
+    width = HOPS_PER_TILE * radius_m
+    tiled = places.select(*NODE, *(value.alias(axis) for axis, value in zip(_AXES, cartesian(F.col("place")))))
+    for axis in _AXES:
+        tiles = F.sequence(F.floor((F.col(axis) - radius_m) / width), F.floor(F.col(axis) / width))
+        tiled = tiled.withColumn(f"tile_{axis}", F.explode(tiles))
+    sizes = tiled.groupBy(*_TILE).agg(F.ceil(F.count("*") / places_per_shard).alias("shards"))
+    paired = tiled.join(sizes, _TILE).withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+    own = F.pmod(F.xxhash64("node"), "shards")
+    shards = F.least(own, "partner").alias("low"), F.greatest(own, "partner").alias("high")
+    return paired.select(*_TILE, *shards, "node", *_AXES)
+
+
+def _search_onward(chord: float, places: pa.Table) -> pa.Table:
+    """Breadth-first search from the places that have been reached. Returns those whose answer it improves."""
+    points = np.column_stack([places[axis].to_numpy() for axis in _AXES])
+    names, sources = np.unique(places["source"].fill_null("").to_numpy(), return_inverse=True)
+    hops = places["hops"].cast(pa.float64()).fill_null(math.inf).to_numpy().copy()
+    improved, level = np.zeros(len(hops), bool), hops.min()
+    while level < math.inf:
+        for start in np.flatnonzero(hops == level):
+            worse = np.flatnonzero((hops > level + 1) | ((hops == level + 1) & (sources > sources[start])))
+            near = worse[((points[worse] - points[start]) ** 2).sum(1) <= chord**2]
+            hops[near], sources[near], improved[near] = level + 1, sources[start], True
+        level = hops[hops > level].min(initial=math.inf)
+    found = places.select(NODE).filter(improved).append_column("hops", pa.array(hops[improved], pa.int32()))
+    return found.append_column("source", pa.array(names[sources[improved]], pa.string()))

@@ -10,43 +10,89 @@ from pyspark.sql import functions as F
 
 from feedmart.functions.geo import cartesian, metres_between
 from feedmart.operators.sizing import spread_out
+from feedmart.session import materialize
 
 PLACES_PER_SHARD = 1000
+_RADIUS_LEVELS = 6
 _AXES = ["_x", "_y", "_z"]
-_CELL = ["system_id", *_AXES]
+_CELL = ["system_id", "_radius", *_AXES]
 _CORNERS_SQL = f"array({', '.join(f'array{corner}' for corner in product((0, 1), repeat=3))})"
 
 
 def pairs_within(
-    left: DataFrame, right: DataFrame, radius_m: float, places_per_shard: int = PLACES_PER_SHARD
+    left: DataFrame, right: DataFrame, radius_m: float | Column, places_per_shard: int = PLACES_PER_SHARD
 ) -> DataFrame:
     """Join rows of one system whose `place` columns are at most radius_m apart, adding distance_m.
 
     Right's columns get the prefix other_. Space is cut into cubes twice the radius wide, so everything
     in reach of a place lies in the eight cubes around it and the join is on equality. A crowded cube is
     split into shards; right is counted for that, so it should be materialized. Stations that share a
-    position, as placeholders do, should be grouped into one place first.
+    position, as placeholders do, should be grouped into one place first. The radius may be a column
+    of both sides; rows then pair only with rows of the same radius.
     """
     # A straight line is shorter than its arc; the extra metre only absorbs rounding.
-    reach = radius_m + 1
+    reach, radius = radius_m + 1, F.lit(radius_m).alias("_radius")
     axes = dict(zip(_AXES, cartesian(F.col("place"))))
     own_cell = (F.floor(axis / (2 * reach)).alias(name) for name, axis in axes.items())
     renamed = (F.col(name).alias(f"other_{name}") for name in right.columns if name != "system_id")
-    targets = right.select("system_id", *own_cell, *renamed)
+    targets = right.select("system_id", radius, *own_cell, *renamed)
     around = {
         name: F.floor((axis - reach) / (2 * reach)) + F.col("_corner")[index]
         for index, (name, axis) in enumerate(axes.items())
     }
-    probes = left.withColumn("_corner", F.explode(F.expr(_CORNERS_SQL))).withColumns(around)
+    probes = left.select("*", radius, F.explode(F.expr(_CORNERS_SQL)).alias("_corner")).withColumns(around)
     return (
         _join_by_cell(probes, targets, places_per_shard)
-        .drop("_corner", *_AXES)
+        .drop("_corner", "_radius", *_AXES)
         .withColumn("distance_m", metres_between(F.col("place"), F.col("other_place")))
         .where(F.col("distance_m") <= radius_m)
     )
 
 
-def patch_of(place: Column, radius_m: float) -> Column:
+def pairs_among_nearest(left: DataFrame, right: DataFrame, count: int, radius_m: float) -> DataFrame:
+    """Like pairs_within, but sure to hold only each left row's `count` nearest and any within a metre of those.
+
+    A row whose small patch holds enough of right's looks no further than across that patch. So it gets few
+    pairs, however densely the places stand. Equal rows of left count once.
+    """
+    radii, radius = F.lit([radius_m / 3**level for level in range(_RADIUS_LEVELS)]), F.col("_within")
+    patch = ["system_id", "_within", "_patch"]
+
+    def on_every_level(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_within", F.explode(radii)).withColumn("_patch", patch_of(F.col("place"), radius))
+
+    targets = on_every_level(right)
+    full = targets.groupBy(*patch).count().where(F.col("count") >= count)
+    enough = F.min(F.when(F.col("count").isNotNull(), radius).otherwise(radius_m))
+    probes = on_every_level(left).join(full, patch, "left").groupBy(*left.columns).agg(enough.alias("_within"))
+    return pairs_within(probes, targets.drop("_patch"), radius).drop("_within", "other__within")
+
+
+def totals_within(places: DataFrame, amount: str, apart_by: str, radius_m: float) -> DataFrame:
+    """For each place, the sum of `amount` over the places in reach, itself included, per value of `apart_by`.
+
+    Adds other_<amount> and other_<apart_by> to the columns of places, which should be materialized. Small patches
+    that lie wholly in reach are added at once. Only at the rim is a place compared with single places.
+    """
+    patch, width = ["system_id", apart_by, "_patch"], radius_m / 4
+    members = places.select(*patch[:-1], patch_of(F.col("place"), width).alias("_patch"), "place", amount)
+    extents = (F.max(axis) - F.min(axis) for axis in cartesian(F.col("place")))
+    spread = F.sqrt(sum(extent * extent for extent in extents)) * 1.001
+    patches = members.groupBy(*patch).agg(F.min("place").alias("place"), spread.alias("spread"), F.sum(amount))
+    patches = patches.toDF(*patch, "place", "spread", amount)
+    near = materialize(pairs_within(places, patches, radius_m + width), bulky=True)
+
+    distance, slack = F.col("distance_m"), F.col("other_spread")
+    others = members.toDF("system_id", *(f"other_{name}" for name in members.columns[1:]))
+    on_rim = near.where((distance + slack > radius_m) & (distance - slack <= radius_m))
+    singly = on_rim.drop("other_place", f"other_{amount}").join(others, others.columns[: len(patch)])
+    in_reach = singly.where(metres_between(F.col("place"), F.col("other_place")) <= radius_m)
+    whole = near.where(distance + slack <= radius_m)
+    summed = whole.unionByName(in_reach).groupBy(*places.columns, f"other_{apart_by}")
+    return summed.agg(F.sum(f"other_{amount}").alias(f"other_{amount}"))
+
+
+def patch_of(place: Column, radius_m: float | Column) -> Column:
     """A name that places share only if they are within radius_m of each other: that of a small cube."""
     side = (radius_m - 1) / math.sqrt(3)
     return F.concat_ws(" ", *(F.floor(axis / side) for axis in cartesian(place)))

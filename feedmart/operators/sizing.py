@@ -17,12 +17,6 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
-def systems_above(rows: DataFrame, max_rows: int) -> DataFrame | None:
-    """The system_id of each system with more than max_rows rows, or None if there is no such system."""
-    large = rows.groupBy("system_id").count().where(F.col("count") > max_rows).drop("count")
-    return None if large.isEmpty() else large
-
-
 def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by keys over all shuffle tasks, for work that is much heavier than its bytes suggest.
 

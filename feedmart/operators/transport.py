@@ -1,143 +1,110 @@
 """Matching surpluses to shortfalls so that many units travel short distances.
 
-The unit of work is a lot: an unsent surplus (only `from_*` set), an unfilled shortfall (only `to_*`), or
-a shipment (both). Spark deals the lots into districts of bounded size, and each district's lots are
-pooled and matched anew at the best possible score. The shipments it was given are one way to do that,
-so no pass can make the plan worse.
+All work is done on the table of sender and receiver pairs in reach, by windows over either end. Scaling steps
+(Sinkhorn, 1967) find a price for every site. Senders then offer their units where the gain exceeds the prices
+most, and receivers accept in the same order. Any prices also give an upper bound on the best possible score, so
+a plan is only returned once it has been shown to come close enough.
 """
 
 from __future__ import annotations
 
-import random
-import sys
-from itertools import count
-
 import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from feedmart.functions.geo import EARTH_RADIUS_M, cartesian
-from feedmart.operators.sizing import spread_out, systems_above
+from feedmart.operators.proximity import pairs_within
 from feedmart.session import materialize
 
-LOTS_PER_DISTRICT = 2500
-# Tile widths of one sweep, in multiples of the reach: near matches first, then those across tile borders.
-TILE_WIDTHS = (1, 2, 4)
-# Sweeps go on while they raise the score by at least this fraction.
-WORTHWHILE_GAIN = 0.005
-
-# The district solver travels with its tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# Scaling steps and the final softness of the prices, from quick to thorough. The first nearly always suffices.
+_PRECISIONS = (8, 0.02), (24, 0.005), (96, 0.002)
+_FIRST_SOFTNESS = 0.4
+_STEPS_PER_TABLE = 4
+_PAIR = ["system_id", "from_id", "to_id"]
 
 
-def plan_shipments(sites: DataFrame, reach_m: float, lots_per_district: int = LOTS_PER_DISTRICT) -> DataFrame:
+def plan_shipments(sites: DataFrame, reach_m: float, least_share: float = 0.85) -> DataFrame:
     """Ship from sites with a positive `balance` to those of their system with a negative one.
 
-    Sites have system_id, site_id, place and balance. A unit scores reach_m minus the metres it travels.
-    Returns system_id, from_id, to_id and units; a null id marks what stays unsent or unfilled. A system
-    that fits one district gets its best plan; a larger one is improved until that stops paying.
+    Sites have system_id, site_id, place and balance, and should be materialized. A unit scores reach_m minus the
+    metres it travels. Returns system_id, from_id, to_id and units, for a total of at least least_share of the
+    best possible score; if no such plan is found, it raises RuntimeError.
     """
-    balance, position = F.col("balance"), F.array(*cartesian(F.col("place")))
-    ends = (
-        F.when(side, value).alias(f"{end}_{name}")
-        for end, side in (("from", balance > 0), ("to", balance < 0))
-        for name, value in (("id", F.col("site_id")), ("at", position))
+    pairs = _pairs_in_reach(sites, reach_m)
+    for steps, softness in _PRECISIONS:
+        priced = _with_prices(pairs, np.geomspace(_FIRST_SOFTNESS, softness, steps).tolist())
+        shipments = _shipments(priced, softness)
+        if (shipments.agg(F.sum(F.col("units") * F.col("gain"))).first()[0] or 0) >= least_share * _bound(priced):
+            return shipments.drop("gain")
+    raise RuntimeError(f"No shipment plan could be shown to reach {least_share:.0%} of the best score.")
+
+
+def _pairs_in_reach(sites: DataFrame, reach_m: float) -> DataFrame:
+    balance = F.col("balance")
+    pairs = pairs_within(sites.where(balance > 0), sites.where(balance < 0), reach_m).select(
+        "system_id",
+        F.col("site_id").alias("from_id"),
+        F.col("other_site_id").alias("to_id"),
+        balance.alias("from_units"),
+        (-F.col("other_balance")).alias("to_units"),
+        (reach_m - F.col("distance_m")).alias("gain"),
     )
-    lots = sites.where(balance != 0).select("system_id", *ends, F.abs(balance).alias("units"))
-    lots = materialize(lots.withColumn("score", F.lit(0.0)))
-
-    large = systems_above(lots, lots_per_district)
-    if large is None:
-        planned = _solve(lots, [], reach_m)
-    else:
-        swept = _sweep(lots.join(large, "system_id", "left_semi"), reach_m, lots_per_district)
-        planned = _solve(lots.join(large, "system_id", "left_anti"), [], reach_m).unionByName(swept)
-    return planned.select("system_id", "from_id", "to_id", "units")
-
-
-def _sweep(lots: DataFrame, reach_m: float, lots_per_district: int) -> DataFrame:
-    """Solve tiles of several sizes, placed differently each time. Crowded tiles are dealt out at random."""
-    best, position = 0.0, F.coalesce("from_at", "to_at")
-    for sweep in count():
-        shifts = random.Random(sweep)
-        for width in TILE_WIDTHS:
-            tile = F.array(*(F.floor(position[axis] / (width * reach_m) + shifts.random()) for axis in range(3)))
-            tiled = lots.withColumn("tile", tile)
-            hands = F.ceil(F.count("*") / lots_per_district).alias("hands")
-            dealt = tiled.join(tiled.groupBy("system_id", "tile").agg(hands), ["system_id", "tile"])
-            hand = F.pmod(F.xxhash64("from_id", "to_id", F.lit(sweep), F.lit(width)), "hands")
-            lots = materialize(_solve(dealt.withColumn("hand", hand).drop("hands"), ["tile", "hand"], reach_m))
-        previous, best = best, lots.agg(F.sum("score")).first()[0]
-        if sweep and best <= previous * (1 + WORTHWHILE_GAIN):
-            return lots
-
-
-def _solve(lots: DataFrame, district: list[str], reach_m: float) -> DataFrame:
-    districts = spread_out(lots, "system_id", *district).groupBy("system_id", *district)
-    schema = lots.drop(*district).schema
-    return districts.applyInArrow(lambda table: _rematch(reach_m, table.drop_columns(district)), schema)
-
-
-def _rematch(reach_m: float, table: pa.Table) -> pa.Table:
-    """Pool one district's lots and return the lots of its best plan."""
-    lots = table.to_pylist()
-
-    def pool(end: str) -> tuple[list[dict], np.ndarray, np.ndarray]:
-        sites, units = {}, {}
-        for lot in lots:
-            if (site := lot[f"{end}_id"]) is not None:
-                sites[site] = {f"{end}_id": site, f"{end}_at": lot[f"{end}_at"]}
-                units[site] = units.get(site, 0) + lot["units"]
-        ids = sorted(sites)
-        positions = np.array([sites[site][f"{end}_at"] for site in ids]).reshape(-1, 3)
-        return [sites[site] for site in ids], positions, np.array([units[site] for site in ids], dtype=np.int64)
-
-    (senders, origins, supply), (receivers, destinations, demand) = pool("from"), pool("to")
-    chords = np.linalg.norm(origins[:, None] - destinations[None], axis=2)
-    gain = reach_m - 2 * EARTH_RADIUS_M * np.arcsin(np.minimum(chords / (2 * EARTH_RADIUS_M), 1))
-    flow = best_flow(gain, supply, demand)
-
-    planned = [
-        {**senders[i], **receivers[j], "units": flow[i, j], "score": flow[i, j] * gain[i, j]}
-        for i, j in np.argwhere(flow)
-    ]
-    for sites, remainders in ((senders, supply - flow.sum(axis=1)), (receivers, demand - flow.sum(axis=0))):
-        planned += [{**site, "units": units, "score": 0.0} for site, units in zip(sites, remainders) if units]
-    system = {"system_id": lots[0]["system_id"]}
-    return pa.Table.from_pylist([system | lot for lot in planned], table.schema)
-
-
-def best_flow(gain: np.ndarray, supply: np.ndarray, demand: np.ndarray) -> np.ndarray:
-    """The whole-number flow within supply and demand that has the greatest total gain.
-
-    Successive shortest paths: each sender in turn looks for the cheapest receiver with room, where the
-    way may lead through full receivers by diverting what they get. An extra receiver with unlimited
-    room and no gain stands for not shipping.
-    """
-    cost = np.column_stack([np.where(gain > 0, -gain, np.inf), np.zeros(len(supply))])
-    room = np.append(demand, supply.sum())
-    flow, price = np.zeros(cost.shape, dtype=np.int64), np.zeros(len(room))
-    for sender, unsent in enumerate(supply):
-        while unsent:
-            distance, settled = cost[sender] + price, np.zeros(len(room), dtype=bool)
-            sent_by, taken_from = np.full(len(room), sender), np.full(len(room), -1)
-            while not room[end := np.where(settled, np.inf, distance).argmin()]:
-                settled[end] = True
-                for rival in np.flatnonzero(flow[:, end]):
-                    diverted = cost[rival] + price + (distance[end] - cost[rival, end] - price[end])
-                    shorter = ~settled & (diverted < distance)
-                    distance[shorter], sent_by[shorter], taken_from[shorter] = diverted[shorter], rival, end
-            price[settled] += distance[end] - distance[settled]
-
-            path = [end]
-            while taken_from[path[-1]] >= 0:
-                path.append(taken_from[path[-1]])
-            undone = sent_by[path[:-1]], path[1:]
-            units = flow[undone].min(initial=min(unsent, room[end]))
-            flow[sent_by[path], path] += units
-            flow[undone] -= units
-            room[end] -= units
-            unsent -= units
-    return flow[:, :-1]
+    pairs = materialize(pairs.where(F.col("gain") > 0), bulky=True)
+    return pairs.join(pairs.groupBy("system_id").agg(F.max("gain").alias("best_gain")), "system_id")
+
+
+def _with_prices(pairs: DataFrame, softnesses: list[float]) -> DataFrame:
+    """In turn, price each sender and each receiver so that its soft flows just fit its units, or at 0."""
+    priced = pairs.withColumns({"from_price": F.lit(0.0), "to_price": F.lit(0.0)})
+    for step, softness in enumerate(softnesses, 1):
+        for end in ("from", "to"):
+            excess = F.log(F.sum(_soft_flow(softness)).over(_site(end)) / F.col(f"{end}_units"))
+            price = F.greatest(softness * F.col("best_gain") * excess, F.lit(0.0))
+            priced = priced.withColumn(f"{end}_price", F.lit(0.0)).withColumn(f"{end}_price", price)
+        if step % _STEPS_PER_TABLE == 0:
+            priced = materialize(priced, bulky=True)
+    return priced
+
+
+def _shipments(priced: DataFrame, softness: float) -> DataFrame:
+    """Ship the rounded soft flows as far as they fit, and then whatever two sites in reach still can."""
+    possible = F.least("from_units", "to_units")
+    pairs = _offer_and_accept(priced.withColumn("units", F.lit(0)), F.round(_soft_flow(softness)).cast("bigint"))
+    while True:
+        pairs = materialize(_offer_and_accept(pairs, possible), bulky=True)
+        if pairs.where(possible > 0).isEmpty():
+            return pairs.select(*_PAIR, "units", "gain")
+
+
+def _offer_and_accept(pairs: DataFrame, wanted: Column) -> DataFrame:
+    """Cut the wanted units to what each sender has, then to what each receiver needs, best margins first."""
+    moved, pairs = F.col("moved"), pairs.withColumn("moved", wanted)
+    for end in ("from", "to"):
+        in_order = _site(end).orderBy(_margin().desc(), *_PAIR).rowsBetween(Window.unboundedPreceding, 0)
+        left = F.col(f"{end}_units") - (F.sum(moved).over(in_order) - moved)
+        pairs = pairs.withColumn("moved", F.least(moved, F.greatest(left, F.lit(0))))
+    for end in ("to", "from"):
+        pairs = pairs.withColumn(f"{end}_units", F.col(f"{end}_units") - F.sum(moved).over(_site(end)))
+    pairs = pairs.withColumn("units", F.col("units") + moved)
+    return pairs.where((F.col("units") > 0) | (F.least("from_units", "to_units") > 0))
+
+
+def _bound(priced: DataFrame) -> float:
+    """No plan scores more than all units are worth at prices whose sum covers the gain of every pair."""
+    worth = F.lit(0.0)
+    for end, other in (("from", "to"), ("to", "from")):
+        price = F.greatest(F.max(F.col("gain") - F.col(f"{other}_price")).over(_site(end)), F.lit(0.0))
+        priced = priced.withColumns({f"{end}_price": price, f"{end}_pairs": F.count("*").over(_site(end))})
+        worth += F.col(f"{end}_price") * F.col(f"{end}_units") / F.col(f"{end}_pairs")
+    return priced.agg(F.sum(worth)).first()[0] or 0
+
+
+def _soft_flow(softness: float) -> Column:
+    return F.least("from_units", "to_units") * F.exp(_margin() / (softness * F.col("best_gain")))
+
+
+def _margin() -> Column:
+    return F.col("gain") - F.col("from_price") - F.col("to_price")
+
+
+def _site(end: str) -> WindowSpec:
+    return Window.partitionBy("system_id", f"{end}_id")

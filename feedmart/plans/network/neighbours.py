@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from feedmart.feeds import STATION
 from feedmart.functions.times import HOUR, slot_of
-from feedmart.operators.graph import NODE, connected_components
-from feedmart.operators.hops import hops_from_sources
-from feedmart.operators.proximity import pairs_within, patch_of
+from feedmart.operators.components import with_components
+from feedmart.operators.hops import NODE, hops_from_sources
+from feedmart.operators.proximity import pairs_within, patch_of, totals_within
 from feedmart.plans.network.places import PLACE, located_stations, stations_with_bikes
 from feedmart.plans.usage.readings import bike_counts
 from feedmart.session import materialize
@@ -29,12 +29,12 @@ def walkable_station_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     stations = materialize(located_stations(Inputs(spark, data_dir)))
     places = stations.groupBy(*PLACE).agg(F.min("station_id").alias("least_id"), F.count("*").alias("stations"))
-    places = places.withColumn("node", patch_of(F.col("place"), SHORT_WALK_M))
-    walks = pairs_within(places, places, SHORT_WALK_M).groupBy(*places.columns, F.col("other_node").alias("other"))
-    links = materialize(walks.agg(F.sum("other_stations").alias("in_reach")))
+    places = materialize(places.withColumn("node", patch_of(F.col("place"), SHORT_WALK_M)))
+    walks = totals_within(places, "stations", "node", SHORT_WALK_M)
+    links = materialize(walks.withColumnRenamed("other_node", "other"))
 
-    counted = links.groupBy(*places.columns).agg((F.sum("in_reach") - 1).alias("neighbours"))
-    members = connected_components(counted, links)
+    counted = links.groupBy(*places.columns).agg((F.sum("other_stations") - 1).alias("neighbours"))
+    members = with_components(counted, links, ["system_id"])
     clusters = members.groupBy("system_id", "component").agg(
         F.min("least_id").alias("cluster_id"), F.sum("stations").alias("cluster_size")
     )

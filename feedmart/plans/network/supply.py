@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedmart.feeds import STATION
 from feedmart.functions.numbers import total
-from feedmart.operators.proximity import pairs_within
+from feedmart.operators.proximity import pairs_among_nearest
 from feedmart.operators.transport import plan_shipments
 from feedmart.plans.network.places import PLACE, stations_with_bikes
 from feedmart.session import materialize
@@ -32,7 +32,7 @@ def nearest_stations_with_bikes(spark: SparkSession, data_dir: str) -> DataFrame
     # Ties go to the lesser id, so only the first three stations at one place can ever be chosen.
     candidates = first_choices(stations.where(F.col("bikes") > 0), "station_id").drop("choice")
     near = (
-        pairs_within(empty.select(*PLACE).distinct(), candidates, SEARCH_RADIUS_M + 1)
+        pairs_among_nearest(empty.select(*PLACE), candidates, CHOICES, SEARCH_RADIUS_M + 1)
         .withColumn("distance_m", F.floor(F.col("distance_m") + 0.5))
         .where(F.col("distance_m") <= SEARCH_RADIUS_M)
     )
@@ -64,18 +64,16 @@ def availability_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan moves from stations more than half full to nearby ones less than half full.
 
-    A moved bike scores 2000 minus the metres it travels. Each overfull station gets a row, even if
-    nothing is within its reach.
+    A moved bike scores 2000 minus the metres it travels. The plan is checked to reach 85 % of the best
+    possible score. Each overfull station gets a row, even if nothing is within its reach.
     """
     stations = stations_with_bikes(Inputs(spark, data_dir), "capacity").where(F.col("capacity") > 0)
     balance = F.col("bikes") - F.expr("capacity div 2")
-    sites = stations.select("system_id", F.col("station_id").alias("site_id"), "place", balance.alias("balance"))
+    balances = materialize(stations.select(*STATION, "place", balance.alias("balance")))
+    shipments = plan_shipments(balances.withColumnRenamed("station_id", "site_id"), TRUCK_RANGE_M)
 
     move = F.struct(F.col("to_id").alias("to_station_id"), F.col("units").alias("bikes"))
-    moves = F.sort_array(F.collect_list(F.when(F.col("to_id").isNotNull(), move)))
-    return (
-        plan_shipments(sites, TRUCK_RANGE_M)
-        .dropna(subset="from_id")
-        .groupBy("system_id", F.col("from_id").alias("station_id"))
-        .agg(F.sum("units").alias("surplus"), moves.alias("moves"))
-    )
+    moves = shipments.select("system_id", F.col("from_id").alias("station_id"), move.alias("move"))
+    overfull = balances.where(F.col("balance") > 0).join(moves, STATION, "left")
+    per_station = overfull.groupBy(*STATION, F.col("balance").alias("surplus"))
+    return per_station.agg(F.sort_array(F.collect_list("move")).alias("moves"))

@@ -17,7 +17,7 @@ from feedmart.functions.geo import on_the_globe
 from feedmart.functions.numbers import percent
 from feedmart.functions.times import date_of
 from feedmart.operators.asof import asof_join
-from feedmart.operators.graph import connected_components
+from feedmart.operators.components import with_components
 from feedmart.operators.order_statistics import with_banded_ranks
 from feedmart.operators.ranking import greatest_per_key, rank
 from feedmart.operators.series import runs, with_next
@@ -147,7 +147,7 @@ def station_identity_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     links = seen.join(least, ["system_id", "trait"]).withColumnRenamed("station_id", "node")
 
     stations = seen.groupBy(*STATION).agg(F.min("loaded_at").alias("first_seen_at"))
-    members = connected_components(stations.withColumn("node", F.col("station_id")), links)
+    members = with_components(stations.withColumn("node", F.col("station_id")), links, ["system_id"])
     chains = members.groupBy("system_id", "component").agg(
         F.min(rank(["first_seen_at", "station_id"]))["station_id"].alias("canonical_id"),
         F.count("*").alias("chain_size"),

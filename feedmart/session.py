@@ -97,7 +97,8 @@ def materialize(rows: DataFrame, bulky: bool = False) -> DataFrame:
     """Compute rows once into the shared folder, where they outlive any executor, and cut their lineage.
 
     Bulky rows, which grow with the history and not just with the fleet, are kept as Parquet. That takes
-    longer to set up than a checkpoint and much less time per row.
+    longer to set up than a checkpoint and much less time per row. Loops must ask for it too: a checkpoint
+    keeps the plan's size estimate, which every join of the result with itself would square.
     """
     path = scratch_path(rows.sparkSession, "rows")
     if not bulky:

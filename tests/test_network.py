@@ -9,13 +9,14 @@ import numpy as np
 import pytest
 
 from feedmart.functions.geo import EARTH_RADIUS_M
-from feedmart.operators.graph import EDGES_PER_TASK, connected_components
-from feedmart.operators.hops import CROWDING_PER_TASK, hops_from_sources
-from feedmart.operators.proximity import PLACES_PER_SHARD, pairs_within
-from feedmart.operators.transport import best_flow, plan_shipments
+from feedmart.operators.components import with_components
+from feedmart.operators.hops import hops_from_sources
+from feedmart.operators.proximity import PLACES_PER_SHARD, pairs_among_nearest, pairs_within, totals_within
+from feedmart.operators.transport import plan_shipments
 from feedmart.plans.network.neighbours import hops_to_stocked_station, walkable_station_clusters
 from feedmart.plans.network.supply import TRUCK_RANGE_M, rebalancing_plan
 from tests.compare import stated_rows
+from tests.optimum import best_flow
 from tests.tables import at, frame, listing, raw, rows, station_list, status, write_tables
 
 PLACE = "place struct<latitude: double, longitude: double>"
@@ -31,9 +32,9 @@ NODES = sorted({(system, node) for system, *ends in LINKS for node in ends} | {(
 
 
 def metres(here, there):
-    (lat1, lon1), (lat2, lon2) = np.radians(here), np.radians(there)
-    angle = math.sin((lat2 - lat1) / 2) ** 2 + math.cos(lat1) * math.cos(lat2) * math.sin((lon2 - lon1) / 2) ** 2
-    return 2 * EARTH_RADIUS_M * math.asin(math.sqrt(min(angle, 1)))
+    (lat1, lon1), (lat2, lon2) = (np.moveaxis(np.radians(place), -1, 0) for place in (here, there))
+    angle = np.sin((lat2 - lat1) / 2) ** 2 + np.cos(lat1) * np.cos(lat2) * np.sin((lon2 - lon1) / 2) ** 2
+    return 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(np.minimum(angle, 1)))
 
 
 def all_hops(nodes: list[tuple], links: list[tuple]) -> dict[tuple, int]:
@@ -59,16 +60,28 @@ def test_pairs_within_finds_each_near_pair_once(spark, centre, places_per_shard)
     assert rows(pairs_within(places, places, 300, places_per_shard), "id", "other_id") == expected
 
 
-@pytest.mark.parametrize("edges_per_task", [EDGES_PER_TASK, 3])
-def test_connected_components(spark, edges_per_task):
+def test_dense_places_get_their_nearest_and_their_totals_from_few_pairs(spark):
+    points = np.random.default_rng(5).uniform(0, 0.005, (900, 2))
+    distances = metres(points[:, None], points)
+    values = [(1, number, tuple(point), 1) for number, point in enumerate(points.tolist())]
+    places = frame(spark, values, f"system_id bigint, id int, {PLACE}, amount bigint")
+
+    near = set(rows(pairs_among_nearest(places, places, 3, 1000), "id", "other_id"))
+    assert {(one, other) for one, own in enumerate(distances) for other in own.argsort()[:3]} <= near
+    assert len(near) < 0.2 * distances.size
+    totals = totals_within(places.selectExpr("*", "'all' AS kind"), "amount", "kind", 400)
+    assert rows(totals, "id", "other_amount") == list(enumerate((distances <= 400).sum(1)))
+
+
+def test_connected_components(spark):
     nodes, edges = frame(spark, NODES, "system_id bigint, node string"), frame(spark, LINKS * 2, EDGES)
-    labelled = rows(connected_components(nodes, edges, edges_per_task))
+    labelled = rows(with_components(nodes, edges, ["system_id"]))
     together = {(a[:2], b[:2]) for a in labelled for b in labelled if (a[0], a[2]) == (b[0], b[2])}
     assert len(labelled) == len(NODES) and together == set(all_hops(NODES, LINKS))
 
 
-@pytest.mark.parametrize("crowding_per_task", [CROWDING_PER_TASK, 30, 0])
-def test_the_nearest_source_has_the_fewest_hops_and_then_the_least_name(spark, crowding_per_task):
+@pytest.mark.parametrize("places_per_shard", [PLACES_PER_SHARD, 20, 4])
+def test_the_nearest_source_has_the_fewest_hops_and_then_the_least_name(spark, places_per_shard):
     dice, sizes = random.Random(7), {1: 50, 2: 10, 3: 40}
     places = {
         (system, f"p{i}"): (dice.uniform(0, 0.015), dice.uniform(0, 0.015))
@@ -82,7 +95,7 @@ def test_the_nearest_source_has_the_fewest_hops_and_then_the_least_name(spark, c
 
     values = [(*node, place, node[1] if node in sources else None) for node, place in places.items()]
     given = frame(spark, values, f"system_id bigint, node string, {PLACE}, source string")
-    reached = hops_from_sources(given, 400, crowding_per_task)
+    reached = hops_from_sources(given, 400, places_per_shard)
     expected = sorted((*node, *min(offered)) for node, offered in offers.items() if offered)
     assert rows(reached, "system_id", "node", "hops", "source") == expected
 
@@ -99,6 +112,14 @@ def test_a_long_line_of_stations_and_a_crowd_at_one_place(spark, data):
     assert hops == {("crowd0007", 0): 1, ("crowd0007", 1): 2999, **{("line000", i): 1 for i in range(300)}}
 
 
+def test_sixty_hops_that_end_in_a_crowd_of_distinct_places(spark, data):
+    line = [listing(f"line{i:02}", lat=0.003 * i) for i in range(60)]
+    crowd = [listing(f"crowd{i}", lat=0.18 + i // 30 * 6e-6, lon=20 + i % 30 * 6e-6) for i in range(900)]
+    stocked = station_list(status("line00", 10))
+    write_tables(data, information=[raw(at(), station_list(*line, *crowd))], status=[raw(at(), stocked)])
+    assert Counter(rows(hops_to_stocked_station(spark, data), "hops")) == {(60,): 900, **{(i,): 1 for i in range(60)}}
+
+
 @pytest.mark.parametrize("seed", range(40))
 def test_best_flow_equals_the_best_of_all_flows(seed):
     dice = np.random.default_rng(seed)
@@ -120,29 +141,31 @@ def share_of_best_score(sites: dict, shipments: list[tuple]) -> float:
         score += units * (TRUCK_RANGE_M - distance)
     assert all(units <= abs(sites[site][1]) for site, units in moved.items())
 
-    senders, receivers = ([site for site in sites if sign * sites[site][1] > 0] for sign in (1, -1))
-    gain = [[(a[0] == b[0]) * (TRUCK_RANGE_M - metres(sites[a][0], sites[b][0])) for b in receivers] for a in senders]
-    supply, demand = (np.array([abs(sites[site][1]) for site in side]) for side in (senders, receivers))
-    return score / (best_flow(np.array(gain), supply, demand) * gain).sum()
+    best = 0.0
+    for system in {system for system, _ in sites}:
+        places, balances = map(np.array, zip(*(details for site, details in sites.items() if site[0] == system)))
+        gain = TRUCK_RANGE_M - metres(places[balances > 0, None], places[balances < 0])
+        best += (best_flow(gain, balances[balances > 0], -balances[balances < 0]) * gain).sum()
+    return score / best
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
-def test_rebalancing_plan_is_allowed_and_the_best(spark, request, tables):
+def test_rebalancing_plan_is_allowed_and_close_to_the_best(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     sites = {row[:2]: (row[2:4], row[4]) for row in stated_rows("station_balances", data_dir)}
     plan = rows(rebalancing_plan(spark, data_dir))
     assert [row[:3] for row in plan] == sorted((*site, balance) for site, (_, balance) in sites.items() if balance > 0)
     shipments = [((system, sender), (system, to), bikes) for system, sender, _, moves in plan for to, bikes in moves]
-    assert share_of_best_score(sites, shipments) == pytest.approx(1)
+    assert share_of_best_score(sites, shipments) > 0.95
 
 
-@pytest.mark.parametrize("degrees", [0.02, 0.12])
-def test_a_system_too_large_for_one_task_is_planned_nearly_as_well(spark, degrees):
+@pytest.mark.parametrize("count, degrees", [(400, 0.02), (400, 0.12), (3000, 0.5)])
+def test_dense_and_large_systems_are_planned_as_well(spark, count, degrees):
     dice = random.Random(4)
     sites = {
-        (1, f"s{i}"): ((dice.uniform(0, degrees), dice.uniform(0, degrees)), dice.randint(-9, 9)) for i in range(400)
+        (1, f"s{i}"): ((dice.uniform(0, degrees), dice.uniform(0, degrees)), dice.randint(-9, 9)) for i in range(count)
     }
     values = [(*site, *details) for site, details in sites.items()]
     sites_frame = frame(spark, values, f"system_id bigint, site_id string, {PLACE}, balance bigint")
-    plan = rows(plan_shipments(sites_frame, TRUCK_RANGE_M, lots_per_district=60).dropna())
+    plan = rows(plan_shipments(sites_frame, TRUCK_RANGE_M))
     assert share_of_best_score(sites, [((1, sender), (1, to), units) for _, sender, to, units in plan]) > 0.95
