@@ -5,12 +5,18 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from feedmart.jobs import all_jobs, summary
 from feedmart.plans.models.marts import register_models
 from feedmart.session import start_session
 
+
+def _utc_time(text: str) -> datetime:
+    moment = datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 # The optional parameters that jobs have, and how each is given on the command line.
 JOB_OPTIONS = {
     "warehouse_dir": ("--warehouse", {"help": "folder for the stored tables; without it the job starts from nothing"}),
@@ -18,6 +24,7 @@ JOB_OPTIONS = {
     "load_id": ("--load-id", {"help": "name of this load; a load that has finished is not repeated"}),
     "build_id": ("--build-id", {"help": "name of this build; its finished marts are not built again"}),
     "dates": ("--dates", {"help": "work on these dates only", "nargs": "+", "type": date.fromisoformat}),
+    "as_of": ("--as-of", {"help": "the time to judge by, in UTC unless it says otherwise, or now", "type": _utc_time}),
 }
 
 

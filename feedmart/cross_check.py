@@ -14,11 +14,14 @@ from feedmart.jobs import all_jobs
 _PACKAGE = Path(__file__).parent
 
 
+def with_typed_rows(query: str) -> str:
+    """A complete statement from a query over the shared typed rows."""
+    return f"{(_PACKAGE / 'typed_rows.sql').read_text('utf-8')}SELECT * FROM (\n{query})"
+
+
 def statements() -> dict[str, str]:
     """Every statement, by the name of its file."""
-    typed_rows = (_PACKAGE / "typed_rows.sql").read_text("utf-8")
-    files = sorted(_PACKAGE.glob("*/**/*.sql"))
-    return {file.stem: f"{typed_rows}SELECT * FROM (\n{file.read_text('utf-8')})" for file in files}
+    return {file.stem: with_typed_rows(file.read_text("utf-8")) for file in sorted(_PACKAGE.glob("*/**/*.sql"))}
 
 
 def job_statements() -> dict[str, str]:

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 # The JSON text of a decimal number, bare or in quotes.
 DECIMAL_NUMBER = r'^"?([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d{1,3})?)"?\z'
+# The text up to and including the next number outside a string whose fraction is all zeros.
+_UP_TO_ZERO_FRACTION = r'\G(?:"(?:[^"\\]++|\\.)*+"|[^".]++|\.(?!0++[\s,\]}]))*+\.0++'
 # The first second of the year 1 and the last of the year 9999, counted from 1970.
 FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
 
@@ -33,13 +35,25 @@ class Kind(Enum):
         return {Kind.TEXT: "string", Kind.FLOAT: "double"}.get(self, "bigint")
 
 
+def parse_document(text: str) -> str:
+    """JSON text as a variant, or null if it is unreadable.
+
+    A variant would keep 5.0 as the decimal 5. Written as 5.0e0 it becomes a double and keeps its spelling.
+    """
+    respelled = f"regexp_replace({text}, r'{_UP_TO_ZERO_FRACTION}', '$0e0')"
+    return f"try_parse_json(if(contains({text}, '.0'), {respelled}, {text}))"
+
+
 def plain_value(variant: str, kind: Kind) -> str:
     """A variant in the plain form of a kind, or null if it has none.
 
     Quoted numbers are read, true and false count as 1 and 0, and whole numbers round half away from zero.
+    As text, a number with a fraction or an exponent is spelled like a double, which is what from_json does.
     """
     if kind is Kind.TEXT:
-        return f"CAST({variant} AS STRING)"
+        text = f"CAST({variant} AS STRING)"
+        is_fraction = f"contains({text}, '.') AND startswith(schema_of_variant({variant}), 'DECIMAL')"
+        return f"if({is_fraction}, CAST(CAST({variant} AS DOUBLE) AS STRING), {text})"
     text = f"to_json({variant})"
     digits = f"regexp_extract({text}, r'{DECIMAL_NUMBER}')"
     number = f"CASE {text} WHEN 'true' THEN '1' WHEN 'false' THEN '0' ELSE {digits} END"

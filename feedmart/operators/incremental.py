@@ -7,29 +7,48 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmart.operators.sizing import broadcast_if_small
 from feedmart.session import materialize
 from feedmart.sources.warehouse import Layout, Table, Warehouse
 
+_FILES_SCHEMA = "file_path string, file_size bigint, file_modification_time timestamp"
+
 
 def merge_newer(table: Table, changes: DataFrame, keys: Sequence[str], version: Column) -> None:
     """Insert the changes whose key is new, and replace stored rows whose version is strictly lower.
 
     Both sides have one row per key, and no null keys. The table's merge_action column says what last
-    happened to each row. Only the partitions that the changes fall into are read and rewritten.
+    happened to each row. The winners are decided on keys and versions alone, and only their partitions are
+    rewritten.
     """
-    values = [name for name in table.schema.names if name not in (*keys, "merge_action")]
+    changes = materialize(changes)
+    stored = table.read(table.partitions_of(changes)).select(*keys, version.alias("stored_version"))
+    compared = changes.select(*keys, version.alias("version")).join(stored, list(keys), "left")
+    absent, outdated = F.col("stored_version").isNull(), F.col("version") > F.col("stored_version")
+    action = F.when(absent, "inserted").when(outdated, "updated").alias("merge_action")
+    winners = materialize(changes.join(compared.where(absent | outdated).select(*keys, action), list(keys)))
+    kept = table.read(table.partitions_of(winners)).join(broadcast_if_small(winners.select(*keys)), list(keys), "anti")
+    table.replace_partitions(kept.unionByName(winners.select(*kept.columns)))
 
-    def packed(rows: DataFrame, side: str, *others: str) -> DataFrame:
-        return rows.select(*keys, *others, F.struct(*values).alias(side), version.alias(f"{side}_version"))
 
-    absent, outdated = F.col("old").isNull(), F.col("new_version") > F.col("old_version")
-    action = F.when(absent, "inserted").when(outdated, "updated").otherwise(F.col("merge_action"))
-    row = F.when(absent | outdated, F.col("new")).otherwise(F.col("old"))
-    changes = materialize(changes)
-    stored = table.read(table.partitions_of(changes))
-    pairs = packed(stored, "old", "merge_action").join(packed(changes, "new"), list(keys), "full")
-    merged = pairs.select(*keys, row.alias("row"), action.alias("merge_action"))
-    table.replace_partitions(merged.select(*keys, "row.*", "merge_action"))
+class FileLog:
+    """The input files that a job has merged, so that a later run reads only the others, whatever they hold."""
+
+    def __init__(self, warehouse: Warehouse, name: str, files: DataFrame):
+        """`files` has Spark's file metadata in the column `file`. A file that is rewritten counts as new."""
+        self._merged = warehouse.atomic_table(f"{name}_merged_files", _FILES_SCHEMA)
+        self._present = materialize(files.select("file.*").select(*self._merged.schema.names).distinct())
+
+    def is_unmerged(self) -> Column:
+        """A condition on `file`. The list of paths is no longer than the one Spark keeps to plan a scan."""
+        if not self._merged.version():
+            return F.lit(True)
+        [paths] = self._present.subtract(self._merged.read()).agg(F.collect_list("file_path")).first()
+        return F.col("file.file_path").isin(paths)
+
+    def commit(self) -> None:
+        """Note the files that were there at the start as merged. A run that stops before this is done again."""
+        self._merged.replace(self._present)
 
 
 class DailySummary:

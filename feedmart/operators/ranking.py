@@ -6,11 +6,14 @@ and it also works on a stream.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmart.operators.sizing import broadcast_if_small
+from feedmart.session import materialize
+
 
 def rank(order: Sequence[str], carry: Sequence[str] = (), nulls_high: bool = True) -> Column:
     """A struct that compares by the `order` columns, and holds them and the `carry` columns by name."""
@@ -30,3 +33,23 @@ def greatest_per_key(
     best = rows.groupBy(*keys).agg(F.max(rank(order, carry, nulls_high)).alias("best"), F.count("*").alias("n"))
     count = [F.col("n").alias(count_as)] if count_as else []
     return best.select(*keys, *(f"best.{name}" for name in [*order, *carry]), *count)
+
+
+def leading_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """All rows that are greatest by `order` within their key, with nulls highest.
+
+    The leaders are found from those columns alone. While the keys are few, no whole row is sorted or shuffled.
+    """
+    leaders = broadcast_if_small(rows.groupBy(*keys).agg(F.max(rank(order)).alias("_rank")))
+    return rows.withColumn("_rank", rank(order)).join(leaders, [*keys, "_rank"], "semi").select(*rows.columns)
+
+
+def settle_repeats(rows: DataFrame, keys: Sequence[str], settle: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Pass the rows whose key repeats through `settle`, which must leave a key's only row as it is.
+
+    Repeats are found from a hash of the keys, so the bulk of wide rows is neither sorted nor grouped.
+    """
+    hashed = rows.withColumn("_key", F.xxhash64(*keys))
+    repeated = broadcast_if_small(materialize(hashed.groupBy("_key").count().where(F.col("count") > 1).drop("count")))
+    single, contested = (hashed.join(repeated, "_key", how).drop("_key") for how in ("anti", "semi"))
+    return single.unionByName(settle(contested))

@@ -6,6 +6,8 @@ after an hour goes into the prediction for it.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -68,11 +70,12 @@ def fit_and_score(
 ) -> DataFrame:
     """Fit on the examples that are not held out, store the model, and `score` the rest with the stored one.
 
-    While the history is too short to hold any example to learn from, the score is `untrained` instead.
+    While the history is too short to hold any example to learn from, it warns and scores by `untrained` instead.
     """
     examples = examples.withColumn("features", array_to_vector(F.array(*features)))
-    training = materialize(examples.where(~F.col("held_out")).select("features", "label"))
+    training = materialize(examples.where(~F.col("held_out")).select("features", "label"), bulky=True)
     if training.isEmpty():
+        warnings.warn("The history is too short to learn from. No model is stored; a rule of thumb gives the scores.")
         return examples.where("held_out").withColumn("score", untrained)
     model = estimator.fit(training)
     model.save(path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,7 @@ from feedmart.sources.warehouse import Warehouse
 
 STATION_TYPES = 4
 MAX_FRESH_STARTS = 20
+MAX_ITERATIONS = 100
 HOURS_PER_BLOCK = 4
 FILLS = [f"fill_{hour:02d}" for hour in range(0, 24, HOURS_PER_BLOCK)]
 
@@ -54,9 +57,13 @@ def fill_profiles(inputs: Inputs) -> DataFrame:
 def fit_station_types(profiles: DataFrame) -> KMeansModel:
     """Run k-means until no station changes type, starting afresh in the rare case that a type is unused."""
     for attempt in range(MAX_FRESH_STARTS):
-        kmeans = KMeans(k=STATION_TYPES, seed=attempt, initSteps=2 + attempt, maxIter=100, tol=1e-6)
+        kmeans = KMeans(k=STATION_TYPES, seed=attempt, initSteps=2 + attempt, maxIter=MAX_ITERATIONS, tol=1e-6)
         model = kmeans.setPredictionCol("cluster_id").fit(profiles)
         used = sum(size > 0 for size in model.summary.clusterSizes)
         if used == STATION_TYPES or used == profiles.select("features").distinct().limit(STATION_TYPES).count():
             break
+    else:
+        warnings.warn(f"After {MAX_FRESH_STARTS} starts, k-means uses only {used} of {STATION_TYPES} station types.")
+    if model.summary.numIter == MAX_ITERATIONS:
+        warnings.warn(f"The station types had not settled after {MAX_ITERATIONS} iterations.")
     return model

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.feeds import STATUS
+from feedmart.functions.json_values import parse_document
 from feedmart.session import cached, concurrently
 from feedmart.sources.documents import ENTRIES_PATH, read_entries
 from feedmart.sources.inputs import Inputs
@@ -38,7 +39,7 @@ def lenient_status_staging(spark: SparkSession, data_dir: str, warehouse_dir: st
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
     names = [field.name for field in STATUS.entry_fields]
     loadable = accepted(validate(inputs.responses().where(F.col("feed") == STATUS.name)))
-    documents = loadable.withColumn("sent", F.try_parse_json("raw_json"))
+    documents = loadable.withColumn("sent", F.expr(parse_document("raw_json")))
 
     def as_sent(path_in_entry: str, sql_type: str) -> Column:
         path = F.concat(F.lit(f"$.{ENTRIES_PATH}["), "entry_position", F.lit(f"]{path_in_entry}"))

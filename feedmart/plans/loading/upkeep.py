@@ -4,22 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.feeds import FEEDS, STATUS
 from feedmart.functions.numbers import total
 from feedmart.functions.times import date_of
 from feedmart.operators.incremental import merge_newer
-from feedmart.operators.ranking import greatest_per_key, rank
+from feedmart.operators.ranking import greatest_per_key, rank, settle_repeats
 from feedmart.sources.documents import as_text
 from feedmart.sources.inputs import RAW_TEXT_SCHEMA, Inputs
 from feedmart.sources.responses import as_fetched_rows
 from feedmart.sources.warehouse import Table, Warehouse, by_date
 
-POLL = ["feed", "system_id", "logical_date"]
+DUE_TIME = ["system_id", "logical_date"]
+POLL = ["feed", *DUE_TIME]
 POLLS_SCHEMA = f"feed string, {RAW_TEXT_SCHEMA}, response_id bigint, merge_action string"
 
 
@@ -33,9 +34,9 @@ def upsert_polls(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     if not polls.partitions():
         feeds = (as_text(inputs.raw(feed)).withColumn("feed", F.lit(feed.name)) for feed in FEEDS)
         history = reduce(DataFrame.unionByName, feeds).dropna(subset="logical_date")
-        newest = greatest_per_key(history, POLL, ["loaded_at", "raw_json"], nulls_high=False)
+        newest = partial(greatest_per_key, keys=POLL, order=["loaded_at", "raw_json"], nulls_high=False)
         unmerged = {"response_id": F.lit(None).cast("bigint"), "merge_action": F.lit("kept")}
-        polls.replace(newest.withColumns(unmerged))
+        polls.replace(settle_repeats(history, POLL, newest).withColumns(unmerged))
     merge_responses(polls, inputs.responses())
     return polls.expose().drop("raw_json")
 
@@ -52,22 +53,24 @@ def compact_raw_status(
 ) -> DataFrame:
     """Rewrite the status history into a folder per load date, keeping the first of each set of copies.
 
-    Copies have the same system, due time and text. If dates are given, only their folders are rewritten.
-    Returns the rows per system and date before and after.
+    Copies have the same system, due time and text. If dates are given, only their folders are rewritten,
+    from the dates that share a poll with them. Returns the rows per system and rewritten date, before and after.
     """
-    raw = as_text(Inputs(spark, data_dir).raw(STATUS))
+    inputs = Inputs(spark, data_dir)
     layout = by_date("load_date", "loaded_at")
     table = Warehouse(spark, warehouse_dir).table("station_status_compacted", RAW_TEXT_SCHEMA, layout)
     if dates:
-        # A copy can only be displaced by an earlier load, so nothing after the last date is read.
-        load_date = date_of("loaded_at")
-        kept = first_copies(raw.where(load_date <= max(dates))).where(load_date.isin(*dates))
-        table.replace_partitions(kept, [str(day) for day in dates])
+        chosen = F.col("load_date").isin(*dates)
+        raw, rivals = inputs.raw(STATUS, chosen), inputs.raw(STATUS, _dates_sharing_a_poll(inputs, chosen))
+        table.replace_partitions(first_copies(rivals).where(date_of("loaded_at").isin(*dates)), list(map(str, dates)))
     else:
+        raw = inputs.raw(STATUS)
         table.replace(first_copies(raw))
+    table.expose()
 
     before = raw.select("system_id", "loaded_at", F.lit(False).alias("kept"), F.lit(None).alias("bytes"))
-    after = table.expose().select("system_id", "loaded_at", F.lit(True), F.octet_length("raw_json"))
+    written = table.read(list(map(str, dates)) or None)
+    after = written.select("system_id", "loaded_at", F.lit(True), F.octet_length("raw_json"))
     return (
         before.union(after)
         .groupBy("system_id", date_of("loaded_at").alias("load_date"))
@@ -81,4 +84,15 @@ def compact_raw_status(
 
 def first_copies(raw: DataFrame) -> DataFrame:
     """Of all rows with equal system, due time and text, the one loaded first."""
-    return raw.groupBy("system_id", "logical_date", "raw_json").agg(F.min("loaded_at").alias("loaded_at"))
+
+    def first_loads(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*DUE_TIME, "raw_json").agg(F.min("loaded_at").alias("loaded_at"))
+
+    return settle_repeats(as_text(raw), DUE_TIME, first_loads)
+
+
+def _dates_sharing_a_poll(inputs: Inputs, chosen: Column) -> Column:
+    """A condition for the load dates that can hold a copy of a chosen row. No document is read to find them."""
+    polls, wanted = (inputs.raw(STATUS, where).withColumn("poll", F.xxhash64(*DUE_TIME)) for where in (None, chosen))
+    [dates] = polls.join(wanted, "poll", "semi").agg(F.collect_set(date_of("loaded_at"))).first()
+    return F.col("load_date").isin(dates)

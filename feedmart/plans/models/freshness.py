@@ -6,10 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.feeds import INFORMATION, STATUS, WEATHER
+from feedmart.functions.numbers import total
 from feedmart.sources.inputs import Inputs
+from feedmart.sources.warehouse import Layout, Table, Warehouse
 
 # What each feed is called in column names.
 LABELS = {WEATHER.name: "weather", STATUS.name: "status", INFORMATION.name: "information"}
+RUN_LOG_SCHEMA = (
+    "system_id bigint, outcome string, weather_rows bigint, station_rows bigint, next_mark timestamp_ntz, "
+    "run_number int"
+)
+
+
+def transform_log(warehouse: Warehouse) -> tuple[Table, int]:
+    """The log of a warehouse's triggered runs, and the number of the last one."""
+    log = warehouse.table("transform_log", RUN_LOG_SCHEMA, Layout("run_number", regroup=False))
+    return log, max(map(int, log.partitions()), default=0)
+
+
+def current_marks(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:
+    """Each system's latest mark, by the scheduler's log or by the triggered runs logged in either folder."""
+    marks = success_marks(Inputs(spark, data_dir).transform_runs())
+    for folder in {data_dir, warehouse_dir or data_dir}:
+        # Every run logs every system's mark, so the last run knows all that the earlier ones did.
+        log, last_run = transform_log(Warehouse(spark, folder))
+        if last_run:
+            known = marks.union(log.read([str(last_run)]).select("system_id", "next_mark"))
+            marks = known.groupBy("system_id").agg(F.max("mark").alias("mark"))
+    return marks
 
 
 def success_marks(runs: DataFrame) -> DataFrame:
@@ -19,9 +43,12 @@ def success_marks(runs: DataFrame) -> DataFrame:
 
 
 def evaluate_gate(loads: DataFrame, marks: DataFrame) -> DataFrame:
-    """Per system in either input: mark, fresh loads per feed, gate_open, has_loads and last_loaded_at."""
+    """Per system with finished loads or a mark: mark, fresh rows per feed, gate_open, has_loads, last_loaded_at."""
     fresh = F.coalesce(F.col("loaded_at") > F.col("mark"), F.col("loaded_at").isNotNull())
-    new = {f"new_{label}": F.count_if(fresh & (F.col("feed") == feed)) for feed, label in LABELS.items()}
+    new = {
+        f"new_{label}": total(F.when(fresh & (F.col("feed") == feed), F.col("documents")))
+        for feed, label in LABELS.items()
+    }
     return (
         loads.join(marks, "system_id", "left")
         .unionByName(marks, allowMissingColumns=True)
@@ -36,8 +63,7 @@ def evaluate_gate(loads: DataFrame, marks: DataFrame) -> DataFrame:
     )
 
 
-def freshness_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def freshness_gate(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Say for each system whether a mart rebuild is due, and how many loads of each feed are new."""
-    inputs = Inputs(spark, data_dir)
-    gate = evaluate_gate(inputs.loads(), success_marks(inputs.transform_runs()))
+    gate = evaluate_gate(Inputs(spark, data_dir).finished_loads(), current_marks(spark, data_dir, warehouse_dir))
     return gate.drop("has_loads", "last_loaded_at").withColumnRenamed("mark", "last_success_at")

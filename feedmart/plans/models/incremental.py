@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.feeds import STATION, STATUS, WEATHER
 from feedmart.functions.times import date_of
-from feedmart.operators.incremental import DailySummary, merge_newer
+from feedmart.operators.incremental import DailySummary, FileLog, merge_newer
 from feedmart.operators.ranking import rank
 from feedmart.plans.models import marts
-from feedmart.sources.documents import read_documents
+from feedmart.sources.documents import read_documents, read_entries
 from feedmart.sources.inputs import Inputs
 from feedmart.sources.warehouse import Table, Warehouse, by_date, by_system
 
@@ -21,31 +18,31 @@ from feedmart.sources.warehouse import Table, Warehouse, by_date, by_system
 def weather_daily_incremental_merge(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Merge the newest day's weather loads into the daily table, correcting earlier days for late ones.
+    """Merge new weather loads into the daily table, correcting earlier days for late observations.
 
-    Each load date is an increment of its own. The older ones that the table lacks go in first, which on
-    a first run is all of them. merge_action tells the days that the newest loads inserted or updated from
-    those that were kept as they were.
+    Each load date is an increment of its own, and is taken in again whenever a new file holds rows of it.
+    merge_action tells the days that the newest date's loads inserted or updated from all others.
     """
-    inputs, load_date = Inputs(spark, data_dir), F.col("load_date")
+    inputs, warehouse, load_date = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir), F.col("load_date")
 
     def weather(load_dates: Column | None = None) -> DataFrame:
         return read_documents(inputs.raw(WEATHER, load_dates), WEATHER, marts.DAILY_WEATHER_FIELDS)
 
     summary = DailySummary(
-        Warehouse(spark, warehouse_dir),
+        warehouse,
         "weather_daily_merged",
         by_date("weather_date"),
         weather(),
         lambda rows: marts.weather_partials(rows, date_of("loaded_at").alias("load_date")),
         lambda partials: marts.summarise_weather(partials, F.count("*").alias("increments")),
     )
-    newest = _newest_date(inputs.raw(WEATHER), "loaded_at")
-    # The last date that went in may have been incomplete then, so it goes in again.
-    merged_until = _newest_date(summary.table.read(), "last_loaded_at")
-    outstanding = (load_date < newest) & (merged_until.isNull() | (load_date >= merged_until))
-    summary.absorb(weather(load_date.isNull() | outstanding), load_date)
-    summary.absorb(weather(load_date == newest), load_date)
+    log = FileLog(warehouse, "weather_daily", inputs.raw(WEATHER, extra=["file"]))
+    dates = [day for (day,) in inputs.raw(WEATHER, log.is_unmerged()).select(date_of("loaded_at")).distinct().collect()]
+    outstanding = load_date.isin(dates) | (load_date.isNull() & (None in dates))
+    newest = _newest_date(inputs.raw(WEATHER, extra=["load_date"]), "load_date")
+    summary.absorb(weather(outstanding & ~load_date.eqNullSafe(newest)), load_date)
+    summary.absorb(weather(outstanding & load_date.eqNullSafe(newest)), load_date)
+    log.commit()
 
     touched = date_of("last_loaded_at") == newest
     action = F.when(touched & (F.col("increments") == 1), "inserted").when(touched, "updated")
@@ -58,23 +55,28 @@ def upsert_latest_status(table: Table, entries: DataFrame) -> None:
 
 
 def latest_status_incremental_upsert(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, dates: Collection[date] = ()
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Upsert the newest day's status polls, and those without a due time, into the latest-status table.
+    """Upsert the status loads that no earlier run has merged, however old, into the latest-status table.
 
-    A table that does not exist yet is first built from all other polls. To catch up after missed runs,
-    name the due dates to merge.
+    A table that does not exist yet is first built from the polls due before the newest day. The rest, and
+    those without a due time, are then its first batch.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
-    entries = inputs.status("station_id", *marts.STATUS_FIELDS).dropna(subset="station_id")
-    batch_dates = dates or [_newest_date(inputs.raw(STATUS), "logical_date")]
-    in_batch = F.col("logical_date").isNull() | date_of("logical_date").isin(*batch_dates)
+    log = FileLog(warehouse, "latest_status", inputs.raw(STATUS, extra=["file"]))
+    unmerged = inputs.raw(STATUS, log.is_unmerged())
+    batch = read_entries(unmerged, STATUS, ["station_id", *marts.STATUS_FIELDS]).dropna(subset="station_id")
+
+    def as_stored(entries: DataFrame) -> DataFrame:
+        return marts.latest_status(entries).withColumn("merge_action", F.lit("kept"))
 
-    base = marts.latest_status(entries.where(~in_batch)).withColumn("merge_action", F.lit("kept"))
-    table = warehouse.table("latest_status", base.schema, by_system(*STATION))
+    table = warehouse.table("latest_status", as_stored(batch).schema, by_system(*STATION))
     if not table.partitions():
-        table.replace(base)
-    upsert_latest_status(table, entries.where(in_batch))
+        is_recent = F.col("logical_date").isNull() | (date_of("logical_date") == _newest_date(unmerged, "logical_date"))
+        table.replace(as_stored(batch.where(~is_recent)))
+        batch = batch.where(is_recent)
+    upsert_latest_status(table, batch)
+    log.commit()
     return table.expose()
 
 

@@ -20,6 +20,9 @@ from feedmart.sources.warehouse import AtomicTable, Warehouse
 WEATHER_DAY = ["system_id", "weather_date"]
 # The fields that are averaged per day, with the number of decimals kept.
 DAILY_MEANS = {"temp_c": 1, "humidity_pct": 0, "wind_speed_ms": 1, "pressure_hpa": 0}
+# Floats of this size or more could overflow a decimal sum, and are added up apart as doubles.
+HUGE = 1e12
+FLOAT_MEANS = ["temp_c", "wind_speed_ms"]
 DAILY_WEATHER_FIELDS = ["observed_at", "temp_min_c", "temp_max_c", *DAILY_MEANS]
 
 COUNTS = ["num_bikes_available", "num_ebikes_available", "num_docks_available"]
@@ -48,12 +51,18 @@ def with_weather_date(weather: DataFrame) -> DataFrame:
 
 def weather_measures() -> list[Column]:
     """Aggregates that can be added up again later. Decimal sums make the means exact in any order."""
+
+    def exact(name: str) -> Column:
+        value = F.when(F.abs(name) >= HUGE, 0).otherwise(F.col(name)) if name in FLOAT_MEANS else F.col(name)
+        return value.cast("decimal(38,15)")
+
     return [
         F.count("*").alias("observation_count"),
         F.min("temp_min_c").alias("min_temp_c"),
         F.max("temp_max_c").alias("max_temp_c"),
         F.max("loaded_at").alias("last_loaded_at"),
-        *(F.sum(F.col(name).cast("decimal(38,15)")).alias(f"{name}_sum") for name in DAILY_MEANS),
+        *(F.sum(exact(name)).alias(f"{name}_sum") for name in DAILY_MEANS),
+        *(F.sum(F.when(F.abs(name) >= HUGE, F.col(name))).alias(f"{name}_huge") for name in FLOAT_MEANS),
         *(F.count(name).alias(f"{name}_count") for name in DAILY_MEANS),
     ]
 
@@ -67,9 +76,12 @@ def summarise_weather(partials: DataFrame, *extra: Column) -> DataFrame:
     """The daily summary from any number of partial results per day."""
 
     def mean(name: str) -> Column:
-        digits = DAILY_MEANS[name]
-        exact = rounded_ratio(F.sum(f"{name}_sum"), F.sum(f"{name}_count"), digits)
-        return exact.cast("double" if digits else "bigint").alias(f"avg_{name}")
+        summed, count, digits = F.sum(f"{name}_sum"), F.sum(f"{name}_count"), DAILY_MEANS[name]
+        exact = rounded_ratio(summed, count, digits)
+        if name not in FLOAT_MEANS:
+            return exact.cast("bigint").alias(f"avg_{name}")
+        with_huge = F.round(F.try_divide(F.sum(f"{name}_huge") + summed, count), digits)
+        return F.coalesce(with_huge, exact.cast("double")).alias(f"avg_{name}")
 
     return partials.groupBy(*WEATHER_DAY).agg(
         F.sum("observation_count").alias("observation_count"),

@@ -2,33 +2,94 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.feeds import INFORMATION, STATION, STATUS, WEATHER
-from feedmart.operators.data_tests import null_rows, one_row_per_test, run_tests
-from feedmart.plans.models.marts import MARTS
-from feedmart.plans.models.staging import STAGING_MODELS, StagingModel
+from feedmart.operators.data_tests import condense, null_rows, one_row_per_test, passed, run_tests
+from feedmart.operators.ranking import rank
+from feedmart.plans.models import marts
+from feedmart.plans.models.marts import AVAILABILITY_MART, MARTS, WEATHER_MART, Mart
+from feedmart.plans.models.staging import STAGING_MODELS, STG_INFORMATION, STG_STATUS, STG_WEATHER, StagingModel
+from feedmart.session import concurrently, materialize
 from feedmart.sources.inputs import RAW_COLUMNS, Inputs
 from feedmart.sources.warehouse import Layout, Warehouse
 
 DATA_TESTS = {model.name: model.tests for model in (*STAGING_MODELS, *MARTS)}
 
 
-def data_tests_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_once(staged: Mapping[StagingModel, DataFrame]) -> tuple[dict[str, DataFrame], dict[Mart, DataFrame]]:
+    """From one pass over each raw table: the staging models as far as their tests look, and the rows of the marts."""
+    latest = F.max(rank(marts.STATUS_ORDER)).alias("latest")
+    dated = marts.with_weather_date(staged[STG_WEATHER])
+    information, weather, status = concurrently(
+        dated.sparkSession,
+        lambda: materialize(staged[STG_INFORMATION]),
+        lambda: materialize(condense(dated, STG_WEATHER.tests, marts.WEATHER_DAY, *marts.weather_measures())),
+        lambda: materialize(condense(staged[STG_STATUS], STG_STATUS.tests, STATION, latest)),
+    )
+    mart_rows = {
+        WEATHER_MART: marts.summarise_weather(weather),
+        AVAILABILITY_MART: marts.station_availability(information, status.select(*STATION, "latest.*")),
+    }
+    return {STG_WEATHER.name: weather, STG_STATUS.name: status, STG_INFORMATION.name: information}, mart_rows
+
+
+def data_tests_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Run every data test of the staging views and marts, and report its failures per system.
 
-    Nothing is written and a failing test stops no other.
+    The marts are those stored in the warehouse, or without one, those that a build would give. No table is
+    changed and a failing test stops no other.
     """
     inputs = Inputs(spark, data_dir)
-    models = {model.name: _tested_columns(inputs, model) for model in STAGING_MODELS}
-    models |= {mart.name: mart.compute(inputs, strict=False) for mart in MARTS}
-    results = run_tests(models, DATA_TESTS, inputs.loads())
+    if warehouse_dir:
+        models = {model.name: _tested_columns(inputs, model) for model in STAGING_MODELS}
+        mart_rows = {mart: mart.table(Warehouse(spark, warehouse_dir)).read() for mart in MARTS}
+    else:
+        staged = {model: marts.stage_for_marts(model, inputs.raw(model.feed), strict=False) for model in STAGING_MODELS}
+        models, mart_rows = parse_once(staged)
+    results = run_tests(models | {mart.name: rows for mart, rows in mart_rows.items()}, DATA_TESTS, inputs.loads())
     return one_row_per_test(results, DATA_TESTS).withColumn("passed", F.col("failures") == 0)
 
 
+def audit_stored_marts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Test the stored marts without changing them, and count per system how far their keys lag the raw history.
+
+    missing_keys are those that only a new build would hold, and surplus_keys those that are only stored. A mart
+    that was never built counts as empty.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
+    systems = materialize(inputs.loads().select("system_id").distinct())
+    current = {
+        WEATHER_MART: marts.with_weather_date(inputs.weather("observed_at")).select(*marts.WEATHER_DAY),
+        AVAILABILITY_MART: _tested_columns(inputs, STG_INFORMATION).select(*STATION),
+    }
+
+    def audit(mart: Mart, keys: DataFrame) -> DataFrame:
+        stored = mart.table(warehouse).read()
+        sides = stored.select(*keys.columns, F.lit(True).alias("stored")).union(keys.select("*", F.lit(False)))
+        seen = sides.dropna().groupBy(*keys.columns).agg(F.max("stored").alias("ever"), F.min("stored").alias("only"))
+        lag = seen.groupBy("system_id").agg(
+            F.count_if(~F.col("ever")).alias("missing_keys"), F.count_if("only").alias("surplus_keys")
+        )
+        tested = run_tests({mart.name: stored}, DATA_TESTS, systems).join(systems, "system_id", "semi")
+        result = F.col(mart.name)
+        return tested.join(lag, "system_id", "left").select(
+            "system_id",
+            F.lit(mart.name).alias("model_name"),
+            result["row_count"].alias("stored_rows"),
+            result["failures"][0].alias("null_keys"),
+            result["failures"][1].alias("repeated_keys"),
+            passed(mart.name).alias("passed"),
+            *(F.coalesce(name, F.lit(0)).alias(name) for name in ("missing_keys", "surplus_keys")),
+        )
+
+    return reduce(DataFrame.union, (audit(mart, keys) for mart, keys in current.items()))
+
+
 def not_null_failing_rows(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store, for each failure of a staging not-null test, the raw load and list position that caused it."""
     inputs = Inputs(spark, data_dir)

@@ -2,24 +2,18 @@
 
 from __future__ import annotations
 
-import logging
-import time
-from collections.abc import Callable
+import uuid
 from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.functions.numbers import total
 from feedmart.plans.models.marts import AVAILABILITY_MART, MARTS, WEATHER_MART, Mart
+from feedmart.retries import RETRY_WAIT_S, with_retries
 from feedmart.sources.inputs import Inputs
-from feedmart.sources.warehouse import Layout, Warehouse
+from feedmart.sources.warehouse import Layout, Table, Warehouse
 
-logger = logging.getLogger(__name__)
-
-RETRIES = 2
 JOURNAL_SCHEMA = "build_id string, model_name string, built_in_run int"
 
 
@@ -28,14 +22,14 @@ def build_marts(
     warehouse: Warehouse,
     build_id: str,
     stop_before: Mart | None = None,
-    retry_wait_s: float = 5.0,
+    retry_wait_s: float = RETRY_WAIT_S,
 ) -> DataFrame:
     """Build the marts that the build named build_id has not finished yet, and return its journal.
 
     A mart enters the journal only after its table is published. A run that dies in between builds that
     mart once more, which does no harm.
     """
-    journal = warehouse.table("finished_models", JOURNAL_SCHEMA, Layout("model_name", regroup=False))
+    journal = _journal(warehouse)
 
     def entries() -> DataFrame:
         return journal.read().where(F.col("build_id") == build_id).drop("build_id")
@@ -52,28 +46,23 @@ def build_marts(
     return entries()
 
 
-def with_retries(action: Callable[[], object], wait_s: float) -> None:
-    """Run a Spark action, and up to RETRIES times more if it fails."""
-    for retries_left in range(RETRIES, -1, -1):
-        try:
-            action()
-            return
-        except (PySparkException, Py4JJavaError):
-            if not retries_left:
-                raise
-            logger.warning("A model failed; trying again in %s s.", wait_s, exc_info=True)
-            time.sleep(wait_s)
+def open_build(warehouse: Warehouse) -> str:
+    """The id of a build that has finished some marts but not all, or else a new one."""
+    unfinished = _journal(warehouse).read().groupBy("build_id").count().where(F.col("count") < len(MARTS))
+    return unfinished.agg(F.max("build_id")).first()[0] or f"build-{uuid.uuid4().hex}"
 
 
 def transform_resume_after_stop(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, build_id: str = "initial"
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, build_id: str | None = None
 ) -> DataFrame:
     """Build the marts in two runs, the first stopping between them, and report which run wrote what.
 
     The row counts and control totals (observations summarised, bikes available) are read from the final
-    tables, so they can be held against those of an unbroken run.
+    tables, so they can be held against those of an unbroken run. Without a build_id, an unfinished build is
+    taken up if there is one, and a new one begun if not.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
+    build_id = build_id or open_build(warehouse)
     build_marts(inputs, warehouse, build_id, stop_before=AVAILABILITY_MART)
     journal = build_marts(inputs, warehouse, build_id)
 
@@ -88,3 +77,7 @@ def transform_resume_after_stop(
         .groupBy("system_id", "model_name", "built_in_run")
         .agg(F.count("*").alias("row_count"), total("control").alias("control_total"))
     )
+
+
+def _journal(warehouse: Warehouse) -> Table:
+    return warehouse.table("finished_models", JOURNAL_SCHEMA, Layout("model_name", regroup=False))

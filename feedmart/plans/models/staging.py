@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedmart.feeds import INFORMATION, STATUS, WEATHER, Feed
 from feedmart.operators.data_tests import DataTest, not_null, unique
-from feedmart.operators.ranking import greatest_per_key
+from feedmart.operators.ranking import greatest_per_key, leading_rows
 from feedmart.sources.documents import as_text, read_documents, read_entries
 from feedmart.sources.inputs import RAW_COLUMNS, Inputs
 
@@ -18,8 +18,9 @@ DOCUMENT_ORDER = ["loaded_at", "raw_json"]
 
 
 def newest_documents(raw: DataFrame) -> DataFrame:
-    """Each system's newest raw row."""
-    return greatest_per_key(as_text(raw), ["system_id"], DOCUMENT_ORDER, carry=["logical_date"])
+    """Each system's newest raw row. Texts are compared only among the rows of its last load time."""
+    last_loads = leading_rows(raw, ["system_id"], ["loaded_at"])
+    return greatest_per_key(as_text(last_loads), ["system_id"], DOCUMENT_ORDER, carry=["logical_date"])
 
 
 def read_newest_entries(raw: DataFrame, feed: Feed, names: Sequence[str], strict: bool = False) -> DataFrame:

@@ -11,26 +11,20 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.feeds import STATION
-from feedmart.operators.data_tests import condense, passed, run_tests
-from feedmart.operators.ranking import rank
+from feedmart.operators.data_tests import passed, run_tests
 from feedmart.operators.sizing import broadcast_if_small
 from feedmart.plans.models import marts
-from feedmart.plans.models.freshness import evaluate_gate, success_marks
+from feedmart.plans.models.freshness import current_marks, evaluate_gate, transform_log
 from feedmart.plans.models.marts import AVAILABILITY_MART, WEATHER_MART, Mart
-from feedmart.plans.models.quality import DATA_TESTS
-from feedmart.plans.models.staging import STAGING_MODELS, STG_INFORMATION, STG_STATUS, STG_WEATHER, StagingModel
+from feedmart.plans.models.quality import DATA_TESTS, parse_once
+from feedmart.plans.models.staging import STAGING_MODELS, StagingModel
+from feedmart.retries import with_retries
 from feedmart.session import concurrently, materialize
 from feedmart.sources.documents import as_text
 from feedmart.sources.inputs import Inputs
 from feedmart.sources.responses import as_fetched_rows
 from feedmart.sources.warehouse import Layout, Warehouse, by_system
 
-RUN_LOG_SCHEMA = (
-    "system_id bigint, outcome string, weather_rows bigint, station_rows bigint, next_mark timestamp_ntz, "
-    "run_number int"
-)
-
 
 def build_all_models(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = True
@@ -49,33 +43,20 @@ def triggered_transform_run(
     """The scheduled run: rebuild the marts of the systems whose three feeds are all fresh, and log it.
 
     A system's mark moves to its newest load only if all its tests pass, so a failed system is tried
-    again next time and a successful one waits for new data. Waiting systems are never parsed.
+    again next time and a successful one waits for new data. Waiting systems are never parsed, and
+    if all are waiting, no mart is written.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
-    log = warehouse.table("transform_log", RUN_LOG_SCHEMA, Layout("run_number", regroup=False))
-    last_run = max(map(int, log.partitions()), default=0)
-    # Every run logs every system's mark, so the last run knows all that the earlier ones did.
-    logged_marks = log.read([str(last_run)]).select("system_id", "next_mark")
-    known_marks = success_marks(inputs.transform_runs()).union(logged_marks)
-    marks = known_marks.groupBy("system_id").agg(F.max("mark").alias("mark"))
-    gate = materialize(evaluate_gate(inputs.loads(), marks).where("has_loads"))
-
-    due = gate.where("gate_open").select("system_id")
-    is_due = broadcast_if_small(due)
-    staged = {
-        model: model.stage(inputs.raw(model.feed).join(is_due, "system_id", "left_semi"), strict)
-        for model in STAGING_MODELS
-    }
-    succeeded = passed(*DATA_TESTS)
-    run = gate.join(rebuild_marts(warehouse, staged, due), "system_id", "left").select(
-        "system_id",
-        F.when(succeeded, "success").when(F.col("gate_open"), "failed").otherwise("waiting").alias("outcome"),
-        F.col(f"{WEATHER_MART.name}.row_count").alias("weather_rows"),
-        F.col(f"{AVAILABILITY_MART.name}.row_count").alias("station_rows"),
-        F.when(succeeded, F.col("last_loaded_at")).otherwise(F.col("mark")).alias("next_mark"),
-        F.lit(last_run + 1).alias("run_number"),
-    )
-    return log.read(log.replace_partitions(run)).drop("run_number")
+    log, last_run = transform_log(warehouse)
+    marks = current_marks(spark, data_dir, warehouse_dir)
+    gate = materialize(evaluate_gate(inputs.finished_loads(), marks).where("has_loads"))
+    not_rebuilt = dict.fromkeys(["weather_rows", "station_rows"], F.lit(None).cast("bigint"))
+    run = gate.where("NOT gate_open").withColumns({"outcome": F.lit("waiting"), **not_rebuilt})
+    if not (due := gate.where("gate_open")).isEmpty():
+        run = run.unionByName(_transform_systems(inputs, warehouse, due, strict))
+    next_mark = F.when(F.col("outcome") == "success", F.col("last_loaded_at")).otherwise(F.col("mark"))
+    logged = log.replace_partitions(run.withColumns({"next_mark": next_mark, "run_number": F.lit(last_run + 1)}))
+    return log.read(logged).drop("run_number")
 
 
 def responses_to_marts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -106,30 +87,23 @@ def rebuild_marts(warehouse: Warehouse, staged: Mapping[StagingModel, DataFrame]
     """Test the staged rows, rebuild each mart for the systems whose inputs pass, and test the marts.
 
     Returns the test results of all five models for each system_id in `systems`; a skipped mart's are null.
-    The raw tables are parsed once, for the tests and the marts together.
+    The raw tables are parsed once, for the tests and the marts together. A step that fails is tried twice more,
+    and <mart>_tries says how often a mart's write was.
     """
-    latest = F.max(rank(marts.STATUS_ORDER)).alias("latest")
-    dated = marts.with_weather_date(staged[STG_WEATHER])
-    information, weather, status = concurrently(
-        warehouse.spark,
-        lambda: materialize(staged[STG_INFORMATION]),
-        lambda: materialize(condense(dated, STG_WEATHER.tests, marts.WEATHER_DAY, *marts.weather_measures())),
-        lambda: materialize(condense(staged[STG_STATUS], STG_STATUS.tests, STATION, latest)),
-    )
-    tested = {STG_WEATHER.name: weather, STG_STATUS.name: status, STG_INFORMATION.name: information}
+    (tested, mart_rows), _ = with_retries(partial(parse_once, staged))
     staging = materialize(run_tests(tested, DATA_TESTS, systems))
 
-    mart_rows = {
-        WEATHER_MART: marts.summarise_weather(weather),
-        AVAILABILITY_MART: marts.station_availability(information, status.select(*STATION, "latest.*")),
-    }
-    rebuilds = (
-        partial(_replace_systems, warehouse, mart, rows, staging.where(_cleared(mart)).select("system_id"))
-        for mart, rows in mart_rows.items()
+    def rebuild(mart: Mart) -> tuple[DataFrame, int]:
+        cleared = staging.where(_cleared(mart)).select("system_id")
+        return with_retries(partial(_replace_systems, warehouse, mart, mart_rows[mart], cleared))
+
+    tables, tries = zip(*concurrently(warehouse.spark, *(partial(rebuild, mart) for mart in mart_rows)))
+    written = {mart.name: table for mart, table in zip(mart_rows, tables)}
+    return (
+        staging.join(run_tests(written, DATA_TESTS, staging), "system_id")
+        .withColumns({mart.name: F.when(_cleared(mart), F.col(mart.name)) for mart in mart_rows})
+        .withColumns({f"{mart.name}_tries": F.when(_cleared(mart), count) for mart, count in zip(mart_rows, tries)})
     )
-    written = {mart.name: rows for mart, rows in zip(mart_rows, concurrently(warehouse.spark, *rebuilds))}
-    results = staging.join(run_tests(written, DATA_TESTS, staging), "system_id")
-    return results.withColumns({mart.name: F.when(_cleared(mart), F.col(mart.name)) for mart in mart_rows})
 
 
 def publish_outcomes(warehouse: Warehouse, results: DataFrame) -> DataFrame:
@@ -143,6 +117,21 @@ def publish_outcomes(warehouse: Warehouse, results: DataFrame) -> DataFrame:
     return warehouse.publish("model_outcomes", outcomes, by_system())
 
 
+def _transform_systems(inputs: Inputs, warehouse: Warehouse, due: DataFrame, strict: bool) -> DataFrame:
+    """Rebuild the marts of the due systems, and add to their rows the outcome and how many rows were rebuilt."""
+    is_due = broadcast_if_small(due.select("system_id"))
+    staged = {
+        model: model.stage(inputs.raw(model.feed).join(is_due, "system_id", "left_semi"), strict)
+        for model in STAGING_MODELS
+    }
+    return due.join(rebuild_marts(warehouse, staged, due), "system_id").select(
+        *due.columns,
+        F.when(passed(*DATA_TESTS), "success").otherwise("failed").alias("outcome"),
+        F.col(f"{WEATHER_MART.name}.row_count").alias("weather_rows"),
+        F.col(f"{AVAILABILITY_MART.name}.row_count").alias("station_rows"),
+    )
+
+
 def _cleared(mart: Mart) -> Column:
     return passed(*(model.name for model in mart.inputs))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,6 +18,8 @@ from feedmart.sources.inputs import Inputs
 _LOADS = [f"{label}_loads" for label in LABELS.values()]
 _TALLY_TYPE = f"struct<{', '.join(f'{name}: bigint' for name in _LOADS)}>"
 _SYSTEM_BLOCK = ["system_id", "block"]
+# Three levels of 256 hold every block up to the year 9999.
+_BLOCKS_PER_SPAN, _LEVELS = 256, 3
 
 
 def transform_trigger_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,15 +27,17 @@ def transform_trigger_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each firing depends on the one before, yet a busy system need not be replayed in one task. What
     happens in a block of a few hours depends only on which feeds are already fresh when it begins. So
-    each block is first tried from all seven possible beginnings, these short outcomes are chained to
-    find the true beginning of every block, and then the blocks are replayed from there, side by side.
+    each block is first tried from all seven possible beginnings, these short outcomes are chained in
+    levels to find the true beginning of every block, and then the blocks are replayed from there, side by side.
     """
     moments = _decisive_moments(Inputs(spark, data_dir).loads().dropna(subset="loaded_at"))
     in_order = F.sort_array(F.collect_list(F.struct("loaded_at", "loads")))
     blocks = materialize(moments.groupBy(*_SYSTEM_BLOCK).agg(in_order.alias("moments")))
+    outcomes = _outcomes(partial(_replay, F.col("moments")), lambda end: F.size(end.firings))
+    tried = blocks.select(*_SYSTEM_BLOCK, outcomes)
     firings = _replay(F.col("moments"), F.col("waiting"))["firings"]
     return (
-        blocks.join(_beginnings(blocks), _SYSTEM_BLOCK)
+        blocks.join(_beginnings(tried, _LEVELS), _SYSTEM_BLOCK)
         .select("system_id", "fired", F.posexplode(firings).alias("position", "firing"))
         .select(
             "system_id",
@@ -77,41 +83,54 @@ def _replay(moments: Column, waiting: Column) -> Column:
     return F.aggregate(moments, replayed(waiting, none_yet), advance)
 
 
-def _beginnings(blocks: DataFrame) -> DataFrame:
-    """For each block, the loads `waiting` when it begins and the number `fired` before it."""
+def _outcomes(play: Callable[[Column], Column], fired_in: Callable[[Column], Column]) -> Column:
+    """From each possible beginning: how often a stretch of time fires, and which of its own loads it leaves waiting."""
 
     def outcome(fresh: Column) -> Column:
-        """How often a block fires from a beginning, and which of its own loads it leaves waiting."""
-
         def brief(end: Column) -> Column:
-            fired = F.size(end["firings"])
+            fired = fired_in(end).cast("bigint")
             unspent = (end["waiting"][name] - F.when(fired == 0, fresh[name]).otherwise(0) for name in _LOADS)
             return F.struct(fired.alias("fired"), _tally(*unspent).alias("left"))
 
-        return F.transform(F.array(_replay(F.col("moments"), fresh)), brief)[0]
-
-    def advance(state: Column, block: Column) -> Column:
-        waiting = state["waiting"]
-        weather, status, information = ((waiting[name] > 0).cast("int") for name in _LOADS)
-        taken = block["outcomes"][4 * weather + 2 * status + information]
-        carried = (F.when(taken["fired"] == 0, waiting[name]).otherwise(0) for name in _LOADS)
-        begins = F.struct(block["block"].alias("block"), waiting.alias("waiting"), state["fired"].alias("fired"))
-        return chained(
-            _tally(*(before + taken["left"][name] for before, name in zip(carried, _LOADS))),
-            state["fired"] + taken["fired"],
-            F.concat(state["beginnings"], F.array(begins)),
-        )
-
-    def chained(waiting: Column, fired: Column, beginnings: Column) -> Column:
-        return F.struct(waiting.alias("waiting"), fired.alias("fired"), beginnings.alias("beginnings"))
+        return F.transform(F.array(play(fresh)), brief)[0]
 
     possible = F.array(*(_tally(*fresh) for fresh in product((0, 1), repeat=3) if not all(fresh)))
-    tried = blocks.select("system_id", "block", F.transform(possible, outcome).alias("outcomes"))
+    return F.transform(possible, outcome).alias("outcomes")
+
+
+def _beginnings(blocks: DataFrame, levels: int) -> DataFrame:
+    """For each block with its `outcomes`, the loads `waiting` when it begins and the number `fired` before it.
+
+    Consecutive blocks are gathered into spans, which are the blocks of the next level. No row holds more than one.
+    """
+    span = F.floor(F.col("block") / _BLOCKS_PER_SPAN).alias("block")
     in_order = F.sort_array(F.collect_list(F.struct("block", "outcomes")))
-    none_yet = F.array().cast(f"array<struct<block: bigint, waiting: {_TALLY_TYPE}, fired: bigint>>")
-    chain = F.aggregate("blocks", chained(_tally(0, 0, 0), F.lit(0).cast("bigint"), none_yet), advance)
-    per_system = tried.groupBy("system_id").agg(in_order.alias("blocks"))
-    return per_system.select("system_id", F.inline(chain["beginnings"]))
+    spans = blocks.groupBy("system_id", span).agg(in_order.alias("parts"))
+    if levels == 1:
+        begun = spans.select("*", _state(_tally(0, 0, 0)).alias("start")).select("system_id", "parts", "start.*")
+    else:
+        whole = _outcomes(lambda fresh: F.aggregate("parts", _state(fresh), _after), lambda end: end.fired)
+        begun = spans.join(_beginnings(spans.select(*_SYSTEM_BLOCK, whole), levels - 1), _SYSTEM_BLOCK)
+
+    def extended(states: Column, part: Column) -> Column:
+        return F.array_append(states, _after(F.element_at(states, -1), part))
+
+    states = F.aggregate("parts", F.array(F.struct("waiting", "fired")), extended)
+    paired = F.arrays_zip(F.col("parts.block").alias("block"), F.slice(states, 1, F.size("parts")).alias("state"))
+    return begun.select("system_id", F.inline(paired)).select(*_SYSTEM_BLOCK, "state.*")
+
+
+def _after(state: Column, block: Column) -> Column:
+    """The state in which a block ends."""
+    waiting = state["waiting"]
+    weather, status, information = ((waiting[name] > 0).cast("int") for name in _LOADS)
+    taken = block["outcomes"][4 * weather + 2 * status + information]
+    left = (F.when(taken["fired"] == 0, waiting[name]).otherwise(0) + taken["left"][name] for name in _LOADS)
+    return _state(_tally(*left), state["fired"] + taken["fired"])
+
+
+def _state(waiting: Column, fired: Column | int = 0) -> Column:
+    return F.struct(waiting.alias("waiting"), F.lit(fired).cast("bigint").alias("fired"))
 
 
 def _tally(*counts: Column | int) -> Column:

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from feedmart.feeds import FEEDS, INFORMATION, STATUS, WEATHER, Feed, Field
+from feedmart.feeds import INFORMATION, STATUS, WEATHER, Field
 from feedmart.functions.json_values import Kind, plain_value, typed_value
 from feedmart.functions.numbers import total
 from feedmart.plans.models.marts import COUNTS
+from feedmart.plans.models.staging import STAGING_MODELS, StagingModel, newest_documents
 from feedmart.sources.documents import ENTRIES_PATH, as_variant, suspect_documents
 from feedmart.sources.inputs import Inputs
 from feedmart.sources.responses import as_fetched_rows
@@ -84,18 +85,22 @@ def unconvertible_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace every value that would fail a strict build to its load, list position and field.
 
     Looks at the history and at the loadable responses that are waiting; only those have a response_id.
+    Fields that no model stages and station lists that have been superseded fail nothing, and are left out.
     """
     inputs = Inputs(spark, data_dir)
     waiting, findings = as_fetched_rows(inputs.responses(optional=True)), []
-    for feed in FEEDS:
-        history = suspect_documents(inputs.raw(feed), feed).withColumn("feed", F.lit(feed.name))
+    for model in STAGING_MODELS:
+        feed = model.feed
+        staged = newest_documents(inputs.raw(feed)) if feed is INFORMATION else inputs.raw(feed)
+        history = suspect_documents(staged, feed).withColumn("feed", F.lit(feed.name))
         fetched = suspect_documents(waiting.where(F.col("feed") == feed.name), feed)
-        findings.append(_unconvertible_in(as_variant(history.unionByName(fetched, allowMissingColumns=True)), feed))
+        findings.append(_unconvertible_in(as_variant(history.unionByName(fetched, allowMissingColumns=True)), model))
     return reduce(DataFrame.union, findings)
 
 
-def _unconvertible_in(raw: DataFrame, feed: Feed) -> DataFrame:
+def _unconvertible_in(raw: DataFrame, model: StagingModel) -> DataFrame:
     """Checks the parts of each document: part 0 is the document itself, and its entries follow."""
+    feed = model.feed
 
     def finding(field: Field) -> str:
         sent = f"try_variant_get(part, '{field.json_path}', 'variant')"
@@ -103,7 +108,8 @@ def _unconvertible_in(raw: DataFrame, feed: Feed) -> DataFrame:
         lost = f"{belongs} AND ({typed_value(plain_value(sent, field.kind), field.kind)}) IS NULL"
         return f"struct('{field.name}' AS field_name, if({lost}, CAST({sent} AS STRING), NULL) AS sent_value)"
 
-    fields = [field for field in feed.document_fields + feed.entry_fields if field.kind is not Kind.TEXT]
+    staged = (field for field in feed.document_fields + feed.entry_fields if field.name in model.columns)
+    fields = [field for field in staged if field.kind is not Kind.TEXT]
     origin = ["feed", "system_id", "loaded_at", "response_id"]
     entries = f"coalesce(try_variant_get(raw_json, '$.{ENTRIES_PATH}', 'array<variant>'), array())"
     parts = raw.selectExpr(*origin, f"posexplode(array(raw_json) || {entries}) AS (number, part)")

@@ -2,22 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmart.feeds import FEEDS, STATUS
-from feedmart.functions.times import (
-    MICROSECOND,
-    MINUTE,
-    SECOND,
-    date_of,
-    seconds_between,
-    slot_of,
-    slot_start,
-    units_between,
-)
+from feedmart.functions.times import MINUTE, SECOND, date_of, seconds_between, slot_of, slot_start, units_between
 from feedmart.operators.order_statistics import percentile, with_banded_ranks
 from feedmart.sources.documents import read_documents
 from feedmart.sources.inputs import Inputs
@@ -37,18 +28,20 @@ def poll_minutes() -> Column:
     return F.create_map(*(F.lit(item) for pair in pairs for item in pair))[F.col("feed")]
 
 
-def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_freshness(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Show how many polls each feed of each system is behind, and whether it is fresh, late or has stopped.
 
     One stopped feed keeps its system's freshness gate shut without any error, and the marts go stale.
-    The clock is the newest load of any system, so the report also works on a copy of the tables.
+    The clock is as_of, a UTC time, and later loads are ignored. Pass the current time to see an outage of all
+    systems. Without it the clock is the newest load of any system, which suits a copy of the tables.
     """
     loads = Inputs(spark, data_dir).loads()
-    [clock] = loads.agg(slot_of(F.max("loaded_at"), MICROSECOND)).first()
-    last_loads = (F.max(F.when(F.col("feed") == feed.name, F.col("loaded_at"))).alias(feed.name) for feed in FEEDS)
+    clock = as_of or loads.agg(F.max("loaded_at")).first()[0]
+    now = F.lit(clock and clock.isoformat()).cast("timestamp_ntz")
+    so_far = F.when(F.col("loaded_at") <= now, F.col("loaded_at"))
+    last_loads = (F.max(F.when(F.col("feed") == feed.name, so_far)).alias(feed.name) for feed in FEEDS)
     feeds = loads.groupBy("system_id").agg(*last_loads).unpivot("system_id", None, "feed", "last_loaded_at")
 
-    now = slot_start(F.lit(clock).cast("bigint"), MICROSECOND)
     behind = F.floor(units_between(F.col("last_loaded_at"), now, MINUTE) / poll_minutes())
     freshness = (
         F.when(behind.isNull(), "never_loaded")

@@ -24,8 +24,10 @@ CLOCK_TOLERANCE = timedelta(minutes=5)
 FIRST_PLAUSIBLE_YEAR = 2000
 # 2^14 registers give a standard error of 0.8 percent.
 SKETCH_BITS = 14
-# A percentile is off by at most 1 / 2000 of the ranks.
-QUANTILE_ACCURACY = 2000
+# A KLL sketch of this size is off by less than 1 / 2000 of the ranks.
+QUANTILE_SKETCH_SIZE = 8192
+# The sketches that the input tasks make of one system are merged in this many groups first.
+MERGE_GROUPS = 64
 AGE_PERCENTILES = (50, 90, 99)
 
 
@@ -108,15 +110,26 @@ def approx_distinct_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_report_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate percentiles of how old station reports are when they are loaded, per system and overall."""
+    """Estimate percentiles of how old station reports are when they are loaded, per system and overall.
+
+    Each entry goes into one sketch. Those are merged in levels, so that no task hears from every input task.
+    """
     entries = Inputs(spark, data_dir).status("last_reported_at").dropna(subset=["loaded_at", "last_reported_at"])
-    ages = entries.select("system_id", seconds_between(F.col("last_reported_at"), F.col("loaded_at")).alias("age"))
-    totals = rollup_with_total(
-        ages,
-        ["system_id"],
-        F.count("age").alias("entries"),
+    age, group = seconds_between(F.col("last_reported_at"), F.col("loaded_at")), F.spark_partition_id() % MERGE_GROUPS
+    groups = entries.select("system_id", group.alias("group"), age.alias("age")).groupBy("system_id", "group")
+    sketches = groups.agg(
+        F.count("*").alias("entries"),
         F.max("age").alias("max_age_s"),
-        F.percentile_approx("age", [p / 100 for p in AGE_PERCENTILES], QUANTILE_ACCURACY).alias("ages"),
+        F.kll_sketch_agg_double("age", QUANTILE_SKETCH_SIZE).alias("ages"),
+    )
+    merged = (
+        total("entries").alias("entries"),
+        F.max("max_age_s").alias("max_age_s"),
+        F.kll_merge_agg_double("ages", QUANTILE_SKETCH_SIZE).alias("ages"),
+    )
+    systems = sketches.groupBy("system_id").agg(*merged)
+    percentiles = (
+        F.when(F.col("entries") > 0, F.kll_sketch_get_quantile_double("ages", F.lit(p / 100))).alias(f"p{p}_age_s")
+        for p in AGE_PERCENTILES
     )
-    percentiles = (F.col("ages")[i].alias(f"p{p}_age_s") for i, p in enumerate(AGE_PERCENTILES))
-    return totals.select("system_id", "entries", "max_age_s", *percentiles)
+    return rollup_with_total(systems, ["system_id"], *merged).select("system_id", "entries", "max_age_s", *percentiles)

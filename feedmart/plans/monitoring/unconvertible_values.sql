@@ -1,15 +1,15 @@
 WITH station_documents AS (
     SELECT *, raw_json ->> 'last_updated' AS t_updated,
         t_updated IN ('true', 'false') OR regexp_full_match(t_updated, '[+-]?\d{1,10}(\.\d*)?') AS readable
-    FROM documents WHERE feed <> 'weather'
+    FROM documents WHERE feed = 'station_status' OR feed = 'station_information' AND (is_response OR recency = 1)
 ), cells AS (
     SELECT feed, system_id, loaded_at, response_id, NULL::INT AS entry_position,
         unnest(['observed_at', 'temp_c', 'feels_like_c', 'temp_min_c', 'temp_max_c', 'humidity_pct', 'pressure_hpa',
-            'wind_speed_ms', 'wind_deg', 'cloudiness_pct', 'visibility_m', 'utc_offset_s']) AS field_name,
+            'wind_speed_ms', 'wind_deg', 'cloudiness_pct', 'visibility_m']) AS field_name,
         unnest([t_dt, t_temp, t_feels, t_min, t_max, t_humidity, t_pressure,
-            t_speed, t_deg, t_clouds, t_visibility, t_offset]) AS sent_value,
+            t_speed, t_deg, t_clouds, t_visibility]) AS sent_value,
         unnest([epoch(observed_at), temp_c, feels_like_c, temp_min_c, temp_max_c, humidity_pct, pressure_hpa,
-            wind_speed_ms, wind_deg, cloudiness_pct, visibility_m, utc_offset_s]) AS converted
+            wind_speed_ms, wind_deg, cloudiness_pct, visibility_m]) AS converted
     FROM weather_documents
     UNION ALL
     SELECT feed, system_id, loaded_at, response_id, entry_position,
@@ -22,7 +22,7 @@ WITH station_documents AS (
     UNION ALL
     SELECT feed, system_id, loaded_at, response_id, entry_position, unnest(['latitude', 'longitude', 'capacity']),
         unnest([t_lat, t_lon, t_capacity]), unnest([latitude, longitude, capacity])
-    FROM entries WHERE feed = 'station_information'
+    FROM entries WHERE feed = 'station_information' AND (is_response OR recency = 1)
     UNION ALL
     SELECT feed, system_id, loaded_at, response_id, NULL, 'feed_last_updated_at', t_updated, if(readable, 1, NULL)
     FROM station_documents

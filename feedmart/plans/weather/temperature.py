@@ -17,12 +17,13 @@ from feedmart.functions.times import (
     slot_start,
 )
 from feedmart.operators.series import with_neighbours, with_next
+from feedmart.operators.sizing import spread_out
 from feedmart.sources.inputs import Inputs
 
 SPIKE_DEGREES = 10
 SPIKE_REACH = timedelta(hours=3)
 LONGEST_BRIDGED_GAP = timedelta(hours=6)
-# A stray date can open a gap of centuries, so its hours are generated a piece at a time.
+# A stray date can open a gap of centuries, so its hours are generated in pieces, spread over all tasks.
 HOURS_PER_PIECE = 10_000
 
 
@@ -58,10 +59,10 @@ def weather_hourly_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     start, end, instant = F.col("observed_at"), F.col("next.observed_at"), interval(MICROSECOND)
     hours = {"first": slot_of(start - instant, HOUR) + 1, "last": slot_of(F.coalesce(end - instant, start), HOUR)}
     piece_end = F.least(F.col("piece") + (HOURS_PER_PIECE - 1), "last")
+    spans = linked.withColumns(hours).where(F.col("first") <= F.col("last"))
+    pieces = spans.withColumn("piece", F.explode(F.sequence("first", "last", F.lit(HOURS_PER_PIECE))))
     hourly = (
-        linked.withColumns(hours)
-        .where(F.col("first") <= F.col("last"))
-        .withColumn("piece", F.explode(F.sequence("first", "last", F.lit(HOURS_PER_PIECE))))
+        spread_out(pieces, "system_id", "piece")
         .withColumn("hour", F.explode(F.sequence("piece", piece_end)))
         .withColumn("hour_start", slot_start(F.col("hour"), HOUR))
     )

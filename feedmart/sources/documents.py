@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from feedmart.feeds import Feed, Field
-from feedmart.functions.json_values import Kind, or_fail, plain_value, typed_value
+from feedmart.functions.json_values import Kind, or_fail, parse_document, plain_value, typed_value
 
 ENTRIES_PATH = "data.stations"
 # The step of a path that leads into an array.
@@ -39,7 +39,7 @@ def read_documents(raw: DataFrame, feed: Feed, names: Sequence[str], strict: boo
     """
     fields = [feed.field(name) for name in names]
     parsed = parse(raw, feed, fields, strict)
-    return parsed.select(*_other_columns(raw), *(typed("document", field, strict) for field in fields))
+    return parsed.select(*_other_columns(raw), *(typed("document", field) for field in fields))
 
 
 def read_entries(raw: DataFrame, feed: Feed, names: Sequence[str], strict: bool = False) -> DataFrame:
@@ -50,7 +50,7 @@ def read_entries(raw: DataFrame, feed: Feed, names: Sequence[str], strict: bool
     fields = [feed.field(name) for name in names]
     parsed = parse(raw, feed, fields, strict)
     entries = parsed.selectExpr("*", f"posexplode(document.{ENTRIES_PATH}) AS (entry_position, entry)")
-    columns = (typed("entry" if field in feed.entry_fields else "document", field, strict) for field in fields)
+    columns = (typed("entry" if field in feed.entry_fields else "document", field) for field in fields)
     return entries.select(*_other_columns(raw), "entry_position", *columns)
 
 
@@ -61,7 +61,7 @@ def parse(raw: DataFrame, feed: Feed, fields: Sequence[Field], strict: bool = Fa
     quoted number, a fraction or a wrong shape are read again as variants and converted value by value.
     """
     tree = _tree(feed, fields)
-    loose_type = _sql_type(tree, lambda field: "string" if field.kind is Kind.TEXT else "variant")
+    loose_type = _sql_type(tree, lambda field: "variant")
 
     def from_variant(variant: str) -> str:
         loose = f"try_variant_get({variant}, '$', '{loose_type}')"
@@ -71,22 +71,22 @@ def parse(raw: DataFrame, feed: Feed, fields: Sequence[Field], strict: bool = Fa
         document = from_variant("raw_json")
     else:
         leftover = f"plain.{_IRREGULAR.path}"
-        reread = from_variant(f"try_parse_json({leftover})")
+        reread = from_variant(parse_document(leftover))
         document = f"transform(array({_plain_parser(tree)}), plain -> if({leftover} IS NULL, plain, {reread}[0]))"
+    if strict:
+        # Checked here, a value that is too large also fails a job that goes on to use only other fields.
+        document = f"filter({document}, checked -> {_in_range('checked', tree)})"
     # Filters cannot pass a generator. A plain projection would let the optimizer copy the parser into
     # every filter on a parsed field.
     return raw.selectExpr(*_other_columns(raw), f"explode({document}) AS document")
 
 
-def typed(root: str, field: Field, strict: bool = False) -> Column:
+def typed(root: str, field: Field) -> Column:
     """A field's typed column, taken from below the parsed column `root`."""
     plain = root
     for step in field.path.split("."):
         plain = f"get({plain}, {step})" if step == _ELEMENT else f"{plain}.`{step}`"
-    value = typed_value(plain, field.kind)
-    if strict and field.kind in (Kind.FLOAT, Kind.TIME):
-        value = or_fail(value, plain, field.name, field.kind)
-    return F.expr(f"{value} AS {field.name}")
+    return F.expr(f"{typed_value(plain, field.kind)} AS {field.name}")
 
 
 def suspect_documents(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -108,7 +108,7 @@ def as_text(raw: DataFrame) -> DataFrame:
 
 def as_variant(raw: DataFrame) -> DataFrame:
     """Raw rows with raw_json as a variant. Unreadable text becomes a null document."""
-    return raw if _holds_variants(raw) else raw.withColumn("raw_json", F.try_parse_json("raw_json"))
+    return raw if _holds_variants(raw) else raw.withColumn("raw_json", F.expr(parse_document("raw_json")))
 
 
 def _tree(feed: Feed, fields: Sequence[Field]) -> Tree:
@@ -147,6 +147,17 @@ def _made_plain(node: str, tree: Tree, strict: bool) -> str:
     return f"struct({', '.join(members)})"
 
 
+def _in_range(node: str, tree: Tree) -> str:
+    """SQL that is true, or fails on the first float or time below the plain value `node` that is too large."""
+    if isinstance(tree, Field):
+        if tree.kind not in (Kind.FLOAT, Kind.TIME):
+            return "true"
+        return f"({node} IS NULL OR {or_fail(typed_value(node, tree.kind), node, tree.name, tree.kind)} IS NOT NULL)"
+    if _ELEMENT in tree:
+        return f"({node} IS NULL OR forall({node}, element -> {_in_range('element', tree[_ELEMENT])}))"
+    return " AND ".join(_in_range(f"{node}.`{step}`", branch) for step, branch in tree.items())
+
+
 def _holds_variants(raw: DataFrame) -> bool:
     return isinstance(raw.schema["raw_json"].dataType, VariantType)
 

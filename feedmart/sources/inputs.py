@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,8 +18,10 @@ RAW_COLUMNS = ["system_id", "logical_date", "loaded_at", "raw_json"]
 RAW_TEXT_SCHEMA = "system_id bigint, logical_date timestamp_ntz, loaded_at timestamp_ntz, raw_json string"
 RAW_TABLE_SCHEMA = (
     "system_id bigint, logical_date timestamp_ntz, loaded_at timestamp_ntz, raw_json variant, "
-    "load_id string, load_date date"
+    "response_id bigint, load_id string, load_date date"
 )
+SIGNALS = "fresh_data_signals"
+SIGNALS_SCHEMA = "system_id bigint, documents bigint, loaded_at timestamp_ntz, load_id string"
 RESPONSES_SCHEMA = (
     "response_id bigint, system_id bigint, feed string, logical_date string, try_number int, "
     "fetched_at timestamp_ntz, http_status int, body string"
@@ -41,17 +44,34 @@ class Inputs:
         self.data_dir = str(data_dir).rstrip("/")
         self.streaming = streaming
 
-    def raw(self, feed: Feed, load_dates: Column | None = None) -> DataFrame:
+    def raw(self, feed: Feed, where: Column | None = None, extra: Sequence[str] = ()) -> DataFrame:
         """A feed's history: one row per loaded document.
 
-        load_dates is a condition on `load_date`. In a warehouse, the folders of other dates are not read.
+        `where` and `extra` may also name response_id, load_date and `file`, Spark's metadata of the row's file.
+        Files that a condition rules out are not read, nor in a warehouse the folders of other load dates.
         """
-        if folders.exists(self.spark, f"{self.data_dir}/{feed.raw_table}"):
-            rows = self._read(feed.raw_table, RAW_TABLE_SCHEMA)
+        if self._holds(feed.raw_table):
+            rows = self._read(feed.raw_table, RAW_TABLE_SCHEMA).selectExpr("*", "_metadata AS file")
         else:
-            rows = self._read(f"{feed.raw_table}.parquet", RAW_TEXT_SCHEMA)
-            rows = rows.selectExpr("*", "CAST(loaded_at AS DATE) AS load_date")
-        return (rows if load_dates is None else rows.where(load_dates)).selectExpr(*RAW_COLUMNS)
+            derived = "CAST(NULL AS BIGINT) AS response_id", "CAST(loaded_at AS DATE) AS load_date"
+            given = self._read(f"{feed.raw_table}.parquet", RAW_TEXT_SCHEMA)
+            rows = given.selectExpr("*", "_metadata AS file", *derived)
+        return (rows if where is None else rows.where(where)).selectExpr(*RAW_COLUMNS, *extra)
+
+    def signals(self) -> DataFrame:
+        """What the finished loads of a warehouse have signalled: documents per feed, load, system and time."""
+        per_feed = (
+            self._read(f"{SIGNALS}/feed={feed.name}", SIGNALS_SCHEMA, optional=not self.streaming)
+            .selectExpr("*", f"'{feed.name}' AS feed")
+            for feed in FEEDS
+        )
+        return reduce(DataFrame.union, per_feed)
+
+    def finished_loads(self) -> DataFrame:
+        """The number of `documents` per feed, system and loaded_at. A warehouse counts only signalled loads."""
+        if any(self._holds(feed.raw_table) for feed in FEEDS):
+            return self.signals().drop("load_id")
+        return self.loads().selectExpr("system_id", "1L AS documents", "loaded_at", "feed")
 
     def loads(self) -> DataFrame:
         """The feed, system and times of every raw row. The documents themselves are not read."""
@@ -81,13 +101,16 @@ class Inputs:
         """The scheduler's log of earlier mart rebuilds. A folder without one has had none."""
         return self._read("transform_runs.parquet", RUNS_SCHEMA, optional=True)
 
+    def _holds(self, name: str) -> bool:
+        return folders.exists(self.spark, f"{self.data_dir}/{name}")
+
     def _read(self, name: str, schema: str, optional: bool = False) -> DataFrame:
-        if optional and not folders.exists(self.spark, f"{self.data_dir}/{name}"):
+        if optional and not self._holds(name):
             return no_rows(self.spark, StructType.fromDDL(schema))
         if not self.streaming:
             # Only a warehouse keeps columns in its folder names. Other input may be nested in any way.
             reader = self.spark.read.schema(schema)
-            return reader.parquet(f"{self.data_dir}/{name}", recursiveFileLookup=schema != RAW_TABLE_SCHEMA)
+            return reader.parquet(f"{self.data_dir}/{name}", recursiveFileLookup=name.endswith(".parquet"))
         # A file stream takes a plain path only if it is a folder; as a pattern it may also be one file.
         reader = self.spark.readStream.schema(schema).options(**FILE_STREAM_OPTIONS)
         return reader.parquet(f"{self.data_dir}/{{{name}}}", recursiveFileLookup=True)

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
 
+import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.sources import folders
@@ -19,24 +19,29 @@ _FILE_PATH = r"/system-(-?\d+)/response-(-?\d+)\.json$"
 def land_bodies(responses: DataFrame, landing_dir: str) -> None:
     """Write each body, byte for byte, to system-<id>/response-<id>.json unless that file exists.
 
-    Spark's text writer would add a line break, so the tasks write the files themselves. A file gets its
-    name only when it is complete, which makes a retried task harmless.
+    Spark's text writer would add a line break, so the tasks write the files themselves, through `pyarrow.fs`. That
+    reaches a shared mount, HDFS, S3 or GCS, with the credentials of the executor's environment and not those of
+    Hadoop's configuration. A file gets its name only when it is complete, which makes a retried task harmless.
     """
-    uri = quote(folders.qualified(responses.sparkSession, landing_dir), safe="/:@").replace("s3a:", "s3:", 1)
-
-    def write_files(rows: Iterator[Row]) -> None:
-        file_system, root = fs.FileSystem.from_uri(uri)
-        for system_id, response_id, body in rows:
-            folder = f"{root}/system-{system_id}"
-            final, hidden = f"{folder}/response-{response_id}.json", f"{folder}/.{uuid.uuid4().hex}"
-            if file_system.get_file_info(final).is_file:
-                continue
-            file_system.create_dir(folder)
-            with file_system.open_output_stream(hidden) as file:
-                file.write(body)
-            file_system.move(hidden, final)
-
-    responses.select("system_id", "response_id", F.col("body").cast("binary")).foreachPartition(write_files)
+    uri = folders.arrow_uri(responses.sparkSession, landing_dir)
+
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (file_system, root), created = fs.FileSystem.from_uri(uri), set()
+        for batch in batches:
+            places = [f"{root}/system-{system_id}" for system_id in batch["system_id"].to_pylist()]
+            for folder in set(places) - created:
+                file_system.create_dir(folder)
+                created.add(folder)
+            paths = [f"{folder}/response-{number}.json" for folder, number in zip(places, batch["response_id"])]
+            for folder, final, body in zip(places, file_system.get_file_info(paths), batch["body"]):
+                if not final.is_file:
+                    with file_system.open_output_stream(hidden := f"{folder}/.{uuid.uuid4().hex}") as file:
+                        file.write(body.as_buffer())
+                    file_system.move(hidden, final.path)
+            yield batch.select(["response_id"])
+
+    landed = responses.select("system_id", "response_id", "body").mapInArrow(write_files, "response_id bigint")
+    landed.write.format("noop").mode("append").save()
 
 
 def landed_files(spark: SparkSession, landing_dir: str) -> DataFrame:

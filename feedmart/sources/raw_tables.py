@@ -12,13 +12,10 @@ from pyspark.sql.types import StructType
 from feedmart.feeds import WEATHER, Feed
 from feedmart.functions.times import UTC_NOW_SQL, date_of, utc_now
 from feedmart.sources import folders
-from feedmart.sources.documents import as_variant
-from feedmart.sources.inputs import RAW_COLUMNS
+from feedmart.sources.documents import as_text, as_variant
+from feedmart.sources.inputs import RAW_COLUMNS, SIGNALS, SIGNALS_SCHEMA
 from feedmart.sources.warehouse import COMPRESSION, Warehouse, no_rows
 
-SIGNALS = "fresh_data_signals"
-SIGNALS_SCHEMA = "system_id bigint, documents bigint, loaded_at timestamp_ntz, load_id string"
-
 
 class RawTable:
     """One feed's catalog table in a warehouse, created if it is absent.
@@ -29,15 +26,16 @@ class RawTable:
     def __init__(self, warehouse: Warehouse, feed: Feed):
         self.spark = warehouse.spark
         self.feed = feed
+        self.path = warehouse.path(feed.raw_table)
         self.signals_path = warehouse.path(f"{SIGNALS}/feed={feed.name}")
         database = f"feedmart_{hashlib.sha256(warehouse.root.encode()).hexdigest()[:12]}"
         self.name = f"{database}.{feed.raw_table}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {{root}}", root=warehouse.root)
         if not self.spark.catalog.tableExists(self.name):
-            self._create(warehouse.path(feed.raw_table))
+            self._create()
 
-    def _create(self, location: str) -> None:
-        has_files = folders.exists(self.spark, location)
+    def _create(self) -> None:
+        has_files = folders.exists(self.spark, self.path)
         default = f"DEFAULT {UTC_NOW_SQL}" if self.feed is WEATHER else ""
         self.spark.sql(
             f"""
@@ -47,7 +45,7 @@ class RawTable:
             ) USING parquet OPTIONS (compression '{COMPRESSION}')
             PARTITIONED BY (load_id, load_date) LOCATION {{location}}
             """,
-            location=location,
+            location=self.path,
         )
         if has_files:
             self.spark.catalog.recoverPartitions(self.name)
@@ -57,7 +55,7 @@ class RawTable:
         return self.spark.table(self.name)
 
     def signals(self) -> DataFrame:
-        """One row per finished load and system, with its number of documents and newest loaded_at."""
+        """One row per finished load, system and loaded_at, with its number of documents."""
         if not folders.exists(self.spark, self.signals_path):
             return no_rows(self.spark, StructType.fromDDL(SIGNALS_SCHEMA))
         return self.spark.read.schema(SIGNALS_SCHEMA).parquet(self.signals_path)
@@ -69,18 +67,34 @@ class RawTable:
     def append(self, rows: DataFrame, load_id: str) -> None:
         """Append rows under load_id, then signal fresh data for each system among them.
 
-        The signal is written last and marks the load as done: a finished load is skipped, and one that
-        broke off is replaced.
+        The signal is written last and marks the load as done. A finished load is skipped.
+        """
+        signal = f"{self.signals_path}/load_id={load_id}"
+        if not folders.exists(self.spark, f"{signal}/_SUCCESS"):
+            fresh = self.store(rows, load_id).groupBy("system_id", "loaded_at").agg(F.count("*").alias("documents"))
+            fresh.write.parquet(signal, mode="overwrite")
+
+    def store(self, rows: DataFrame, load_id: str) -> DataFrame:
+        """Append rows under load_id without a signal, and return all that the load holds.
+
+        A load that broke off only gets the rows it lacks. Its files are never rewritten, since a stream that
+        follows the table would take them for new ones.
         """
         if not re.fullmatch(r"[\w-]+", load_id):
             raise ValueError(f"A load id may hold only letters, digits, _ and -, not {load_id!r}.")
-        signal = f"{self.signals_path}/load_id={load_id}"
-        if folders.exists(self.spark, f"{signal}/_SUCCESS"):
-            return
+        rows, in_load = as_variant(rows).select(*RAW_COLUMNS, "response_id"), F.col("load_id") == load_id
+        if folders.exists(self.spark, f"{self.path}/load_id={load_id}"):
+            self.spark.catalog.recoverPartitions(self.name)
+            rows = _not_yet_stored(rows, self.read().where(in_load).select(*rows.columns))
         rows.sparkSession.sql(
-            f"INSERT OVERWRITE {self.name} PARTITION (load_id = '{load_id}', load_date) TABLE {{rows}}",
-            rows=as_variant(rows).select(*RAW_COLUMNS, "response_id", date_of("loaded_at").alias("load_date")),
+            f"INSERT INTO {self.name} PARTITION (load_id = '{load_id}', load_date) TABLE {{rows}}",
+            rows=rows.withColumn("load_date", date_of("loaded_at")),
         )
-        loaded = self.read().where(F.col("load_id") == load_id).groupBy("system_id")
-        fresh = loaded.agg(F.count("*").alias("documents"), F.max("loaded_at").alias("loaded_at"))
-        fresh.write.parquet(signal, mode="overwrite")
+        return self.read().where(in_load)
+
+
+def _not_yet_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """A response is known by its id, since each try stamps it anew. Other rows are known by their content."""
+    unnamed = F.col("response_id").isNull()
+    others = as_variant(as_text(rows.where(unnamed)).exceptAll(as_text(stored.where(unnamed))))
+    return others.unionByName(rows.where(~unnamed).join(stored, "response_id", "anti"))

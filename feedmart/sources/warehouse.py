@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedmart.session import shared_folder
+from feedmart.session import scratch_path
 from feedmart.sources import folders
 
 COMPRESSION = "zstd"
@@ -113,6 +113,12 @@ class Table:
         """
         return self._write(rows, batch_id=F.lit(batch_id))
 
+    def append_missing(self, rows: DataFrame) -> None:
+        """Add the rows that the table does not hold yet, or not as often. Only their partitions are compared."""
+        if self.partitions():
+            rows = rows.select(*self.schema.names).exceptAll(self.read(self.partitions_of(rows)))
+        self.append(rows, F.lit(uuid.uuid4().hex))
+
     def _write(self, rows: DataFrame, **subfolders: Column) -> set[str]:
         column = self.layout.column
         rows = rows.select(*self.schema.names).withColumns({column: self.layout.value(), **subfolders})
@@ -157,6 +163,10 @@ class AtomicTable:
         version = self.version() + 1
         rows.select(*self.schema.names).write.parquet(self._folder(version), mode="overwrite", compression=COMPRESSION)
         folders.touch(self.spark, f"{self.path}/_published/{version}")
+        return self.expose()
+
+    def expose(self) -> DataFrame:
+        """Read the table and make it queryable in this session's SQL under its name."""
         published = self.read()
         published.createOrReplaceTempView(self.name)
         return published
@@ -173,7 +183,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = folders.qualified(spark, str(root or f"{shared_folder(spark)}/warehouse-{uuid.uuid4().hex}"))
+        self.root = folders.qualified(spark, str(root or scratch_path(spark, "warehouse")))
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"

@@ -12,6 +12,7 @@ from feedmart.functions.times import DAY, date_of, interval, seconds_between, sl
 from feedmart.operators.incremental import DailySummary
 from feedmart.operators.series import BLOCK
 from feedmart.plans.usage.readings import bike_counts
+from feedmart.session import materialize
 from feedmart.sources.inputs import Inputs
 from feedmart.sources.warehouse import Table, Warehouse, by_date
 from feedmart.streaming.sinks import run_available
@@ -24,7 +25,8 @@ def stream_empty_station_alerts(spark: SparkSession, data_dir: str, warehouse_di
     """Keep a table of alerts for renting stations seen without bikes for an hour or more, open or over.
 
     Sightings are joined into spells within blocks of a few hours, and the spells into sessions of any
-    length. A late sighting redoes its day, and may lengthen an alert or turn two into one.
+    length. A late sighting redoes its day, and may lengthen an alert or turn two into one. Alerts are filed
+    under the day they were last seen, so a batch touches only the folders of its own stations' recent alerts.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     counts = bike_counts(Inputs(spark, data_dir, streaming=True), "is_renting")
@@ -32,12 +34,13 @@ def stream_empty_station_alerts(spark: SparkSession, data_dir: str, warehouse_di
     sightings = empty.select(*STATION, F.col("loaded_at").alias("started_at"))
 
     layout = by_date("start_date", "started_at")
-    spells = DailySummary(warehouse, "empty_station_spells", layout, sightings, lambda batch: batch.distinct(), _spells)
-    alerts = warehouse.table("empty_station_alerts", spells.table.schema, layout)
+    spells = DailySummary(warehouse, "empty_station_spells", layout, sightings, lambda batch: batch, _spells)
+    alerts = warehouse.table("empty_station_alerts", spells.table.schema, by_date("last_date", "last_seen_at"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch.distinct(), bulky=True)
         if days := spells.absorb(batch, batch_id):
-            _redo_alerts(alerts, spells.table, date.fromisoformat(min(days)))
+            _redo_alerts(alerts, spells.table, batch, date.fromisoformat(min(days)))
 
     run_available(sightings, warehouse, "empty_station_alerts", update)
     return alerts.expose()
@@ -60,19 +63,31 @@ def _sessions(spans: DataFrame, *apart_by: Column) -> DataFrame:
     return joined.select(*spans.columns)
 
 
-def _redo_alerts(alerts: Table, spells: Table, first_changed: date) -> None:
-    """Rewrite the alerts from the earliest day on which a session that may have changed can have begun.
+def _redo_alerts(alerts: Table, spells: Table, sightings: DataFrame, first_day: date) -> None:
+    """Work out again the alerts that new sightings can have changed, and rewrite the folders where they differ.
 
-    Such a session reaches into the day before the first change. It is either an alert already, or is so
-    short that it also began on that day.
+    Those alerts reach to within SIGHTING_GAP of their station's first new sighting, or beyond. Each began with
+    a stored alert, or with a session that was too short to be one.
     """
-    since = first_changed - DAY
-    if alerts.partitions():
-        reaching = alerts.read().where(date_of("last_seen_at") >= since)
-        since = min(since, reaching.agg(F.min(date_of("started_at"))).first()[0] or since)
-
-    # One more day is read, to tell a session that begins at midnight from one that goes on.
-    recent = spells.read({day for day in spells.partitions() if day >= str(since - DAY)})
-    sessions = _sessions(recent).where(date_of("started_at") >= since)
-    long_enough = sessions.where(F.col("last_seen_at") >= F.col("started_at") + interval(ALERT_AFTER))
-    alerts.replace_partitions(long_enough, {day for day in alerts.partitions() if day >= str(since)})
+    edges = sightings.groupBy(*STATION).agg((F.min("started_at") - interval(SIGHTING_GAP)).alias("edge"))
+    is_affected = F.col("last_seen_at") >= F.col("edge")
+    stored = _from_day(alerts, first_day - DAY).join(edges, STATION).where(is_affected).drop("edge")
+    starts = edges.withColumn("started_at", F.col("edge") - interval(ALERT_AFTER)).unionByName(stored, True)
+    scope = materialize(starts.groupBy(*STATION).agg(F.min("edge").alias("edge"), F.min("started_at").alias("since")))
+
+    recent = _from_day(spells, scope.agg(F.min(date_of("since"))).first()[0])
+    in_scope = recent.join(scope, STATION).where(F.col("started_at") >= F.col("since"))
+    sessions = _sessions(in_scope.select(*stored.columns))
+    long_enough = F.col("last_seen_at") >= F.col("started_at") + interval(ALERT_AFTER)
+    current = sessions.join(scope, STATION).where(is_affected & long_enough).select(*stored.columns)
+
+    both = current.withColumn("is_current", F.lit(True)).union(stored.withColumn("is_current", F.lit(False)))
+    tally = both.groupBy(*stored.columns).agg(F.count("*").alias("sides"), F.max("is_current").alias("is_current"))
+    changes = materialize(tally.where(F.col("sides") == 1))
+    if touched := alerts.partitions_of(changes):
+        kept = alerts.read(touched).join(changes, stored.columns, "anti")
+        alerts.replace_partitions(kept.union(changes.where("is_current").select(*stored.columns)), touched)
+
+
+def _from_day(table: Table, first_day: date) -> DataFrame:
+    return table.read({day for day in table.partitions() if day >= str(first_day)})

@@ -1,7 +1,7 @@
 """Streams that keep one current row per station or system.
 
-Their state is a greatest or least value per key. It grows with the fleet and not with time, and comes
-out the same in any order of arrival.
+Their state is a greatest value per key, or the loads that await a transform. It grows with the fleet and not
+with the history, and comes out the same in any order of arrival.
 """
 
 from __future__ import annotations
@@ -14,18 +14,15 @@ from pyspark.sql import functions as F
 from feedmart.feeds import FEEDS, INFORMATION, STATION
 from feedmart.operators.ranking import rank
 from feedmart.plans.models import marts
-from feedmart.plans.models.freshness import success_marks
+from feedmart.plans.models.freshness import current_marks
 from feedmart.plans.models.staging import DOCUMENT_ORDER
 from feedmart.plans.stations.listing import last_entry_per_id
 from feedmart.session import concurrently, materialize
 from feedmart.sources.documents import as_text, read_entries
 from feedmart.sources.inputs import Inputs
-from feedmart.sources.warehouse import Warehouse, by_system
+from feedmart.sources.warehouse import Warehouse, by_system, no_rows
 from feedmart.streaming.sinks import UpsertSink, run_available
 
-# Stateful streams run without adaptive execution, so a busy system is spread over this many tasks by hand.
-SALTS = 32
-
 
 def stream_latest_status(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep a table of every station's latest status current as status documents arrive."""
@@ -84,25 +81,37 @@ def stream_station_availability(
 
 
 def stream_freshness_gate(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Watch all three feeds and report when each system became ready for a transform, or what it awaits."""
-    warehouse, feeds = Warehouse(spark, warehouse_dir), sorted(feed.name for feed in FEEDS)
-    marks = success_marks(Inputs(spark, data_dir).transform_runs())
-    loads = Inputs(spark, data_dir, streaming=True).loads().dropna(subset="loaded_at")
-    fresh = (
-        loads.withColumn("salt", F.pmod(F.hash("loaded_at"), SALTS))
-        .join(marks.withColumn("salt", F.explode(F.lit(list(range(SALTS))))), ["system_id", "salt"], "left")
-        .where(F.col("mark").isNull() | (F.col("loaded_at") > F.col("mark")))
-    )
+    """Watch all three feeds and report when each system became ready for a transform, or what it awaits.
+
+    The state is the load times after each system's mark. Marks are read again for every batch and every run,
+    so a successful transform closes the gate and clears the loads that it has read.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    pending = warehouse.atomic_table("live_fresh_loads", "system_id bigint, feed string, loaded_at timestamp_ntz")
+    readiness = warehouse.atomic_table("live_freshness", _readiness(pending.read()).schema.toDDL())
+
+    def take_in(loads: DataFrame) -> None:
+        known = loads.select(*pending.schema.names).union(pending.read())
+        marked = known.join(current_marks(spark, data_dir, warehouse_dir), "system_id", "left")
+        fresh = marked.where(F.coalesce(F.col("loaded_at") > F.col("mark"), F.col("loaded_at").isNotNull()))
+        readiness.replace(_readiness(pending.replace(fresh.distinct())))
+
+    version, loads = readiness.version(), Inputs(spark, data_dir, streaming=True).finished_loads()
+    run_available(loads, warehouse, "fresh_loads", lambda batch, _: take_in(batch))
+    if readiness.version() == version:
+        take_in(no_rows(spark, pending.schema))
+    return readiness.expose()
+
+
+def _readiness(fresh: DataFrame) -> DataFrame:
+    feeds = sorted(feed.name for feed in FEEDS)
     earliest = {feed: F.min(F.when(F.col("feed") == feed, F.col("loaded_at"))) for feed in feeds}
     missing = F.array_compact(F.array(*(F.when(time.isNull(), feed) for feed, time in earliest.items())))
-    readiness = fresh.groupBy("system_id").agg(
+    return fresh.groupBy("system_id").agg(
         (len(feeds) - F.size(missing)).alias("fresh_feeds"),
         F.array_join(missing, ",").alias("waiting_for"),
         F.when(F.size(missing) == 0, F.greatest(*earliest.values())).alias("ready_at"),
     )
-    sink = UpsertSink(warehouse, "live_freshness", readiness.schema, ["system_id"])
-    run_available(readiness, warehouse, "freshness_gate", sink.write, "update")
-    return sink.table.expose()
 
 
 def _status_entries(inputs: Inputs) -> DataFrame:
