@@ -15,6 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 START = datetime(2026, 6, 1)
+# A microsecond, in minutes.
+INSTANT = 1 / 60e6
 _TIME, _ID, _TEXT = pa.timestamp("us"), pa.int64(), pa.string()
 _RAW = pa.schema({"system_id": _ID, "logical_date": _TIME, "loaded_at": _TIME, "raw_json": _TEXT})
 _RESPONSES = pa.schema(
@@ -92,6 +94,12 @@ def status(station_id: object, bikes: object, **other: object) -> dict:
     return {"station_id": station_id, "num_bikes_available": bikes, **usual, **other}
 
 
+def readings(station_id: str, bikes_by_minute: dict[float, int | None], **other: object) -> list[tuple]:
+    """A status row for each of a station's bike counts."""
+    entries = ((minutes, status(station_id, bikes, **other)) for minutes, bikes in bikes_by_minute.items())
+    return [raw(at(minutes=minutes), station_list(entry)) for minutes, entry in entries]
+
+
 def listing(station_id: object, capacity: object = 20, **other: object) -> dict:
     return {"station_id": station_id, "name": f"Stop {station_id}", "lat": 10, "lon": 20, "capacity": capacity, **other}
 

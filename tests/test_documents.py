@@ -71,6 +71,8 @@ def test_an_unconvertible_value_is_null_and_spares_the_other_fields(documents):
 def test_strict_reading_fails_and_names_the_field(documents, document, field):
     with pytest.raises(SparkRuntimeException, match=f"Cannot read {field}"):
         read_documents(documents(document), WEATHER, [field], strict=True).collect()
+    with pytest.raises(SparkRuntimeException, match=f"Cannot read {field}"):
+        read_documents(documents(document), WEATHER, [field], strict=True).drop(field).collect()
     assert rows(suspect_documents(documents(document, '{"dt": 1780272000}'), WEATHER), "id") == [(0,)]
 
 
@@ -86,6 +88,15 @@ def test_text_is_unchanged_and_other_values_give_their_json(documents):
     assert rows(read) == list(enumerate(values.values()))
 
 
+def test_a_number_has_one_spelling_whatever_else_its_document_holds(documents):
+    values = {"5.0": "5.0", "-5.00": "-5.0", "5": "5", "1e2": "100.0", "5.50": "5.5", "0.00001": "1.0E-5"}
+    values |= {'"5.0"': "5.0", '"a \\" 5.0, 6.0]"': 'a " 5.0, 6.0]', "[1.0,2.0]": "[1.0,2.0]"}
+    texts = [f'{{"name": {value}, "visibility": {other}}}' for value in values for other in ("7", '"7"', "7.0")]
+    for raw in (documents(*texts), as_text(documents(*texts))):
+        read = rows(read_documents(raw, WEATHER, ["city_name", "visibility_m"]))
+        assert [row[1:] for row in read] == [(text, 7) for text in values.values() for _ in range(3)]
+
+
 def test_a_missing_misspelled_or_misshapen_path_is_null_even_if_strict(documents):
     texts = [None, "null", "7", '[{"main": {"temp": 1}}]', '{"Main": {"temp": 1}}', '{"main": 1, "weather": []}']
     texts += ['{"weather": {"main": "Rain"}}', '{"weather": [null, {"main": "Rain"}]}', '{"main": {"temp": 1']

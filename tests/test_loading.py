@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedmart.feeds import FEEDS, INFORMATION, WEATHER
+from feedmart.plans.loading.archive import archive_raw_history
 from feedmart.plans.loading.loads import (
     create_raw_tables,
     load_station_information_raw,
@@ -14,10 +15,11 @@ from feedmart.plans.loading.loads import (
 )
 from feedmart.plans.loading.quarantine import lenient_status_staging, quarantine_responses
 from feedmart.plans.loading.upkeep import compact_raw_status, first_copies, upsert_polls
+from feedmart.plans.models.marts import mart_station_availability
 from feedmart.sources.inputs import Inputs
 from feedmart.sources.raw_tables import RawTable
 from feedmart.sources.responses import accepted, validate
-from feedmart.sources.warehouse import Warehouse
+from feedmart.sources.warehouse import Table, Warehouse
 from feedmart.streaming.ingest import load_landed_json_files, load_landing_folder
 from tests.compare import assert_matches_statement
 from tests.tables import at, files, listing, observation, raw, response, rows, station_list, status, write_tables
@@ -154,3 +156,26 @@ def test_compaction_keeps_the_first_copy_and_can_redo_one_date(spark, data, ware
     compact_raw_status(spark, data, warehouse, dates=[date(2026, 6, 2)])
     assert rows(spark.table("station_status_compacted"), "loaded_at", "raw_json") == kept
     assert {Path(name).parent.name for name in files(warehouse) ^ before} == {"load_date=2026-06-02"}
+
+
+def test_archiving_keeps_what_availability_needs_and_can_be_stopped_and_repeated(spark, data, warehouse, monkeypatch):
+    def power_cut(*_):
+        raise RuntimeError("power cut")
+
+    superseded = [
+        raw(at(0), station_list(status("a", 1), status("gone", 1))),
+        raw(at(1), station_list(status("a", 2), {})),
+    ]
+    pinned = [raw(at(1), station_list(status("gone", 2)))] * 2
+    statuses = [*superseded, *pinned, raw(at(2), station_list(status("a", 3)))]
+    lists = [raw(at(0), None), raw(at(0), None), raw(at(1), station_list(listing("a"), listing("gone")))]
+    write_tables(data, status=statuses, information=lists)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+        patch.setattr(Table, "replace", power_cut)
+        archive_raw_history(spark, data, warehouse)
+
+    archived_bytes = sum(len(row[3]) for row in superseded)
+    expected = [("station_information", 1, 0, 1, 2, 0), ("station_status", 1, 1, 2, 2, archived_bytes)]
+    for given in (data, f"{warehouse}/live"):
+        assert rows(archive_raw_history(spark, given, warehouse)) == expected
+    assert rows(mart_station_availability(spark, f"{warehouse}/live")) == rows(mart_station_availability(spark, data))

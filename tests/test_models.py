@@ -5,10 +5,21 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from feedmart.plans.models.freshness import freshness_gate
-from feedmart.plans.models.marts import WEATHER_MART, mart_station_availability, mart_weather_daily
-from feedmart.plans.models.quality import data_tests_report
+from feedmart.plans.models.marts import (
+    WEATHER_MART,
+    latest_status_per_station,
+    mart_station_availability,
+    mart_weather_daily,
+)
+from feedmart.plans.models.quality import (
+    audit_stored_marts,
+    data_tests_report,
+    not_null_failing_rows,
+    unique_grain_violations,
+)
 from feedmart.plans.models.staging import stg_station_information, stg_station_status, stg_weather
 from feedmart.plans.models.trigger_replay import transform_trigger_replay
 from feedmart.sources.warehouse import Warehouse
@@ -34,6 +45,29 @@ def test_daily_weather(spark, data):
     ]
 
 
+def test_a_huge_temperature_counts_like_any_other(spark, data):
+    temps = [(0, 3.4e38), (0, 1), (1, 1e30), (1, -1e30), (1, 3)]
+    loads = [raw(at(), observation(at(day), temp)) for day, temp in temps]
+    days = rows(mart_weather_daily(spark, write_tables(data, weather=loads)), "weather_date", "avg_temp_c")
+    assert [mean for _, mean in days] == [1.7e38, 1.0]
+
+
+def test_tests_on_a_warehouse_see_a_damaged_mart_and_leave_it_alone(spark, data, warehouse):
+    write_tables(data, weather=[raw(at(day), observation(at(day))) for day in (0, 1)])
+    days = mart_weather_daily(spark, data, warehouse)
+    stray = days.limit(1).withColumn("weather_date", F.lit(date(2000, 1, 1)))
+    WEATHER_MART.store(Warehouse(spark, warehouse), days.union(stray).union(stray))
+    write_tables(data, information=[raw(at(), station_list(listing("a")))])
+    before = files(warehouse)
+    failed = data_tests_report(spark, data, warehouse).where("NOT passed")
+    assert rows(failed) == [(1, "mart_weather_daily", "weather_date", "unique", 1, False)]
+    assert rows(audit_stored_marts(spark, data, warehouse)) == [
+        (1, "mart_station_availability", 0, 0, 0, True, 1, 0),
+        (1, "mart_weather_daily", 4, 0, 1, False, 0, 1),
+    ]
+    assert files(warehouse) == before
+
+
 def test_the_weather_mart_is_stored_in_date_order(spark, sample, warehouse):
     mart_weather_daily(spark, sample, warehouse)
     [file] = files(warehouse)
@@ -116,3 +150,52 @@ def test_replay_with_many_firings_per_block_and_blocks_without_any(spark, data):
 
     write_tables(data, weather=every(14, quiet_day=1), status=every(10, quiet_day=3) * 2, information=every(12, 4))
     assert_matches_statement(transform_trigger_replay(spark, data), "transform_trigger_replay", data)
+
+
+def test_replay_over_more_blocks_than_one_level_holds(spark, data):
+    def on_days(step: int) -> list[tuple]:
+        return [raw(at(day), None) for day in [*range(0, 300, step), 50_000 + step, 2_000_000 * step // 11]]
+
+    write_tables(data, weather=on_days(3), status=on_days(7), information=on_days(11))
+    assert_matches_statement(transform_trigger_replay(spark, data), "transform_trigger_replay", data)
+
+
+def test_a_firing_consumes_all_loads_up_to_its_time(spark, data):
+    days = {"weather": [0, 1, 1, 2, 5, 9], "status": [2, 3, 9], "information": [1, 4]}
+    write_tables(data, **{feed: [raw(None, None), *(raw(at(day), None) for day in own)] for feed, own in days.items()})
+    assert rows(transform_trigger_replay(spark, data)) == [(1, 1, at(2), 4, 1, 1), (1, 2, at(5), 1, 1, 1)]
+
+
+def test_the_latest_status_is_one_whole_entry_and_null_ranks_highest(spark, data):
+    tied = status("b", 1), status("b", None, is_renting=0)
+    first = station_list(status("a", 9, last_reported=epoch(at(5))), *tied, {})
+    write_tables(data, status=[raw(at(0), first), raw(None, station_list(status("a", 1), status(None, 2)))])
+    columns = "station_id", "num_bikes_available", "is_renting", "entry_count"
+    latest = rows(latest_status_per_station(spark, data), *columns)
+    assert latest == [("a", 1, True, 2), ("b", None, False, 2), (None, 2, True, 2)]
+
+
+def test_each_null_is_traced_to_its_load_and_position(spark, data):
+    lists = [raw(at(0), station_list({})), *[raw(at(1), station_list(listing("", name=""), {}))] * 2]
+    statuses = [raw(at(), station_list(status("", 1), None))] * 2 + [raw(at(), None)]
+    write_tables(data, weather=[(1, at(), None, None)], status=statuses, information=lists)
+    assert rows(not_null_failing_rows(spark, data)) == [
+        ("stg_station_information", "station_id", 1, at(1), at(1), 1),
+        ("stg_station_information", "station_name", 1, at(1), at(1), 1),
+        *[("stg_station_status", "station_id", 1, at(), at(), 1)] * 2,
+        ("stg_weather", "loaded_at", 1, at(), None, None),
+        ("stg_weather", "observed_at", 1, at(), None, None),
+    ]
+
+
+def test_repeated_keys_are_exact_and_never_null(spark, data):
+    entries = station_list(*map(listing, ["a", "a", "A", None, None]))
+    weather = [raw(at(day), observation(seen)) for day in (0, 1) for seen in (at(), None)]
+    statuses, lists = [raw(at(), entries), raw(None, entries)], [raw(at(1), entries)] * 2
+    write_tables(data, weather=weather, status=statuses, information=lists)
+    assert rows(unique_grain_violations(spark, data)) == [
+        ("station_information", 1, "A", at(1), 2),
+        ("station_information", 1, "a", at(1), 4),
+        ("station_status", 1, "a", at(), 2),
+        ("weather", 1, None, at(), 2),
+    ]

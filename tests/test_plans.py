@@ -3,19 +3,25 @@
 import inspect
 import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from feedmart.feeds import WEATHER
+from feedmart.feeds import INFORMATION, STATUS, WEATHER
 from feedmart.jobs import all_jobs
+from feedmart.operators.incremental import FileLog
 from feedmart.operators.sizing import broadcast_if_small
 from feedmart.plans.loading.loads import create_raw_tables
+from feedmart.plans.loading.upkeep import first_copies
 from feedmart.plans.models.freshness import freshness_gate
 from feedmart.plans.models.marts import latest_status_per_station
-from feedmart.plans.models.staging import stg_station_status, stg_weather
+from feedmart.plans.models.staging import newest_documents, stg_station_status, stg_weather
 from feedmart.plans.usage.flows import busiest_stations, station_daily_flows
+from feedmart.plans.weather.temperature import weather_hourly_filled
 from feedmart.sources.inputs import Inputs
+from feedmart.sources.warehouse import Warehouse
+from tests.tables import at, observation, raw, rows, write_tables
 
 REPORTS = {name: job for name, job in all_jobs().items() if "warehouse_dir" not in inspect.signature(job).parameters}
 
@@ -73,3 +79,30 @@ def test_generated_conversions_are_small_enough_to_be_compiled(spark, sample, pl
 @pytest.mark.parametrize("count, hinted", [(5, True), (6, False)])
 def test_only_few_rows_are_marked_for_broadcast(spark, plan, count, hinted):
     assert ("strategy=broadcast" in plan(broadcast_if_small(spark.range(count), max_rows=5), "extended")) == hinted
+
+
+@pytest.mark.parametrize("choose, feed", [(newest_documents, INFORMATION), (first_copies, STATUS)])
+def test_only_contested_documents_are_sorted_or_grouped(spark, sample, plan, choose, feed):
+    lines = plan(choose(Inputs(spark, sample).raw(feed)), "simple").splitlines()
+    [grouping] = [number for number, line in enumerate(lines) if "partial_" in line and "raw_json" in line]
+    assert re.search("BroadcastHashJoin.*LeftSemi", "\n".join(lines[grouping:]).partition("FileScan")[0])
+
+
+def test_merged_files_are_not_opened_again(spark, data, warehouse):
+    def log() -> FileLog:
+        return FileLog(Warehouse(spark, warehouse), "job", Inputs(spark, data).raw(WEATHER, extra=["file"]))
+
+    write_tables(data, weather=[raw(at(5), {})])
+    [merged] = Path(data, "weather_raw.parquet").iterdir()
+    log().commit()
+    write_tables(data, weather=[raw(at(1), {})])
+    unmerged = log().is_unmerged()
+    # Corrupted on purpose, so that reading it would fail this test.
+    merged.write_bytes(b"not Parquet")
+    assert rows(Inputs(spark, data).raw(WEATHER, unmerged), "loaded_at") == [(at(1),)]
+
+
+def test_the_hours_of_a_gap_of_decades_are_made_by_many_tasks(spark, data):
+    write_tables(data, weather=[raw(at(), observation(at(day))) for day in (-20_000, 0)])
+    per_task = [count for _, count in rows(weather_hourly_filled(spark, data).groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 480_001 and max(per_task) < 160_000

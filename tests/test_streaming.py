@@ -9,15 +9,30 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from feedmart.jobs import all_jobs
+from feedmart.plans.loading.loads import create_raw_tables
+from feedmart.sources.raw_tables import RawTable
 from feedmart.sources.warehouse import Table
 from feedmart.streaming.alerts import stream_empty_station_alerts
-from feedmart.streaming.current import stream_latest_status, stream_station_availability
-from feedmart.streaming.ingest import stream_load_responses
+from feedmart.streaming.current import stream_freshness_gate, stream_latest_status, stream_station_availability
+from feedmart.streaming.ingest import stream_distinct_reports, stream_load_responses, stream_status_staging
 from feedmart.streaming.sinks import TRIGGER_INTERVAL
-from feedmart.streaming.summaries import stream_weather_daily
+from feedmart.streaming.summaries import stream_sliding_availability, stream_status_weather_hourly, stream_weather_daily
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_statement
-from tests.tables import at, files, listing, observation, raw, response, rows, station_list, status, write_tables
+from tests.tables import (
+    INSTANT,
+    at,
+    files,
+    listing,
+    observation,
+    raw,
+    readings,
+    response,
+    rows,
+    station_list,
+    status,
+    write_tables,
+)
 
 STREAMS = {name: job for name, job in all_jobs().items() if job.__module__.startswith("feedmart.streaming")}
 
@@ -124,3 +139,64 @@ def test_with_an_interval_a_stream_keeps_taking_in_new_files(spark, data, wareho
             for query in session.streams.active:
                 query.stop()
     assert rows(running.result(), "avg_temp_c") == [(0,), (1,)]
+
+
+def test_streams_count_a_load_once_that_was_retried_for_lack_of_its_signal(spark, awkward, warehouse, monkeypatch):
+    def check(name: str) -> None:
+        assert_matches_statement(STREAMS[name](spark, warehouse, warehouse), name, awkward)
+
+    followers = stream_weather_daily, stream_status_staging, stream_sliding_availability, stream_status_weather_hourly
+    names = [stream.__name__ for stream in followers]
+    for step in (RawTable.store, RawTable.append):
+        monkeypatch.setattr(RawTable, "append", step)
+        create_raw_tables(spark, awkward, warehouse)
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(check, names))
+
+
+def test_a_sighting_leaves_the_alerts_of_other_stations_untouched(spark, data, warehouse):
+    def empty(station_id: str, quarters, system_id: int = 1) -> list[tuple]:
+        return [raw(at(minutes=15 * n), station_list(status(station_id, 0)), system_id) for n in quarters]
+
+    daily = empty("every night", (96 * day + n for day in range(20) for n in range(5)))
+    write_tables(data, status=empty("for 20 days", range(96 * 20)) + daily + empty("other", range(1920, 1924), 2))
+    assert stream_empty_station_alerts(spark, data, warehouse).count() == 21
+    before = files(Path(warehouse, "empty_station_alerts"))
+    write_tables(data, status=empty("other", [1924], 2))
+    assert stream_empty_station_alerts(spark, data, warehouse).count() == 22
+    assert before < files(Path(warehouse, "empty_station_alerts"))
+
+
+def test_staging_holds_back_entries_without_an_id(spark, data):
+    entries = station_list(status("a", 3), status("A", None, is_renting=2), status(None, 9))
+    write_tables(data, status=[raw(at(), entries)] * 2 + [raw(None, station_list({})), raw(at(1), None)])
+    assert rows(stream_status_staging(spark, data)) == [(1, at().date(), 4, 2, 2, 2, 6), (1, None, 0, 1, 0, 0, 0)]
+
+
+def test_a_system_is_ready_with_the_last_feeds_first_load_after_its_mark(spark, data):
+    def loads(*days: int) -> list[tuple]:
+        return [raw(at(day), None, system_id) for day in days for system_id in (1, 2, 3)]
+
+    runs = [(1, 1, at(9), "failed"), (2, 2, at(3), "success"), (3, 3, at(5), "success")]
+    write_tables(data, weather=loads(1, 5), status=loads(2, 3), information=[*loads(0), raw(None, None, 2)], runs=runs)
+    expected = [(1, 3, "", at(2)), (2, 1, "station_information,station_status", None)]
+    assert rows(stream_freshness_gate(spark, data)) == expected
+
+
+def test_reports_are_distinct_by_their_typed_values(spark, data):
+    untimed = readings("a", {60: 1}, last_reported=None)
+    write_tables(data, status=readings("a", {0: 7, 15: "7", 30: None, 45: None}) + untimed)
+    assert rows(stream_distinct_reports(spark, data)) == [(1, "a", at(), 7, 10), (1, "a", at(), None, 10)]
+
+
+def test_a_window_holds_its_start_but_not_its_end(spark, data):
+    write_tables(data, status=readings("a", {-INSTANT: 0}) + readings("a", {0: 4}, num_docks_available=0))
+    expected = {-60: (1, 0, 1, 0), **dict.fromkeys([-45, -30, -15], (2, 2, 0.5, 0.5)), 0: (1, 4, 0, 1)}
+    assert rows(stream_sliding_availability(spark, data)) == [(1, at(minutes=n), *row) for n, row in expected.items()]
+
+
+def test_neither_side_of_an_hour_multiplies_the_other(spark, data):
+    weather = [raw(at(9), observation(at(), temp) | {"wind": {"speed": temp}}) for temp in (2, 6, None)]
+    write_tables(data, weather=weather, status=readings("a", {0: 1, 60 - INSTANT: 2, 60: 5}))
+    expected = [(1, at(), 2, 3, 1.5, 4, 6), (1, at(hours=1), 1, 0, 5, None, None)]
+    assert rows(stream_status_weather_hourly(spark, data)) == expected

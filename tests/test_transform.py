@@ -2,20 +2,27 @@
 
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 
+from feedmart import retries
+from feedmart.feeds import FEEDS, INFORMATION, STATUS, WEATHER
 from feedmart.plans.loading.loads import create_raw_tables, load_station_status_raw
+from feedmart.plans.models.freshness import freshness_gate
 from feedmart.plans.models.incremental import latest_status_incremental_upsert, weather_daily_incremental_merge
 from feedmart.plans.models.marts import AVAILABILITY_MART, MARTS, WEATHER_MART, Mart
-from feedmart.plans.models.resume import build_marts
+from feedmart.plans.models.resume import build_marts, transform_resume_after_stop
+from feedmart.plans.models.signalled import signalled_transform_run
 from feedmart.plans.models.transform import build_all_models, responses_to_marts, triggered_transform_run
 from feedmart.plans.stations.history import availability_daily_backfill
-from feedmart.sources.inputs import Inputs
+from feedmart.sources.inputs import RAW_TEXT_SCHEMA, Inputs
+from feedmart.sources.raw_tables import RawTable
 from feedmart.sources.warehouse import Warehouse
+from feedmart.streaming.current import stream_freshness_gate
 from tests.compare import assert_matches_statement
-from tests.tables import at, files, listing, observation, raw, response, rows, station_list, status, write_tables
+from tests.tables import at, files, frame, listing, observation, raw, response, rows, station_list, status, write_tables
 
 
 def poll(data: str, day: int, system_id: int, value: int, station_ids=("a",)) -> None:
@@ -142,3 +149,102 @@ def test_backfilling_a_date_again_replaces_only_that_date(spark, data, warehouse
     write_tables(data, status=[raw(at(day, hours=23), station_list(status("a", 10 + day))) for day in range(3)])
     redone = availability_daily_backfill(spark, data, warehouse, dates=[date(2026, 6, 2)])
     assert [bikes for _, bikes in rows(redone, "as_of_date", "num_bikes_available")] == [0, 11, 2]
+
+
+def load(spark, warehouse: str, day: int, feeds=FEEDS, step=RawTable.append) -> None:
+    """One load per feed into the warehouse, with `day` as the number of bikes."""
+    documents = dict(zip(FEEDS, [observation(at(day)), station_list(status("a", day)), station_list(listing("a"))]))
+    for feed in feeds:
+        given = frame(spark, [(*raw(at(day), documents[feed]), day)], f"{RAW_TEXT_SCHEMA}, response_id bigint")
+        step(RawTable(Warehouse(spark, warehouse), feed), given, f"day-{day}")
+
+
+@pytest.fixture
+def unreliable_mart_writes(monkeypatch):
+    """The first two writes of the availability mart fail."""
+    failures, store = iter(range(2)), Mart.store
+
+    def unreliable(mart, *arguments):
+        if mart is AVAILABILITY_MART and next(failures, None) is not None:
+            raise OSError("the disk went away")
+        return store(mart, *arguments)
+
+    monkeypatch.setattr(Mart, "store", unreliable)
+    monkeypatch.setattr(retries, "time", SimpleNamespace(sleep=lambda seconds: None))
+
+
+def test_both_gates_and_the_run_agree_over_several_cycles(spark, warehouse, unreliable_mart_writes):
+    def gates_then_run() -> tuple:
+        [(is_open,)] = rows(freshness_gate(spark, warehouse), "gate_open")
+        live = rows(stream_freshness_gate(spark, warehouse, warehouse), "fresh_feeds", "ready_at")
+        [(outcome,)] = rows(triggered_transform_run(spark, warehouse, warehouse), "outcome")
+        return is_open, live, outcome
+
+    def mart_files() -> set[str]:
+        return {name for name in files(warehouse) if name.startswith("mart_")}
+
+    load(spark, warehouse, 1)
+    assert gates_then_run() == (True, [(3, at(1))], "success")
+    before = mart_files()
+    assert gates_then_run() == (False, [], "waiting")
+    load(spark, warehouse, 2, [STATUS, INFORMATION])
+    load(spark, warehouse, 3, [WEATHER], RawTable.store)
+    assert gates_then_run() == (False, [(2, None)], "waiting") and mart_files() == before
+    load(spark, warehouse, 3, [WEATHER])
+    assert gates_then_run() == (True, [(3, at(3))], "success")
+    assert stored(spark, warehouse, WEATHER_MART, "observation_count") == [(1, 1)] * 2
+
+
+def test_signals_are_used_once_whatever_the_times_of_their_loads(spark, warehouse, unreliable_mart_writes):
+    def run() -> list[tuple]:
+        logged = signalled_transform_run(spark, warehouse, warehouse)
+        return rows(logged.selectExpr("* EXCEPT (used_signals)", "used_signals.load_id"))
+
+    load(spark, warehouse, 5)
+    assert run() == [(1, "success", 1, 3, 1, ["day-5"] * 3)]
+    load(spark, warehouse, 1, [STATUS, INFORMATION])
+    before = files(warehouse)
+    assert run() == [] and files(warehouse) == before
+    load(spark, warehouse, 1, [WEATHER])
+    assert run() == [(1, "success", 1, 1, 2, ["day-1"] * 3)]
+    assert stored(spark, warehouse, AVAILABILITY_MART, "num_bikes_available") == [(1, 5)]
+
+
+def test_a_time_out_of_range_fails_the_run_although_no_mart_uses_it(spark, data):
+    poll(data, 0, 1, 5)
+    write_tables(data, status=[raw(at(), station_list(status("a", 1)) | {"last_updated": 10**18})])
+    with pytest.raises(Exception, match="Cannot read feed_last_updated_at"):
+        triggered_transform_run(spark, data)
+
+
+def test_a_finished_build_is_followed_by_a_new_one(spark, data, warehouse):
+    for day, bikes in enumerate([5, 7]):
+        poll(data, day, 1, bikes)
+        assert rows(transform_resume_after_stop(spark, data, warehouse), "control_total") == [(day + 1,), (bikes,)]
+
+
+def test_upserts_across_midnight_a_skipped_day_and_a_late_load_lose_nothing(spark, data, warehouse):
+    def after(*loads: tuple) -> dict:
+        write_tables(data, status=loads)
+        return dict(rows(latest_status_incremental_upsert(spark, data, warehouse), "station_id", "num_bikes_available"))
+
+    def counts(loaded_at, **bikes: int) -> tuple:
+        return raw(loaded_at, station_list(*(status(*pair) for pair in bikes.items())))
+
+    assert after(counts(at(hours=23), a=2, b=2)) == {"a": 2, "b": 2}
+    assert after(counts(at(hours=23.75), a=3, b=3, c=3), counts(at(1), a=4)) == {"a": 4, "b": 3, "c": 3}
+    late = 1, at(-9), *counts(at(4), c=7)[2:]
+    assert after(counts(at(2), b=5), counts(at(3), a=6), late) == {"a": 6, "b": 5, "c": 7}
+
+
+def test_a_merge_takes_in_old_load_dates_and_reads_no_merged_one(spark, warehouse):
+    for day in (1, 2):
+        load(spark, warehouse, day, [WEATHER])
+    weather_daily_incremental_merge(spark, warehouse, warehouse)
+    before = files(Path(warehouse, "weather_daily_merged_partials", f"weather_date={at(2).date()}"))
+    late = [(*raw(at(day), observation(at(day), 25)), None) for day in (1, 3)]
+    table = RawTable(Warehouse(spark, warehouse), WEATHER)
+    table.append(frame(spark, late, f"{RAW_TEXT_SCHEMA}, response_id bigint"), "late")
+    merged = rows(weather_daily_incremental_merge(spark, warehouse, warehouse))
+    assert [row[2:4] for row in merged] == [(2, 20), (1, 15), (1, 25)]
+    assert files(Path(warehouse, "weather_daily_merged_partials", f"weather_date={at(2).date()}")) == before != set()
