@@ -145,7 +145,7 @@ def _link_tiles(matcher: Matcher, batches: Iterator[pa.RecordBatch]) -> Iterator
     for (group, low, high), tile in groupby(rows, lambda row: row[:3]):
         later, nodes, parts, payloads = list(zip(*tile))[3:]
         merged = _merge_parts(parts, 0 if low == high else later.count(False), matcher(payloads))
-        edges += [(group, node, parts[first]) for node, part, first in zip(nodes, parts, merged) if parts[first] != part]
+        edges += [(group, node, parts[at]) for node, part, at in zip(nodes, parts, merged) if parts[at] != part]
         if len(edges) > 10_000:
             yield _edge_batch(edges)
             edges = []

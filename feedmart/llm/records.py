@@ -123,7 +123,7 @@ def _write_shard(uri: str, encoder: Encoder, batches: Iterator[pa.RecordBatch])
 def _fetch(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, root = fs.FileSystem.from_uri(uri)
     for entries in (batch[run] for batch in batches for run in runs(batch["size"].to_numpy(), _BYTES_PER_READ)):
-        n_tokens, shards, offsets, sizes = (entries[name].to_numpy() for name in ("n_tokens", "shard", "offset", "size"))
+        n_tokens, shards, offsets, sizes = (entries[key].to_numpy() for key in ("n_tokens", "shard", "offset", "size"))
         ids = [b""] * len(entries)
         for shard, group in groupby(np.lexsort((offsets, shards)), shards.__getitem__):
             rows, path = list(group), _shard_path(root, shard)

@@ -144,7 +144,8 @@ def _first_in_context(windows: Words) -> np.ndarray:
 def _train(windows: Words, used: np.ndarray, in_toxic: np.ndarray) -> Dictionaries:
     """The toxic dictionary gets the windows whose stem belongs to toxic text, and the ordinary one the others."""
     vocabulary = windows.vocabulary
-    toxic, ordinary = (np.bincount(windows.codes[used & own], minlength=len(vocabulary)) for own in (in_toxic, ~in_toxic))
+    toxic = np.bincount(windows.codes[used & in_toxic], minlength=len(vocabulary))
+    ordinary = np.bincount(windows.codes[used & ~in_toxic], minlength=len(vocabulary))
     fair_share = (toxic.sum() + 1) / (toxic.sum() + ordinary.sum() + 2)
     evidence = toxic * np.log(_TOXIC_SHARE / fair_share) + ordinary * np.log((1 - _TOXIC_SHARE) / (1 - fair_share))
     has_toxic_stem = np.zeros(len(vocabulary), bool)

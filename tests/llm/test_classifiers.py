@@ -64,7 +64,8 @@ def test_only_a_pair_term_can_learn_an_exclusive_or():
 def test_measures_of_a_short_text():
     worked, empty = map(Features._make, measure(pa.array(["BUY BUY | now.\n\nmenu\nmenu", ""])))
     assert worked == pytest.approx(
-        Features(np.log(7), 6 / 25, 0, 1 / 25, 1 / 25, 0, 19 / 6, 2 / 6, 1 / 6, 2 / 6, 4 / 6, 2 / 6, 2 / 5, 0, np.log(3), 1 / 3, 1 / 3, 4 / 25)
+        (np.log(7), *np.array([6, 0, 1, 1, 0]) / 25, *np.array([19, 2, 1, 2, 4, 2]) / 6)
+        + (2 / 5, 0, np.log(3), 1 / 3, 1 / 3, 4 / 25)
     )
     assert not any(empty)
 
@@ -77,7 +78,9 @@ def test_the_sample_is_bounded_and_skips_unusable_labels(spark):
 
 
 @pytest.mark.parametrize("fit, score", CLASSIFIERS)
-@pytest.mark.parametrize("labels", [[], [(6, 1)], [(1, 0), (2, 1), (4, 0), (6, 1), (7, 0), (-8, 1), (None, 1), (5, None)]])
+@pytest.mark.parametrize(
+    "labels", [[], [(6, 1)], [(1, 0), (2, 1), (4, 0), (6, 1), (7, 0), (-8, 1), (None, 1), (5, None)]]
+)
 def test_odd_rows_get_scores_whatever_the_labels(spark, odd_docs, no_docs, fit, score, labels):
     model = fit(odd_docs if labels else no_docs, frame(spark, labels, LABELS))
     scored = rows(score(odd_docs, model), "doc_id", "score", "predicted", "rank")
@@ -87,7 +90,9 @@ def test_odd_rows_get_scores_whatever_the_labels(spark, odd_docs, no_docs, fit,
     assert rows(score(no_docs, model)) == []
 
 
-@pytest.mark.parametrize("job, name, folds, held", [(quality_scores, "quality", 3, 1), (toxicity_scores, "toxic", 5, 0)])
+@pytest.mark.parametrize(
+    "job, name, folds, held", [(quality_scores, "quality", 3, 1), (toxicity_scores, "toxic", 5, 0)]
+)
 def test_held_out_labels_are_predicted_and_never_read(spark, sample, tmp_path, job, name, folds, held):
     labels = pq.read_table(f"{sample}/labels.parquet").to_pandas().set_index("doc_id")[name]
     is_held_out = np.array([zlib.crc32(str(doc_id).encode()) % folds == held for doc_id in labels.index])

@@ -47,12 +47,13 @@ def test_a_fingerprint_does_not_depend_on_the_other_texts_of_its_batch():
 def test_agreement_falls_with_the_number_of_edits():
     texts = [prose(seed, 400) for seed in range(60)]
     versions = [[mistyped(text, edits, seed) for seed, text in enumerate(texts)] for edits in (0, 1, 8, 200)]
-    same, one, few, many, unrelated = ((EMBEDDING.embed(texts) == EMBEDDING.embed(v)).mean() for v in [*versions, texts[::-1]])
+    own = EMBEDDING.embed(texts)
+    same, one, few, many, unrelated = ((own == EMBEDDING.embed(others)).mean() for others in [*versions, texts[::-1]])
     assert same == 1 > one > 0.93 > few > 0.6 > many > unrelated and unrelated < 0.12
 
 
 def test_samples_cover_the_end_of_a_text_of_any_length(spark):
-    pairs = [(prose(1, 2 * words) + prose(2, words), prose(1, 2 * words) + prose(3, words)) for words in (30, 900, 9000)]
+    pairs = [tuple(prose(1, 2 * words) + prose(end, words) for end in (2, 3)) for words in (30, 900, 9000)]
     one, other = (EMBEDDING.fingerprint(F.col(name)) for name in ("one", "other"))
     likeness = rows(frame(spark, pairs, "one string, other string").select(EMBEDDING.likeness(one, other)))
     assert all(0.55 < share < 0.82 for (share,) in likeness)

@@ -43,7 +43,8 @@ def test_a_document_gets_the_whole_rate_and_a_draw_for_the_rest(spark):
     targets = frame(spark, [("hot", 2.25, 0), (None, 0.5, 0)], "source string, rate double, seed int")
     mixed = rows(mixing.mix(docs, targets), "source", "doc_id")
     copies = Counter((source, count) for (source, _), count in Counter(mixed).items())
-    assert copies == {("hot", 2): 3000 - copies["hot", 3], ("hot", 3): pytest.approx(750, abs=90), (None, 1): pytest.approx(1500, abs=90)}
+    assert copies.keys() == {("hot", 2), ("hot", 3), (None, 1)} and copies["hot", 2] + copies["hot", 3] == 3000
+    assert (copies["hot", 3], copies[None, 1]) == pytest.approx((750, 1500), abs=90)
     assert rows(mixing.mix(docs.repartition(7), targets), "source", "doc_id") == mixed
 
 

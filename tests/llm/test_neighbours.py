@@ -29,7 +29,8 @@ def recall(found: list[tuple], vectors: np.ndarray, queries: range, k: int) -> f
     assert found == sorted(found, key=lambda row: (row[0], -row[3], row[2]))
     scores = {query: np.cumsum(vectors * vectors[query], 1)[:, -1] for query in queries}
     assert all(score == scores[query][other] for query, _, other, score in found)
-    best = {query: [other for other in np.argsort(-own, kind="stable") if other != query][:k] for query, own in scores.items()}
+    ranked = {query: np.argsort(-own, kind="stable") for query, own in scores.items()}
+    best = {query: order[order != query][:k] for query, order in ranked.items()}
     return np.mean([other in best[query] for query, _, other, _ in found])
 
 
@@ -60,7 +61,8 @@ def test_many_cells_unequal_lengths_and_a_third_of_equal_vectors(spark):
     table = frame(spark, list(enumerate(vectors.tolist())), EMBEDDINGS)
     index = build_index(table, block_rows=100, sample_rows=400)
     assert index.rows.count() == 900 and max(rows(index.cells, "shards")) >= (3,)
-    assert recall(rows(nearest_neighbours(index, table.where("vec_id % 5 = 0"), 8)), vectors, range(0, 900, 5), 8) >= 0.95
+    found = rows(nearest_neighbours(index, table.where("vec_id % 5 = 0"), 8))
+    assert recall(found, vectors, range(0, 900, 5), 8) >= 0.95
 
 
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):

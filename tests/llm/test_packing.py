@@ -12,7 +12,7 @@ from feedmart.llm.configurations import fractional_solution, plan_configurations
 from feedmart.llm.jobs import packed_pieces
 from feedmart.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from feedmart.llm.tokens import Encoder
-from tests.llm.corpus import ODD_TEXTS, tokenizer_file, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, tokenizer_file
 from tests.llm.test_records import plain_ids
 from tests.tables import frame, rows
 
@@ -49,11 +49,13 @@ def test_the_program_finds_what_best_fit_alone_misses():
 
 def test_a_common_length_and_clashing_columns_do_not_matter(spark):
     lengths = [3] * 3000 + [7] * 500 + [10] * 40 + [1] * 900
-    pieces = with_clashing_columns(frame(spark, [(number, 0, n) for number, n in enumerate(lengths)], "a long, b int, c long"))
+    given = frame(spark, [(doc_id, 0, length) for doc_id, length in enumerate(lengths)], PIECES)
+    pieces = given.selectExpr("*", "'mine' AS draw", "'mine' AS rank", "'mine' AS place")
     pieces = pieces.drop("length").withColumnsRenamed({"a": "doc_id", "b": "piece", "c": "length"})
     packed = pack_pieces(pieces, 10)
     assert sequences_used(packed, 10) == sum(lengths) / 10
-    assert rows(packed) == rows(pack_pieces(pieces.repartition(5), 10)) and rows(packed, *pieces.columns) == rows(pieces)
+    assert rows(packed) == rows(pack_pieces(pieces.repartition(5).selectExpr("*", "'mine' AS offset"), 10))
+    assert rows(packed, *pieces.columns) == rows(pieces)
 
 
 @pytest.mark.parametrize("length", [0, 11, None])

@@ -78,7 +78,8 @@ def test_shards_hold_framed_records_in_id_order(written):
 
 def test_the_index_serves_shuffled_and_single_reads(spark, written):
     folder, texts = written
-    first, again, other = ([(row.doc_id, row.ids) for row in read_shuffled(spark, folder, s).collect()] for s in (1, 1, 2))
+    reads = (read_shuffled(spark, folder, seed).collect() for seed in (1, 1, 2))
+    first, again, other = ([(row.doc_id, row.ids) for row in read] for read in reads)
     assert first == again != other and sorted(first) == list(enumerate(plain_ids(texts))) != first
     assert rows(fetch_records(read_index(spark, folder).where("doc_id = 41"), folder), "ids") == [(dict(first)[41],)]
 

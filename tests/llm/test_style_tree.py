@@ -18,8 +18,8 @@ SINGLE_PAGES = {
     "<P>a<B>b</P><p>c\n d<br>e&#233;&copy;<p></p><ul><li>f<li>g</ul></div>": "ab\nc d eé©\nf\ng",
     """<script>"</p><p>no"</script><!-- <p>no --><p title="a > b">yes<style>p{}</style></p><!-- open""": "yes",
     "<header>no</header><nav>no</nav><main><p>yes</p><aside>no</aside><form>no</form></main><footer>no</footer>": "yes",
-    "<article><header><h1>Title</h1></header><p>Body <a href=x>link</a></p><footer>no</footer></article>": "Title\nBody link",
-    "<h1>Title</h1><article>yes</article><div id=readerComments><article>a longer comment</article></div>": "Title\nyes",
+    "<article><header><h1>Title</h1></header><p>A <a href=x>link</a></p><footer>no</footer></article>": "Title\nA link",
+    "<h1>Title</h1><article>yes</article><div id=readerComments><article>a long reply</article></div>": "Title\nyes",
     "<p>a<span class='ad'>no</span><button>no</button><p hidden>no<p class=cookie-notice>no<p>b": "a\nb",
     "<form><div class='with-sidebar'><h1>Title</h1><p>Body</p></div></form>": "Title\nBody",
     "<table><tr><td><a href=x>Home</a> <a href=y>News</a><td><p>First<p>Second</table>": "First\nSecond",
@@ -32,7 +32,8 @@ def unnamed_page(number: int) -> str:
     """A page whose markup says nothing about its parts, and whose template is longer than its article."""
     template = f"<div><p>{prose(1, 200)}</p></div>"
     inset = f"<div>Issue {number}: {prose(2, 20)}</div>"
-    return f"{template}<div><h2>{prose(number + 10, 4)}</h2><p>Same line.</p>{inset}<p>{prose(number + 50, 40)}</p></div>"
+    heading, body = prose(number + 10, 4), prose(number + 50, 40)
+    return f"{template}<div><h2>{heading}</h2><p>Same line.</p>{inset}<p>{body}</p></div>"
 
 
 def extracted(spark, pages: list[tuple]) -> list[str]:
@@ -62,6 +63,7 @@ def test_the_job_returns_exactly_the_article_elements(spark, sample):
     expected = []
     for page in pq.read_table(f"{sample}/pages.parquet").sort_by("page_id").to_pylist():
         blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1])
-        text = "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", " ", block)).split()) for block in blocks)))
+        plain = (html.unescape(re.sub("<.*?>", " ", block)) for block in blocks)
+        text = "\n".join(" ".join(block.split()) for block in plain if block.strip())
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert rows(page_articles(spark, sample)) == expected
