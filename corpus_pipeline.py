@@ -34,7 +34,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Replace every secret by a placeholder and correct n_chars there. All documents stay."""
     redacted = SecretLedger(configure(spark), scratch_path(spark, "ledger")).redact(docs)
     length = F.length("text").cast("bigint")
-    return redacted.withColumn("n_chars", F.when(F.col("text").contains(PLACEHOLDER), length).otherwise(F.col("n_chars")))
+    n_chars = F.when(F.col("text").contains(PLACEHOLDER), length).otherwise(F.col("n_chars"))
+    return redacted.withColumn("n_chars", n_chars)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
