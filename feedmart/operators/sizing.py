@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # About 64 MB as a hash table of narrow rows.
@@ -17,6 +19,15 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
+def lookup_table(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
+    """Aggregate by keys, for a join on those keys with rows among which one key may be hot.
+
+    Adaptive execution splits a hot key only if both sides of the join come straight out of a shuffle. Grouping by
+    one more expression keeps the join from reusing the aggregate's own partitions.
+    """
+    return rows.groupBy(*keys, F.hash(*keys).alias("_apart")).agg(*measures).drop("_apart")
+
+
 def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by keys over all shuffle tasks, for work that is much heavier than its bytes suggest.
 

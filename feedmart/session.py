@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -89,8 +88,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing uses yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A path that nothing uses yet, in a new part of the shared folder that goes when the application ends."""
+    return f"{folders.create_temporary(spark, shared_folder(spark))}/{purpose}"
 
 
 def materialize(rows: DataFrame, bulky: bool = False) -> DataFrame:
@@ -100,9 +99,10 @@ def materialize(rows: DataFrame, bulky: bool = False) -> DataFrame:
     longer to set up than a checkpoint and much less time per row. Loops must ask for it too: a checkpoint
     keeps the plan's size estimate, which every join of the result with itself would square.
     """
-    path = scratch_path(rows.sparkSession, "rows")
     if not bulky:
+        shared_folder(rows.sparkSession)
         return rows.checkpoint()
+    path = scratch_path(rows.sparkSession, "rows")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from urllib.parse import quote
 
 from pyspark.sql import SparkSession
@@ -31,6 +32,15 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def create_temporary(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a new name. It, and nothing else, is removed when the application ends."""
+    path = f"{parent}/scratch-{uuid.uuid4().hex}"
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with the scheme of its file system."""
     file_system, location = _resolve(spark, path)
