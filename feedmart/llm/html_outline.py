@@ -26,6 +26,7 @@ _FURNITURE_WORDS = set(
     notice pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe""".split()
 )
 _ARTICLE_WORDS = {"article", "entry", "post", "story"}
+_MAIN_WORDS = _ARTICLE_WORDS | {"content", "main"}
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*')?)*+"""
 _MARKUP = re.compile(
@@ -183,7 +184,8 @@ class _Reader:
             else:
                 is_furniture = tag in _FURNITURE
             is_furniture |= bool(words & _FURNITURE_WORDS)
-            self._branch = _Draft(parent, tag, look, is_furniture, tag in ("article", "main"))
+            is_article = tag in ("article", "main") or (tag in _CONTAINERS and bool(words) and words <= _MAIN_WORDS)
+            self._branch = _Draft(parent, tag, look, is_furniture, is_article)
             self._drafts.append(self._branch)
         parent.hold(look)
 

@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.llm import mixing
+from feedmart.llm.edit_embedding import EditEmbedding, edit_near_copies
 from feedmart.llm.frames import stored
 from feedmart.llm.minhash import MinHash, near_duplicates
 from feedmart.llm.neighbours import build_index, nearest_neighbours
-from feedmart.llm.packing import cut_pieces, pack_pieces
+from feedmart.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from feedmart.llm.quality import fit_quality_model, score_quality
 from feedmart.llm.records import read_records, write_records
 from feedmart.llm.secret_ledger import SecretLedger
@@ -34,6 +35,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def edit_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint the documents, and class them by links between those at most eight edits apart."""
+    return edit_near_copies(read_table(spark, data_dir, "documents"), EditEmbedding(), max_edits=8)
+
+
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the largest inner product."""
     embeddings = read_table(spark, data_dir, "embeddings")
@@ -71,6 +77,12 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return packing_layout(read_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of 2048 tokens, and give each sequence with its ids."""
+    docs, encoder = read_table(spark, data_dir, "documents"), _encoder(spark, tokenizer_dir, end_id=0)
+    return assemble_sequences(pack_pieces(cut_pieces(docs, encoder, SEQUENCE_TOKENS), SEQUENCE_TOKENS))
+
+
 def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of each piece of docs, with a checksum of its ids in place of the ids."""
     pieces = cut_pieces(docs, _encoder(docs.sparkSession, tokenizer_dir, end_id=0), SEQUENCE_TOKENS)
@@ -96,7 +108,7 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class the documents by links between those that share 85 % of their three-word shingles."""
+    """Class the documents by links between those that share 85 percent of their three-word shingles."""
     return near_duplicates(read_table(spark, data_dir, "documents"), MinHash(shingle_words=3, percent=85))
 
 

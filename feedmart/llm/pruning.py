@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -12,6 +13,8 @@ from feedmart.llm.html_outline import Block, Branch
 _PRESENTATION_WEIGHT = 0.1
 # Text that the whole site repeats still counts a little, so that a site of copies keeps its article.
 _LEAST_WORTH = 0.02
+# Text that stands beside the page's title is more likely to be the article than a longer comment is.
+_TITLE_BONUS = 4
 _MOST_LINK_SHARE = 0.6
 _ARTICLE_SHARE = 2 / 3
 
@@ -38,7 +41,13 @@ def article_blocks(
     unlinked = _own_sums(branches, blocks, [block.chars - block.link_chars for block in blocks])
     worth = [chars * (share + _LEAST_WORTH) for chars, share in zip(unlinked, content)]
     in_article = _inherited(branches, [branch.is_article for branch in branches])
-    core = max({block.branch for block in blocks}, key=lambda at: (in_article[at] and worth[at] > 0, worth[at], -at))
+    titles = _own_sums(branches, blocks, [block.chars * block.is_title for block in blocks])
+    prose = [value * (chars > title) for value, chars, title in zip(worth, unlinked, titles)]
+
+    def claim(at: int) -> tuple:
+        return in_article[at] and prose[at] > 0, prose[at] * (_TITLE_BONUS if titles[at] else 1), -at
+
+    core = max({block.branch for block in blocks}, key=claim)
 
     spine = [core]
     while spine[-1]:
@@ -52,7 +61,7 @@ def article_blocks(
     for at in spine[1:]:
         removed[at] = content[at] < least
 
-    region = _region(branches, spine, [0 if gone else value for gone, value in zip(removed, worth)])
+    region = _region(branches, spine, [0 if gone else value for gone, value in zip(removed, prose)], titles)
     in_region = _inherited(branches, [at == region for at in range(len(branches))])
     left = [number for number, block in enumerate(blocks) if not removed[block.branch]]
     kept = [number for number in left if in_region[blocks[number].branch]]
@@ -82,20 +91,22 @@ def _importance(
     return [round(value, 9) for value in content], [round(value, 9) for value in composite]
 
 
-def _region(branches: Sequence[Branch], spine: list[int], worth: list[float]) -> int:
-    """The nearest article element around the core. Without one, the nearest branch that holds most of the page's
-    worth and is neither one of several like sections nor set among its parent's own paragraphs."""
-    for at in spine:
-        if branches[at].is_article:
-            return at
-    totals, alike = _totals(branches, worth), {}
-    for branch, total in zip(branches, totals):
-        alike[branch.parent, branch.look] = alike.get((branch.parent, branch.look), 0) + (total > 0)
-    for at in spine[:-1]:
-        parent, look = branches[at].parent, branches[at].look
-        if totals[at] >= _ARTICLE_SHARE * totals[0] and alike[parent, look] < 2 and not worth[parent]:
-            return at
-    return 0
+def _region(branches: Sequence[Branch], spine: list[int], prose: list[float], titles: list[int]) -> int:
+    """The nearest branch around the core that is a whole, and not one of several like sections or an inset.
+
+    If the markup calls one of those an article, that is the one. Otherwise it must hold the title or most prose.
+    """
+    totals, titled = _totals(branches, prose), _totals(branches, titles)
+    alike = Counter((branch.parent, branch.look) for branch, total in zip(branches, totals) if total)
+
+    def stands_alone(at: int) -> bool:
+        return alike[branches[at].parent, branches[at].look] < 2 and not prose[branches[at].parent]
+
+    named = [at for at in spine if branches[at].is_article]
+    if named:
+        return next((at for at in named if stands_alone(at) or titled[at]), named[-1])
+    wholes = (at for at in spine[:-1] if stands_alone(at))
+    return next((at for at in wholes if titled[at] or totals[at] >= _ARTICLE_SHARE * totals[0]), 0)
 
 
 def _own_sums(branches: Sequence[Branch], blocks: Sequence[Block], values: Sequence[int]) -> list[int]:

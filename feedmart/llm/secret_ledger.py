@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from feedmart.llm.frames import MAX_FILTER_KEYS, look_up, narrowed_to, stored, whole_text
 from feedmart.llm.secret_rules import DEFAULT_RULES, Rule
+from feedmart.operators.sizing import lookup_table
 from feedmart.sources import folders
 
 PLACEHOLDER = "<secret>"
@@ -81,7 +82,7 @@ class SecretLedger:
         """The blobs in which a rule in force has found something."""
         each = self.entries().select("blob", F.explode("findings").alias("finding"))
         current = each.where(F.array_contains(self._in_force(), F.col("finding.rule")))
-        return current.groupBy("blob").agg(F.sort_array(F.collect_set("finding")).alias("findings"))
+        return lookup_table(current, ["blob"], F.sort_array(F.collect_set("finding")).alias("findings"))
 
     def _in_force(self) -> Column:
         return F.lit(list(self._rules)).cast("array<string>")

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from feedmart.llm.frames import stored, whole_text
 from feedmart.llm.html_outline import Block, Branch, read_outline
 from feedmart.llm.pruning import NodeEntropy, article_blocks
+from feedmart.operators.sizing import lookup_table
 
 _OUTLINE = """
     branches array<struct<parent: int, node: bigint, look: bigint, is_article: boolean>>,
@@ -84,7 +85,9 @@ def style_tree(outlines: DataFrame) -> DataFrame:
     values = each.groupBy("node", "value").agg(F.count("*").alias("times"), F.sum("chars").alias("chars"))
     times, chars = F.col("times"), F.col("chars")
     pages = F.sum(F.when(chars == 0, times))
-    nodes = values.groupBy("node").agg(
+    nodes = lookup_table(
+        values,
+        ["node"],
         pages.alias("pages"),
         (F.log(pages) - F.sum(F.when(chars == 0, times * F.log(times))) / pages).alias("styles"),
         F.coalesce(F.try_divide(F.sum(chars * F.log(times)), F.sum(chars)), F.lit(0.0)).alias("content"),

@@ -85,19 +85,7 @@ def fit_toxicity_model(
     true_log_odds = np.log((toxic + 0.5) / (ordinary + 1))
     if not ordinary or not toxic:
         return ToxicityModel(Dictionaries(b"", b""), 1, np.array([true_log_odds, 0, 0]))
-
-    windows = _windows(pa.concat_arrays(samples))
-    owners, is_fresh = windows.owners(), _first_in_context(windows)
-    in_toxic, folds = is_toxic[owners], owners % _FOLDS
-    savings = np.zeros(len(owners), np.int64)
-    for unseen in (folds == fold for fold in range(_FOLDS)):
-        dictionaries = _train(windows, is_fresh & ~unseen, in_toxic)
-        savings[unseen] = dictionaries.savings(windows.vocabulary)[windows.codes[unseen]]
-    fits = {least: _logistic_fit(_evidence(windows, savings >= least), is_toxic) for least in _SAVINGS_TRIED}
-    least_saving = min(fits, key=lambda least: fits[least][0])
-    # The classes were sampled at different rates.
-    coefficients = fits[least_saving][1] + [true_log_odds - prior_log_odds(is_toxic), 0, 0]
-    return ToxicityModel(_train(windows, is_fresh, in_toxic), least_saving, coefficients)
+    return _calibrated_model(pa.concat_arrays(samples), is_toxic, true_log_odds)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -123,6 +111,21 @@ def _collect_texts(sample: DataFrame, max_rows: int, max_bytes: int) -> pa.Array
     return chosen.toArrow()["text"].combine_chunks()
 
 
+def _calibrated_model(texts: pa.Array, is_toxic: np.ndarray, true_log_odds: float) -> ToxicityModel:
+    windows = _windows(texts)
+    owners, is_fresh = windows.owners(), _first_in_context(windows)
+    in_toxic, folds = is_toxic[owners], owners % _FOLDS
+    savings = np.zeros(len(owners), np.int64)
+    for unseen in (folds == fold for fold in range(_FOLDS)):
+        dictionaries = _train(windows, is_fresh & ~unseen, in_toxic)
+        savings[unseen] = dictionaries.savings(windows.vocabulary)[windows.codes[unseen]]
+    fits = {least: _logistic_fit(_evidence(windows, savings >= least), is_toxic) for least in _SAVINGS_TRIED}
+    least_saving = min(fits, key=lambda least: fits[least][0])
+    # The classes were sampled at different rates.
+    coefficients = fits[least_saving][1] + [true_log_odds - prior_log_odds(is_toxic), 0, 0]
+    return ToxicityModel(_train(windows, is_fresh, in_toxic), least_saving, coefficients)
+
+
 def _windows(texts: pa.Array) -> Words:
     """Each word in lower case, without the punctuation around it, between the marks."""
     words = split_words(texts)

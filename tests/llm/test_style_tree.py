@@ -23,6 +23,9 @@ SINGLE_PAGES = {
     "<p>a<span class='ad'>no</span><button>no</button><p hidden>no<p class=cookie-notice>no<p>b": "a\nb",
     "<form><div class='with-sidebar'><h1>Title</h1><p>Body</p></div></form>": "Title\nBody",
     "<table><tr><td><a href=x>Home</a> <a href=y>News</a><td><p>First<p>Second</table>": "First\nSecond",
+    "<div class=a><h1>Title</h1><p>Short body</div><div class=b><p>An unnamed, longer reply</div>": "Title\nShort body",
+    "<div class=x>A long teaser for elsewhere</div><h1>Title</h1><div class=post-content>Body</div>": "Title\nBody",
+    "<article><p>Lead<div class=content>First part</div><div class=content>Second</div>": "Lead\nFirst part\nSecond",
     "<div>" * 5000 + "deep" + "</span>" * 5000: "deep",
     "<p>long" * 30_000: "\n".join(["long"] * 30_000),
 }
