@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes (spark, docs, sf_dir), where sf_dir is the data folder, and works on all that the stage before
-it kept. All but the last return the columns they were given. Null and empty texts pass every filter and end as
-one token; an empty table stays empty.
+it kept. All but the last return the columns they were given, extra ones included, whatever their names. Every
+stage reads texts of any length whole, and gives an empty table for an empty one. lang is never read.
 """
 
 from __future__ import annotations
@@ -20,18 +20,27 @@ from feedmart.session import configure, scratch_path
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model learnt from the data folder's labelled documents finds toxic."""
+    """Drop what a model learnt from the data folder's labelled documents finds toxic.
+
+    Only the text counts, so equal texts share their fate, and null and empty ones stay like any without a hit.
+    """
     return drop_toxic(docs, jobs.toxicity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least doc_id of each class linked by 80 % of five-word shingles, and a repeated row once."""
+    """Keep the least doc_id of each class linked by 80 % of five-word shingles, and a repeated row once.
+
+    Null and blank texts link with nothing and all stay. So do rows without an id, once for each text.
+    """
     configure(spark)
     return keep_one_per_class(docs, near_duplicates(docs, MinHash(shingle_words=5, percent=80)))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder and correct n_chars there. All documents stay."""
+    """Replace every secret by a placeholder and correct n_chars there.
+
+    All rows stay, repeated ones too. Those without a secret are unchanged, with any nulls they have.
+    """
     redacted = SecretLedger(configure(spark), scratch_path(spark, "ledger")).redact(docs)
     length = F.length("text").cast("bigint")
     n_chars = F.when(F.col("text").contains(PLACEHOLDER), length).otherwise(F.col("n_chars"))
@@ -39,14 +48,20 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its share. Copies keep their doc_id."""
+    """Repeat or leave out documents until each source has its share. Copies keep their doc_id.
+
+    A null source is a source, and a null text has no words. Rows with the same id, or none, share their draw.
+    """
     configure(spark)
     sized = stored(mixing.with_size(docs).select("doc_id", "source", "size"))
     return mixing.mix(docs, jobs.mix_targets(sized))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row, copies included, in a sequence of 2048 tokens."""
+    """Place every piece of every row, copies included, in a sequence of 2048 tokens.
+
+    A null or empty text is one token, and a null id stays null. Columns other than doc_id and text are ignored.
+    """
     configure(spark)
     return jobs.packing_layout(docs)
 
