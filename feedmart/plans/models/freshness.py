@@ -24,12 +24,12 @@ def transform_log(warehouse: Warehouse) -> tuple[Table, int]:
     return log, max(map(int, log.partitions()), default=0)
 
 
-def current_marks(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:
+def current_marks(inputs: Inputs, warehouse_dir: str | None) -> DataFrame:
     """Each system's latest mark, by the scheduler's log or by the triggered runs logged in either folder."""
-    marks = success_marks(Inputs(spark, data_dir).transform_runs())
-    for folder in {data_dir, warehouse_dir or data_dir}:
+    marks = success_marks(inputs.transform_runs())
+    for folder in {inputs.data_dir, warehouse_dir or inputs.data_dir}:
         # Every run logs every system's mark, so the last run knows all that the earlier ones did.
-        log, last_run = transform_log(Warehouse(spark, folder))
+        log, last_run = transform_log(Warehouse(inputs.spark, folder))
         if last_run:
             known = marks.union(log.read([str(last_run)]).select("system_id", "next_mark"))
             marks = known.groupBy("system_id").agg(F.max("mark").alias("mark"))
@@ -65,5 +65,6 @@ def evaluate_gate(loads: DataFrame, marks: DataFrame) -> DataFrame:
 
 def freshness_gate(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Say for each system whether a mart rebuild is due, and how many loads of each feed are new."""
-    gate = evaluate_gate(Inputs(spark, data_dir).finished_loads(), current_marks(spark, data_dir, warehouse_dir))
+    inputs = Inputs(spark, data_dir)
+    gate = evaluate_gate(inputs.finished_loads(), current_marks(inputs, warehouse_dir))
     return gate.drop("has_loads", "last_loaded_at").withColumnRenamed("mark", "last_success_at")

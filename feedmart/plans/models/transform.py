@@ -48,7 +48,7 @@ def triggered_transform_run(
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
     log, last_run = transform_log(warehouse)
-    marks = current_marks(spark, data_dir, warehouse_dir)
+    marks = current_marks(inputs, warehouse_dir)
     gate = materialize(evaluate_gate(inputs.finished_loads(), marks).where("has_loads"))
     not_rebuilt = dict.fromkeys(["weather_rows", "station_rows"], F.lit(None).cast("bigint"))
     run = gate.where("NOT gate_open").withColumns({"outcome": F.lit("waiting"), **not_rebuilt})

@@ -92,7 +92,7 @@ def stream_freshness_gate(spark: SparkSession, data_dir: str, warehouse_dir: str
 
     def take_in(loads: DataFrame) -> None:
         known = loads.select(*pending.schema.names).union(pending.read())
-        marked = known.join(current_marks(spark, data_dir, warehouse_dir), "system_id", "left")
+        marked = known.join(current_marks(Inputs(spark, data_dir), warehouse_dir), "system_id", "left")
         fresh = marked.where(F.coalesce(F.col("loaded_at") > F.col("mark"), F.col("loaded_at").isNotNull()))
         readiness.replace(_readiness(pending.replace(fresh.distinct())))
 
