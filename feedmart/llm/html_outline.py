@@ -10,12 +10,13 @@ from typing import NamedTuple
 import xxhash
 
 # HTML's elements by their part in a page.
-_CONTAINERS = set("article center details div dl fieldset figure main ol section table td ul".split())
+_BOXES = set("article center details div fieldset main section table td".split())
+_LISTS_AND_FIGURES = set("dl figure ol ul".split())
 _PARAGRAPHS = set("address blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 hr li p pre summary th tr".split())
 _FURNITURE = set("aside dialog footer form header menu nav".split())
 _CONTROLS = set("audio button canvas label object select svg template video".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_BLOCKS = _CONTAINERS | _PARAGRAPHS | _FURNITURE
+_BLOCKS = _BOXES | _LISTS_AND_FIGURES | _PARAGRAPHS | _FURNITURE
 _ENDS_OPEN = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS_OPEN["tr"] = {"td", "th", "tr"}
 
@@ -39,6 +40,9 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
+# What its markup makes of a branch: a paragraph, list or figure; a box; the main content; or an article.
+PART, BOX, MAIN, ARTICLE = range(4)
+
 
 class Branch(NamedTuple):
     """An element that groups text. Parents come before their children, and the page itself is branch 0.
@@ -50,7 +54,7 @@ class Branch(NamedTuple):
     parent: int
     node: int
     look: int
-    is_article: bool
+    role: int
 
 
 class Block(NamedTuple):
@@ -93,10 +97,10 @@ def read_outline(host: str, page: str) -> Outline:
 class _Draft:
     """A branch while its page is being read."""
 
-    def __init__(self, parent: _Draft | None, tag: str, look: str, is_furniture: bool, is_article: bool):
+    def __init__(self, parent: _Draft | None, tag: str, look: str, is_furniture: bool, role: int):
         self.parent, self.tag, self.look = parent, tag, look
-        self.is_furniture, self.is_article = is_furniture, is_article
-        self.in_article = is_article or bool(parent and parent.in_article)
+        self.is_furniture, self.role = is_furniture, role
+        self.in_article = role >= MAIN or bool(parent and parent.in_article)
         self.node = _hash(f"{parent.node} {look} {parent.held.get(look, 0)}" if parent else look)
         self.held, self.style = {}, []
         self.chars, self.has_title, self.has_main = 0, False, tag == "main"
@@ -108,7 +112,7 @@ class _Draft:
 
 class _Reader:
     def __init__(self, host: str):
-        self._branch = _Draft(None, "", host, False, False)
+        self._branch = _Draft(None, "", host, False, BOX)
         self._drafts = [self._branch]
         # Each open element, with the branch and the muting to go back to when it ends.
         self._stack: list[tuple[str, _Draft, bool]] = []
@@ -168,7 +172,7 @@ class _Reader:
             is_wrapper = holds_page and draft.tag in ("article", "div", "form", "main", "section")
             if draft.parent in numbers and (is_wrapper or not draft.is_furniture):
                 numbers[draft] = len(branches)
-                branches.append(Branch(numbers[draft.parent], draft.node, _hash(draft.look), draft.is_article))
+                branches.append(Branch(numbers[draft.parent], draft.node, _hash(draft.look), draft.role))
                 styles.append(Sighting(draft.node, _hash("\n" + " ".join(draft.style)), 0))
         kept = [block for block in self._blocks if block[0] in numbers]
         blocks = [Block(numbers[draft], len(text), min(links, len(text)), title) for draft, text, links, title in kept]
@@ -184,8 +188,7 @@ class _Reader:
             else:
                 is_furniture = tag in _FURNITURE
             is_furniture |= bool(words & _FURNITURE_WORDS)
-            is_article = tag in ("article", "main") or (tag in _CONTAINERS and bool(words) and words <= _MAIN_WORDS)
-            self._branch = _Draft(parent, tag, look, is_furniture, is_article)
+            self._branch = _Draft(parent, tag, look, is_furniture, _role(tag, words))
             self._drafts.append(self._branch)
         parent.hold(look)
 
@@ -199,6 +202,14 @@ class _Reader:
             self._pieces, self._link_chars = [], 0
 
 
+def _role(tag: str, words: set[str]) -> int:
+    if tag == "article":
+        return ARTICLE
+    if tag in _PARAGRAPHS or tag in _LISTS_AND_FIGURES:
+        return PART
+    return MAIN if tag == "main" or (words and words <= _MAIN_WORDS) else BOX
+
+
 def _names(attributes: str) -> tuple[set[str], bool]:
     """The words in an element's class, id and role, without numbers, and whether the element is hidden."""
     words, is_hidden = set(), False

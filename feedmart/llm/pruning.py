@@ -7,7 +7,7 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from feedmart.llm.html_outline import Block, Branch
+from feedmart.llm.html_outline import MAIN, PART, Block, Branch
 
 # How much the variety of a branch's layout counts beside the variety of its text.
 _PRESENTATION_WEIGHT = 0.1
@@ -40,7 +40,7 @@ def article_blocks(
     content, composite = _importance(branches, blocks, tree)
     unlinked = _own_sums(branches, blocks, [block.chars - block.link_chars for block in blocks])
     worth = [chars * (share + _LEAST_WORTH) for chars, share in zip(unlinked, content)]
-    in_article = _inherited(branches, [branch.is_article for branch in branches])
+    in_article = _inherited(branches, [branch.role >= MAIN for branch in branches])
     titles = _own_sums(branches, blocks, [block.chars * block.is_title for block in blocks])
     prose = [value * (chars > title) for value, chars, title in zip(worth, unlinked, titles)]
 
@@ -98,12 +98,14 @@ def _region(branches: Sequence[Branch], spine: list[int], prose: list[float], ti
     """
     totals, titled = _totals(branches, prose), _totals(branches, titles)
     alike = Counter((branch.parent, branch.look) for branch, total in zip(branches, totals) if total)
+    holds_parts = {branch.parent for branch, total in zip(branches, totals) if total and branch.role == PART}
 
     def stands_alone(at: int) -> bool:
-        return alike[branches[at].parent, branches[at].look] < 2 and not prose[branches[at].parent]
+        parent = branches[at].parent
+        return alike[parent, branches[at].look] < 2 and not prose[parent] and parent not in holds_parts
 
-    named = [at for at in spine if branches[at].is_article]
-    if named:
+    if (role := max(branches[at].role for at in spine)) >= MAIN:
+        named = [at for at in spine if branches[at].role == role]
         return next((at for at in named if stands_alone(at) or titled[at]), named[-1])
     wholes = (at for at in spine[:-1] if stands_alone(at))
     return next((at for at in wholes if titled[at] or totals[at] >= _ARTICLE_SHARE * totals[0]), 0)

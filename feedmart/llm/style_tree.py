@@ -25,7 +25,7 @@ from feedmart.llm.pruning import NodeEntropy, article_blocks
 from feedmart.operators.sizing import lookup_table
 
 _OUTLINE = """
-    branches array<struct<parent: int, node: bigint, look: bigint, is_article: boolean>>,
+    branches array<struct<parent: int, node: bigint, look: bigint, role: int>>,
     blocks array<struct<branch: int, chars: int, link_chars: int, is_title: boolean>>,
     texts array<string>,
     sightings array<struct<node: bigint, value: bigint, chars: int>>"""

@@ -26,6 +26,8 @@ SINGLE_PAGES = {
     "<div class=a><h1>Title</h1><p>Short body</div><div class=b><p>An unnamed, longer reply</div>": "Title\nShort body",
     "<div class=x>A long teaser for elsewhere</div><h1>Title</h1><div class=post-content>Body</div>": "Title\nBody",
     "<article><p>Lead<div class=content>First part</div><div class=content>Second</div>": "Lead\nFirst part\nSecond",
+    "<article><div class=lead>Lead</div><div class=content>The body</div></article>": "Lead\nThe body",
+    "<div><p class=first>By far the longest part</p><ul><li>item</ul></div>": "By far the longest part\nitem",
     "<div>" * 5000 + "deep" + "</span>" * 5000: "deep",
     "<p>long" * 30_000: "\n".join(["long"] * 30_000),
 }
