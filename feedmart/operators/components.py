@@ -2,38 +2,71 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmart.operators.sizing import lookup_table
 from feedmart.session import materialize
 
+EDGES_PER_TASK = 200_000
 
-def with_components(nodes: DataFrame, edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+# The shortening travels with its tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def with_components(
+    nodes: DataFrame, edges: DataFrame, within: Sequence[str] = (), edges_per_task: int = EDGES_PER_TASK
+) -> DataFrame:
     """Add `component` to rows with a `node`: the least node that it is connected to, itself included."""
-    labelled = nodes.join(least_connected(edges, within), [*within, "node"], "left")
+    labelled = nodes.join(least_connected(edges, within, edges_per_task), [*within, "node"], "left")
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
-def least_connected(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def least_connected(edges: DataFrame, within: Sequence[str] = (), edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """For each `node` that is connected to a lesser one, the least of them as `component`.
 
-    Edges have the columns node and other. The columns `within` keep separate graphs apart.
+    Edges have the columns node and other, and should be materialized. The columns `within` keep separate graphs apart.
 
     Small-star and large-star steps alternate until every component is a star (Kiveris and others, 2014). They
     never add edges, and halve a chain in each round. A step is an aggregation and a join, so the edges of a hub
-    do not meet in one task. Each round is stored as a table, which cuts the plan and its size estimates.
+    do not meet in one task. Between rounds, each task turns the paths among its own share of the edges into
+    stars, which saves rounds. Each round is stored as a table, which cuts the plan and its size estimates.
     """
     ends = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
     links = edges.where(F.col("node") != F.col("other")).select(*within, *ends)
+    tasks = links.count() // edges_per_task + 1
     while True:
-        links = materialize(links.distinct(), bulky=True)
+        links = materialize(links.distinct().repartition(tasks).mapInArrow(_shortened, links.schema), bulky=True)
         if _are_stars(links, within):
             return links.withColumnRenamed("other", "component")
         links = _large_star(_small_star(links, within), within)
 
 
+def _shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Edges that connect the same nodes, each leading straight to the least of its component."""
+    parents, schema = {}, None
+
+    def root(node: tuple) -> tuple:
+        while (parent := parents.get(node, node)) != node:
+            parents[node] = parents.get(parent, parent)
+            node = parents[node]
+        return node
+
+    for batch in batches:
+        schema = batch.schema
+        for *graph, node, other in zip(*(column.to_pylist() for column in batch.columns)):
+            low, high = sorted((root((*graph, node)), root((*graph, other))))
+            if low != high:
+                parents[high] = low
+    if parents:
+        yield pa.record_batch(list(zip(*((*node, root(node)[-1]) for node in parents))), schema)
+
+
 def _small_star(links: DataFrame, within: Sequence[str]) -> DataFrame:
     """Link each node and all its lesser neighbours to the least of them."""
     moved = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
@@ -49,7 +82,7 @@ def _large_star(links: DataFrame, within: Sequence[str]) -> DataFrame:
 
 
 def _least_neighbours(links: DataFrame, within: Sequence[str]) -> DataFrame:
-    return links.groupBy(*within, "node").agg(F.min("other").alias("least"))
+    return lookup_table(links, [*within, "node"], F.min("other").alias("least"))
 
 
 def _are_stars(links: DataFrame, within: Sequence[str]) -> bool:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from feedmart.functions.geo import EARTH_RADIUS_M
-from feedmart.operators.components import with_components
+from feedmart.operators.components import EDGES_PER_TASK, with_components
 from feedmart.operators.hops import hops_from_sources
 from feedmart.operators.proximity import PLACES_PER_SHARD, pairs_among_nearest, pairs_within, totals_within
 from feedmart.operators.transport import plan_shipments
@@ -73,9 +73,10 @@ def test_dense_places_get_their_nearest_and_their_totals_from_few_pairs(spark):
     assert rows(totals, "id", "other_amount") == list(enumerate((distances <= 400).sum(1)))
 
 
-def test_connected_components(spark):
+@pytest.mark.parametrize("edges_per_task", [EDGES_PER_TASK, 3])
+def test_connected_components(spark, edges_per_task):
     nodes, edges = frame(spark, NODES, "system_id bigint, node string"), frame(spark, LINKS * 2, EDGES)
-    labelled = rows(with_components(nodes, edges, ["system_id"]))
+    labelled = rows(with_components(nodes, edges, ["system_id"], edges_per_task))
     together = {(a[:2], b[:2]) for a in labelled for b in labelled if (a[0], a[2]) == (b[0], b[2])}
     assert len(labelled) == len(NODES) and together == set(all_hops(NODES, LINKS))
 
