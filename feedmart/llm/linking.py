@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from feedmart.llm.frames import stored, uniform, whole_text
 from feedmart.operators.components import least_connected
-from feedmart.operators.sizing import broadcast_if_small, spread_out
+from feedmart.operators.sizing import broadcast_if_small, lookup_table, spread_out
 
 # Given the payloads of a block, a test of one of them against an array of others, by their places in the block.
 Matcher = Callable[[Sequence[bytes]], Callable[[int, np.ndarray], np.ndarray]]
@@ -83,7 +83,8 @@ def keep_one_per_class(docs: DataFrame, classes: DataFrame) -> DataFrame:
 def _band_buckets(nodes: DataFrame) -> DataFrame:
     """The members of buckets of two or more. Buckets of different bands with the same members are one group."""
     banded = nodes.select("node", F.explode("bands").alias("band"))
-    buckets = banded.groupBy("band").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("node")).alias("group"))
+    group = F.bit_xor(F.xxhash64("node")).alias("group")
+    buckets = lookup_table(banded, ["band"], F.count("*").alias("members"), group)
     members = banded.join(buckets.where(F.col("members") > 1).hint("shuffle_hash"), "band")
     return members.select("group", "node", F.lit(1).alias("weight")).distinct()
 
@@ -99,7 +100,7 @@ def _components(members: DataFrame, payloads: DataFrame, matcher: Matcher, block
         rows = loaded.select(*_TILE, "later", "node", "part", "payload")
         return stored(rows.mapInArrow(partial(_link_tiles, matcher), "group bigint, node bigint, other bigint"))
 
-    groups = members.groupBy("group").agg(F.count("*").alias("members"), blocks(F.sum("weight")).alias("blocks"))
+    groups = lookup_table(members, ["group"], F.count("*").alias("members"), blocks(F.sum("weight")).alias("blocks"))
     sized = members.join(groups, "group")
     edges = compare(_within_blocks(sized))
 
@@ -108,7 +109,9 @@ def _components(members: DataFrame, payloads: DataFrame, matcher: Matcher, block
         crowded = sized.where(F.col("blocks") > 1).join(roots, ["group", "node"], "left")
         crowded = stored(crowded.select("group", "node", "weight", F.coalesce("root", "node").alias("part")))
         parts = crowded.groupBy("group", "part").agg(F.sum("weight").alias("weight"))
-        layout = parts.groupBy("group").agg(
+        layout = lookup_table(
+            parts,
+            ["group"],
             F.max(F.struct("weight", "part"))["part"].alias("core"),
             blocks(F.max("weight")).alias("core_blocks"),
             blocks(F.sum("weight") - F.max("weight")).alias("rest_blocks"),
