@@ -89,16 +89,21 @@ def stream_freshness_gate(spark: SparkSession, data_dir: str, warehouse_dir: str
     warehouse = Warehouse(spark, warehouse_dir)
     pending = warehouse.atomic_table("live_fresh_loads", "system_id bigint, feed string, loaded_at timestamp_ntz")
     readiness = warehouse.atomic_table("live_freshness", _readiness(pending.read()).schema.toDDL())
+    is_used = F.coalesce(F.col("loaded_at") <= F.col("mark"), F.lit(False))
+
+    def with_mark(loads: DataFrame) -> DataFrame:
+        return loads.join(current_marks(Inputs(spark, data_dir), warehouse_dir), "system_id", "left")
 
     def take_in(loads: DataFrame) -> None:
-        known = loads.select(*pending.schema.names).union(pending.read())
-        marked = known.join(current_marks(Inputs(spark, data_dir), warehouse_dir), "system_id", "left")
-        fresh = marked.where(F.coalesce(F.col("loaded_at") > F.col("mark"), F.col("loaded_at").isNotNull()))
-        readiness.replace(_readiness(pending.replace(fresh.distinct())))
+        known = with_mark(loads.select(*pending.schema.names).union(pending.read()))
+        fresh = materialize(known.where(~is_used).distinct(), bulky=True)
+        # In this order, a run that breaks off in between still finds the used loads and repeats both steps.
+        readiness.replace(_readiness(fresh))
+        pending.replace(fresh)
 
-    version, loads = readiness.version(), Inputs(spark, data_dir, streaming=True).finished_loads()
+    loads = Inputs(spark, data_dir, streaming=True).finished_loads().dropna(subset="loaded_at")
     run_available(loads, warehouse, "fresh_loads", lambda batch, _: take_in(batch))
-    if readiness.version() == version:
+    if not with_mark(pending.read()).where(is_used).isEmpty():
         take_in(no_rows(spark, pending.schema))
     return readiness.expose()
 
