@@ -51,7 +51,6 @@ def test_a_common_length_and_clashing_columns_do_not_matter(spark):
     lengths = [3] * 3000 + [7] * 500 + [10] * 40 + [1] * 900
     given = frame(spark, [(doc_id, 0, length) for doc_id, length in enumerate(lengths)], PIECES)
     pieces = given.selectExpr("*", "'mine' AS draw", "'mine' AS rank", "'mine' AS place")
-    pieces = pieces.drop("length").withColumnsRenamed({"a": "doc_id", "b": "piece", "c": "length"})
     packed = pack_pieces(pieces, 10)
     assert sequences_used(packed, 10) == sum(lengths) / 10
     assert rows(packed) == rows(pack_pieces(pieces.repartition(5).selectExpr("*", "'mine' AS offset"), 10))
