@@ -65,13 +65,20 @@ def plain_value(variant: str, kind: Kind) -> str:
 def typed_value(plain: str, kind: Kind) -> str:
     """What a plain value means, or null if it is too large. Only 1 sets a flag; a time is UTC without a zone."""
     if kind is Kind.FLOAT:
-        return f"if(abs({plain}) < double('infinity'), {plain}, NULL)"
+        return f"if({is_in_range(plain, kind)}, {plain}, NULL)"
     if kind is Kind.TIME:
         time = f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + CAST({plain} AS INTERVAL SECOND)"
-        return f"if({plain} >= {FIRST_SECOND} AND {plain} <= {LAST_SECOND}, {time}, NULL)"
+        return f"if({is_in_range(plain, kind)}, {time}, NULL)"
     return f"{plain} = 1" if kind is Kind.FLAG else plain
 
 
+def is_in_range(plain: str, kind: Kind) -> str:
+    """Whether a plain float is finite, or a plain time lies in the years 1 to 9999."""
+    if kind is Kind.FLOAT:
+        return f"abs({plain}) < double('infinity')"
+    return f"{plain} >= {FIRST_SECOND} AND {plain} <= {LAST_SECOND}"
+
+
 def or_fail(converted: str, original: str, name: str, kind: Kind) -> str:
     """The result of a conversion, but an error where that has turned a value into null."""
     text = f"CAST({original} AS STRING)"

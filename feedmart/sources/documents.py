@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from feedmart.feeds import Feed, Field
-from feedmart.functions.json_values import Kind, or_fail, parse_document, plain_value, typed_value
+from feedmart.functions.json_values import Kind, is_in_range, or_fail, parse_document, plain_value, typed_value
 
 ENTRIES_PATH = "data.stations"
 # The step of a path that leads into an array.
@@ -152,7 +152,7 @@ def _in_range(node: str, tree: Tree) -> str:
     if isinstance(tree, Field):
         if tree.kind not in (Kind.FLOAT, Kind.TIME):
             return "true"
-        return f"({node} IS NULL OR {or_fail(typed_value(node, tree.kind), node, tree.name, tree.kind)} IS NOT NULL)"
+        return f"({node} IS NULL OR {is_in_range(node, tree.kind)} OR {or_fail('NULL', node, tree.name, tree.kind)})"
     if _ELEMENT in tree:
         return f"({node} IS NULL OR forall({node}, element -> {_in_range('element', tree[_ELEMENT])}))"
     return " AND ".join(_in_range(f"{node}.`{step}`", branch) for step, branch in tree.items())
