@@ -3,13 +3,15 @@
 A *configuration* is a set of lengths that fit one sequence together. The program asks how often to use each so
 that every length's demand is covered by the fewest sequences. There are far too many to list, so multiplicative
 weights keep a price per length, a knapsack finds the configurations that are worth most at those prices, and
-using one makes its lengths cheaper. The work depends on the capacity, not on the number of pieces.
+using one makes its lengths cheaper. Lengths that one pass leaves to half-empty sequences start the next one
+dearer. The work depends on the capacity, not on the number of pieces.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -20,6 +22,8 @@ _PRECISIONS = (0.25, 0.02), (0.02, 0.5), (0.01, 6.0)
 _CLOSE_ENOUGH = 1.001
 # How far below the best a configuration's worth may lie.
 _SLACK = 0.05
+# Prices learnt from earlier passes are close to the true ones, so small differences in worth count.
+_REPRICED_PASSES, _REPRICED_SLACK = 16, 0.001
 # Long pieces are the hard ones to place, so they start out slightly dearer per token.
 _START_EXPONENT = 1.02
 
@@ -31,21 +35,23 @@ def plan_configurations(demand: np.ndarray) -> Counter[Configuration]:
     While that needs noticeably more sequences than the tokens fill, the program is solved again more precisely.
     """
     filled, plans = demand @ np.arange(len(demand)) / (len(demand) - 1), []
-    for step, decay in _PRECISIONS:
-        plans.append(_best_fit(*_rounded(fractional_solution(demand, step, decay), demand)))
+    for amounts in _solutions(demand):
+        plans.append(_best_fit(*_rounded(amounts, demand)))
         if plans[-1].total() < _CLOSE_ENOUGH * filled + 2:
             break
     return min(plans, key=Counter.total)
 
 
-def fractional_solution(demand: np.ndarray, step: float, decay: float) -> dict[Configuration, float]:
-    """Amounts of configurations that cover the demand, by multiplicative weights.
+def fractional_solution(
+    demand: np.ndarray, step: float, decay: float, start: np.ndarray | None = None, slack: float = _SLACK
+) -> dict[Configuration, float]:
+    """Amounts of configurations that cover the demand, by multiplicative weights from the prices `start`.
 
     One use covers at most the share `step` of a length's demand, and its log price falls by `decay` over all of it.
     """
     capacity, wanted = len(demand) - 1, demand.tolist()
     uncovered = list(wanted)
-    prices = [length**_START_EXPONENT * (count > 0) for length, count in enumerate(wanted)]
+    prices = (_first_prices(demand) if start is None else start).tolist()
     amounts = defaultdict(float)
     while any(prices):
         worth, fillings = _knapsack(np.array(prices))
@@ -53,7 +59,7 @@ def fractional_solution(demand: np.ndarray, step: float, decay: float) -> dict[C
         for length in range(capacity, 0, -1):
             lengths = (length, *fillings[capacity - length])
             current = [prices[member] for member in lengths] if prices[length] else [0]
-            if not all(current) or sum(current) < (1 - _SLACK) * worth:
+            if not all(current) or sum(current) < (1 - slack) * worth:
                 continue
             counts = Counter(lengths)
             amount = min(min(max(step * wanted[n], 1), uncovered[n]) / count for n, count in counts.items())
@@ -66,6 +72,30 @@ def fractional_solution(demand: np.ndarray, step: float, decay: float) -> dict[C
     return amounts
 
 
+def _solutions(demand: np.ndarray) -> Iterator[dict[Configuration, float]]:
+    """Fractional solutions at a rising cost: first in ever finer steps, then from ever better prices."""
+    for step, decay in _PRECISIONS:
+        yield fractional_solution(demand, step, decay)
+    prices = _first_prices(demand)
+    for _ in range(_REPRICED_PASSES):
+        amounts = fractional_solution(demand, step=1, decay=0, start=prices, slack=_REPRICED_SLACK)
+        yield amounts
+        prices = _repriced(prices, amounts, demand)
+
+
+def _first_prices(demand: np.ndarray) -> np.ndarray:
+    return np.arange(len(demand)) ** _START_EXPONENT * (demand > 0)
+
+
+def _repriced(prices: np.ndarray, amounts: dict[Configuration, float], demand: np.ndarray) -> np.ndarray:
+    """What a piece of each length has cost on average, if every sequence is charged to its pieces by price."""
+    factors = np.zeros(len(demand))
+    for configuration, amount in amounts.items():
+        lengths = list(configuration)
+        np.add.at(factors, lengths, amount / prices[lengths].sum())
+    return prices * factors / np.maximum(demand, 1)
+
+
 def _knapsack(prices: np.ndarray) -> tuple[float, list[Configuration]]:
     """The greatest worth that fits the capacity, and for every smaller room the lengths that are worth most."""
     best, fillings = np.zeros(len(prices)), [()]

@@ -1,5 +1,6 @@
 """Every piece gets one place, sequences have no gaps, and they are about as few as can be."""
 
+import bisect
 import math
 import zlib
 from collections import Counter
@@ -47,6 +48,24 @@ def test_the_program_finds_what_best_fit_alone_misses():
     assert plan_configurations(demand) == {(51, 26, 23): 600, (27, 27, 23, 23): 300}
 
 
+def longest_first(demand: np.ndarray) -> int:
+    """How many sequences it takes to put each piece, longest first, into the fullest one with room."""
+    capacity, rooms = len(demand) - 1, []
+    for length in np.repeat(np.arange(len(demand)), demand)[::-1].tolist():
+        at = bisect.bisect_left(rooms, length)
+        bisect.insort(rooms, (rooms.pop(at) if at < len(rooms) else capacity) - length)
+    return len(rooms)
+
+
+@pytest.mark.parametrize("seed", range(12))
+def test_without_short_pieces_to_fill_gaps_the_plan_is_no_worse_than_longest_first(seed):
+    dice, demand = np.random.default_rng(seed), np.zeros(257, np.int64)
+    demand[dice.integers(30, 175, 8)] = dice.integers(100, 5_000, 8)
+    plan = plan_configurations(demand)
+    held = np.bincount([length for configuration in plan.elements() for length in configuration], minlength=257)
+    assert (held == demand).all() and max(map(sum, plan)) <= 256 and plan.total() <= longest_first(demand)
+
+
 def test_a_common_length_and_clashing_columns_do_not_matter(spark):
     lengths = [3] * 3000 + [7] * 500 + [10] * 40 + [1] * 900
     given = frame(spark, [(doc_id, 0, length) for doc_id, length in enumerate(lengths)], PIECES)
