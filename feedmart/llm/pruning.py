@@ -7,7 +7,7 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from feedmart.llm.html_outline import MAIN, PART, Block, Branch
+from feedmart.llm.html_outline import BOX, MAIN, PART, Block, Branch
 
 # How much the variety of a branch's layout counts beside the variety of its text.
 _PRESENTATION_WEIGHT = 0.1
@@ -17,6 +17,8 @@ _LEAST_WORTH = 0.02
 _TITLE_BONUS = 4
 _MOST_LINK_SHARE = 0.6
 _ARTICLE_SHARE = 2 / 3
+# On fewer pages, a layout can be the same throughout by chance.
+_PAGES_FOR_A_TEMPLATE = 5
 
 
 class NodeEntropy(NamedTuple):
@@ -33,11 +35,13 @@ def article_blocks(
     """The numbers of the blocks that make up the article.
 
     The *core* is the branch with the most text of its own, weighted by importance. Branches whose importance is
-    below `threshold` times the core's go. Of the rest, the article is the smallest region around the core.
+    below `threshold` times the core's go, and so do the template's fixed slots around the titled text. Of the
+    rest, the article is the smallest region around the core.
     """
     if not blocks:
         return []
-    content, composite = _importance(branches, blocks, tree)
+    nodes = [tree.get(branch.node, NodeEntropy()) for branch in branches]
+    content, composite = _importance(branches, blocks, nodes)
     unlinked = _own_sums(branches, blocks, [block.chars - block.link_chars for block in blocks])
     worth = [chars * (share + _LEAST_WORTH) for chars, share in zip(unlinked, content)]
     in_article = _inherited(branches, [branch.role >= MAIN for branch in branches])
@@ -56,6 +60,8 @@ def article_blocks(
     chars = _totals(branches, _own_sums(branches, blocks, [block.chars for block in blocks]))
     is_menu = [text < (1 - _MOST_LINK_SHARE) * whole for text, whole in zip(_totals(branches, unlinked), chars)]
     is_noise = [value < least or (menu and not inside) for value, menu, inside in zip(composite, is_menu, in_article)]
+    for slot in _fixed_slots(branches, nodes, spine, titles, threshold):
+        is_noise[slot] |= not in_article[slot]
     removed = _inherited(branches, [noise and at not in on_spine for at, noise in enumerate(is_noise)])
     # A branch that leads to the core cannot go, but the loose text on it can.
     for at in spine[1:]:
@@ -71,14 +77,13 @@ def article_blocks(
 
 
 def _importance(
-    branches: Sequence[Branch], blocks: Sequence[Block], tree: Mapping[int, NodeEntropy]
+    branches: Sequence[Branch], blocks: Sequence[Block], nodes: Sequence[NodeEntropy]
 ) -> tuple[list[float], list[float]]:
     """From 0 to 1, for each branch: the importance of its own text, and that of the branch as a whole.
 
     Text matters the less, the more evenly it is spread over the site's pages. Layout matters the more, the more
     it differs between them.
     """
-    nodes = [tree.get(branch.node, NodeEntropy()) for branch in branches]
     most = math.log(max(nodes[0].pages, 2))
     content = [max(1 - node.content / most, 0) for node in nodes]
     chars = _own_sums(branches, blocks, [block.chars for block in blocks])
@@ -91,6 +96,26 @@ def _importance(
     return [round(value, 9) for value in content], [round(value, 9) for value in composite]
 
 
+def _fixed_slots(
+    branches: Sequence[Branch], nodes: Sequence[NodeEntropy], spine: list[int], titles: list[int], threshold: float
+) -> list[int]:
+    """The boxes that a site lays out alike on every page, beside a titled text whose layout varies.
+
+    The words of a rotating advert or a tag line differ like an article's. Only their presentation gives them away.
+    """
+    titled = _totals(branches, titles)
+    whole = next((at for at in spine if titled[at]), 0)
+    parent, least = branches[whole].parent, threshold * nodes[whole].styles
+    if not whole or nodes[whole].pages < _PAGES_FOR_A_TEMPLATE:
+        return []
+
+    def is_fixed(at: int) -> bool:
+        return round(nodes[at].styles - least, 9) < 0
+
+    beside = (at for at, branch in enumerate(branches) if branch.parent == parent and branch.role == BOX)
+    return list(filter(is_fixed, beside)) if is_fixed(parent) else []
+
+
 def _region(branches: Sequence[Branch], spine: list[int], prose: list[float], titles: list[int]) -> int:
     """The nearest branch around the core that is a whole, and not one of several like sections or an inset.
 

@@ -2,8 +2,9 @@
 
 The outlines of all pages of a host are merged into one tree, whose nodes are the paths that the pages share. A
 node whose text and layout are much the same on every page belongs to the site's template, whatever it is called,
-and is cut from each page. Reader comments and rotating adverts differ from page to page like articles do, so
-what the markup names as furniture goes first; that is also all there is to go by on a host with one page.
+and is cut from each page. So is a slot whose words rotate while its layout never changes. Reader comments differ
+from page to page in both, like articles do, so what the markup names as furniture goes first; that is also all
+there is to go by on a host with one page.
 
 A node is a hash of its path, which makes merging an aggregation. No task ever holds a host's tree or its pages.
 """

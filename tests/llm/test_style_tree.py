@@ -2,8 +2,14 @@
 
 import html
 import re
+from collections import defaultdict
+from collections.abc import Callable
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from feedmart.llm.jobs import page_articles
 from feedmart.llm.style_tree import extract_articles
@@ -57,6 +63,44 @@ def test_what_a_site_repeats_is_cut_only_from_that_site(spark):
     assert prose(1, 200) in elsewhere and "Issue 0" in elsewhere
 
 
+def site_of(page: Callable[[str, str, str], str]) -> tuple[list[tuple], list[list[str]]]:
+    """Pages made from a title, a line and one to four paragraphs that all differ, and those texts of each."""
+    texts = [[prose(10 * n + part, 12) for part in range(3 + n % 4)] for n in range(12)]
+    pages = (page(title, line, "".join(f"<p>{text}</p>" for text in body)) for title, line, *body in texts)
+    return [(f"https://site.example/{n}", source) for n, source in enumerate(pages)], texts
+
+
+def test_an_unnamed_slot_with_rotating_words_is_told_by_its_layout(spark):
+    pages, texts = site_of(lambda title, line, body: f"<div>{line}</div><div><h1>{title}</h1>{body}</div>")
+    assert extracted(spark, pages) == ["\n".join([title, *body]) for title, _, *body in texts]
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div><h1>{}</h1><div>{}</div><div>{}</div></div>",
+        "<div><h1>{}</h1><div>{}</div>{}</div>",
+        "<div><h1>{}</h1><p>{}</p></div><div>{}</div>",
+    ],
+)
+def test_a_lead_in_a_fixed_place_stays_with_its_article(spark, layout):
+    pages, texts = site_of(layout.format)
+    assert extracted(spark, pages) == ["\n".join(own) for own in texts]
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_the_tree_alone_finds_the_articles_of_sites_with_five_pages_and_cuts_none_short(spark, sample, size):
+    data_dir = Path(sample).with_name(size)
+    plain_boxes = F.regexp_replace("html", r"<(/?)(?:article|aside|div|footer|header|main|nav)\b[^>]*>", "<$1div>")
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet").withColumn("html", plain_boxes)
+    found, by_site = dict(rows(extract_articles(pages), "page_id", "text")), defaultdict(list)
+    for page_id, url, text, _ in rows(page_articles(spark, str(data_dir))):
+        assert text in found[page_id]
+        by_site[urlsplit(url).hostname].append(text == found[page_id])
+    is_exact = [exact for site in by_site.values() if len(site) >= 5 for exact in site]
+    assert sum(is_exact) >= 0.99 * len(is_exact) > 100
+
+
 def test_repeated_rows_keep_their_article_and_their_columns(spark):
     page = None, "http://copies.example/", "<nav>no</nav><article><p>one</p><ul><li>two</li></ul></article>"
     articles = extract_articles(with_clashing_columns(frame(spark, [page] * 40, PAGES)).selectExpr("*", "1 AS text"))
