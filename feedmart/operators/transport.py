@@ -4,6 +4,9 @@ All work is done on the table of sender and receiver pairs in reach, by windows
 (Sinkhorn, 1967) find a price for every site. Senders then offer their units where the gain exceeds the prices
 most, and receivers accept in the same order. Any prices also give an upper bound on the best possible score, so
 a plan is only returned once it has been shown to come close enough.
+
+The senders at one position are planned as one, and so are the receivers. A placeholder position that many sites
+share thus makes one pair, and its shipments are shared out among the sites afterwards.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ _PRECISIONS = (8, 0.02), (24, 0.005), (96, 0.002)
 _FIRST_SOFTNESS = 0.4
 _STEPS_PER_TABLE = 4
 _PAIR = ["system_id", "from_id", "to_id"]
+_POOL = ["system_id", "place", "sends"]
 
 
 def plan_shipments(sites: DataFrame, reach_m: float, least_share: float = 0.85) -> DataFrame:
@@ -29,7 +33,14 @@ def plan_shipments(sites: DataFrame, reach_m: float, least_share: float = 0.85)
     metres it travels. Returns system_id, from_id, to_id and units, for a total of at least least_share of the
     best possible score; if no such plan is found, it raises RuntimeError.
     """
-    pairs = _pairs_in_reach(sites, reach_m)
+    signed = sites.where(F.col("balance") != 0).withColumn("sends", F.col("balance") > 0)
+    pools = materialize(signed.groupBy(*_POOL).agg(F.min("site_id").alias("pool"), F.sum("balance").alias("balance")))
+    members = signed.join(pools.drop("balance"), _POOL)
+    plan = _checked_plan(_pairs_in_reach(pools, reach_m), least_share)
+    return _shared_out(_shared_out(plan, members, "from_id", "to_id"), members, "to_id", "from_id")
+
+
+def _checked_plan(pairs: DataFrame, least_share: float) -> DataFrame:
     for steps, softness in _PRECISIONS:
         priced = _with_prices(pairs, np.geomspace(_FIRST_SOFTNESS, softness, steps).tolist())
         shipments = _shipments(priced, softness)
@@ -38,12 +49,35 @@ def plan_shipments(sites: DataFrame, reach_m: float, least_share: float = 0.85)
     raise RuntimeError(f"No shipment plan could be shown to reach {least_share:.0%} of the best score.")
 
 
-def _pairs_in_reach(sites: DataFrame, reach_m: float) -> DataFrame:
+def _shared_out(plan: DataFrame, members: DataFrame, end: str, other_end: str) -> DataFrame:
+    """Replace the pools at one end by their sites.
+
+    A pool's sites and its shipments are each laid end to end, and every overlap of two becomes a shipment.
+    """
+    pool = Window.partitionBy("system_id", "pool").rowsBetween(Window.unboundedPreceding, 0)
+
+    def laid_out(rows: DataFrame, name: str, units: Column) -> DataFrame:
+        return rows.select("system_id", "pool", name, F.sum(units).over(pool.orderBy(name)).alias("until"))
+
+    sites = laid_out(members, "site_id", F.abs("balance"))
+    shipments = laid_out(plan.withColumnRenamed(end, "pool"), other_end, F.col("units"))
+    backwards = F.desc("until")
+    since = F.lead("until", default=0).over(Window.partitionBy("system_id", "pool").orderBy(backwards))
+    overlaps = sites.unionByName(shipments, allowMissingColumns=True).select(
+        "system_id",
+        F.last("site_id", ignorenulls=True).over(pool.orderBy(backwards)).alias(end),
+        F.last(other_end, ignorenulls=True).over(pool.orderBy(backwards)).alias(other_end),
+        (F.col("until") - since).alias("units"),
+    )
+    return overlaps.where(F.col(other_end).isNotNull() & (F.col("units") > 0)).select(*_PAIR, "units")
+
+
+def _pairs_in_reach(pools: DataFrame, reach_m: float) -> DataFrame:
     balance = F.col("balance")
-    pairs = pairs_within(sites.where(balance > 0), sites.where(balance < 0), reach_m).select(
+    pairs = pairs_within(pools.where(balance > 0), pools.where(balance < 0), reach_m).select(
         "system_id",
-        F.col("site_id").alias("from_id"),
-        F.col("other_site_id").alias("to_id"),
+        F.col("pool").alias("from_id"),
+        F.col("other_pool").alias("to_id"),
         balance.alias("from_units"),
         (-F.col("other_balance")).alias("to_units"),
         (reach_m - F.col("distance_m")).alias("gain"),

@@ -170,3 +170,26 @@ def test_dense_and_large_systems_are_planned_as_well(spark, count, degrees):
     sites_frame = frame(spark, values, f"system_id bigint, site_id string, {PLACE}, balance bigint")
     plan = rows(plan_shipments(sites_frame, TRUCK_RANGE_M))
     assert share_of_best_score(sites, [((1, sender), (1, to), units) for _, sender, to, units in plan]) > 0.95
+
+
+def test_sites_that_share_positions_are_planned_as_well(spark):
+    dice = random.Random(5)
+    places = [(dice.uniform(0, 0.03), dice.uniform(0, 0.03)) for _ in range(25)]
+    sites = {(system, f"s{i}"): (dice.choice(places), dice.randint(-9, 9)) for system in (1, 2) for i in range(150)}
+    values = [(*site, *details) for site, details in sites.items()]
+    sites_frame = frame(spark, values, f"system_id bigint, site_id string, {PLACE}, balance bigint")
+    plan = rows(plan_shipments(sites_frame, TRUCK_RANGE_M))
+    assert len({row[:3] for row in plan}) == len(plan)
+    shipments = [((system, sender), (system, to), units) for system, sender, to, units in plan]
+    assert share_of_best_score(sites, shipments) > 0.95
+
+
+def test_a_placeholder_position_with_ten_billion_pairs_ships_every_needed_unit(spark):
+    place = "named_struct('latitude', 0d, 'longitude', 0d) AS place"
+    sites = spark.range(200_000).selectExpr("1L AS system_id", "id AS site_id", place, "id % 2 * 8 - 3 AS balance")
+    sent, received = Counter(), Counter()
+    for _, sender, to, units in rows(plan_shipments(sites, TRUCK_RANGE_M)):
+        sent[sender] += units
+        received[to] += units
+    assert received == dict.fromkeys(range(0, 200_000, 2), 3)
+    assert all(sender % 2 and units <= 5 for sender, units in sent.items())
