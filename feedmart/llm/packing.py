@@ -44,7 +44,9 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     of a hash, so the result does not depend on partitioning. A length outside 1 to capacity raises ValueError.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    drawn = stored(pieces.select("length", uniform("doc_id", "piece").alias("draw"), F.struct("*").alias("piece")))
+    drawn = pieces.select("length", uniform("doc_id", "piece").alias("draw"), F.struct("*").alias("piece"))
+    # Rows that share an id share their draw. A stored number keeps a retried task from swapping their slots.
+    drawn = stored(drawn.withColumn("serial", F.monotonically_increasing_id()))
     slot_runs = _slot_runs(plan_configurations(_histogram(drawn, capacity)))
     place = F.arrow_udf(lambda lengths, ranks: _place(slot_runs, lengths, ranks), "sequence_id bigint, offset bigint")
     return _ranked(drawn).select("piece", place("length", "rank").alias("place")).select("piece.*", "place.*")
@@ -84,7 +86,8 @@ def _ranked(pieces: DataFrame) -> DataFrame:
     ranged = pieces.withColumn("range", F.floor(F.col("draw") * shuffle_tasks(pieces.sparkSession)))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("range")) - F.col("count")
     ranges = ranged.groupBy("length", "range").count().select("length", "range", earlier.alias("earlier"))
-    rank = F.col("earlier") + F.row_number().over(Window.partitionBy("length", "range").orderBy("draw")) - 1
+    in_order = Window.partitionBy("length", "range").orderBy("draw", "serial")
+    rank = F.col("earlier") + F.row_number().over(in_order) - 1
     return ranged.join(ranges, ["length", "range"]).withColumn("rank", rank)
 
 
