@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from feedmart.llm.edit_embedding import EditEmbedding, edit_near_copies, within_edits
+from feedmart.llm.jobs import edit_copy_classes, read_table
 from tests.llm.corpus import brute_force_classes, documents, prose
 from tests.tables import frame, rows
 
@@ -72,3 +73,13 @@ def test_odd_rows_and_an_empty_table(odd_docs, no_docs):
     assert [least for _, least, _ in classes] == [-8, -8, 1, 1, 3, 4, 5, 6, 6, None]
     assert classes[2][2] == bytes(128) and len({fingerprint for _, _, fingerprint in classes}) == 7
     assert rows(edit_near_copies(no_docs, EMBEDDING)) == []
+
+
+def test_the_job_joins_all_equal_texts_and_no_text_without_a_close_partner(spark, sample):
+    texts = dict(rows(read_table(spark, sample, "documents"), "doc_id", "text"))
+    classes = dict(rows(edit_copy_classes(spark, sample), "doc_id", "component_id"))
+    assert classes.keys() == texts.keys()
+    assert len({(text, classes[doc_id]) for doc_id, text in texts.items()}) == len(set(texts.values())) < len(texts)
+    for doc_id, least in classes.items():
+        partners = (texts[other] for other in classes if other != doc_id and classes[other] == least)
+        assert doc_id == least or any(within_edits(texts[doc_id], partner, 8) for partner in partners)
