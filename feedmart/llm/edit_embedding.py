@@ -8,8 +8,8 @@ The fingerprint samples the output of a few walks. Each sample is a reservoir of
 all texts share too. It is thus uniform over a walk of any length, and alike for walks of like length. It
 hashes the step's character together with the next one, so that unrelated texts seldom agree by chance.
 
-A walk needs about k² steps to recover from k edits. The method suits copies with a few typing errors or a
-changed date; for copies with many changed words, use MinHash.
+A walk needs about k² steps to recover from k edits. Its bands therefore find only copies with few edits for
+their length, and the search for copies adds the keys of `edit_candidates` to them.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmart.llm.edit_candidates import EditCandidates, code_points, fewest_edits, tallies
 from feedmart.llm.frames import stored, whole_text
 from feedmart.llm.linking import near_copy_classes
 from feedmart.llm.randomness import shared_random
@@ -31,6 +32,8 @@ _PERIOD = 1 << 16
 _REFILLS_PER_SAMPLE = 64
 # With fewer walks under way than this, a plain loop is faster than a round of NumPy calls.
 _FEW_WALKS = 48
+# Chance agreement ends within a few characters. Diagonals that outlast these steps are followed one by one.
+_JOINT_STEPS = 6
 
 
 class EditEmbedding:
@@ -108,36 +111,54 @@ class EditEmbedding:
 def edit_near_copies(docs: DataFrame, embedding: EditEmbedding, max_edits: int = 8) -> DataFrame:
     """For each row of (doc_id, text): its fingerprint, `component_id` (the least doc_id of its class) and `kept`.
 
-    Texts are candidates if they share a band and a third of the samples of one walk. Every link is verified to
-    need at most max_edits insertions, deletions and substitutions of code points, so none is false; one can be
-    missed, the more likely the more its edits exceed the root of the text's length. Null and empty texts are
-    equal. Repeated rows each get the same answer, and a row without an id joins the class of an equal text or is
-    kept with a null class. Other columns are ignored.
+    Texts are linked if they are at most max_edits insertions, deletions and substitutions of code points apart.
+
+    Candidates share a band of the fingerprint or a key of `EditCandidates`. Every link is verified, so none is
+    false. None between short texts is missed, and any other with a chance of about 1e-5 at worst. Null and empty
+    texts are equal. Repeated rows each get the same answer, and a row without an id joins the class of an equal
+    text or is kept with a null class. Other columns are ignored.
     """
-    text, signature = whole_text(), F.col("signature")
+    text, candidates = whole_text(), EditCandidates(max_edits)
     sketches = docs.select(
         F.col("doc_id").cast("bigint"),
         F.octet_length(text).alias("n_bytes"),
         F.unhex(F.sha2(text, 256)).alias("digest"),
-        embedding.fingerprint(text).alias("signature"),
+        embedding.fingerprint(text).alias("fingerprint"),
+        *candidates.sketch(text),
     )
-    sketches = stored(sketches).withColumn("bands", embedding.bands(signature))
-    classes = near_copy_classes(docs, sketches, partial(_screen, embedding.walks), partial(_verify, max_edits))
-    return classes.select("doc_id", signature.alias("fingerprint"), "component_id", "kept")
+    sketches = candidates.with_shared_keys(stored(sketches), embedding.bands(F.col("fingerprint")))
+    classes = near_copy_classes(docs, sketches, candidates.screen, partial(_verify, candidates))
+    return classes.select("doc_id", "fingerprint", "component_id", "kept")
 
 
 def within_edits(one: str, other: str, max_edits: int) -> bool:
     """Whether the edit distance is at most max_edits, by the furthest reach on each diagonal (Ukkonen, 1985)."""
     goal = len(other) - len(one)
-    reach = {0: _end_of_agreement(one, other, 0, 0)}
+    if abs(goal) > max_edits:
+        return False
+    # The two end marks agree with nothing.
+    left, right = np.append(code_points(one), np.int32(-1)), np.append(code_points(other), np.int32(-2))
+    middle = max_edits + 1
+    reach = np.full(2 * middle + 1, -2)
+    reach[middle] = _end_of_agreement(one, other, 0, 0)
     for edits in range(1, max_edits + 1):
-        if reach.get(goal) == len(one) or abs(goal) > max_edits:
+        if reach[middle + goal] == len(one):
             break
-        before, reach = reach, {}
-        for shift in range(max(-edits, -len(one)), min(edits, len(other)) + 1):
-            at = max(before.get(shift, -2) + 1, before.get(shift + 1, -2) + 1, before.get(shift - 1, -1))
-            reach[shift] = _end_of_agreement(one, other, min(at, len(one), len(other) - shift), shift)
-    return reach.get(goal) == len(one)
+        spare = max_edits - edits
+        low, high = max(-edits, -len(one), goal - spare), min(edits, len(other), goal + spare)
+        shifts, before = np.arange(low, high + 1), reach[middle + low - 1 : middle + high + 2]
+        at = np.maximum(np.maximum(before[1:-1], before[2:]) + 1, before[:-2])
+        at = np.minimum(at, np.minimum(len(one), len(other) - shifts))
+        agreeing = np.flatnonzero(left[at] == right[at + shifts])
+        for _ in range(_JOINT_STEPS):
+            if len(agreeing) < _JOINT_STEPS:
+                break
+            at[agreeing] += 1
+            agreeing = agreeing[left[at[agreeing]] == right[at[agreeing] + shifts[agreeing]]]
+        for place in agreeing.tolist():
+            at[place] = _end_of_agreement(one, other, int(at[place]), low + place)
+        before[1:-1] = at
+    return bool(reach[middle + goal] == len(one))
 
 
 def _end_of_agreement(one: str, other: str, at: int, shift: int) -> int:
@@ -162,11 +183,16 @@ def _refill_schedule(samples: int, seed: int) -> list[tuple[int, int, int]]:
     return sorted(refills)
 
 
-def _screen(walks: int, fingerprints: Sequence[bytes]) -> Callable[[int, np.ndarray], np.ndarray]:
-    samples = np.frombuffer(b"".join(fingerprints), np.uint8).reshape(len(fingerprints), walks, -1)
-    return lambda one, others: (samples[others] == samples[one]).mean(2).max(1) >= 1 / 3
+def _verify(candidates: EditCandidates, payloads: Sequence[bytes]) -> Callable[[int, np.ndarray], np.ndarray]:
+    texts = [payload.decode() for payload in payloads]
+    counts = np.array([tallies(code_points(text)) for text in texts])
+    allowed = candidates.bound(counts.sum(1))
 
+    def linked(one: int, others: np.ndarray) -> np.ndarray:
+        bounds = np.maximum(allowed[others], allowed[one])
+        near = fewest_edits(counts[one], counts[others]) <= bounds
+        for place in np.flatnonzero(near):
+            near[place] = within_edits(texts[one], texts[others[place]], int(bounds[place]))
+        return near
 
-def _verify(max_edits: int, payloads: Sequence[bytes]) -> Callable[[int, np.ndarray], np.ndarray]:
-    texts = [payload.decode() for payload in payloads]
-    return lambda one, others: np.array([within_edits(texts[one], texts[other], max_edits) for other in others])
+    return linked

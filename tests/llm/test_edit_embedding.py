@@ -68,6 +68,17 @@ def test_classes_equal_those_of_all_pairs(spark):
     assert dict(rows(found, "doc_id", "component_id")) == expected and len(set(expected.values())) == 36
 
 
+def test_copies_at_the_bound_are_found_in_short_texts(spark):
+    texts = ["", "ab" * 90, "ab" * 86 + "12345678"]
+    for length in (9, 12, 20, 26, 27, 35, 60, 110, 151, 152, 159, 160, 168, 205, 300, 500):
+        text = prose(length, 200)[:length]
+        texts += [text, mistyped(text, 8, length), f"Update: {text}", text[8:], f"{text} (updated)"]
+    by_id = dict(enumerate(texts))
+    expected = brute_force_classes(by_id, lambda one, other: within_edits(one, other, 8))
+    found = edit_near_copies(documents(spark, list(by_id.items())), EMBEDDING, max_edits=8)
+    assert dict(rows(found, "doc_id", "component_id")) == expected
+
+
 def test_odd_rows_and_an_empty_table(odd_docs, no_docs):
     classes = rows(edit_near_copies(odd_docs, EMBEDDING, max_edits=2), "doc_id", "component_id", "fingerprint")
     assert [least for _, least, _ in classes] == [-8, -8, 1, 1, 3, 4, 5, 6, 6, None]
