@@ -24,7 +24,7 @@ from feedmart.llm.frames import stored
 # The chance that the bands, or the screen, lose a pair whose edits spoil as many grams as they can.
 MISS = 5e-6
 
-_EDIT_PERCENT = 5
+_LEAST_PERCENT = 5
 _SPOILT_PERCENT = 40
 _LEAST_SIMILARITY = (100 - _SPOILT_PERCENT) / (100 + _SPOILT_PERCENT)
 _BAND_WIDTH = 3
@@ -42,19 +42,20 @@ _UNFILLED = np.iinfo(np.uint64).max
 
 
 class EditCandidates:
-    """The search for pairs at most max_edits apart."""
-
-    def __init__(self, max_edits: int):
-        if not 0 <= max_edits <= 1000:
-            raise ValueError("Take 0 to 1000 edits.")
-        self.max_edits = max_edits
-        self._gram = _SPOILT_PERCENT // _EDIT_PERCENT
+    """The search for pairs apart by at most max_edits, or `percent` of the longer text if that is more."""
+
+    def __init__(self, max_edits: int, percent: int = 0):
+        if not (0 <= max_edits <= 1000 and 0 <= percent <= 20):
+            raise ValueError("Take 0 to 1000 edits and 0 to 20 percent.")
+        self.max_edits, self.percent = max_edits, percent
+        covered = max(percent, _LEAST_PERCENT)
+        self._gram = _SPOILT_PERCENT // covered
         # From this length of the longer text on, a pair keeps the least similarity.
-        self._long = max(1, math.ceil(100 * max_edits / _EDIT_PERCENT))
+        self._long = max(1, math.ceil(100 * max_edits / covered))
 
     def bound(self, length: int | np.ndarray) -> np.ndarray:
         """The edits allowed to a pair whose longer text has this length."""
-        return np.full_like(length, self.max_edits)
+        return np.maximum(self.max_edits, length * self.percent // 100)
 
     def sketch(self, text: Column) -> list[Column]:
         """The columns `signature` and `short_text` of a text that is not null."""

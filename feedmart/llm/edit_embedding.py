@@ -108,17 +108,18 @@ class EditEmbedding:
             places[lane] += moved
 
 
-def edit_near_copies(docs: DataFrame, embedding: EditEmbedding, max_edits: int = 8) -> DataFrame:
+def edit_near_copies(docs: DataFrame, embedding: EditEmbedding, max_edits: int = 8, percent: int = 0) -> DataFrame:
     """For each row of (doc_id, text): its fingerprint, `component_id` (the least doc_id of its class) and `kept`.
 
-    Texts are linked if they are at most max_edits insertions, deletions and substitutions of code points apart.
+    Texts are linked if they are at most max_edits insertions, deletions and substitutions of code points apart,
+    or `percent` of the longer one's length, rounded down, if that is more.
 
     Candidates share a band of the fingerprint or a key of `EditCandidates`. Every link is verified, so none is
     false. None between short texts is missed, and any other with a chance of about 1e-5 at worst. Null and empty
     texts are equal. Repeated rows each get the same answer, and a row without an id joins the class of an equal
     text or is kept with a null class. Other columns are ignored.
     """
-    text, candidates = whole_text(), EditCandidates(max_edits)
+    text, candidates = whole_text(), EditCandidates(max_edits, percent)
     sketches = docs.select(
         F.col("doc_id").cast("bigint"),
         F.octet_length(text).alias("n_bytes"),

@@ -36,8 +36,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def edit_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprint the documents, and class them by links between those at most eight edits apart."""
-    return edit_near_copies(read_table(spark, data_dir, "documents"), EditEmbedding(), max_edits=8)
+    """Fingerprint the documents, and class them by links of at most 8 edits or 5 percent of the longer text."""
+    return edit_near_copies(read_table(spark, data_dir, "documents"), EditEmbedding(), max_edits=8, percent=5)
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,10 @@ def edit_distance(one: str, other: str) -> int:
     return row[-1]
 
 
+def close(one: str, other: str) -> bool:
+    return within_edits(one, other, max(8, len(one) // 20, len(other) // 20))
+
+
 def test_the_bounded_test_agrees_with_the_full_table():
     dice = random.Random(1)
     texts = ["", *("".join(dice.choices("ab\U0001f6b2", k=dice.randrange(9))) for _ in range(50))]
@@ -79,6 +83,18 @@ def test_copies_at_the_bound_are_found_in_short_texts(spark):
     assert dict(rows(found, "doc_id", "component_id")) == expected
 
 
+def test_the_job_links_up_to_five_percent_of_the_longer_text_and_no_further(spark, data):
+    texts, expected = [], []
+    for seed, (length, excess, added) in enumerate(product((100, 180, 557, 1350, 20_000), (0, 1), ("#", ""))):
+        text, edits = prose(seed, length)[:length], max(8, length // 20) + excess
+        # Made-up damage, spread evenly so that it spoils as many grams as it can.
+        damaged = {length * (2 * edit + 1) // (2 * edits) for edit in range(edits)}
+        expected += [len(texts), len(texts) + excess]
+        texts += [text, "".join(added if at in damaged else letter for at, letter in enumerate(text))]
+    documents(spark, list(enumerate(texts))).write.parquet(f"{data}/documents.parquet")
+    assert dict(rows(edit_copy_classes(spark, data), "doc_id", "component_id")) == dict(enumerate(expected))
+
+
 def test_odd_rows_and_an_empty_table(odd_docs, no_docs):
     classes = rows(edit_near_copies(odd_docs, EMBEDDING, max_edits=2), "doc_id", "component_id", "fingerprint")
     assert [least for _, least, _ in classes] == [-8, -8, 1, 1, 3, 4, 5, 6, 6, None]
@@ -93,4 +109,4 @@ def test_the_job_joins_all_equal_texts_and_no_text_without_a_close_partner(spark
     assert len({(text, classes[doc_id]) for doc_id, text in texts.items()}) == len(set(texts.values())) < len(texts)
     for doc_id, least in classes.items():
         partners = (texts[other] for other in classes if other != doc_id and classes[other] == least)
-        assert doc_id == least or any(within_edits(texts[doc_id], partner, 8) for partner in partners)
+        assert doc_id == least or any(close(texts[doc_id], partner) for partner in partners)
