@@ -60,10 +60,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every piece of every row, copies included, in a sequence of 2048 tokens.
 
+    Each piece comes with its token `ids`, which `packing.assemble_sequences` joins into a row per sequence.
     A null or empty text is one token, and a null id stays null. Columns other than doc_id and text are ignored.
     """
     configure(spark)
-    return jobs.packing_layout(docs)
+    return jobs.pack_documents(docs)
 
 
 STAGES = [

@@ -89,6 +89,20 @@ def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each piece of docs with its place, its `ids` and their checksum.
+
+    The ids are the bulk of the result. They are encoded again once the places are known, which spares a stored
+    copy of them. The docs are thus read twice, and should be stored.
+    """
+    pieces = cut_pieces(docs, _encoder(docs.sparkSession, tokenizer_dir, end_id=0), SEQUENCE_TOKENS)
+    # A doc_id can repeat or be null, so content decides. The id only spreads common pieces over the tasks.
+    keys = {"digest": F.unhex(F.sha2("ids", 256)), "spread": F.xxhash64("doc_id")}
+    keyed = pieces.withColumns(keys)
+    placed = pack_pieces(keyed.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return placed.join(keyed.select(*keys, "ids").dropDuplicates([*keys]), [*keys]).drop(*keys)
+
+
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     articles = extract_articles(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))

@@ -1,14 +1,17 @@
 """Each stage acts on what was planted for it, and leaves the rest alone."""
 
+import zlib
 from collections import Counter
 
 import pytest
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, pack_sequences, run
 from feedmart.llm.frames import stored
+from feedmart.llm.packing import assemble_sequences
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.llm.test_classifiers import insulting
 from tests.llm.test_packing import sequences_used
+from tests.llm.test_records import plain_ids
 from tests.tables import frame, rows
 
 
@@ -41,6 +44,18 @@ def test_every_stage_does_its_part(spark, data):
     assert sequences_used(results[-1], 2048) == pytest.approx(tokens / 2048 + 1, abs=1)
 
 
+def test_the_last_stage_returns_the_ids_of_every_row(spark):
+    texts = [*ODD_TEXTS, (6, prose(60)), (None, prose(61))]
+    packed, expected = stored(pack_sequences(spark, documents(spark, texts), "")), Counter()
+    for doc_id, text in texts:
+        (ids,) = plain_ids([text], end_id=0)
+        expected.update((doc_id, at // 4, ids[at : at + 4 * 2048]) for at in range(0, len(ids), 4 * 2048))
+    assert Counter(rows(packed, "doc_id", "start", "ids")) == expected
+    sequences = dict(rows(assemble_sequences(packed), "sequence_id", "ids"))
+    for sequence_id, offset, ids, checksum in rows(packed, "sequence_id", "offset", "ids", "ids_crc32"):
+        assert sequences[sequence_id].startswith(ids, 4 * offset) and zlib.crc32(ids) == checksum
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, data):
     packed = run(spark, write_folder(spark, data, [], toxic=0))
     assert "sequence_id" in packed.columns and packed.isEmpty()
