@@ -20,8 +20,8 @@ HISTORY = "path string, revision int, text string"
 @pytest.mark.parametrize(
     "text, found",
     [
-        ("""{"Api_Key" : 'abc-12'}""", [("assign", "abc-12")]),
-        ("passwd=short token=token=abc", [("assign", "token=abc")]),
+        ("""{"Api_Key" : 'abc-12'}""", [("assign", """Api_Key" : 'abc-12""")]),
+        ("passwd=short token=token=abc", [("assign", "token=token=abc")]),
         ("token=token :abcdef, paſſword=abcdef, secret\n=abcdef", []),
         (f"{KEY_ID} {KEY_ID[:-1]}", [("access", KEY_ID)]),
         (f"g{HEX}g {HEX[1:]} {HEX.upper()}", [("hex", HEX)]),
@@ -73,7 +73,7 @@ def test_the_job_equals_a_plain_scan(spark, sample):
     expected = []
     for doc in pq.read_table(f"{sample}/documents.parquet").sort_by("doc_id").to_pylist():
         spans = sorted(
-            (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
             for order, (kind, pattern, group, least) in enumerate(kinds)
             for match in re.finditer(pattern, doc["text"] or "")
             if len(match[group]) >= least
@@ -81,3 +81,9 @@ def test_the_job_equals_a_plain_scan(spark, sample):
         counts = [sum(span[1] == order for span in spans) for order in range(3)]
         expected.append((doc["doc_id"], *counts, hashlib.sha256(",".join(s[2] for s in spans).encode()).hexdigest()))
     assert rows(secret_findings(spark, sample).drop("spans")) == expected and any(row[1] for row in expected)
+
+
+def test_an_assignment_is_listed_from_its_name_on(spark, data):
+    documents(spark, [(1, f"\U0001f6b2 Token = '{HEX}' secret=short")]).write.parquet(f"{data}/documents.parquet")
+    spans = "assign:2:35,hex:11:35"
+    assert rows(secret_findings(spark, data)) == [(1, 1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)]
