@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.llm.edit_candidates import EditCandidates, code_points, fewest_edits, tallies
+from feedmart.llm.edit_distance import EditDistances
 from feedmart.llm.frames import stored, whole_text
 from feedmart.llm.linking import near_copy_classes
 from feedmart.llm.randomness import shared_random
@@ -32,8 +33,8 @@ _PERIOD = 1 << 16
 _REFILLS_PER_SAMPLE = 64
 # With fewer walks under way than this, a plain loop is faster than a round of NumPy calls.
 _FEW_WALKS = 48
-# Chance agreement ends within a few characters. Diagonals that outlast these steps are followed one by one.
-_JOINT_STEPS = 6
+# Verifying a block takes time by the square of its bytes, so a block holds about 1 MB at most.
+_BYTES_PER_MEMBER = 2_048
 
 
 class EditEmbedding:
@@ -128,48 +129,14 @@ def edit_near_copies(docs: DataFrame, embedding: EditEmbedding, max_edits: int =
         *candidates.sketch(text),
     )
     sketches = candidates.with_shared_keys(stored(sketches), embedding.bands(F.col("fingerprint")))
-    classes = near_copy_classes(docs, sketches, candidates.screen, partial(_verify, candidates))
+    verify = partial(_verify, candidates)
+    classes = near_copy_classes(docs, sketches, candidates.screen, verify, bytes_per_member=_BYTES_PER_MEMBER)
     return classes.select("doc_id", "fingerprint", "component_id", "kept")
 
 
 def within_edits(one: str, other: str, max_edits: int) -> bool:
-    """Whether the edit distance is at most max_edits, by the furthest reach on each diagonal (Ukkonen, 1985)."""
-    goal = len(other) - len(one)
-    if abs(goal) > max_edits:
-        return False
-    # The two end marks agree with nothing.
-    left, right = np.append(code_points(one), np.int32(-1)), np.append(code_points(other), np.int32(-2))
-    middle = max_edits + 1
-    reach = np.full(2 * middle + 1, -2)
-    reach[middle] = _end_of_agreement(one, other, 0, 0)
-    for edits in range(1, max_edits + 1):
-        if reach[middle + goal] == len(one):
-            break
-        spare = max_edits - edits
-        low, high = max(-edits, -len(one), goal - spare), min(edits, len(other), goal + spare)
-        shifts, before = np.arange(low, high + 1), reach[middle + low - 1 : middle + high + 2]
-        at = np.maximum(np.maximum(before[1:-1], before[2:]) + 1, before[:-2])
-        at = np.minimum(at, np.minimum(len(one), len(other) - shifts))
-        agreeing = np.flatnonzero(left[at] == right[at + shifts])
-        for _ in range(_JOINT_STEPS):
-            if len(agreeing) < _JOINT_STEPS:
-                break
-            at[agreeing] += 1
-            agreeing = agreeing[left[at[agreeing]] == right[at[agreeing] + shifts[agreeing]]]
-        for place in agreeing.tolist():
-            at[place] = _end_of_agreement(one, other, int(at[place]), low + place)
-        before[1:-1] = at
-    return bool(reach[middle + goal] == len(one))
-
-
-def _end_of_agreement(one: str, other: str, at: int, shift: int) -> int:
-    end, stride = min(len(one), len(other) - shift), 1
-    while stride := min(stride, end - at):
-        if one[at : at + stride] == other[at + shift : at + shift + stride]:
-            at, stride = at + stride, stride * 2
-        else:
-            stride //= 2
-    return at
+    """Whether the edit distance of two texts is at most max_edits."""
+    return bool(EditDistances([one, other]).within(0, np.array([1]), np.array([max_edits]))[0])
 
 
 def _refill_schedule(samples: int, seed: int) -> list[tuple[int, int, int]]:
@@ -186,14 +153,14 @@ def _refill_schedule(samples: int, seed: int) -> list[tuple[int, int, int]]:
 
 def _verify(candidates: EditCandidates, payloads: Sequence[bytes]) -> Callable[[int, np.ndarray], np.ndarray]:
     texts = [payload.decode() for payload in payloads]
-    counts = np.array([tallies(code_points(text)) for text in texts])
-    allowed = candidates.bound(counts.sum(1))
+    counts = np.array([tallies(code_points(text)) for text in texts], np.int32)
+    allowed, distances = candidates.bound(counts.sum(1)), EditDistances(texts)
 
     def linked(one: int, others: np.ndarray) -> np.ndarray:
         bounds = np.maximum(allowed[others], allowed[one])
         near = fewest_edits(counts[one], counts[others]) <= bounds
-        for place in np.flatnonzero(near):
-            near[place] = within_edits(texts[one], texts[others[place]], int(bounds[place]))
+        places = np.flatnonzero(near)
+        near[places] = distances.within(one, others[places], bounds[places])
         return near
 
     return linked

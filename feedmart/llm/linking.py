@@ -38,7 +38,12 @@ _EDGES = pa.schema({"group": pa.int64(), "node": pa.int64(), "other": pa.int64()
 
 
 def near_copy_classes(
-    docs: DataFrame, sketches: DataFrame, screen: Matcher, confirm: Matcher, block_members: int = BLOCK_MEMBERS
+    docs: DataFrame,
+    sketches: DataFrame,
+    screen: Matcher,
+    confirm: Matcher,
+    block_members: int = BLOCK_MEMBERS,
+    bytes_per_member: int = _BYTES_PER_MEMBER,
 ) -> DataFrame:
     """Add `component_id`, the least doc_id of the class, and `kept` to the stored sketches of docs.
 
@@ -47,7 +52,7 @@ def near_copy_classes(
     """
     linkable = sketches.where(F.col("digest").isNotNull() & F.col("doc_id").isNotNull())
     shared = (F.first(name).alias(name) for name in ("signature", "bands"))
-    weight = F.floor(F.max("n_bytes") / _BYTES_PER_MEMBER) + 1
+    weight = F.floor(F.max("n_bytes") / bytes_per_member) + 1
     nodes = stored(linkable.groupBy("digest").agg(F.min("doc_id").alias("node"), weight.alias("weight"), *shared))
 
     signatures = nodes.select("node", F.col("signature").alias("payload"))

@@ -1,12 +1,15 @@
 """Fingerprints follow edit distance, and verified links equal those from comparing all pairs."""
 
 import random
+import time
 from itertools import product
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from feedmart.llm.edit_embedding import EditEmbedding, edit_near_copies, within_edits
+from feedmart.llm.edit_candidates import EditCandidates
+from feedmart.llm.edit_distance import EditDistances
+from feedmart.llm.edit_embedding import EditEmbedding, _verify, edit_near_copies, within_edits
 from feedmart.llm.jobs import edit_copy_classes, read_table
 from tests.llm.corpus import brute_force_classes, documents, prose
 from tests.tables import frame, rows
@@ -44,6 +47,25 @@ def test_the_bounded_test_agrees_with_the_full_table():
         assert [within_edits(one, other, bound) for bound in range(7)] == [distance <= bound for bound in range(7)]
 
 
+def test_pairs_that_are_tested_together_keep_their_own_bounds():
+    many_letters = "".join(map(chr, range(0x4E00, 0x4E00 + 300)))
+    for base in ("ab" * 30, prose(1, 100)[:300], many_letters):
+        texts = ["", *(mistyped(base, edits, edits) for edits in (0, 1, 2, 9, 20, 35))]
+        distances, everyone = EditDistances(texts), np.arange(len(texts))
+        for one, text in enumerate(texts):
+            exact = np.array([edit_distance(text, other) for other in texts])
+            for bounds in (exact, np.maximum(exact - 1, 0), exact[::-1]):
+                assert distances.within(one, everyone, bounds).tolist() == (exact <= bounds).tolist()
+
+
+def test_a_crowd_of_copies_just_beyond_the_bound_takes_well_under_a_millisecond_a_pair():
+    base = prose(1, 1000)[:2400]
+    linked = _verify(EditCandidates(8, 5), [mistyped(base, 85, seed).encode() for seed in range(220)])
+    began = time.thread_time()
+    assert not any(linked(one, np.arange(20, 220)).any() for one in range(20))
+    assert (time.thread_time() - began) / (20 * 200) < 0.0007
+
+
 def test_a_fingerprint_does_not_depend_on_the_other_texts_of_its_batch():
     texts = ["", "a", "\U0001f6b2", *(prose(seed, 3 * seed) for seed in range(40))]
     assert (EMBEDDING.embed(texts) == np.concatenate([EMBEDDING.embed([text]) for text in texts])).all()
