@@ -89,26 +89,41 @@ def runs(
             continues &= F.col("started_at") <= previous_end + interval(max_gap)
         if across_blocks_only:
             continues &= F.lag("_block").over(in_order) != F.col("_block")
-        next_at = F.coalesce("next_at", F.lead("started_at").over(in_order))
-        marked = pieces.withColumns({"_opens": ~continues, "next_at": next_at})
-        run = F.count_if("_opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-        return (
-            marked.withColumn("_run", run)
-            .groupBy(*keys, group, "_run", *state)
-            .agg(
-                F.min("started_at").alias("started_at"),
-                F.max("ended_at").alias("ended_at"),
-                F.sum("length").alias("length"),
-                *(F.min_by(name, "started_at").alias(name) for name in first),
-                *(F.max_by(name, "started_at").alias(name) for name in [*last, "next_at"]),
-            )
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+        marked = pieces.withColumns(
+            {
+                "_opens": ~continues,
+                "_leads": previous_end.isNull(),
+                "_total": F.sum("length").over(so_far),
+                "next_at": F.coalesce("next_at", F.lead("started_at").over(in_order)),
+            }
+        )
+        # A run's last piece stands for it. Grouping the pieces would hold all runs of a task in a hash table.
+        opening = F.struct("started_at", "_leads", (F.col("_total") - F.col("length")).alias("_before"), *first)
+        closing = marked.withColumns(
+            {
+                "_opening": F.last(F.when(F.col("_opens"), opening), ignorenulls=True).over(so_far),
+                "_closes": F.lead("_opens", default=True).over(in_order),
+            }
+        ).where("_closes")
+        return closing.select(
+            *keys,
+            group,
+            "_opening._leads",
+            *state,
+            "_opening.started_at",
+            "ended_at",
+            (F.col("_total") - F.col("_opening._before")).alias("length"),
+            *(f"_opening.{name}" for name in first),
+            *last,
+            "next_at",
         )
 
     unknown = F.lit(None).cast("timestamp_ntz")
     blocks = spans.withColumns({"_block": slot_of(F.col("started_at"), BLOCK), "next_at": unknown})
     inside = join_within(blocks, "_block", across_blocks_only=False)
-    edges = inside.withColumn("_lane", _lane((F.col("_run") == 1) | F.col("next_at").isNull()))
-    return join_within(edges, "_lane", across_blocks_only=True).drop("_lane", "_run")
+    edges = inside.withColumn("_lane", _lane(F.col("_leads") | F.col("next_at").isNull()))
+    return join_within(edges, "_lane", across_blocks_only=True).drop("_lane", "_leads")
 
 
 def as_spans(rows: DataFrame, time: str) -> DataFrame:

@@ -98,6 +98,15 @@ def test_a_key_that_holds_all_rows_is_spread_over_the_tasks(spark, operator):
     assert per_task.total() == 8000 and max(per_task.values()) < 2000
 
 
+def test_runs_take_their_first_and_last_values_without_a_hash_table_of_all_runs(spark, capsys):
+    values = [(1, at(hours=hour), hour // 8, hour or None, hour) for hour in range(10)]
+    spans = as_spans(frame(spark, values, f"{COLUMNS}, opening int, closing int"), "time")
+    result = runs(spans, ["key"], ["value"], first=["opening"], last=["closing"])
+    assert rows(result, "value", "length", "opening", "closing") == [(0, 8, None, 7), (1, 2, 8, 9)]
+    result.explain()
+    assert "Aggregate" not in capsys.readouterr().out
+
+
 def test_medians_and_percentiles_from_counts(spark):
     dice = random.Random(2)
     groups = {size: sorted(dice.randint(-40, 40) for _ in range(size)) for size in (1, 2, 3, 20, 21, 400)}
