@@ -32,12 +32,13 @@ def stream_load_responses(spark: SparkSession, data_dir: str, warehouse_dir: str
     rejects = quarantine_table(warehouse, "rejected_responses")
 
     def land(responses: DataFrame, batch_id: int) -> None:
-        with cached(validate(responses)) as validated:
-            loads = [
-                partial(table.load, accepted(validated).where(F.col("feed") == table.feed.name), f"stream-{batch_id}")
-                for table in tables
-            ]
-            concurrently(spark, *loads, partial(rejects.append, rejected(validated), batch_id))
+        # Each write reads the compressed files itself. A cache would hold every body of the batch unpacked.
+        validated = validate(responses)
+        loads = [
+            partial(table.load, accepted(validated).where(F.col("feed") == table.feed.name), f"stream-{batch_id}")
+            for table in tables
+        ]
+        concurrently(spark, *loads, partial(rejects.append, rejected(validated), batch_id))
 
     run_available(Inputs(spark, data_dir, streaming=True).responses(), warehouse, "load_responses", land)
 

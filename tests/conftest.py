@@ -2,8 +2,10 @@ from __future__ import annotations
 
 import os
 from pathlib import Path
+from threading import Lock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from feedmart.session import start_session
 from tests.awkward import awkward_tables
@@ -56,3 +58,19 @@ def data(tmp_path) -> str:
 @pytest.fixture
 def warehouse(tmp_path) -> str:
     return str(tmp_path / "warehouse")
+
+
+@pytest.fixture
+def write_plans(monkeypatch, capsys) -> list[str]:
+    """The plans of the rows that the test writes to partitioned tables."""
+    plans, write, turn = [], DataFrameWriter.parquet, Lock()
+
+    def explained_write(writer, *args, **options):
+        if "partitionBy" in options:
+            with turn:
+                writer._df.explain()
+                plans.append(capsys.readouterr().out)
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained_write)
+    return plans

@@ -200,3 +200,9 @@ def test_neither_side_of_an_hour_multiplies_the_other(spark, data):
     write_tables(data, weather=weather, status=readings("a", {0: 1, 60 - INSTANT: 2, 60: 5}))
     expected = [(1, at(), 2, 3, 1.5, 4, 6), (1, at(hours=1), 1, 0, 5, None, None)]
     assert rows(stream_status_weather_hourly(spark, data)) == expected
+
+
+def test_responses_are_landed_without_a_cache_of_their_bodies(spark, data, write_plans):
+    write_tables(data, responses=[response(1, "weather", {}), response(2, "weather", {}, http_status=500)])
+    assert rows(stream_load_responses(spark, data), "loaded", "rejected") == [(1, 1)]
+    assert write_plans and not any("InMemoryRelation" in plan for plan in write_plans)
