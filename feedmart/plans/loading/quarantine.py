@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedmart.feeds import STATUS
 from feedmart.functions.json_values import parse_document
-from feedmart.session import cached, concurrently
+from feedmart.session import concurrently
 from feedmart.sources.documents import ENTRIES_PATH, read_entries
 from feedmart.sources.inputs import Inputs
 from feedmart.sources.responses import accepted, quarantine_table, rejected, validate
@@ -18,12 +18,13 @@ def quarantine_responses(spark: SparkSession, data_dir: str, warehouse_dir: str
     """Sort the waiting responses into an accepted and a quarantine table, and list the quarantined ones."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
     quarantine = quarantine_table(warehouse, "quarantined_responses")
-    with cached(validate(inputs.responses())) as validated:
-        concurrently(
-            spark,
-            lambda: quarantine.replace(rejected(validated)),
-            lambda: warehouse.publish("accepted_responses", accepted(validated), Layout("feed", regroup=False)),
-        )
+    # Each write reads the compressed files itself. A cache would hold every body unpacked.
+    validated = validate(inputs.responses())
+    concurrently(
+        spark,
+        lambda: quarantine.replace(rejected(validated)),
+        lambda: warehouse.publish("accepted_responses", accepted(validated), Layout("feed", regroup=False)),
+    )
     body_bytes = F.octet_length("body").cast("bigint").alias("body_bytes")
     return quarantine.expose().select(
         "response_id", "system_id", "feed", "try_number", "fetched_at", "reason", body_bytes

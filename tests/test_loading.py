@@ -103,6 +103,12 @@ def test_every_response_is_either_accepted_or_quarantined_untouched(spark, data)
     assert rows(spark.table("accepted_responses"), "response_id") == [(4,), (5,)]
 
 
+def test_responses_are_quarantined_without_a_cache_of_their_bodies(spark, data, write_plans):
+    write_tables(data, responses=[response(1, "weather", {}), response(2, "weather", {}, http_status=500)])
+    assert rows(quarantine_responses(spark, data), "response_id") == [(2,)]
+    assert len(write_plans) == 2 and not any("InMemoryRelation" in plan for plan in write_plans)
+
+
 def test_entries_with_bad_fields_are_staged_and_their_json_is_kept(spark, data):
     good, bad = status("a", "7", is_renting=None), status("b", "12,5", is_renting=[1], note="unread")
     write_tables(data, responses=[response(1, "station_status", station_list(good, bad))])
