@@ -19,16 +19,18 @@ def merge_newer(table: Table, changes: DataFrame, keys: Sequence[str], version:
 
     Both sides have one row per key, and no null keys. The table's merge_action column says what last
     happened to each row. The winners are decided on keys and versions alone, and only their partitions are
-    rewritten.
+    rewritten. While few changes meet a stored key, the rows that stay are not shuffled and the winners only once.
     """
-    changes = materialize(changes)
+    keys = list(keys)
+    changes = materialize(changes.dropna(subset=keys), bulky=True)
     stored = table.read(table.partitions_of(changes)).select(*keys, version.alias("stored_version"))
-    compared = changes.select(*keys, version.alias("version")).join(stored, list(keys), "left")
-    absent, outdated = F.col("stored_version").isNull(), F.col("version") > F.col("stored_version")
-    action = F.when(absent, "inserted").when(outdated, "updated").alias("merge_action")
-    winners = materialize(changes.join(compared.where(absent | outdated).select(*keys, action), list(keys)))
-    kept = table.read(table.partitions_of(winners)).join(broadcast_if_small(winners.select(*keys)), list(keys), "anti")
-    table.replace_partitions(kept.unionByName(winners.select(*kept.columns)))
+    compared = changes.select(*keys, version.alias("version")).join(stored, keys)
+    met = materialize(compared.select(*keys, (F.col("version") > F.col("stored_version")).alias("newer")))
+    action = F.when(F.col("newer").isNull(), "inserted").when(F.col("newer"), "updated")
+    judged = changes.join(broadcast_if_small(met), keys, "left").withColumn("merge_action", action)
+    winners = judged.dropna(subset="merge_action")
+    replaced = broadcast_if_small(met.where("newer").select(*keys))
+    table.replace_grouped(table.read(table.partitions_of(winners)).join(replaced, keys, "anti"), winners)
 
 
 class FileLog:

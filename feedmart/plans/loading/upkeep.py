@@ -36,7 +36,7 @@ def upsert_polls(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
         history = reduce(DataFrame.unionByName, feeds).dropna(subset="logical_date")
         newest = partial(greatest_per_key, keys=POLL, order=["loaded_at", "raw_json"], nulls_high=False)
         unmerged = {"response_id": F.lit(None).cast("bigint"), "merge_action": F.lit("kept")}
-        polls.replace(settle_repeats(history, POLL, newest).withColumns(unmerged))
+        polls.replace_grouped(settle_repeats(history, POLL, newest).withColumns(unmerged))
     merge_responses(polls, inputs.responses())
     return polls.expose().drop("raw_json")
 

@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedmart.session import scratch_path
+from feedmart.session import default_setting, scratch_path
 from feedmart.sources import folders
 
 COMPRESSION = "zstd"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A task that writes unsorted rows keeps this many files open. If it meets more partitions, Spark sorts the rest.
+OPEN_FILES = 64
 
 
 @dataclass(frozen=True)
@@ -101,17 +103,30 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame, also: Collection[str] = ()) -> set[str]:
         """Replace the partitions that rows belong to and return them. Those only in `also` are emptied."""
-        written = self._write(rows)
+        written = self._write(self._filed(rows))
         for partition in (set(also) & self.partitions()) - written:
             self.read([]).drop(self.layout.column).write.mode("overwrite").parquet(self._folder(partition))
         return written
 
+    def replace_grouped(self, rows: DataFrame, scattered: DataFrame | None = None) -> set[str]:
+        """Like replace_partitions, for bulky rows that are read a few partitions at a time, such as the table's own.
+
+        They are not shuffled, nor sorted unless the layout has an order. Further `scattered` rows are regrouped.
+        """
+        filed = self._filed(rows, grouped=True)
+        if scattered is not None:
+            filed = filed.union(self._filed(scattered))
+        if self.layout.sort_by:
+            return self._write(filed)
+        with default_setting(self.spark, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_FILES)):
+            return self._write(filed, sort=False)
+
     def append(self, rows: DataFrame, batch_id: int | Column) -> set[str]:
         """Add a batch and return the partitions it went to. Appending it again does not repeat it.
 
         An id that is an expression over the rows adds several batches at once.
         """
-        return self._write(rows, batch_id=F.lit(batch_id))
+        return self._write(self._filed(rows, batch_id=F.lit(batch_id)), "batch_id")
 
     def append_missing(self, rows: DataFrame) -> None:
         """Add the rows that the table does not hold yet, or not as often. Only their partitions are compared."""
@@ -119,15 +134,17 @@ class Table:
             rows = rows.select(*self.schema.names).exceptAll(self.read(self.partitions_of(rows)))
         self.append(rows, F.lit(uuid.uuid4().hex))
 
-    def _write(self, rows: DataFrame, **subfolders: Column) -> set[str]:
+    def _filed(self, rows: DataFrame, grouped: bool = False, **subfolders: Column) -> DataFrame:
         column = self.layout.column
         rows = rows.select(*self.schema.names).withColumns({column: self.layout.value(), **subfolders})
-        if self.layout.regroup:
-            rows = rows.hint("rebalance", column)
-        seen = Observation()
+        return rows.hint("rebalance", column) if self.layout.regroup and not grouped else rows
+
+    def _write(self, rows: DataFrame, *subfolders: str, sort: bool = True) -> set[str]:
+        column, seen = self.layout.column, Observation()
         rows = rows.observe(seen, F.collect_set(self.layout.partition()).alias("partitions"))
-        writer = rows.sortWithinPartitions(column, *subfolders, *self.layout.sort_by).write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(
+        if sort:
+            rows = rows.sortWithinPartitions(column, *subfolders, *self.layout.sort_by)
+        rows.write.option("partitionOverwriteMode", "dynamic").parquet(
             self.path, mode="overwrite", partitionBy=[column, *subfolders], compression=COMPRESSION
         )
         return set(seen.get["partitions"])

@@ -13,7 +13,7 @@ from feedmart.jobs import all_jobs
 from feedmart.operators.incremental import FileLog
 from feedmart.operators.sizing import broadcast_if_small
 from feedmart.plans.loading.loads import create_raw_tables
-from feedmart.plans.loading.upkeep import first_copies
+from feedmart.plans.loading.upkeep import first_copies, upsert_polls
 from feedmart.plans.models.freshness import freshness_gate
 from feedmart.plans.models.marts import latest_status_per_station
 from feedmart.plans.models.staging import newest_documents, stg_station_status, stg_weather
@@ -21,7 +21,7 @@ from feedmart.plans.usage.flows import busiest_stations, station_daily_flows
 from feedmart.plans.weather.temperature import weather_hourly_filled
 from feedmart.sources.inputs import Inputs
 from feedmart.sources.warehouse import Warehouse
-from tests.tables import at, observation, raw, rows, write_tables
+from tests.tables import at, observation, raw, response, rows, write_tables
 
 REPORTS = {name: job for name, job in all_jobs().items() if "warehouse_dir" not in inspect.signature(job).parameters}
 
@@ -88,6 +88,16 @@ def test_only_contested_documents_are_sorted_or_grouped(spark, sample, plan, cho
     assert re.search("BroadcastHashJoin.*LeftSemi", "\n".join(lines[grouping:]).partition("FileScan")[0])
 
 
+def test_stored_polls_reach_their_files_without_a_shuffle(spark, data, write_plans):
+    later = response(1, "weather", {}, fetched_at=at(1))
+    write_tables(data, weather=[raw(at(0), {}), raw(at(0, 1), {})], responses=[later])
+    assert rows(upsert_polls(spark, data), "merge_action") == [("kept",), ("updated",)]
+    # The history comes first in the plan that fills the table, and the kept rows in that of the merge.
+    ways_to_the_files = [plan.partition("FileScan")[0] for plan in write_plans]
+    assert len(ways_to_the_files) == 2 and not any("Exchange" in way for way in ways_to_the_files)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
 def test_merged_files_are_not_opened_again(spark, data, warehouse):
     def log() -> FileLog:
         return FileLog(Warehouse(spark, warehouse), "job", Inputs(spark, data).raw(WEATHER, extra=["file"]))
