availability_anomalies: shuffle the readings once

Symptom: The query shuffled over four times its input and was projected to outgrow its disk budget.
Evidence: On 0.11 GB it wrote 462 MB and read 636 MB. Six million readings were shuffled to drop copies (174 MB), as barely reduced value counts (85 MB), and again for the join (186 MB).
Fix: Partition the readings once by station, day and part of day, and drop copies, count and join in place. Only daily value counts and the unusual days move after that. The steps now share a task, so each shuffle partition is cut into four tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 843 -> 658 s, shuffle 5.51 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.05 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 369 -> 173 MB; at 6 GB of input CPU 3965 -> 3316 s, shuffle 37.08 -> 7.40 GB, spill 0.00 -> 0.00 GB, read 6.50 -> 6.50 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 436 -> 302 MB; with hot keys, at 1 GB of input CPU 857 -> 983 s, shuffle 5.51 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.05 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 369 -> 173 MB.

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # About 64 MB as a hash table of narrow rows.
 MAX_BROADCAST_ROWS = 2_000_000
+# Steps that share a shuffle keep all their hash tables and sorts in one task, so such a task gets fewer rows.
+TASKS_PER_SHUFFLE_PARTITION = 4
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -36,5 +38,15 @@ def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_tasks(rows.sparkSession), *keys)
 
 
+def shuffle_once(rows: DataFrame, keys: Sequence[str], derived: Mapping[str, Column]) -> DataFrame:
+    """Partition by keys and the `derived` columns, so that later steps that group by all of them need no shuffle.
+
+    Those columns are added after the shuffle and do not travel. Nothing is aggregated before it, so they must
+    cut a hot key into small parts.
+    """
+    tasks = TASKS_PER_SHUFFLE_PARTITION * shuffle_tasks(rows.sparkSession)
+    return rows.repartition(tasks, *keys, *derived.values()).withColumns(dict(derived))
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from feedmart.feeds import STATION
 from feedmart.functions.numbers import total
+from feedmart.functions.times import date_of
 from feedmart.operators.order_statistics import median, with_ranks
+from feedmart.operators.sizing import spread_out
 from feedmart.plans.usage.readings import readings
 from feedmart.sources.inputs import Inputs
 
@@ -37,16 +39,23 @@ def availability_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag readings far from a station's median for that time of day.
 
     The spread is the median absolute deviation, which the outliers themselves hardly move. Both medians
-    are taken over distinct counts, and only the counts found unusual are joined back to the readings.
+    are taken over each day's distinct counts, and are joined back only to the days that have an unusual one.
+    The readings are partitioned by day already, so they stay where they are for both the count and the join.
     """
     group = [*STATION, "part_of_day"]
-    timed = readings(Inputs(spark, data_dir)).withColumn("part_of_day", F.floor(F.hour("loaded_at") / HOURS_PER_BLOCK))
+    period = {"part_of_day": F.floor(F.hour("loaded_at") / HOURS_PER_BLOCK), "day": date_of("loaded_at")}
+    # The join implies this filter on one side only. With it on both, they share one scan and one shuffle.
+    timed = readings(Inputs(spark, data_dir), **period).where(F.col("day").isNotNull())
 
     def with_median(counts: DataFrame, value: str, name: str) -> DataFrame:
         return with_ranks(counts, group, value).withColumn(name, median(value, Window.partitionBy(*group)))
 
-    centred = with_median(timed.groupBy(*group, "bikes").count(), "bikes", "usual_bikes")
-    deviations = centred.withColumn("deviation", F.abs(F.col("bikes") - F.col("usual_bikes")))
-    far = F.col("deviation") > SPREADS_ALLOWED * F.greatest("spread", F.lit(1))
+    daily_counts = spread_out(timed.groupBy(*group, "day", "bikes").count(), *group)
+    centred = with_median(daily_counts, "bikes", "usual_bikes")
+    deviation = F.abs(F.col("bikes") - F.col("usual_bikes"))
+    deviations = centred.withColumn("deviation", deviation)
+    far = deviation > SPREADS_ALLOWED * F.greatest("spread", F.lit(1))
     unusual = with_median(deviations, "deviation", "spread").where(far & (F.col("total") >= MIN_READINGS))
-    return timed.join(unusual, [*group, "bikes"]).select(*STATION, "loaded_at", "bikes", "usual_bikes", "spread")
+    unusual_days = unusual.select(*group, "day", "usual_bikes", "spread").distinct()
+    flagged = timed.join(unusual_days, [*group, "day"]).where(far)
+    return flagged.select(*STATION, "loaded_at", "bikes", "usual_bikes", "spread")

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.feeds import STATION
 from feedmart.operators.series import with_neighbours
+from feedmart.operators.sizing import shuffle_once
 from feedmart.sources.inputs import Inputs
 
 # Status is polled every 15 minutes, so this bridges one missed poll. After that nothing is known.
@@ -22,9 +23,16 @@ def bike_counts(inputs: Inputs, *fields: str) -> DataFrame:
     return counts.dropna(subset=["station_id", "loaded_at", "bikes"])
 
 
-def readings(inputs: Inputs) -> DataFrame:
-    """One bike count per station and load time: the greatest, if copies or repeated ids give several."""
-    return bike_counts(inputs).groupBy(*STATION, "loaded_at").agg(F.max("bikes").alias("bikes"))
+def readings(inputs: Inputs, **period: Column) -> DataFrame:
+    """One bike count per station and load time: the greatest, if copies or repeated ids give several.
+
+    `period` adds columns that follow from the load time alone. The readings then come partitioned by station and
+    period, ready to be grouped or joined by those.
+    """
+    counts = bike_counts(inputs)
+    if period:
+        counts = shuffle_once(counts, STATION, period)
+    return counts.groupBy(*STATION, *period, "loaded_at").agg(F.max("bikes").alias("bikes"))
 
 
 def steps(inputs: Inputs) -> DataFrame:

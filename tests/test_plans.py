@@ -18,6 +18,7 @@ from feedmart.plans.models.freshness import freshness_gate
 from feedmart.plans.models.marts import latest_status_per_station
 from feedmart.plans.models.staging import newest_documents, stg_station_status, stg_weather
 from feedmart.plans.usage.flows import busiest_stations, station_daily_flows
+from feedmart.plans.usage.patterns import availability_anomalies
 from feedmart.plans.weather.temperature import weather_hourly_filled
 from feedmart.sources.inputs import Inputs
 from feedmart.sources.warehouse import Warehouse
@@ -67,6 +68,17 @@ def test_latest_status_is_reduced_before_its_only_shuffle(spark, sample, plan):
     assert steps == ["Exchange", "partial_max"]
 
 
+def test_anomalies_parse_and_shuffle_the_readings_once(spark, sample, plan):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    anomalies = availability_anomalies(session, sample)
+    assert anomalies.collect()
+    executed = plan(anomalies, "simple").partition("Initial Plan")[0]
+    assert executed.count("FileScan") == executed.count("ReusedExchange") == 1
+    # The other two shuffles move the value counts and the unusual days.
+    assert executed.count("- Exchange") == 3
+
+
 def test_top_stations_are_cut_before_the_shuffle(spark, sample, plan):
     assert re.search(r"WindowGroupLimit .* 5, Partial", plan(busiest_stations(spark, sample), "simple"))
 

@@ -17,6 +17,16 @@ from tests.tables import INSTANT, at, listing, raw, readings, rows, station_list
 SUNDAY, MONDAY = date(2026, 5, 31), date(2026, 6, 1)
 
 
+def unusable_rows() -> list[tuple]:
+    """Status rows that lack a document, entries, a station id or a load time."""
+    documents = [None, {}, station_list(), station_list({}, status(None, 99))]
+    return [raw(at(), document) for document in documents] + [raw(None, station_list(status("a", 99)))]
+
+
+def without_system(history: list[tuple]) -> list[tuple]:
+    return [(None, *row[1:]) for row in history]
+
+
 def test_flows_bridge_exactly_half_an_hour_and_count_on_the_later_day(spark, data):
     repeats = readings("a", {15: 2, 30: 4})
     write_tables(data, status=readings("a", {-15: 9, 15: 4, 30: 4, 45: 6, 75 + INSTANT: 0}) + repeats)
@@ -51,6 +61,16 @@ def test_an_anomaly_exceeds_five_spreads_in_a_group_of_at_least_eight(spark, dat
     assert rows(availability_anomalies(spark, data)) == [(1, "eight", at(minutes=6), 16, 10, 0)]
 
 
+def test_anomalies_are_judged_over_all_days_and_listed_once_despite_odd_rows(spark, data):
+    usual = readings("a", {1440 * day: 10 for day in range(7)})
+    unusual = readings("a", {15: 30, 30: 30, 45: 0, 1455: 30})
+    outvoted = [raw(at(), station_list(status("a", 0), status("a", None), status("a", -50)))]
+    history = (usual + unusual) * 2 + outvoted + readings("a", {60: None, 180: 99})
+    write_tables(data, status=history + without_system(history) + unusable_rows())
+    expected = [(1, "a", at(minutes=when), bikes, 10, 0) for when, bikes in [(15, 30), (30, 30), (45, 0), (1455, 30)]]
+    assert rows(availability_anomalies(spark, data)) == expected
+
+
 def test_a_reading_holds_for_half_an_hour_at_most_and_is_split_at_midnight(spark, data):
     days = rows(station_daily_service_level(spark, write_tables(data, status=readings("a", {-10: 0, 15: 6, 120: 3}))))
     assert days == [(1, "a", SUNDAY, 600, 600, 0, 0), (1, "a", MONDAY, 4500, 900, *map(pytest.approx, (0.8, 3.6)))]
