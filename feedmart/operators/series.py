status_change_log: shuffle the status entries once

Symptom: The query shuffled almost four times its input and was projected to outgrow its disk budget.
Evidence: On 0.11 GB it wrote and read 422 MB. Six million entries were shuffled by load time to settle ties (136 MB), then again by six-hour block to find the runs (155 MB).
Fix: Partition the entries once by station and block, and do both steps there. Copies are counted before the sort, so a document that repeats very often adds no memory.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1508 -> 1180 s, shuffle 5.58 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.20 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 7230 -> 4324 s, shuffle 38.02 -> 15.18 GB, spill 0.00 -> 0.00 GB, read 7.68 -> 7.68 GB, longest task 25 -> 15 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1273 -> 706 s, shuffle 5.58 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.20 GB, longest task 21 -> 9 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -71,12 +71,16 @@ def runs(
     max_gap: timedelta | None = None,
     first: Sequence[str] = (),
     last: Sequence[str] = (),
+    block: str | None = None,
 ) -> DataFrame:
     """Join a key's consecutive spans while their state is equal and at most max_gap lies between them.
 
     Spans have started_at, ended_at and length, and do not overlap; as_spans makes them from single
     times. A run has the same columns, with the lengths added up, the `first` columns of its first span,
     the `last` columns of its last, and next_at, the start of whatever follows it. Null equals null.
+
+    `block` may name a column that holds block_number("started_at"). Spans that are partitioned by the keys
+    and that column are joined within their blocks without a shuffle.
     """
 
     def join_within(pieces: DataFrame, group: str, across_blocks_only: bool) -> DataFrame:
@@ -120,7 +124,7 @@ def runs(
         )
 
     unknown = F.lit(None).cast("timestamp_ntz")
-    blocks = spans.withColumns({"_block": slot_of(F.col("started_at"), BLOCK), "next_at": unknown})
+    blocks = spans.withColumns({"_block": F.col(block) if block else block_number("started_at"), "next_at": unknown})
     inside = join_within(blocks, "_block", across_blocks_only=False)
     edges = inside.withColumn("_lane", _lane(F.col("_leads") | F.col("next_at").isNull()))
     return join_within(edges, "_lane", across_blocks_only=True).drop("_lane", "_leads")
@@ -131,6 +135,11 @@ def as_spans(rows: DataFrame, time: str) -> DataFrame:
     return rows.withColumns({"started_at": F.col(time), "ended_at": F.col(time), "length": F.lit(1)})
 
 
+def block_number(time: str) -> Column:
+    """The number of the block that holds a time."""
+    return slot_of(F.col(time), BLOCK)
+
+
 def _lane(at_edge: Column) -> Column:
     """Groups the first and last rows of all blocks together, and leaves the rest with their own block."""
     return F.when(~at_edge, F.col("_block"))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from feedmart.feeds import STATION
 from feedmart.functions.times import MICROSECOND, date_of, interval, units_between
 from feedmart.operators.ranking import greatest_per_key
-from feedmart.operators.series import as_spans, runs, with_neighbours
+from feedmart.operators.series import as_spans, block_number, runs, with_neighbours
+from feedmart.operators.sizing import shuffle_once
 from feedmart.plans.models.marts import COUNTS
 from feedmart.plans.usage.readings import MAX_POLL_GAP, readings
 from feedmart.sources.inputs import Inputs
@@ -44,8 +45,12 @@ def status_change_log(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     """Write the status history shrunk to the loads at which a station's counts or flags changed."""
     state = [*COUNTS, "is_renting", "is_returning"]
     entries = Inputs(spark, data_dir).status("station_id", *state).dropna(subset=STATION_LOAD)
-    loads = as_spans(greatest_per_key(entries, STATION_LOAD, state), "loaded_at")
-    changes = runs(loads, STATION, state).select(
+    blocks = shuffle_once(entries, STATION, {"block": block_number("loaded_at")})
+    load = [*STATION, "block", "loaded_at"]
+    # Copies of an entry meet in one task. Carried as a count, they take one row in the sort for the greatest state.
+    states = blocks.groupBy(*load, *state).count()
+    loads = as_spans(greatest_per_key(states, load, state, carry=["count"]), "loaded_at")
+    changes = runs(loads, STATION, state, block="block").select(
         *STATION, F.col("started_at").alias("loaded_at"), *state, F.col("length").alias("loads_covered")
     )
     layout = by_date("load_date", "loaded_at")

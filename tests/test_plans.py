@@ -19,6 +19,7 @@ from feedmart.plans.models.marts import latest_status_per_station
 from feedmart.plans.models.staging import newest_documents, stg_station_status, stg_weather
 from feedmart.plans.usage.flows import busiest_stations, station_daily_flows
 from feedmart.plans.usage.patterns import availability_anomalies
+from feedmart.plans.usage.timelines import status_change_log
 from feedmart.plans.weather.temperature import weather_hourly_filled
 from feedmart.sources.inputs import Inputs
 from feedmart.sources.warehouse import Warehouse
@@ -79,6 +80,15 @@ def test_anomalies_parse_and_shuffle_the_readings_once(spark, sample, plan):
     assert executed.count("- Exchange") == 3
 
 
+def test_the_change_log_shuffles_its_entries_once_and_sorts_no_copies(spark, sample, write_plans):
+    status_change_log(spark, sample)
+    [written] = write_plans
+    steps = re.findall(r"\b(?:Exchange|HashAggregate|Sort|Window)\b", written)[::-1]
+    assert steps[: steps.index("Window")] == ["Exchange", "HashAggregate", "HashAggregate", "Sort"]
+    # The other two shuffles move only runs: to join them across blocks, and to file them by date.
+    assert steps.count("Exchange") == 3
+
+
 def test_top_stations_are_cut_before_the_shuffle(spark, sample, plan):
     assert re.search(r"WindowGroupLimit .* 5, Partial", plan(busiest_stations(spark, sample), "simple"))
 

@@ -93,6 +93,18 @@ def test_the_change_log_ignores_gaps_and_ranks_null_highest(spark, data):
     assert rows(status_change_log(spark, data), "loaded_at", "num_bikes_available", "loads_covered") == expected
 
 
+def test_the_change_log_counts_each_load_once_across_blocks_despite_odd_rows(spark, data):
+    repeated = station_list(status("a", 2), status("a", 2, is_returning=None), status("a", 1), {"station_id": "b"})
+    history = readings("a", {-INSTANT: 1, 0: 1, 360: 1, 720: 1}) * 2 + [raw(at(minutes=375), repeated)] * 2
+    write_tables(data, status=history + without_system(history) + unusable_rows())
+    assert rows(status_change_log(spark, data)) == [
+        (1, "a", at(minutes=-INSTANT), 1, None, 10, True, True, 3),
+        (1, "a", at(minutes=375), 2, None, 10, True, None, 1),
+        (1, "a", at(minutes=720), 1, None, 10, True, True, 1),
+        (1, "b", at(minutes=375), None, None, None, None, None, 1),
+    ]
+
+
 def test_the_timeline_takes_one_entry_per_station_and_load(spark, data):
     winner = status("a", 4, num_ebikes_available=1, last_reported=None)
     entries = station_list(status("a", 9), winner, status("b", 0, num_docks_available=0, is_renting=2), status(None, 7))
