station_weekly_profile: use one shuffle instead of three

Symptom: The query shuffled almost four times its input.
Evidence: On 0.11 GB it wrote and read 406 MB: 174 MB to drop copies of readings, 155 MB to count equal values and 76 MB to rank them, each under a different key.
Fix: Partition the readings once by station, weekday and hour. Every later step groups by those, so it runs in place.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1016 -> 862 s, shuffle 4.65 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.05 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 470 -> 243 MB; at 6 GB of input CPU 4853 -> 2967 s, shuffle 29.22 -> 6.65 GB, spill 0.00 -> 0.00 GB, read 6.50 -> 6.50 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 470 -> 371 MB; with hot keys, at 1 GB of input CPU 1074 -> 887 s, shuffle 4.65 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.05 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 470 -> 243 MB.

@@ -22,7 +22,7 @@ def station_weekly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's typical bike count by UTC weekday (1 is Monday) and hour."""
     slot = {"day_of_week": F.weekday("loaded_at") + 1, "hour_of_day": F.hour("loaded_at")}
     group, bikes, count = [*STATION, *slot], F.col("bikes"), F.col("count")
-    counts = readings(Inputs(spark, data_dir)).withColumns(slot).groupBy(*group, "bikes").count()
+    counts = readings(Inputs(spark, data_dir), **slot).groupBy(*group, "bikes").count()
     return (
         with_ranks(counts, group, "bikes")
         .groupBy(*group)

@@ -18,7 +18,7 @@ from feedmart.plans.models.freshness import freshness_gate
 from feedmart.plans.models.marts import latest_status_per_station
 from feedmart.plans.models.staging import newest_documents, stg_station_status, stg_weather
 from feedmart.plans.usage.flows import busiest_stations, station_daily_flows
-from feedmart.plans.usage.patterns import availability_anomalies
+from feedmart.plans.usage.patterns import availability_anomalies, station_weekly_profile
 from feedmart.plans.usage.timelines import status_change_log
 from feedmart.plans.weather.temperature import weather_hourly_filled
 from feedmart.sources.inputs import Inputs
@@ -69,6 +69,11 @@ def test_latest_status_is_reduced_before_its_only_shuffle(spark, sample, plan):
     assert steps == ["Exchange", "partial_max"]
 
 
+def test_the_weekly_profile_has_one_shuffle_which_splits_a_station_by_weekday_and_hour(spark, sample, plan):
+    [shuffle] = re.findall("Exchange .*", plan(station_weekly_profile(spark, sample), "simple"))
+    assert re.search("system_id.*station_id.*weekday.*hour", shuffle)
+
+
 def test_anomalies_parse_and_shuffle_the_readings_once(spark, sample, plan):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

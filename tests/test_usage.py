@@ -55,6 +55,13 @@ def test_the_weekly_profile_counts_copies_once_and_averages_the_middle_values(sp
     assert rows(station_weekly_profile(spark, data)) == [(1, "a", 1, 0, 4, 3, 1.5, 0.5), (1, "a", 7, 23, 1, 7, 7, 0)]
 
 
+def test_the_weekly_profile_takes_each_loads_greatest_count_over_all_weeks_despite_odd_rows(spark, data):
+    repeated = raw(at(), station_list(status("a", 8), status("a", None), status("a", -3), status("b", None)))
+    history = readings("a", {0: 2, 7 * 1440: 0, 14 * 1440: 1}) * 2 + [repeated]
+    write_tables(data, status=history + without_system(history) + unusable_rows())
+    assert rows(station_weekly_profile(spark, data)) == [(system, "a", 1, 0, 3, 3, 1, 1 / 3) for system in (1, None)]
+
+
 def test_an_anomaly_exceeds_five_spreads_in_a_group_of_at_least_eight(spark, data):
     counts = dict(enumerate([10] * 6 + [16, 5]))
     write_tables(data, status=readings("eight", counts) + readings("seven", counts)[:7] + readings("seven", {180: 10}))
